@@ -1,0 +1,119 @@
+"""Keeping the stored table in shape: compaction, rebuild and backfill."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from glyphtide.functions.numeric import is_finite
+from glyphtide.functions.pixels import FINGERPRINT, message_fingerprint
+from glyphtide.functions.times import ingest_date
+from glyphtide.operators import ordered
+from glyphtide.operators.messages import parse_records, stamp
+from glyphtide.schemas import INGESTED_SAMPLES, PIXELS, RECORD_POSITION
+from glyphtide.sources.sample_table import SampleTable
+from glyphtide.sources.scratch import materialize
+
+# About 200 MB of Parquet.
+ROWS_PER_FILE = 5_000_000
+
+
+class RowCountMismatchError(RuntimeError):
+    """A rewritten table has another number of rows than the original, so it wasn't published."""
+
+
+def compact(table: SampleTable, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Rewrite the table into few large files, each covering a stretch of ingest time.
+
+    Ranging on the id as well as the time splits an oversized micro-batch over several tasks.
+    """
+    row_count = table.read().count()
+    file_count = max(1, -(-row_count // rows_per_file))
+    table.rewrite(
+        lambda rows: rows.repartitionByRange(file_count, "ingest_timestamp", "sample_id"),
+        check=_require_equal_counts,
+    )
+
+
+def _require_equal_counts(old: DataFrame, new: DataFrame) -> None:
+    expected, found = old.count(), new.count()
+    if found != expected:
+        raise RowCountMismatchError(f"wrote {found} rows instead of {expected}")
+
+
+def files_by_date(stored: DataFrame) -> DataFrame:
+    """How many data files hold the rows of each UTC ingest date."""
+    return (
+        stored.select(ingest_date(), F.input_file_name().alias("file"))
+        .groupBy("ingest_date")
+        .agg(F.count_distinct("file").alias("file_count"))
+    )
+
+
+def contents_by_date(stored: DataFrame) -> DataFrame:
+    """Control totals of each UTC ingest date, which no rewrite may change."""
+    finite_pixels = [f"nvl(nanvl({name} * 0 + {name}, 0), 0)" for name in PIXELS]
+    return stored.groupBy(ingest_date()).agg(
+        F.count("*").alias("row_count"),
+        F.min("ingest_timestamp").alias("first_ingest"),
+        F.max("ingest_timestamp").alias("last_ingest"),
+        F.count("label").alias("labelled_rows"),
+        F.sum(F.expr(" + ".join(finite_pixels))).alias("pixel_sum"),
+    )
+
+
+def compact_and_report(table: SampleTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Compact the table, and give each date's control totals and its files before and after."""
+    before = files_by_date(table.read()).withColumnRenamed("file_count", "files_before")
+    compact(table, rows_per_file)
+    compacted = table.read()
+    after = files_by_date(compacted).withColumnRenamed("file_count", "files_after")
+    return contents_by_date(compacted).join(before, "ingest_date").join(after, "ingest_date")
+
+
+def rebuild(records: DataFrame, target: SampleTable) -> None:
+    """Make ``target`` hold one row per record, as if each had been ingested when it was appended."""
+    messages = parse_records(records, keep=[*RECORD_POSITION, "broker_timestamp"])
+    target.rewrite(lambda _: stamp(messages, F.col("broker_timestamp")))
+
+
+def missing_messages(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The messages that no stored row holds, each from its first record.
+
+    A message is its 66 fields. Those without a finite produce time can't be told from other
+    sendings of the same image, so they are left out.
+    """
+    is_timed = is_finite("produce_timestamp")
+    arrival = Window.partitionBy(*FINGERPRINT).orderBy("broker_timestamp", *RECORD_POSITION)
+    # Spark applies this limit in each task before the shuffle, so a flood of copies stays put.
+    first_copies = (
+        parse_records(records, keep=[*RECORD_POSITION, "broker_timestamp"])
+        .where(is_timed)
+        .select("*", *message_fingerprint())
+        .withColumn("copy_no", F.row_number().over(arrival))
+        .where("copy_no = 1")
+    )
+    known = stored.where(is_timed).select(*message_fingerprint()).distinct()
+    missing = first_copies.join(known, FINGERPRINT, "left_anti")
+    return missing.drop(*FINGERPRINT, "copy_no", "readable", "broker_timestamp")
+
+
+def backfill(records: DataFrame, stored: DataFrame, target: SampleTable) -> DataFrame:
+    """Make ``target`` hold the ``stored`` rows and the messages they lack; return the latter.
+
+    ``target`` is either the table that ``stored`` was read from, with its ingest stopped, or a
+    new one. Inserted rows count down from below 0 and below every stored id, so they can't meet
+    the non-negative ids that a later ingest hands out.
+    """
+    numbered = ordered.scan(
+        ordered.with_range_blocks(materialize(missing_messages(records, stored)), *RECORD_POSITION),
+        {"insert_no": ordered.row_number()},
+        order=list(RECORD_POSITION),
+        block="block",
+    )
+    lowest_id = stored.agg(F.least(F.min("sample_id"), F.lit(0))).scalar()
+    inserted = materialize(
+        stamp(numbered)
+        .withColumn("sample_id", lowest_id - F.col("insert_no"))
+        .select(*INGESTED_SAMPLES)
+    )
+    target.rewrite(lambda _: stored.unionByName(inserted, allowMissingColumns=True))
+    return inserted
