@@ -59,6 +59,11 @@ def is_unparsed() -> Column:
     return F.expr(f"coalesce({', '.join(MESSAGE)}) IS NULL")
 
 
+def finite_pixel_sum() -> Column:
+    """The sum of a row's finite pixels; 0 if it has none."""
+    return F.expr(_fold([f"nvl(nanvl({name} * 0 + {name}, 0), 0)" for name in PIXELS], "+"))
+
+
 def pack_pixels() -> Column:
     """The pixel columns as one array, row by row of the image."""
     return F.expr(f"array({', '.join(PIXELS)})")

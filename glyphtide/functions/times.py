@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from glyphtide.functions.numeric import ColumnOrName, as_column, floor_to
+from glyphtide.schemas import INGEST_DATE
 
 # Lengths of time in microseconds.
 MILLISECOND = 1_000
@@ -58,7 +59,7 @@ def ingest_hour() -> Column:
 
 def ingest_date() -> Column:
     """A stored row's UTC ingest date, as ``ingest_date``."""
-    return utc_date("ingest_timestamp").alias("ingest_date")
+    return utc_date("ingest_timestamp").alias(INGEST_DATE)
 
 
 def elapsed(start: ColumnOrName, end: ColumnOrName, unit: int = SECOND) -> Column:

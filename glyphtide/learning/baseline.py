@@ -9,13 +9,16 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyphtide.functions.draws import DEFAULT_SEED
 from glyphtide.functions.pixels import pack_pixels
 from glyphtide.learning.network import LAYER_SIZES
 from glyphtide.learning.shards import shard_count
+from glyphtide.sources.parquet import from_rows
+
+RECALL = {"label": "int", "test_rows": "bigint", "recall": "double"}
 
 # Sigmoid units saturate on raw pixels, so they are divided by the usual brightest value.
 _FULL_INK = 16.0
@@ -50,3 +53,11 @@ def recall_by_digit(model: MultilayerPerceptronClassificationModel, rows: DataFr
         .groupBy("label")
         .agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("recall"))
     )
+
+
+def held_out_recall(rows: DataFrame, trains: Column) -> DataFrame:
+    """Fit on the usable rows that meet ``trains``, and give the recall on the others."""
+    train_rows = rows.where(trains).count()
+    if not train_rows:
+        return from_rows(rows.sparkSession, RECALL, [])
+    return recall_by_digit(fit(rows.where(trains), train_rows), rows.where(~trains))

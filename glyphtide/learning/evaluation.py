@@ -1,12 +1,14 @@
 """Measuring stored networks on usable rows."""
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
-from itertools import batched
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import batched, chain, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from glyphtide.functions.numeric import ratio
@@ -16,7 +18,7 @@ from glyphtide.learning import network, scoring
 from glyphtide.learning.models import Model, Version
 from glyphtide.operators import ordered
 from glyphtide.operators.promotion import MIN_GAIN
-from glyphtide.schemas import DIGITS, ddl
+from glyphtide.schemas import DIGITS, Schema, ddl
 from glyphtide.sources.parquet import from_rows
 from glyphtide.sources.scratch import materialize
 
@@ -47,7 +49,6 @@ HEAD_TO_HEAD = {
     "promote": "boolean",
 }
 _TALLIES = {
-    "version_no": "bigint",
     "row_count": "bigint",
     "correct_rows": "bigint",
     "loss_sum": "double",
@@ -55,6 +56,16 @@ _TALLIES = {
     "last_micros": "bigint",
 }
 _EARLIEST, _LATEST = -(2**63), 2**63 - 1
+_END_OF_TIME = Row(start=_LATEST)
+
+
+class _Trial(NamedTuple):
+    """A network to be scored on the rows ingested from ``start`` until before ``stop``."""
+
+    name: str | int
+    start: int
+    stop: int
+    weights: np.ndarray
 
 
 def confusion_matrix(rows: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -111,39 +122,58 @@ def head_to_head(rows: DataFrame, champion: Version, challenger: Version) -> Dat
 
 
 def leaderboard(rows: DataFrame, model: Model) -> DataFrame:
-    """Every version of a model, the loadable ones scored on all rows and ranked by accuracy."""
-    networks = model.networks()
-    scores = _tally_versions(rows, networks.withColumns(_period(_EARLIEST, _LATEST))).select(
-        "version_no",
+    """Every version of a model, the loadable ones scored on all rows and ranked by accuracy.
+
+    Versions that share a run share its network, which is scored only once.
+    """
+    networks = model.saved_networks()
+    trials = (
+        _Trial(saved.run_id, _EARLIEST, _LATEST, np.array(saved.weights))
+        for saved in networks.toLocalIterator()
+    )
+    scores = _tally(rows, trials, {"run_id": "string"}).select(
+        "run_id",
+        (F.col("row_count") - F.col("correct_rows")).alias("mistakes"),
         ratio("correct_rows", "row_count").alias("accuracy"),
         ratio("loss_sum", "row_count").alias("mean_loss"),
-        F.struct(-F.col("correct_rows"), F.bitwise_not("version_no")).alias("merit"),
     )
+    entrants = (
+        model.versions()
+        .join(networks.select("run_id", F.lit(True).alias("loadable")), "run_id", "left")
+        .join(scores, "run_id", "left")
+        .withColumn("age", F.bitwise_not("version_no"))
+    )
+    order, is_scored = ["mistakes", "age"], F.col("mistakes").isNotNull()
     ranked = ordered.scan(
-        materialize(scores),
-        {"place": ordered.row_number()},
-        order=["merit"],
-        block=F.floor(F.col("accuracy") * -10_000),
+        ordered.with_range_blocks(entrants, *order),
+        {"place": ordered.total(is_scored.cast("int"))},
+        order=order,
+        block="block",
     )
-    return (
-        model.versions()
-        .join(networks.select("version_no", F.lit(True).alias("loadable")), "version_no", "left")
-        .join(ranked, "version_no", "left")
-        .fillna(False, "loadable")
-        .select(
-            "version_no", "stage", "loadable", "accuracy", "mean_loss", F.col("place").cast("int")
-        )
+    return ranked.select(
+        "version_no",
+        "stage",
+        F.col("loadable").isNotNull().alias("loadable"),
+        "accuracy",
+        "mean_loss",
+        F.when(is_scored, F.col("place")).cast("int").alias("place"),
     )
 
 
 def backtest(rows: DataFrame, model: Model) -> DataFrame:
     """How each version did on the rows that arrived while it was the newest loadable one."""
-    created = F.unix_micros("created_at")
-    succession = Window.partitionBy("model_name").orderBy("created_at", "version_no")
-    reigns = model.networks().withColumns(
-        _period(created, F.lead(created, default=_LATEST).over(succession))
+    succession = (
+        model.versions()
+        .join(model.saved_networks(), "run_id")
+        .select(F.unix_micros("created_at").alias("start"), "version_no", "weights")
+        .orderBy("start", "version_no")
+    )
+    reigns = (
+        _Trial(version.version_no, version.start, successor.start, np.array(version.weights))
+        for version, successor in pairwise(chain(succession.toLocalIterator(), [_END_OF_TIME]))
+        if version.start < successor.start
     )
-    return _tally_versions(rows, reigns).select(
+    return _tally(rows, reigns, {"version_no": "bigint"}).select(
         "version_no",
         "row_count",
         "correct_rows",
@@ -153,42 +183,52 @@ def backtest(rows: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def _period(start: Column | int, stop: Column | int) -> dict[str, Column]:
-    return {"start": F.lit(start), "stop": F.lit(stop)}
+def _tally(rows: DataFrame, trials: Iterable[_Trial], name_column: Schema) -> DataFrame:
+    """The ``_TALLIES`` of each trial that has rows, under its name.
 
-
-def _tally_versions(rows: DataFrame, networks: DataFrame) -> DataFrame:
-    """Score each network on the rows ingested from its ``start`` until before its ``stop``.
-
-    A row crosses into Python once for all networks, and tasks return tallies instead of rows.
+    A row crosses into Python once for all networks of a pass, and tasks return tallies instead
+    of rows. A pass is finished before the networks of the next one are fetched.
     """
-    inputs = rows.select(F.unix_micros("ingest_timestamp").alias("at"), pack_pixels(), "label")
-    fetched = networks.select("version_no", "start", "stop", "weights").toLocalIterator()
-    passes = [_tally_pass(inputs, group) for group in batched(fetched, NETWORKS_PER_PASS)]
-    tallies = reduce(DataFrame.union, passes, from_rows(rows.sparkSession, _TALLIES, []))
-    return tallies.groupBy("version_no").agg(
-        *[F.sum(name).alias(name) for name in ("row_count", "correct_rows", "loss_sum")],
-        F.min("first_micros").alias("first_micros"),
-        F.max("last_micros").alias("last_micros"),
-    )
-
-
-def _tally_pass(inputs: DataFrame, networks: Sequence[Row]) -> DataFrame:
-    shared = inputs.sparkSession.sparkContext.broadcast(
-        [(row.version_no, row.start, row.stop, np.array(row.weights)) for row in networks]
-    )
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            times, images, labels = batch.sort_by("at").columns
-            times, pixels, labels = times.to_numpy(), network.pixel_matrix(images), labels.to_numpy()
-            results = []
-            for version_no, start, stop, weights in shared.value:
-                first, end = np.searchsorted(times, [start, stop])
-                if first < end:
-                    counts = network.tally(weights, pixels[first:end], labels[first:end])
-                    results.append((version_no, *counts, times[first], times[end - 1]))
-            if results:
-                yield pa.record_batch(list(zip(*results)), names=list(_TALLIES))
-
-    return inputs.mapInArrow(tally, ddl(_TALLIES))
+    schema = {**name_column, **_TALLIES}
+    tallies = from_rows(rows.sparkSession, schema, [])
+    for group in batched(trials, NETWORKS_PER_PASS):
+        shared = rows.sparkSession.sparkContext.broadcast([tuple(trial) for trial in group])
+        totals = (
+            _within(rows, group[0].start, group[-1].stop)
+            .select(F.unix_micros("ingest_timestamp").alias("at"), pack_pixels(), "label")
+            .mapInArrow(partial(_tally_batches, shared, list(schema)), ddl(schema))
+            .groupBy(*name_column)
+            .agg(
+                *[F.sum(name).alias(name) for name in ("row_count", "correct_rows", "loss_sum")],
+                F.min("first_micros").alias("first_micros"),
+                F.max("last_micros").alias("last_micros"),
+            )
+        )
+        tallies = tallies.union(materialize(totals))
+        shared.destroy()
+    return tallies
+
+
+def _within(rows: DataFrame, start: int, stop: int) -> DataFrame:
+    """The rows ingested from ``start`` until before ``stop``, by a filter that reaches the scan."""
+    if start > _EARLIEST:
+        rows = rows.where(F.col("ingest_timestamp") >= F.timestamp_micros(F.lit(start)))
+    if stop < _LATEST:
+        rows = rows.where(F.col("ingest_timestamp") < F.timestamp_micros(F.lit(stop)))
+    return rows
+
+
+def _tally_batches(
+    trials: Broadcast, names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        times, images, labels = batch.sort_by("at").columns
+        times, pixels, labels = times.to_numpy(), network.pixel_matrix(images), labels.to_numpy()
+        results = []
+        for name, start, stop, weights in trials.value:
+            first, end = np.searchsorted(times, [start, stop])
+            if first < end:
+                counts = network.tally(weights, pixels[first:end], labels[first:end])
+                results.append((name, *counts, times[first], times[end - 1]))
+        if results:
+            yield pa.record_batch(list(zip(*results)), names=names)

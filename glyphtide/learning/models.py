@@ -73,13 +73,15 @@ class Model:
         """The model's versions."""
         return self.all_versions.where(F.col("model_name") == self.name)
 
-    def networks(self) -> DataFrame:
-        """The versions that can be loaded, with their ``weights``."""
-        return self.versions().join(self.weights.where(is_loadable()), "run_id")
+    def saved_networks(self) -> DataFrame:
+        """The ``run_id`` and ``weights`` of each loadable network that some version uses."""
+        used = self.versions().select("run_id").distinct()
+        return self.weights.where(is_loadable()).join(used, "run_id", "left_semi")
 
     def lineage(self) -> DataFrame:
         """Each version with its stage, the rows that its run took, and the run's accuracy."""
-        return self.versions().join(self.runs, "run_id", "left").select(
+        with_runs = self.versions().join(self.runs, "run_id", "left")
+        return with_runs.select(
             "version_no",
             "run_id",
             "stage",

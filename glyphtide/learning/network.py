@@ -1,9 +1,11 @@
 """The arithmetic of the 64-32-16-10 ReLU network, for the block of rows that a task holds.
 
 A network is one flat vector: for each layer its matrix, one row per output unit, then its bias.
+``gradient`` and ``Adam.step`` also take stacks of networks, each with rows of its own.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -22,22 +24,18 @@ SQUARE_DECAY = 0.999
 EPSILON = 1e-8
 
 _TILE_ROWS = 768
+# Gradients count no probability as smaller than e^-40. That changes nothing above rounding, and it
+# keeps out subnormal numbers, on which processors are many times slower.
+_LOWEST_LOG_ODDS = -40
+
+_Layer = tuple[np.ndarray, np.ndarray]
 
 
 def pixel_matrix(images: pa.ListArray) -> np.ndarray:
-    """An Arrow column of 64-pixel arrays as a matrix. Null pixels become NaN."""
+    """The non-null 64-pixel arrays of an Arrow column as a matrix. Null pixels become NaN."""
     return images.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(PIXELS))
 
 
-def _layers(weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each layer's matrix and bias, as views of ``weights``."""
-    start = 0
-    for inputs, outputs in pairwise(LAYER_SIZES):
-        middle = start + inputs * outputs
-        yield weights[start:middle].reshape(outputs, inputs), weights[middle : middle + outputs]
-        start = middle + outputs
-
-
 def random_weights(seed: int) -> np.ndarray:
     """A fresh network: each layer uniform within one over the root of its number of inputs."""
     generator = np.random.default_rng(seed)
@@ -49,12 +47,23 @@ def random_weights(seed: int) -> np.ndarray:
     )
 
 
-def _activations(weights: np.ndarray, pixels: np.ndarray) -> list[np.ndarray]:
-    """The input of each layer, followed by the logits."""
-    values = [pixels]
-    for depth, (matrix, bias) in enumerate(_layers(weights), start=2):
-        output = values[-1] @ matrix.T + bias
-        values.append(output if depth == len(LAYER_SIZES) else np.maximum(output, 0))
+def _layers(weights: np.ndarray) -> Iterator[_Layer]:
+    """Each layer's matrix and bias column, as views of ``weights``."""
+    stack, start = weights.shape[:-1], 0
+    for inputs, outputs in pairwise(LAYER_SIZES):
+        middle = start + inputs * outputs
+        matrix = weights[..., start:middle].reshape(*stack, outputs, inputs)
+        start = middle + outputs
+        yield matrix, weights[..., middle:start, None]
+
+
+def _activations(layers: Sequence[_Layer], pixels: np.ndarray) -> list[np.ndarray]:
+    """The input of each layer, followed by the logits, with one column per image."""
+    values = [pixels.mT]
+    for depth, (matrix, bias) in enumerate(layers, start=1):
+        output = matrix @ values[-1]
+        output += bias
+        values.append(output if depth == len(layers) else np.maximum(output, 0, out=output))
     return values
 
 
@@ -64,13 +73,14 @@ def logits(weights: np.ndarray, pixels: np.ndarray) -> np.ndarray:
     BLAS rounds differently for different matrix shapes. Rows go through in tiles of one fixed
     shape, so that equal images get identical outputs in batches of any size.
     """
-    result = np.empty((len(pixels), DIGITS))
+    layers = list(_layers(weights))
+    result = np.empty((DIGITS, len(pixels)))
     tile = np.zeros((_TILE_ROWS, len(PIXELS)))
     for start in range(0, len(pixels), _TILE_ROWS):
         size = min(_TILE_ROWS, len(pixels) - start)
         tile[:size] = pixels[start : start + size]
-        result[start : start + size] = _activations(weights, tile)[-1][:size]
-    return result
+        result[:, start : start + size] = _activations(layers, tile)[-1][:, :size]
+    return result.T
 
 
 def log_probabilities(outputs: np.ndarray) -> np.ndarray:
@@ -91,17 +101,31 @@ def tally(weights: np.ndarray, pixels: np.ndarray, labels: np.ndarray) -> tuple[
     return len(labels), int(correct), float(losses(outputs, labels).sum())
 
 
-def gradient(weights: np.ndarray, pixels: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The gradient of the rows' summed cross-entropy. ReLU's slope at 0 is taken as 0."""
-    *inputs, outputs = _activations(weights, pixels)
-    error = np.exp(log_probabilities(outputs))
-    error[np.arange(len(labels)), labels] -= 1
-    parts = []
-    for (matrix, _), below in zip(reversed(list(_layers(weights))), reversed(inputs)):
-        parts += [error.sum(axis=0), (error.T @ below).ravel()]
-        if below is not pixels:
-            error = (error @ matrix) * (below > 0)
-    return np.concatenate(parts[::-1])
+def one_hot(labels: np.ndarray) -> np.ndarray:
+    """The ``targets`` of ``gradient``: for each digit, which of the labels are that digit."""
+    return labels[..., None, :] == np.arange(DIGITS)[:, None]
+
+
+def gradient(
+    weights: np.ndarray, pixels: np.ndarray, targets: np.ndarray, shares: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """The gradient of the rows' cross-entropies, each times its share. ReLU's slope at 0 is 0."""
+    layers = list(_layers(weights))
+    *inputs, error = _activations(layers, pixels)
+    error -= error.max(axis=-2, keepdims=True)
+    np.exp(np.maximum(error, _LOWEST_LOG_ODDS, out=error), out=error)
+    error /= error.sum(axis=-2, keepdims=True)
+    error -= targets
+    error *= shares
+
+    slope = np.empty_like(weights)
+    for depth, (matrix_slope, bias_slope) in reversed(list(enumerate(_layers(slope)))):
+        np.matmul(error, inputs[depth].mT, out=matrix_slope)
+        error.sum(axis=-1, keepdims=True, out=bias_slope)
+        if depth > 0:
+            error = layers[depth][0].mT @ error
+            error *= inputs[depth] > 0
+    return slope
 
 
 class Adam(NamedTuple):
@@ -120,7 +144,7 @@ class Adam(NamedTuple):
     @classmethod
     def from_vector(cls, vector: np.ndarray) -> "Adam":
         """The inverse of ``to_vector``."""
-        return cls(*vector[:-1].reshape(3, WEIGHT_COUNT), vector[-1])
+        return cls(*vector[:-1].reshape(3, WEIGHT_COUNT), float(vector[-1]))
 
     def to_vector(self) -> np.ndarray:
         """The whole state as one vector, to be averaged or stored."""
@@ -130,7 +154,9 @@ class Adam(NamedTuple):
         """The state after one step against the gradient ``slope``."""
         steps = self.steps + 1
         mean = MEAN_DECAY * self.mean + (1 - MEAN_DECAY) * slope
-        square = SQUARE_DECAY * self.square + (1 - SQUARE_DECAY) * slope**2
-        scale = np.sqrt(square / (1 - SQUARE_DECAY**steps)) + EPSILON
-        move = LEARNING_RATE / (1 - MEAN_DECAY**steps) * mean / scale
+        square = SQUARE_DECAY * self.square + (1 - SQUARE_DECAY) * (slope * slope)
+        # Both bias corrections are moved into scalars, which saves passes over the arrays.
+        correction = math.sqrt(1 - SQUARE_DECAY**steps)
+        rate = LEARNING_RATE * correction / (1 - MEAN_DECAY**steps)
+        move = rate * mean / (np.sqrt(square) + EPSILON * correction)
         return Adam(self.weights - move, mean, square, steps)

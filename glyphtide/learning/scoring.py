@@ -10,8 +10,17 @@ from pyspark.sql import functions as F
 
 from glyphtide.functions.pixels import pack_pixels
 from glyphtide.learning import network
+from glyphtide.learning.models import Version
 from glyphtide.schemas import DIGITS
 
+SCORES = {
+    "sample_id": "bigint",
+    "version_no": "bigint",
+    "logits": "array<double>",
+    "prediction": "int",
+    "confidence": "double",
+}
+
 
 def _outputs(weights: np.ndarray, images: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The logits of each row, and a mask of the rows that lack 64 finite pixels."""
@@ -46,8 +55,9 @@ def assessment(weights: np.ndarray) -> Column:
     return assess(pack_pixels(), "label")
 
 
-def with_scores(rows: DataFrame, weights: np.ndarray) -> DataFrame:
-    """Add ``logits``, ``prediction`` and its softmax ``confidence``; null without an image."""
+def score_rows(samples: DataFrame, version: Version) -> DataFrame:
+    """Each row's logits, prediction and that digit's softmax probability; null without an image."""
+    weights = version.weights
 
     @F.arrow_udf("logits array<double>, prediction int, confidence double")
     def score(images: pa.Array) -> pa.Array:
@@ -60,4 +70,6 @@ def with_scores(rows: DataFrame, weights: np.ndarray) -> DataFrame:
         }
         return pa.StructArray.from_arrays(fields.values(), list(fields), mask=pa.array(unscorable))
 
-    return rows.withColumn("scores", score(pack_pixels())).select("*", "scores.*").drop("scores")
+    version_no = F.lit(version.version_no).cast("bigint").alias("version_no")
+    scored = samples.select("sample_id", score(pack_pixels()).alias("scores"))
+    return scored.select("sample_id", version_no, "scores.*")

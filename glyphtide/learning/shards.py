@@ -1,8 +1,8 @@
-"""Labelled rows, dealt once into bounded shards for the many passes that training makes.
+"""Labelled rows, packed once into bounded shards for the many passes that training makes.
 
-Rows are dealt by a hash of their id, so every shard is a fair sample of the data, and no image,
-label or micro-batch can overfill one. A shard is cached as a single compressed Arrow block, so
-a pass converts nothing row by row. What comes back from a pass is a few sums, never rows.
+The table is scanned once. Its rows are made ``compact``, and each shard is cached as a single
+Arrow block, so a pass converts nothing row by row. What comes back from a pass is a few sums,
+never rows. Shards are a function of the rows alone, so a lost executor's are simply rebuilt.
 """
 
 import math
@@ -19,22 +19,29 @@ from pyspark.sql import functions as F
 from glyphtide.functions.draws import DEFAULT_SEED, draw
 from glyphtide.functions.pixels import pack_pixels
 from glyphtide.learning.network import pixel_matrix
+from glyphtide.schemas import PIXELS, ddl
 from glyphtide.sources.scratch import cached
 
-# Shards grow with the root of the row count, from the first size up to the second (32 MB). Small
-# data thus gets enough optimizer steps per epoch, and large data gets enough tasks.
+# Shards grow with the root of the row count, from the first size up to the second (32 MB when
+# unpacked). Small data thus gets enough optimizer steps per epoch, and large data enough tasks.
 SMALL_SHARD_ROWS = 2_500
 LARGE_SHARD_ROWS = 65_536
 
 # The most partial sums that one task, or the application itself, adds up.
 FAN_IN = 64
 
-_SHARDS_PER_TASK = 4
-_PARTIAL_SUMS = "shard_no long, sums array<array<double>>"
+# About 150 MB of blocks.
+_SHARDS_PER_TASK = 32
+
+_IMAGE = {"pixel_bytes": "binary", "other_pixels": "array<double>"}
+COMPACT = {"sample_id": "bigint", "label": "int"} | _IMAGE
+
+_BLOCKS = "shard_no long, block binary"
+_PARTIAL_SUMS = "shard_no long, sums array<binary>"
 
 
 class Shard(NamedTuple):
-    """The rows of one shard, in order of their ids."""
+    """The rows of one shard."""
 
     number: int
     pixels: np.ndarray
@@ -43,17 +50,7 @@ class Shard(NamedTuple):
 
 
 ShardFunction = Callable[[Shard], np.ndarray]
-
-
-def shard_count(row_count: int) -> int:
-    """How many shards ``row_count`` rows are dealt into, on a cluster of any size."""
-    by_root = math.ceil(math.sqrt(row_count / SMALL_SHARD_ROWS))
-    return max(1, by_root, math.ceil(row_count / LARGE_SHARD_ROWS))
-
-
-def deal(count: Column) -> Column:
-    """A row's shard, from 0 to ``count`` - 1."""
-    return F.pmod(draw("shard", DEFAULT_SEED, "sample_id"), count)
+_Numbered = tuple[int, list[np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -64,14 +61,15 @@ class Shards:
     tasks: int
 
     def between(self, first: int, last: int) -> "Shards":
-        """Only the shards with these numbers, both included."""
-        return Shards(self.blocks.where(F.col("shard_no").between(first, last)), self.tasks)
+        """Only the shards with these numbers, both included, numbered anew from 0."""
+        chosen = self.blocks.where(F.col("shard_no").between(first, last))
+        return Shards(chosen.withColumn("shard_no", F.col("shard_no") - first), self.tasks)
 
     def sum(self, *functions: ShardFunction) -> list[np.ndarray]:
         """In one pass, the sum over all shards of the vector that each function returns.
 
         Partial sums are added in a tree and in order of shard number, so the result doesn't
-        depend on which task finishes first.
+        depend on which task finishes first. Without any shard, the list is empty.
         """
 
         def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,66 +84,137 @@ class Shards:
         partials, count = self.blocks.mapInArrow(sum_task, _PARTIAL_SUMS), self.tasks
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
-            group = F.pmod(F.xxhash64("shard_no"), F.lit(count))
+            group = F.pmod(draw("sum", count, "shard_no"), F.lit(count))
             partials = partials.groupBy(group).applyInArrow(_merge_partial_sums, _PARTIAL_SUMS)
-        return _add_up(partials.collect())
+        return _add_up(_read_sums(partials.collect()))
+
+
+def compact(rows: DataFrame, *keep: str | Column) -> DataFrame:
+    """Usable rows in the form that shards are made from: the ``COMPACT`` columns and ``keep``.
+
+    Nearly all images are whole numbers below 256 and are held as 64 bytes, an eighth of what
+    would otherwise be cached and shuffled. The others keep their exact values.
+    """
+    images = _images(rows, *keep)
+    return images.mapInArrow(_compact_batches, ddl(dict(images.dtypes[:-1]) | _IMAGE))
+
+
+def pixels_of(rows: pa.RecordBatch) -> np.ndarray:
+    """The exact pixels of a batch of compact rows, as a matrix."""
+    as_bytes, others = rows["pixel_bytes"], rows["other_pixels"]
+    values = np.frombuffer(as_bytes.buffers()[-1], np.uint8, len(rows) * len(PIXELS))
+    pixels = values.reshape(-1, len(PIXELS)).astype(np.float64)
+    pixels[others.is_valid().to_numpy(zero_copy_only=False)] = pixel_matrix(others)
+    return pixels
+
+
+def shard_count(row_count: int) -> int:
+    """How many shards ``row_count`` rows are dealt into, on a cluster of any size."""
+    by_root = math.ceil(math.sqrt(row_count / SMALL_SHARD_ROWS))
+    return max(1, by_root, math.ceil(row_count / LARGE_SHARD_ROWS))
+
+
+def deal(count: Column) -> Column:
+    """A row's shard, from 0 to ``count`` - 1.
+
+    Rows are dealt by a hash of their id, so every shard is a fair sample of the data, and no
+    image, label or micro-batch can overfill one.
+    """
+    return F.pmod(draw("shard", DEFAULT_SEED, "sample_id"), count)
 
 
 @contextmanager
-def sharded(rows: DataFrame, row_count: int, trains: Column) -> Iterator[Shards]:
-    """Pack about ``row_count`` usable rows. Those that don't meet ``trains`` are held out."""
+def dealt(rows: DataFrame, row_count: int, trains: Column) -> Iterator[Shards]:
+    """Deal about ``row_count`` compact rows. Those that don't meet ``trains`` are held out."""
     count = shard_count(row_count)
-    with sharded_by(rows, deal(F.lit(count)), count, trains) as shards:
+    with dealt_by(rows, deal(F.lit(count)), count, trains) as shards:
         yield shards
 
 
 @contextmanager
-def sharded_by(rows: DataFrame, shard_no: Column, count: int, trains: Column) -> Iterator[Shards]:
-    """Like ``sharded``, for a caller that deals the rows into ``count`` shards itself."""
+def dealt_by(rows: DataFrame, shard_no: Column, count: int, trains: Column) -> Iterator[Shards]:
+    """Like ``dealt``, for a caller that assigns the rows to ``count`` shards itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(count, cores * math.ceil(count / (cores * _SHARDS_PER_TASK)))
+    placement = [shard_no.cast("long").alias("shard_no"), trains.alias("trains")]
     blocks = (
-        rows.select(
-            shard_no.cast("long").alias("shard_no"),
-            "sample_id",
-            pack_pixels().alias("pixels"),
-            "label",
-            trains.alias("trains"),
-        )
+        rows.select(*placement, "sample_id", "label", *_IMAGE)
         # Hashing a few shards onto as many tasks would leave a third of the tasks empty.
         .withColumn("task_no", (F.col("shard_no") % tasks).cast("int"))
         .repartitionById(tasks, "task_no")
         .groupBy("task_no", "shard_no")
-        .applyInArrow(_pack, "shard_no long, block binary")
+        .applyInArrow(_pack_dealt, _BLOCKS)
     )
     with cached(blocks):
         yield Shards(blocks, tasks)
 
 
-def _pack(rows: pa.Table) -> pa.Table:
-    content = rows.sort_by("sample_id").select(["pixels", "label", "trains"]).combine_chunks()
+@contextmanager
+def in_place(rows: DataFrame) -> Iterator[Shards]:
+    """Pack usable rows where they are read, as training rows, without any shuffle.
+
+    Such shards follow the file layout and are no fair samples, so they suit only exact sums.
+    """
+    blocks = _images(rows, F.lit(True).alias("trains")).mapInArrow(_pack_batches, _BLOCKS)
+    with cached(blocks):
+        yield Shards(blocks, rows.select().rdd.getNumPartitions())
+
+
+def _images(rows: DataFrame, *keep: str | Column) -> DataFrame:
+    return rows.select("sample_id", "label", *keep, pack_pixels().alias("pixels"))
+
+
+def _compact_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pixels = pixel_matrix(batch["pixels"])
+        as_bytes = pixels.clip(0, 255).astype(np.uint8)
+        fits = (as_bytes == pixels).all(axis=1)
+        fixed = pa.Array.from_buffers(
+            pa.binary(len(PIXELS)), len(batch), [None, pa.py_buffer(as_bytes)]
+        )
+        others = batch["pixels"].take(pa.array(np.arange(len(batch)), mask=fits))
+        carried = batch.drop_columns("pixels")
+        columns = [*carried.columns, fixed.cast(pa.binary()), others]
+        yield pa.record_batch(columns, names=[*carried.column_names, *_IMAGE])
+
+
+def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _compact_batches(batches):
+        yield from _pack(batch["sample_id"][0].as_py(), pa.table(batch)).to_batches()
+
+
+def _pack_dealt(rows: pa.Table) -> pa.Table:
+    return _pack(rows["shard_no"][0].as_py(), rows.sort_by("sample_id"))
+
+
+def _pack(number: int, rows: pa.Table) -> pa.Table:
+    content = rows.select([*_IMAGE, "label", "trains"]).combine_chunks()
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, content.schema, options=options) as writer:
+    with pa.ipc.new_stream(sink, content.schema) as writer:
         writer.write_table(content)
-    return pa.table({"shard_no": rows["shard_no"][:1], "block": [sink.getvalue().to_pybytes()]})
+    return pa.table({"shard_no": [number], "block": [sink.getvalue().to_pybytes()]})
 
 
 def _unpack(number: pa.Int64Scalar, block: pa.BinaryScalar) -> Shard:
-    pixels, labels, trains = pa.ipc.open_stream(block.as_buffer()).read_next_batch().columns
-    mask = trains.to_numpy(zero_copy_only=False)
-    return Shard(number.as_py(), pixel_matrix(pixels), labels.to_numpy(), mask)
+    rows = pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+    trains = rows["trains"].to_numpy(zero_copy_only=False)
+    return Shard(number.as_py(), pixels_of(rows), rows["label"].to_numpy(), trains)
 
 
-def _add_up(results: Iterable[tuple[int, list]]) -> list[np.ndarray]:
+def _add_up(results: Iterable[_Numbered]) -> list[np.ndarray]:
     """Add numbered lists of vectors, position by position and in order of their numbers."""
     in_order = [vectors for _, vectors in sorted(results, key=lambda result: result[0])]
     return [np.sum(vectors, axis=0, dtype=np.float64) for vectors in zip(*in_order)]
 
 
-def _partial_sums(results: list[tuple[int, list]]) -> pa.Table:
-    return pa.table({"shard_no": [min(number for number, _ in results)], "sums": [_add_up(results)]})
+def _partial_sums(results: list[_Numbered]) -> pa.Table:
+    sums = [vector.tobytes() for vector in _add_up(results)]
+    return pa.table({"shard_no": [min(number for number, _ in results)], "sums": [sums]})
+
+
+def _read_sums(rows: Iterable[tuple[int, list[bytes]]]) -> list[_Numbered]:
+    return [(number, [np.frombuffer(vector) for vector in sums]) for number, sums in rows]
 
 
 def _merge_partial_sums(partials: pa.Table) -> pa.Table:
-    return _partial_sums(list(zip(partials["shard_no"].to_pylist(), partials["sums"].to_pylist())))
+    return _partial_sums(_read_sums(zip(*partials.to_pydict().values())))

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphtide.functions.draws import DEFAULT_SEED
-from glyphtide.functions.times import DAY, floor_time, format_watermark, from_micros
-from glyphtide.learning import network, training
+from glyphtide.functions.times import DAY, floor_time, format_watermark, from_micros, instant
+from glyphtide.learning import network, shards, training
 from glyphtide.learning.models import StartingPoint, Version
 from glyphtide.learning.registry import Registry
-from glyphtide.learning.shards import sharded
 from glyphtide.operators import incremental, splits
 from glyphtide.operators.promotion import MIN_GAIN
 from glyphtide.schemas import ARCHIVED, MAIN_MODEL, PRODUCTION, RUNS, UNSTAGED, VERSIONS, WEIGHTS
@@ -65,9 +64,18 @@ class Trainer:
     force_promotion: bool = False
     max_rows: int | None = None
     min_rows: int = incremental.MIN_NEW_SAMPLES
-    epochs: int = 5
+    epochs: int = training.FINE_TUNING_EPOCHS
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if self.max_rows is not None and self.max_rows < self.rows_needed:
+            raise ValueError(f"max_rows must allow the {self.rows_needed} rows that training needs")
+
+    @property
+    def rows_needed(self) -> int:
+        """The fewest new rows that are trained on."""
+        return _FEWEST_ROWS if self.force_training else max(_FEWEST_ROWS, self.min_rows)
+
     def run_round(self, samples: DataFrame) -> Challenger | None:
         """Train and register a challenger, and promote it if it wins. None if too few rows."""
         challenger = self.train_challenger(samples)
@@ -79,7 +87,7 @@ class Trainer:
         """Run one training round after each UTC ingest date, as a nightly job would have."""
         day_end = F.unix_micros(floor_time("ingest_timestamp", DAY)) + DAY
         for (end,) in sorted(samples.select(day_end).distinct().collect()):
-            self.run_round(samples.where(F.col("ingest_timestamp") < F.timestamp_micros(F.lit(end))))
+            self.run_round(samples.where(F.col("ingest_timestamp") < instant(from_micros(end))))
 
     def train_challenger(self, samples: DataFrame) -> Challenger | None:
         """Fine-tune on the rows past the champion's watermark, and register the result.
@@ -91,22 +99,18 @@ class Trainer:
         start = self.registry.model(self.model_name).starting_point()
         rows = incremental.usable_since(samples, start.resume_from)
         if self.max_rows is not None:
-            needed = _FEWEST_ROWS if self.force_training else self.min_rows
-            if self.max_rows < needed:
-                raise ValueError(f"max_rows must allow the {needed} rows that training needs")
             rows = incremental.oldest_first(rows, self.max_rows)
 
-        with cached(rows.select("sample_id", "ingest_timestamp")) as index:
-            size_and_end = index.agg(F.count("*"), F.unix_micros(F.max("ingest_timestamp")))
+        initial = network.random_weights(self.seed) if start.weights is None else start.weights
+        with cached(shards.compact(rows, "ingest_timestamp")) as taken:
+            size_and_end = taken.agg(F.count("*"), F.unix_micros(F.max("ingest_timestamp")))
             new_samples, last_micros = size_and_end.first()
-            if new_samples < max(_FEWEST_ROWS, 0 if self.force_training else self.min_rows):
+            if new_samples < self.rows_needed:
                 return None
-            trains = splits.trains_exactly(index, self.seed)
-
-        initial = network.random_weights(self.seed) if start.weights is None else start.weights
-        with sharded(rows, new_samples, trains) as shards:
-            ((*_, weights),) = training.train(shards, [initial], self.epochs, self.seed)
-            (score,) = training.evaluate(shards, [weights])
+            trains = splits.trains_exactly(taken, self.seed)
+            with shards.dealt(taken, new_samples, trains) as dealt:
+                ((*_, weights),) = training.train(dealt, [initial], self.epochs, self.seed)
+                (score,) = training.evaluate(dealt, [weights])
 
         challenger = Challenger(
             version=Version(self._next_version_no(), uuid.uuid4().hex, datetime.now(UTC), weights),

@@ -1,10 +1,11 @@
 """Training the network on shards.
 
-Mini-batch training is local SGD (Stich, 2019): in each epoch, every shard takes its own Adam
+Mini-batch training is local SGD (Stich, 2019): in each epoch, every worker takes its own Adam
 steps from the shared state, and the results are averaged by row count. Full-batch training adds
 up exact gradients instead. Either way, only a few thousand numbers per task leave the executors.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,19 @@ from glyphtide.learning.network import Adam
 from glyphtide.learning.shards import Shard, ShardFunction, Shards
 from glyphtide.operators.splits import BATCH_SIZE
 
+FINE_TUNING_EPOCHS = 5
+FRESH_EPOCHS = 15
+
+# A mini-batch is so small that calling numpy costs more than the arithmetic. So a large shard is
+# shared by several workers, which step together as one stack of networks.
+ROWS_PER_WORKER = 4_096
+MAX_WORKERS_PER_SHARD = 8
+
+# Mini-batches run in single precision, in which the square of a larger pixel could overflow.
+_LARGEST_PIXEL = 1e15
+# Too small to move a weight, but it keeps the moments of dead units from turning subnormal.
+_LEAST_SLOPE = 1e-15
+
 
 class Score(NamedTuple):
     """How a network did on some rows."""
@@ -42,33 +56,57 @@ class Score(NamedTuple):
 
 def scoring(weights: np.ndarray, held_out: bool) -> ShardFunction:
     """A shard function that scores either the held-out rows or the training rows."""
+    return lambda shard: np.array(network.tally(weights, *_side(shard, held_out)))
 
-    def score(shard: Shard) -> np.ndarray:
-        chosen = shard.trains != held_out
-        return np.array(network.tally(weights, shard.pixels[chosen], shard.labels[chosen]))
 
-    return score
+def _side(shard: Shard, held_out: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The pixels and labels of one side of a shard."""
+    chosen = shard.trains != held_out
+    if chosen.all():
+        return shard.pixels, shard.labels
+    return shard.pixels[chosen], shard.labels[chosen]
 
 
 def local_epoch(state: Adam, seed: int) -> ShardFunction:
     """A shard function that takes every training row once, in shuffled mini-batches.
 
-    It returns the shard's row count followed by its new state times that count.
+    It returns the shard's row count followed by its workers' mean state times that count.
     """
 
     def descend(shard: Shard) -> np.ndarray:
         generator = np.random.default_rng([seed, int(state.steps), shard.number])
         shuffled = generator.permutation(np.flatnonzero(shard.trains))
-        local = state
-        for start in range(0, len(shuffled), BATCH_SIZE):
-            batch = shuffled[start : start + BATCH_SIZE]
-            slope = network.gradient(local.weights, shard.pixels[batch], shard.labels[batch])
-            local = local.step(slope / len(batch))
-        return np.append(1.0, local.to_vector()) * len(shuffled)
+        batches, shares = schedule(shuffled)
+        pixels = shard.pixels.clip(-_LARGEST_PIXEL, _LARGEST_PIXEL).astype(np.float32)
+        targets = network.one_hot(shard.labels[batches]).astype(np.float32)
+
+        *arrays, steps = state
+        stack = (batches.shape[1], 1)
+        workers = Adam(*[np.tile(array.astype(np.float32), stack) for array in arrays], steps)
+        for step in zip(pixels[batches], targets, shares[:, :, None]):
+            workers = workers.step(network.gradient(workers.weights, *step) + _LEAST_SLOPE)
+
+        *arrays, steps = workers
+        merged = Adam(*[array.mean(axis=0, dtype=np.float64) for array in arrays], steps)
+        return np.append(1.0, merged.to_vector()) * len(shuffled)
 
     return descend
 
 
+def schedule(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Deal row numbers evenly to workers, as two arrays by step, worker and place in the batch.
+
+    The first holds the rows and the second each row's share of its batch. A worker's last batch
+    is filled up with places whose share is 0.
+    """
+    workers = min(max(len(rows) // ROWS_PER_WORKER, 1), MAX_WORKERS_PER_SHARD)
+    steps = math.ceil(len(rows) / (workers * BATCH_SIZE))
+    places = np.arange(steps * BATCH_SIZE * workers).reshape(steps, BATCH_SIZE, workers).mT.copy()
+    is_taken = places < len(rows)
+    shares = is_taken / np.maximum(is_taken.sum(axis=2, keepdims=True), 1)
+    return rows[np.where(is_taken, places, 0)], shares.astype(np.float32)
+
+
 def averaged(total: np.ndarray) -> Adam:
     """The shared state after an epoch, from the sum of ``local_epoch`` over all shards."""
     return Adam.from_vector(total[1:] / total[0])
@@ -100,15 +138,18 @@ def evaluate(shards: Shards, networks: Sequence[np.ndarray], held_out: bool = Tr
 def descend_full_batch(
     shards: Shards, weights: np.ndarray, steps: int
 ) -> list[tuple[np.ndarray, Score]]:
-    """Take Adam steps on the mean loss of all training rows.
+    """Take Adam steps, in double precision, on the mean loss of all training rows.
 
-    Gives the weights after 0, 1, ... ``steps`` steps, each with its score on those rows. Up to
-    rounding, nothing depends on how the rows are ordered or partitioned.
+    Gives the weights after 0, 1, ... ``steps`` steps, each with its score on those rows, or
+    nothing without rows. Up to rounding, it doesn't matter how rows are ordered or partitioned.
     """
     state = Adam.starting_at(weights)
     path = []
     for _ in range(steps + 1):
-        tally, slope = shards.sum(scoring(state.weights, held_out=False), _gradient(state.weights))
+        totals = shards.sum(scoring(state.weights, held_out=False), _gradient(state.weights))
+        if not totals:
+            break
+        tally, slope = totals
         score = Score.from_sum(tally)
         path.append((state.weights, score))
         state = state.step(slope / score.rows)
@@ -117,6 +158,7 @@ def descend_full_batch(
 
 def _gradient(weights: np.ndarray) -> ShardFunction:
     def differentiate(shard: Shard) -> np.ndarray:
-        return network.gradient(weights, shard.pixels[shard.trains], shard.labels[shard.trains])
+        pixels, labels = _side(shard, held_out=False)
+        return network.gradient(weights, pixels, network.one_hot(labels))
 
     return differentiate

@@ -1,13 +1,16 @@
 """The monitor's report: messages produced, rows persisted, and overall and recent latency."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyphtide.functions.numeric import finite, floor_to, is_finite, ratio
-from glyphtide.functions.times import MINUTE, SECOND, elapsed, nearest_micros
+from glyphtide.functions.times import MINUTE, SECOND, elapsed, instant, nearest_micros, to_micros
 from glyphtide.operators import ordered
-from glyphtide.operators.joins import broadcast_if_small
-from glyphtide.sources.scratch import materialize
+from glyphtide.sources.sample_table import SampleTable
+from glyphtide.sources.scratch import broadcast_if_small, materialize
+from glyphtide.sources.topics import Topic
 
 # A row is recent while its produce time is at most this many seconds in the past.
 RECENT_SECONDS = 30
@@ -34,25 +37,37 @@ def sync_percent() -> Column:
     return F.when(F.col("persisted") >= 0, ratio("persisted", "produced") * 100)
 
 
-def report(end_offsets: DataFrame, samples: DataFrame, now: Column) -> DataFrame:
-    """One row on the state of the pipeline at ``now``, from one pass over two stored columns."""
-    is_recent = finite("produce_timestamp") >= F.unix_micros(now) / SECOND - RECENT_SECONDS
+def report(topic: Topic, table: SampleTable, now: datetime | None) -> DataFrame:
+    """One row on the state of the pipeline at ``now``, from one pass over two stored columns.
+
+    A table that doesn't exist yet counts as empty; any other failure to read it is raised.
+    """
+    report_time = F.lit(None).cast("timestamp") if now is None else instant(now)
+    horizon = (F.unix_micros(report_time) - RECENT_SECONDS * SECOND) / SECOND
+    is_recent = finite("produce_timestamp") >= horizon
+    entries = table.read().select(*_amounts_of_a_row(), is_recent.alias("is_recent"))
+    figures = summarise(topic.end_offsets(), entries, F.col("is_recent"))
+    return figures.select(report_time.alias("report_time"), "*")
+
+
+def summarise(
+    end_offsets: DataFrame, entries: DataFrame, is_recent: Column | None = None
+) -> DataFrame:
+    """The report's figures from ledger entries. Recent ones are by default those not settled."""
+    is_recent = F.col("stale_from").isNotNull() if is_recent is None else is_recent
     produced = end_offsets.agg(F.coalesce(F.sum("end_offset"), F.lit(0))).scalar()
-    return (
-        samples.agg(
-            F.count("*").alias("persisted"),
-            F.avg(finite("latency_ms")).alias("avg_latency_all"),
-            F.avg(F.when(is_recent, finite("latency_ms"))).alias("avg_latency_recent"),
-        )
-        .withColumn("produced", produced)
-        .select(
-            now.alias("report_time"),
-            "produced",
-            "persisted",
-            sync_percent().alias("sync_percent"),
-            "avg_latency_all",
-            "avg_latency_recent",
-        )
+    recent = [F.sum(F.when(is_recent, F.col(name))) for name in ("latency_sum", "timed_rows")]
+    totals = entries.agg(
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("persisted"),
+        ratio(F.sum("latency_sum"), F.sum("timed_rows")).alias("avg_latency_all"),
+        ratio(*recent).alias("avg_latency_recent"),
+    )
+    return totals.withColumn("produced", produced).select(
+        "produced",
+        "persisted",
+        sync_percent().alias("sync_percent"),
+        "avg_latency_all",
+        "avg_latency_recent",
     )
 
 
@@ -95,10 +110,28 @@ def ledger(samples: DataFrame) -> DataFrame:
     return samples.select(
         seen_from.alias("seen_from"),
         F.when(is_ever_recent, stale_from).alias("stale_from"),
+        *_amounts_of_a_row(),
+    )
+
+
+def _amounts_of_a_row() -> list[Column]:
+    return [
         F.lit(1).cast("bigint").alias("row_count"),
         finite("latency_ms").isNotNull().cast("bigint").alias("timed_rows"),
         finite("latency_ms").alias("latency_sum"),
-    )
+    ]
+
+
+def settle(entries: DataFrame, now: datetime) -> DataFrame:
+    """Shrink a ledger for readings from ``now`` on, whose clocks are cut to whole seconds.
+
+    One entry remains for all rows that are no longer recent, and one for each coming second.
+    """
+    next_second = floor_to(F.col("stale_from") + (SECOND - 1), SECOND)
+    stale_from = F.when(next_second > to_micros(now), next_second)
+    sums = [F.sum(amount).alias(amount) for amount in _AMOUNTS]
+    settled = entries.groupBy(stale_from.alias("stale_from"))
+    return settled.agg(F.max("seen_from").alias("seen_from"), *sums).select(*LEDGER)
 
 
 def merge_entries(entries: DataFrame) -> DataFrame:

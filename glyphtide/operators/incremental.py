@@ -13,13 +13,14 @@ from glyphtide.functions.numeric import at_least_zero
 from glyphtide.functions.pixels import is_complete, is_usable
 from glyphtide.functions.times import MINUTE, floor_time, from_micros, instant, parse_watermark
 from glyphtide.operators import ordered
+from glyphtide.sources.sample_table import ingested_after
 
 MIN_NEW_SAMPLES = 500
 
 
 def usable_since(samples: DataFrame, watermark: datetime) -> DataFrame:
     """The usable rows ingested strictly after ``watermark``. The time filter reaches the scan."""
-    return samples.where((F.col("ingest_timestamp") > instant(watermark)) & is_usable())
+    return ingested_after(samples, watermark).where(is_usable())
 
 
 def batch_sizes(rows: DataFrame) -> DataFrame:

@@ -5,21 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glyphtide.sources.scratch import materialize
-
-# The most rows, each of a few fixed-width columns, that are ever broadcast: tens of megabytes.
-BROADCAST_ROWS = 500_000
+from glyphtide.sources import scratch
 
 # A key with more than one part in this many of the rows is hot, so there are fewer hot keys.
 HOT_KEY_PARTS = 10_000
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute narrow ``rows``, and mark them for broadcast only if a count shows they are few."""
-    computed = materialize(rows)
-    return F.broadcast(computed) if computed.count() <= BROADCAST_ROWS else computed
-
-
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -35,9 +26,9 @@ def attach_group_summary(
     Otherwise each hot group is split by ``row_id`` into as many pieces as its size calls for,
     and its summary row is repeated for every piece.
     """
-    summary = materialize(summary)
+    summary = scratch.materialize(summary)
     group_count, row_count = summary.agg(F.count("*"), F.sum(size)).first()
-    if group_count <= BROADCAST_ROWS:
+    if group_count <= scratch.BROADCAST_ROWS:
         return _join_null_safe(rows, F.broadcast(summary), keys, "inner")
 
     pieces = F.ceil(F.col(size) / (row_count // HOT_KEY_PARTS + 1))

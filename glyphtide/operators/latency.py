@@ -18,7 +18,8 @@ from glyphtide.functions.times import (
     produce_time,
 )
 from glyphtide.operators import ordered
-from glyphtide.operators.joins import attach_group_summary, broadcast_if_small
+from glyphtide.operators.joins import attach_group_summary
+from glyphtide.sources.scratch import broadcast_if_small
 
 # Histogram bins per factor of e. All finite doubles fit into fewer than 400,000 bins.
 _BINS_PER_E_FOLD = 256
@@ -180,9 +181,9 @@ def _trailing_means(rows: DataFrame, span: int) -> DataFrame:
     period = Window.partitionBy("label", "period")
 
     def trailing_sum(amount: str) -> Column:
-        head = F.sum(F.when(is_moved, 0).otherwise(F.col(amount))).over(period.orderBy("at"))
-        tail = F.sum(F.when(is_moved, F.col(amount)).otherwise(0)).over(period.orderBy(F.desc("at")))
-        return head + tail
+        head = F.sum(F.when(is_moved, 0).otherwise(F.col(amount)))
+        tail = F.sum(F.when(is_moved, F.col(amount)).otherwise(0))
+        return head.over(period.orderBy("at")) + tail.over(period.orderBy(F.desc("at")))
 
     return (
         placed.withColumn("period", floor_to("at", span))

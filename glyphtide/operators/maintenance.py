@@ -1,19 +1,26 @@
 """Keeping the stored table in shape: compaction, rebuild and backfill."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphtide.functions.numeric import is_finite
-from glyphtide.functions.pixels import FINGERPRINT, message_fingerprint
-from glyphtide.functions.times import ingest_date
+from glyphtide.functions.pixels import FINGERPRINT, finite_pixel_sum, message_fingerprint
+from glyphtide.functions.times import HOUR, floor_time
 from glyphtide.operators import ordered
+from glyphtide.operators.joins import attach_group_summary
 from glyphtide.operators.messages import parse_records, stamp
-from glyphtide.schemas import INGESTED_SAMPLES, PIXELS, RECORD_POSITION
+from glyphtide.schemas import INGEST_DATE, INGESTED_SAMPLES, RECORD_POSITION
+from glyphtide.sources.parquet import from_tuples
 from glyphtide.sources.sample_table import SampleTable
 from glyphtide.sources.scratch import materialize
 
-# About 200 MB of Parquet.
+# A compacted file holds about 200 MB. A table too small to give every core such a file gets
+# smaller ones, down to the second size.
 ROWS_PER_FILE = 5_000_000
+FEWEST_ROWS_PER_FILE = 50_000
 
 
 class RowCountMismatchError(RuntimeError):
@@ -21,16 +28,49 @@ class RowCountMismatchError(RuntimeError):
 
 
 def compact(table: SampleTable, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Rewrite the table into few large files, each covering a stretch of ingest time.
+    """Rewrite the table into few large files, each covering a stretch of ingest time."""
+    table.rewrite(lambda rows: _merge_files(rows, rows_per_file), check=_require_equal_counts)
+
+
+def _file_id() -> Column:
+    return F.xxhash64(F.input_file_name()).alias("file_id")
+
+
+def _merge_files(stored: DataFrame, rows_per_file: int) -> DataFrame:
+    """Gather files that are neighbours in time into partitions of about ``rows_per_file`` rows.
 
-    Ranging on the id as well as the time splits an oversized micro-batch over several tasks.
+    The plan is made from one time column instead of a sample of whole rows. It goes by files, so
+    an oversized micro-batch still spreads over many tasks, and no date ends up with more files.
     """
-    row_count = table.read().count()
-    file_count = max(1, -(-row_count // rows_per_file))
-    table.rewrite(
-        lambda rows: rows.repartitionByRange(file_count, "ingest_timestamp", "sample_id"),
-        check=_require_equal_counts,
+    piece = [INGEST_DATE, "file_id"]
+    located = stored.select("*", _file_id())
+    pieces = materialize(
+        located.groupBy(*piece).agg(
+            F.count("*").alias("file_rows"), F.min("ingest_timestamp").alias("first_ingest")
+        )
     )
+    rows_by_date = dict(pieces.groupBy(INGEST_DATE).agg(F.sum("file_rows")).collect())
+    if not rows_by_date:
+        return stored
+
+    spark = stored.sparkSession
+    share_of_a_core = math.ceil(sum(rows_by_date.values()) / spark.sparkContext.defaultParallelism)
+    size = min(rows_per_file, max(share_of_a_core, FEWEST_ROWS_PER_FILE))
+    file_counts = [math.ceil(row_count / size) for row_count in rows_by_date.values()]
+    firsts = zip(rows_by_date, accumulate(file_counts, initial=0))
+    dates = from_tuples(spark, {INGEST_DATE: "date", "first_target": "int"}, firsts)
+
+    queued = ordered.scan(
+        pieces,
+        {"rows_so_far": ordered.total("file_rows")},
+        keys=[INGEST_DATE],
+        order=["first_ingest", "file_id"],
+        block=floor_time("first_ingest", HOUR),
+    )
+    target = f"int(first_target + (rows_so_far - file_rows) DIV {size}) AS target"
+    plan = queued.join(dates, INGEST_DATE).selectExpr(*piece, "file_rows", target)
+    routed = attach_group_summary(located, plan, piece, size="file_rows")
+    return routed.repartitionById(sum(file_counts), "target")
 
 
 def _require_equal_counts(old: DataFrame, new: DataFrame) -> None:
@@ -39,38 +79,35 @@ def _require_equal_counts(old: DataFrame, new: DataFrame) -> None:
         raise RowCountMismatchError(f"wrote {found} rows instead of {expected}")
 
 
-def files_by_date(stored: DataFrame) -> DataFrame:
+def files_by_date(stored: DataFrame, name: str = "file_count") -> DataFrame:
     """How many data files hold the rows of each UTC ingest date."""
-    return (
-        stored.select(ingest_date(), F.input_file_name().alias("file"))
-        .groupBy("ingest_date")
-        .agg(F.count_distinct("file").alias("file_count"))
-    )
+    pieces = stored.select(INGEST_DATE, _file_id()).distinct()
+    return pieces.groupBy(INGEST_DATE).agg(F.count("*").alias(name))
 
 
 def contents_by_date(stored: DataFrame) -> DataFrame:
     """Control totals of each UTC ingest date, which no rewrite may change."""
-    finite_pixels = [f"nvl(nanvl({name} * 0 + {name}, 0), 0)" for name in PIXELS]
-    return stored.groupBy(ingest_date()).agg(
+    rows = stored.select(INGEST_DATE, "ingest_timestamp", "label", finite_pixel_sum().alias("ink"))
+    return rows.groupBy(INGEST_DATE).agg(
         F.count("*").alias("row_count"),
         F.min("ingest_timestamp").alias("first_ingest"),
         F.max("ingest_timestamp").alias("last_ingest"),
         F.count("label").alias("labelled_rows"),
-        F.sum(F.expr(" + ".join(finite_pixels))).alias("pixel_sum"),
+        F.sum("ink").alias("pixel_sum"),
     )
 
 
 def compact_and_report(table: SampleTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Compact the table, and give each date's control totals and its files before and after."""
-    before = files_by_date(table.read()).withColumnRenamed("file_count", "files_before")
+    before = files_by_date(table.read(), "files_before")
     compact(table, rows_per_file)
     compacted = table.read()
-    after = files_by_date(compacted).withColumnRenamed("file_count", "files_after")
-    return contents_by_date(compacted).join(before, "ingest_date").join(after, "ingest_date")
+    after = files_by_date(compacted, "files_after")
+    return contents_by_date(compacted).join(before, INGEST_DATE).join(after, INGEST_DATE)
 
 
 def rebuild(records: DataFrame, target: SampleTable) -> None:
-    """Make ``target`` hold one row per record, as if each had been ingested when it was appended."""
+    """Make ``target`` hold one row per record, as if each was ingested when it was appended."""
     messages = parse_records(records, keep=[*RECORD_POSITION, "broker_timestamp"])
     target.rewrite(lambda _: stamp(messages, F.col("broker_timestamp")))
 
@@ -100,20 +137,13 @@ def backfill(records: DataFrame, stored: DataFrame, target: SampleTable) -> Data
     """Make ``target`` hold the ``stored`` rows and the messages they lack; return the latter.
 
     ``target`` is either the table that ``stored`` was read from, with its ingest stopped, or a
-    new one. Inserted rows count down from below 0 and below every stored id, so they can't meet
-    the non-negative ids that a later ingest hands out.
+    new one. Inserted rows get ids below 0 and below every stored id, so they can't meet the
+    non-negative ids that a later ingest hands out.
     """
-    numbered = ordered.scan(
-        ordered.with_range_blocks(materialize(missing_messages(records, stored)), *RECORD_POSITION),
-        {"insert_no": ordered.row_number()},
-        order=list(RECORD_POSITION),
-        block="block",
-    )
-    lowest_id = stored.agg(F.least(F.min("sample_id"), F.lit(0))).scalar()
-    inserted = materialize(
-        stamp(numbered)
-        .withColumn("sample_id", lowest_id - F.col("insert_no"))
-        .select(*INGESTED_SAMPLES)
-    )
+    (lowest_id,) = stored.agg(F.least(F.min("sample_id"), F.lit(0))).first()
+    unused_id = lowest_id - 1 - F.monotonically_increasing_id()
+    missing = stamp(missing_messages(records, stored)).withColumn("sample_id", unused_id)
+    # The checkpoint pins ids and ingest time, which would differ if computed again.
+    inserted = materialize(missing.select(*INGESTED_SAMPLES))
     target.rewrite(lambda _: stored.unionByName(inserted, allowMissingColumns=True))
     return inserted

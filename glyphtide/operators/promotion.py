@@ -28,8 +28,9 @@ def decide(versions: DataFrame, runs: DataFrame) -> DataFrame:
         rivals = (
             rivals.withColumn("run_id", F.col(f"{role}.run_id"))
             .join(runs.select("run_id", "accuracy", "forced"), "run_id", "left")
-            .withColumns({f"{role}_accuracy": accuracy_or_zero(), f"{role}_forced": F.col("forced")})
-            .drop("run_id", "accuracy", "forced")
+            .withColumn(f"{role}_accuracy", accuracy_or_zero())
+            .withColumnRenamed("forced", f"{role}_forced")
+            .drop("run_id", "accuracy")
         )
 
     improvement = F.col("challenger_accuracy") - F.col("champion_accuracy")

@@ -14,6 +14,7 @@ from glyphtide.functions.pixels import (
 from glyphtide.functions.times import DAY, elapsed, floor_time, ingest_hour
 from glyphtide.operators import ordered
 from glyphtide.operators.joins import attach_group_summary
+from glyphtide.sources.scratch import materialize
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -26,9 +27,8 @@ def stored_images(samples: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def resends(samples: DataFrame) -> DataFrame:
     """Each row that repeats a stored message, with the original's id and the delay since."""
-    rows = samples.where(is_finite("produce_timestamp")).select(
-        *message_fingerprint(), "ingest_timestamp", "sample_id"
-    )
+    timed = samples.where(is_finite("produce_timestamp"))
+    rows = materialize(timed.select(*message_fingerprint(), "ingest_timestamp", "sample_id"))
     originals = (
         rows.groupBy(*FINGERPRINT)
         .agg(

@@ -39,11 +39,11 @@ def trains_exactly(rows: DataFrame, seed: int = DEFAULT_SEED) -> Column:
     """A condition that exactly ``train_size`` of these rows meet, chosen at random.
 
     They are the rows with the lowest draws. Only the draw at the boundary has to be found, so
-    the rows are neither sorted nor shuffled.
+    the rows are neither sorted nor shuffled. Their ids are read a few times, so cache them.
     """
     row_draw = draw("split", seed, "sample_id")
-    with cached(rows.select(row_draw.alias("draw"))) as draws:
-        first_test_draw = ordered.select_by_rank(draws, "draw", train_size)
+    draws = rows.select(row_draw.alias("draw"))
+    first_test_draw = ordered.select_by_rank(draws, "draw", train_size)
     return F.lit(False) if first_test_draw is None else row_draw < first_test_draw
 
 
@@ -51,7 +51,9 @@ def write_exact_split(
     rows: DataFrame, folder: str, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, DataFrame]:
     """In one pass, write the tables ``side=train`` and ``side=test`` into a new ``folder``."""
-    rows.select("*", side(trains_exactly(rows, seed))).write.partitionBy("side").parquet(folder)
+    with cached(rows.select("sample_id")) as ids:
+        trains = trains_exactly(ids, seed)
+    rows.select("*", side(trains)).write.partitionBy("side").parquet(folder)
     spark, schema = rows.sparkSession, dict(rows.dtypes)
     train = read_or_empty(spark, f"{folder}/side=train", schema)
     return train, read_or_empty(spark, f"{folder}/side=test", schema)
@@ -68,12 +70,18 @@ def trains_by_image(seed: int = DEFAULT_SEED) -> Column:
 
 
 def with_image_first_id(rows: DataFrame) -> DataFrame:
-    """Add the image's ``FINGERPRINT`` and, as ``image_first_id``, the lowest id among its rows."""
-    fingerprinted = rows.select("*", *image_fingerprint())
-    images = fingerprinted.groupBy(*FINGERPRINT).agg(
+    """Add ``image_first_id``: the lowest id among the rows with the same image ``FINGERPRINT``."""
+    images = rows.groupBy(*FINGERPRINT).agg(
         F.min("sample_id").alias("image_first_id"), F.count("*").alias("image_rows")
     )
-    return attach_group_summary(fingerprinted, images, FINGERPRINT, size="image_rows")
+    return attach_group_summary(rows, images, FINGERPRINT, size="image_rows")
+
+
+def split_by_image(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each row's ``image_first_id`` and ``side``. The pixels are read once and never shuffled."""
+    fingerprints = materialize(rows.select("sample_id", *image_fingerprint()))
+    sided = side(trains_by_image(seed))
+    return with_image_first_id(fingerprints).select("sample_id", "image_first_id", sided)
 
 
 def leakage(rows: DataFrame, trains: Column) -> DataFrame:

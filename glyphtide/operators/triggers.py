@@ -67,7 +67,7 @@ def training_ranges(
 
 
 def _firings(totals: np.ndarray, pending: np.ndarray, threshold: int) -> Iterator[np.ndarray]:
-    """For each starting count, the index of its next firing batch; ``len(totals)`` once past all."""
+    """For each starting count, the index of its next firing batch, or ``len(totals)``."""
     following = np.append(np.searchsorted(totals, totals + threshold), len(totals))
     firing = np.searchsorted(totals, threshold - pending)
     while (firing < len(totals)).any():

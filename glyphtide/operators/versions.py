@@ -27,7 +27,10 @@ def highest_in(stage: str) -> Column:
 def typed_runs(runs: DataFrame) -> DataFrame:
     """The run log with watermarks as timestamps and a verdict on each run's final watermark."""
     parsed = runs.withColumns(
-        {"resume_time": parse_watermark("resume_from"), "last_time": parse_watermark("last_timestamp")}
+        {
+            "resume_time": parse_watermark("resume_from"),
+            "last_time": parse_watermark("last_timestamp"),
+        }
     )
     state = (
         F.when(F.col("last_timestamp").isNull(), "missing")
@@ -117,7 +120,8 @@ def inconsistencies(versions: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
     with_run = versions.where(F.col("run_id").isNotNull())
-    first_uses = with_run.groupBy("model_name", "run_id").agg(F.min("version_no").alias("version_no"))
+    first_use = F.min("version_no").alias("version_no")
+    first_uses = with_run.groupBy("model_name", "run_id").agg(first_use)
     models = versions.groupBy("model_name").agg(
         highest_in(PRODUCTION)["version_no"].alias("champion"),
         highest_in(ARCHIVED)["version_no"].alias("last_archived"),

@@ -1,16 +1,20 @@
 """The whole pipeline under one root folder."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from glyphtide.learning.registry import Registry
 from glyphtide.learning.trainer import Challenger, Trainer
+from glyphtide.operators import maintenance
+from glyphtide.schemas import RECORDS
 from glyphtide.sources.sample_table import SampleTable
-from glyphtide.sources.topics import Topic
-from glyphtide.streaming.ingest import Ingest
+from glyphtide.sources.scratch import broadcast_if_small
+from glyphtide.sources.topics import START_OFFSETS, Topic
+from glyphtide.streaming.ingest import Ingest, StartFrom
 from glyphtide.streaming.live_monitor import LiveMonitor
 from glyphtide.streaming.retraining import Retraining
 
@@ -25,30 +29,31 @@ class Pipeline:
 
     topic: Topic
     root: str
+    ingest_kind: type[Ingest] = Ingest
 
     @property
     def table(self) -> SampleTable:
         """The stored table."""
-        return SampleTable(self.topic.spark, f"{self.root}/samples")
+        return SampleTable(self.topic.spark, f"{self.root}/samples", self.ingest_kind.SCHEMA)
 
     @property
     def registry(self) -> Registry:
         """The model registry."""
         return Registry(self.topic.spark, f"{self.root}/registry")
 
-    @property
-    def ingest(self) -> Ingest:
-        """The job that streams the topic into the table."""
-        return Ingest(self.topic, self.table, f"{self.root}/ingest")
-
     @property
     def monitor(self) -> LiveMonitor:
         """The monitor of topic and table."""
-        return LiveMonitor(self.topic, self.table, f"{self.root}/reports")
+        return LiveMonitor(self.topic, self.table, f"{self.root}/monitor")
+
+    def ingest(self, start_from: StartFrom = "earliest", max_records: int | None = None) -> Ingest:
+        """The job that streams the topic into the table."""
+        folder = f"{self.root}/ingest"
+        return self.ingest_kind(self.topic, self.table, folder, start_from, max_records)
 
     def bootstrap(self) -> Challenger | None:
         """Ingest all that the topic holds, train on it, and make the result champion."""
-        self.ingest.drain()
+        self.ingest().drain()
         trainer = Trainer(self.registry, force_training=True, force_promotion=True)
         return trainer.run_round(self.table.read())
 
@@ -56,5 +61,22 @@ class Pipeline:
     def learning(self) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
         """Keep ingesting and retraining during the block. Yields those two queries."""
         retraining = Retraining(self.table, Trainer(self.registry), f"{self.root}/retraining")
-        with self.ingest.running() as ingest_query, retraining.running() as retraining_query:
+        with self.ingest().running() as ingest_query, retraining.running() as retraining_query:
             yield ingest_query, retraining_query
+
+    def rebuild(self) -> None:
+        """Fill this new pipeline from the retained records, keeping their broker times."""
+        self._preload(lambda records: maintenance.rebuild(records, self.table))
+
+    def recover(self, damaged: SampleTable) -> None:
+        """Fill this new pipeline from a table that lost its checkpoint, plus what that lacks."""
+        self._preload(lambda records: maintenance.backfill(records, damaged.read(), self.table))
+
+    def _preload(self, load: Callable[[DataFrame], object]) -> None:
+        """Have ``load`` store the records so far, and start the ingest exactly behind them."""
+        if self.table.exists():
+            raise FileExistsError(f"{self.table.path} exists already; choose a new root")
+        ends = broadcast_if_small(self.topic.end_offsets().toDF(*START_OFFSETS))
+        so_far = self.topic.read().join(ends, "partition_id").where("msg_offset < start_offset")
+        load(so_far.select(*RECORDS))
+        self.ingest(start_from=ends).drain()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glyphtide.operators import repeats
 from glyphtide.plans import inputs
+from glyphtide.session import tuned
 from glyphtide.sources.parquet import read_table
 from glyphtide.sql.console import SqlConsole
 
@@ -19,32 +20,38 @@ def _canned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return SqlConsole(inputs.sample_table(spark, data_dir)).run(name, limit=None)
 
 
+@tuned
 def sql_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows each label has."""
     return _canned(spark, data_dir, "summary")
 
 
+@tuned
 def sql_free_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's own query with parameters: the slowest sevens that took over five seconds."""
     console = SqlConsole(inputs.sample_table(spark, data_dir))
     return console.run(_SLOW_ROWS_OF_A_DIGIT, {"digit": 7, "threshold": 5000})
 
 
+@tuned
 def sql_label_hour_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and mean latency by label and hour, with all subtotals."""
     return _canned(spark, data_dir, "label_hour_cube")
 
 
+@tuned
 def sql_conflicting_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images that were stored under more than one label."""
     return _canned(spark, data_dir, "conflicting_labels")
 
 
+@tuned
 def sql_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored resend with its original, showing how much retries inflate the counts."""
     return _canned(spark, data_dir, "resent_rows")
 
 
+@tuned
 def sql_source_image_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label, how many images of the source collection have reached the stored table."""
     images = read_table(spark, data_dir, "digit_images")
@@ -52,36 +59,43 @@ def sql_source_image_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return console.run("source_image_coverage", limit=None)
 
 
+@tuned
 def sql_slowest_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 slowest deliveries of every label."""
     return _canned(spark, data_dir, "slowest_per_label")
 
 
+@tuned
 def sql_moving_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row beside its label's previous latency and mean latency of the last 30 seconds."""
     return _canned(spark, data_dir, "moving_latency")
 
 
+@tuned
 def sql_daily_image_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's images against those of the day before: how much new data is really new."""
     return _canned(spark, data_dir, "daily_image_overlap")
 
 
+@tuned
 def sql_latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose latency lies far above the mean of the whole table."""
     return _canned(spark, data_dir, "latency_outliers")
 
 
+@tuned
 def sql_mean_image_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each digit's mean image and pixel spread per day, which show how the handwriting drifts."""
     return _canned(spark, data_dir, "mean_image_per_label")
 
 
+@tuned
 def approx_distinct_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different images arrive each hour, and have arrived so far."""
     return repeats.estimated_distinct_images(inputs.samples(spark, data_dir))
 
 
+@tuned
 def approx_frequent_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images that flood the stream, as from a stuck sender."""
     return repeats.frequent_images(inputs.samples(spark, data_dir))

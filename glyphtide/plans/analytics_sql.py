@@ -39,7 +39,8 @@ SELECT sample_id, first(sample_id) OVER copies AS original_id,
        (epoch_us(ingest_timestamp) - epoch_us(first(ingest_timestamp) OVER copies)) / 1e6
          AS delay_seconds
 FROM packed WHERE isfinite(produce_timestamp)
-WINDOW copies AS (PARTITION BY pixels, label, produce_timestamp ORDER BY ingest_timestamp, sample_id)
+WINDOW copies AS (
+  PARTITION BY pixels, label, produce_timestamp ORDER BY ingest_timestamp, sample_id)
 QUALIFY sample_id <> original_id
 """
 

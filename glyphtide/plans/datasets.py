@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from glyphtide.functions.draws import percent_bucket
 from glyphtide.operators import incremental, splits, versions
 from glyphtide.plans import inputs
+from glyphtide.session import tuned
 from glyphtide.sources.parquet import read_table, write_table
 from glyphtide.sources.scratch import new_workspace
 
@@ -14,12 +15,14 @@ TRAINING_BATCH_ROWS = 3_000
 EPOCHS = 5
 
 
+@tuned
 def seeded_random_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random, repeatable preview of the stored table."""
     columns = ["sample_id", "label", "ingest_timestamp", "latency_ms"]
     return splits.random_sample(inputs.samples(spark, data_dir).select(*columns), PREVIEW_ROWS)
 
 
+@tuned
 def exact_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write exactly 80% of the usable rows as a training table, and the rest as a test table."""
     train, test = splits.write_exact_split(
@@ -31,6 +34,7 @@ def exact_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tuned
 def stable_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the usable rows about 80/20, so that a row keeps its side as the table grows."""
     return inputs.usable_rows(spark, data_dir).select(
@@ -41,28 +45,32 @@ def stable_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tuned
 def leak_free_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the usable rows about 80/20, so that no image is on both sides."""
-    rows = splits.with_image_first_id(inputs.usable_rows(spark, data_dir))
-    return rows.select("sample_id", "image_first_id", splits.side(splits.trains_by_image()))
+    return splits.split_by_image(inputs.usable_rows(spark, data_dir))
 
 
+@tuned
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many test rows of a split by row repeat a training image, which flatters accuracy."""
     return splits.leakage(inputs.usable_rows(spark, data_dir), splits.trains_by_id())
 
 
+@tuned
 def shuffled_mini_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all usable rows into shuffled mini-batches, anew for each epoch."""
     return splits.mini_batches(inputs.usable_rows(spark, data_dir), EPOCHS)
 
 
+@tuned
 def training_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all complete rows as feature vectors and targets."""
     matrix = splits.training_matrix(inputs.samples(spark, data_dir))
     return write_table(matrix, new_workspace(spark, "training-matrix"))
 
 
+@tuned
 def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every model, the usable rows past its champion's watermark and whether to train."""
     champions = versions.champions(
@@ -71,6 +79,7 @@ def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.readiness(champions, inputs.samples(spark, data_dir))
 
 
+@tuned
 def oldest_first_training_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 3,000 rows past the champion's watermark, chosen so that moving it skips none."""
     watermark = inputs.main_model(spark, data_dir).starting_point().champion_watermark
@@ -79,6 +88,7 @@ def oldest_first_training_batch(spark: SparkSession, data_dir: str) -> DataFrame
     return batch.select("sample_id", "label", "ingest_timestamp", "new_watermark")
 
 
+@tuned
 def skipped_rows_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each past run, the rows that its watermark passed over without training on them."""
     runs = read_table(spark, data_dir, "training_runs")

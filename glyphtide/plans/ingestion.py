@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from glyphtide.functions.times import instant
 from glyphtide.operators import incremental, maintenance, messages, offsets, publishing
-from glyphtide.operators.joins import broadcast_if_small
+from glyphtide.pipeline import Pipeline
 from glyphtide.plans import inputs
 from glyphtide.schemas import INGESTED_SAMPLES, RECORD_POSITION
+from glyphtide.session import tuned
 from glyphtide.sources.parquet import read_table
 from glyphtide.sources.replay import DEFAULT_SLICES
 from glyphtide.sources.sample_table import SampleTable
-from glyphtide.sources.scratch import new_workspace
+from glyphtide.sources.scratch import broadcast_if_small, new_workspace
 from glyphtide.sources.topics import FolderTopic
-from glyphtide.streaming import ingest
+from glyphtide.streaming.ingest import DeduplicatingIngest, ValidatingIngest
 
 # 2025-03-10 00:00:00 UTC, the produce time of the first published message.
 FIRST_PRODUCE_TIME = 1_741_564_800
@@ -23,6 +24,7 @@ FIRST_PRODUCE_TIME = 1_741_564_800
 _IDENTIFYING_FIELDS = ["label", "produce_timestamp"]
 
 
+@tuned
 def publish_image_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish twice as many random draws as there are valid images, and read the topic back."""
     images = read_table(spark, data_dir, "digit_images")
@@ -39,6 +41,7 @@ def publish_image_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tuned
 def rebuild_table_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new stored table from all retained records, in one batch job.
 
@@ -51,6 +54,7 @@ def rebuild_table_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*INGESTED_SAMPLES)
 
 
+@tuned
 def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest over three starts from one checkpoint, and show which start stored each record.
 
@@ -61,8 +65,7 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     appended = F.unix_micros("broker_timestamp")
     (midpoint,) = records.agg(F.shiftright(F.min(appended) + F.max(appended), 1)).first()
     replay, topic = inputs.in_broker_order(records, cuts=[midpoint or 0])
-    workspace = new_workspace(spark, "ingest")
-    job = ingest.Ingest(topic, SampleTable(spark, f"{workspace}/samples"), workspace)
+    job = Pipeline(topic, new_workspace(spark, "ingest")).ingest()
 
     start_no = F.lit(1)
     for _ in replay.arrivals():
@@ -74,12 +77,11 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read().select(*RECORD_POSITION, start_no.alias("start_no"), *_IDENTIFYING_FIELDS)
 
 
+@tuned
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid messages and quarantine the rest; give every record's verdict and size."""
     replay, topic = inputs.in_broker_order(inputs.image_topic(spark, data_dir).read())
-    workspace = new_workspace(spark, "ingest")
-    table = SampleTable(spark, f"{workspace}/samples", ingest.VALIDATED_SAMPLES)
-    job = ingest.ValidatingIngest(topic, table, workspace)
+    job = Pipeline(topic, new_workspace(spark, "ingest"), ValidatingIngest).ingest()
     job.follow(replay)
 
     stored = job.read().select(*RECORD_POSITION, F.lit("ok").alias("verdict"), "value_bytes")
@@ -87,6 +89,7 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.union(refused)
 
 
+@tuned
 def ingest_from_given_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start an ingest at the last polled offsets, and drain the rest in bounded micro-batches."""
     records = inputs.image_topic(spark, data_dir).read()
@@ -99,24 +102,25 @@ def ingest_from_given_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, f"{workspace}/topic", segment_records=segment_records)
     topic.mirror(records)
 
-    table = SampleTable(spark, f"{workspace}/samples")
-    ingest.Ingest(topic, table, workspace, start, max_records).drain()
+    job = Pipeline(topic, workspace).ingest(start, max_records)
+    job.drain()
     return (
-        table.read()
+        job.read()
         .join(broadcast_if_small(start), "partition_id", "left")
         .select(*RECORD_POSITION, "start_offset", *_IDENTIFYING_FIELDS)
     )
 
 
+@tuned
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest each distinct value once, across partitions, micro-batches and restarts."""
     replay, topic = inputs.in_broker_order(inputs.image_topic(spark, data_dir).read())
-    workspace = new_workspace(spark, "ingest")
-    table = SampleTable(spark, f"{workspace}/samples", ingest.DEDUPLICATED_SAMPLES)
-    ingest.DeduplicatingIngest(topic, table, workspace).follow(replay)
-    return table.read().select("value_sha256", *_IDENTIFYING_FIELDS, *RECORD_POSITION)
+    job = Pipeline(topic, new_workspace(spark, "ingest"), DeduplicatingIngest).ingest()
+    job.follow(replay)
+    return job.read().select("value_sha256", *_IDENTIFYING_FIELDS, *RECORD_POSITION)
 
 
+@tuned
 def backfill_missing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into a copy of the stored table; give the messages that were missing."""
     inserted = maintenance.backfill(
@@ -127,6 +131,7 @@ def backfill_missing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted.select(*RECORD_POSITION, *_IDENTIFYING_FIELDS)
 
 
+@tuned
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON fields and types arrive on the topic, including those that the ingest drops."""
     return messages.field_census(inputs.image_topic(spark, data_dir).read())

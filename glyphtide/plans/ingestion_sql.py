@@ -16,7 +16,8 @@ INGEST_RESTART_AFTER_STOP = f"""
 WITH {PARSED}
 SELECT partition_id, msg_offset,
        CASE WHEN 2 * epoch_us(broker_timestamp)
-                 <= epoch_us(min(broker_timestamp) OVER ()) + epoch_us(max(broker_timestamp) OVER ())
+                 <= epoch_us(min(broker_timestamp) OVER ())
+                    + epoch_us(max(broker_timestamp) OVER ())
             THEN 1 ELSE 2 END AS start_no,
        label, produce_timestamp
 FROM parsed

@@ -1,5 +1,7 @@
 """The exported tables, opened as the objects that jobs work with."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,11 +10,13 @@ from glyphtide.learning.models import Model
 from glyphtide.learning.registry import Registry
 from glyphtide.schemas import IMAGE_TOPIC, SAMPLES
 from glyphtide.sources.parquet import read_table, table_path
-from glyphtide.sources.replay import Replay
+from glyphtide.sources.replay import DEFAULT_SLICES, Replay
 from glyphtide.sources.sample_table import SampleTable
 from glyphtide.sources.scratch import new_workspace
 from glyphtide.sources.topics import FolderTopic
 
+_FEWEST_RECORDS_PER_FILE = 2_000
+
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored rows."""
@@ -57,7 +61,16 @@ def in_ingest_order(rows: DataFrame) -> Replay:
     return Replay(rows, F.unix_micros("ingest_timestamp"))
 
 
-def in_broker_order(records: DataFrame, cuts: list[int] | None = None) -> tuple[Replay, FolderTopic]:
-    """A replay of records in the order in which they were appended, and the topic that it fills."""
-    replay = Replay(records, F.unix_micros("broker_timestamp"), cuts)
-    return replay, FolderTopic(records.sparkSession, replay.inbox)
+def in_broker_order(
+    records: DataFrame, cuts: list[int] | None = None
+) -> tuple[Replay, FolderTopic]:
+    """A replay of records in the order in which they were appended, and the topic that it fills.
+
+    Its files are small enough that every core gets a share of a slice to parse.
+    """
+    spark = records.sparkSession
+    slices = DEFAULT_SLICES if cuts is None else len(cuts) + 1
+    share = math.ceil(records.count() / (slices * spark.sparkContext.defaultParallelism))
+    rows_per_file = max(share, _FEWEST_RECORDS_PER_FILE)
+    replay = Replay(records, F.unix_micros("broker_timestamp"), cuts, rows_per_file)
+    return replay, FolderTopic(spark, replay.inbox)

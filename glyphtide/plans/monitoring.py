@@ -1,23 +1,22 @@
 """Jobs that report on progress, throughput, latency and data quality."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from glyphtide.functions.times import instant
 from glyphtide.operators import health, incremental, latency, offsets, quality, throughput
 from glyphtide.plans import inputs
+from glyphtide.session import tuned
 from glyphtide.sources.parquet import read_table, write_table
 from glyphtide.sources.scratch import new_workspace
 
 
+@tuned
 def monitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produced, persisted, progress and mean latencies, as of the latest ingest time."""
-    samples = inputs.sample_table(spark, data_dir).read()
-    latest = incremental.latest_ingest(samples)
-    now = F.lit(None).cast("timestamp") if latest is None else instant(latest)
-    return health.report(inputs.image_topic(spark, data_dir).end_offsets(), samples, now)
+    topic, table = inputs.image_topic(spark, data_dir), inputs.sample_table(spark, data_dir)
+    return health.report(topic, table, now=incremental.latest_ingest(table.read()))
 
 
+@tuned
 def monitor_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full report as it stood at every poll of the broker, written to a snapshots table."""
     polls = inputs.image_topic_polls(spark, data_dir)
@@ -25,66 +24,79 @@ def monitor_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(history, new_workspace(spark, "snapshots"))
 
 
+@tuned
 def topic_partition_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produced against retained records in each partition of each topic, with gaps and skew."""
     return offsets.partition_accounting(read_table(spark, data_dir, "topic_messages"))
 
 
+@tuned
 def partition_produce_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly message counts and peak rates per partition, from polled end offsets."""
     return offsets.hourly_produce_rates(read_table(spark, data_dir, "offset_polls"))
 
 
+@tuned
 def snapshot_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitor's counter readings as throughput and sync progress."""
     return throughput.between_snapshots(read_table(spark, data_dir, "monitor_snapshots"))
 
 
+@tuned
 def snapshot_stall_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which messages were waiting but a monitor saw no throughput."""
     return throughput.stall_episodes(read_table(spark, data_dir, "monitor_snapshots"))
 
 
+@tuned
 def ingest_window_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten-second throughput and latency report, rebuilt from the stored table alone."""
     return throughput.per_window(inputs.samples(spark, data_dir))
 
 
+@tuned
 def micro_batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, pause and latency of every ingest micro-batch, which expose outages and catch-ups."""
     return throughput.per_micro_batch(inputs.samples(spark, data_dir))
 
 
+@tuned
 def backlog_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute by minute, how many messages had been produced but not yet persisted."""
     return throughput.backlog(inputs.samples(spark, data_dir))
 
 
+@tuned
 def exact_row_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's latency without the cut to whole seconds that the stored figure has."""
     return latency.exact(inputs.samples(spark, data_dir))
 
 
+@tuned
 def latency_percentiles_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail latency per hour, which the monitor's means hide."""
     return latency.hourly_percentiles(inputs.samples(spark, data_dir))
 
 
+@tuned
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail latency per day and overall, estimated in a single pass."""
     return latency.estimated_percentiles(inputs.samples(spark, data_dir))
 
 
+@tuned
 def late_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows a report by produce time would lose for each choice of allowed lateness."""
     return latency.late_rows(inputs.samples(spark, data_dir))
 
 
+@tuned
 def column_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and non-finite values in every stored column."""
     return quality.column_defects(inputs.samples(spark, data_dir))
 
 
+@tuned
 def trainable_rows_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, why the monitor, SQL and the trainer count different numbers of rows."""
     return quality.trainable_by_hour(inputs.samples(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from glyphtide.learning.registry import Registry
 from glyphtide.operators import promotion, stages, versions
 from glyphtide.schemas import VERSION_KEY
+from glyphtide.session import tuned
 from glyphtide.sources.parquet import read_table, write_table
 from glyphtide.sources.scratch import new_workspace
 
@@ -24,21 +25,25 @@ def _registry_of_versions(spark: SparkSession, data_dir: str) -> Registry:
     return registry
 
 
+@tuned
 def typed_run_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the run log as a typed table that flags watermarks which can't be resumed from."""
     return write_table(versions.typed_runs(_runs(spark, data_dir)), new_workspace(spark, "runs"))
 
 
+@tuned
 def latest_version_per_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every model in each stage."""
     return versions.latest_per_stage(_versions(spark, data_dir))
 
 
+@tuned
 def champion_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's champion, with the accuracy to beat and the watermark to resume from."""
     return versions.champions(_versions(spark, data_dir), _runs(spark, data_dir))
 
 
+@tuned
 def register_finished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register a version for every finished run that has none; give the registry afterwards."""
     registry = _registry_of_versions(spark, data_dir)
@@ -48,11 +53,13 @@ def register_finished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.drop("created_at")
 
 
+@tuned
 def promote_challengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every model whether its challenger takes over, and update the registry."""
     return _registry_of_versions(spark, data_dir).promote_challengers(_runs(spark, data_dir))
 
 
+@tuned
 def merge_stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pending stage change requests into the registry; the latest valid one wins."""
     changes = read_table(spark, data_dir, "stage_changes")
@@ -60,16 +67,19 @@ def merge_stage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*VERSION_KEY, "previous_stage", "stage", "change_id", "valid_changes")
 
 
+@tuned
 def stage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each version spent in each stage."""
     return stages.history(_versions(spark, data_dir), read_table(spark, data_dir, "stage_changes"))
 
 
+@tuned
 def promotion_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the promotion rule over each model's runs, carrying champion and watermark along."""
     return promotion.replay(_runs(spark, data_dir))
 
 
+@tuned
 def registry_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stopped trainers and manual edits have left wrong in the registry."""
     return versions.inconsistencies(_versions(spark, data_dir), _runs(spark, data_dir))

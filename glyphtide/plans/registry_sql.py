@@ -47,7 +47,8 @@ SELECT new.model_name, new.version_no AS challenger_version, old.version_no AS c
        CASE WHEN decision = 'kept' THEN 'None' ELSE 'Production' END AS challenger_stage,
        CASE WHEN old.version_no IS NULL THEN NULL
             WHEN decision = 'kept' THEN 'Production' ELSE 'Archived' END AS champion_stage
-FROM leaders new LEFT JOIN leaders old ON old.model_name = new.model_name AND old.stage = 'Production'
+FROM leaders new
+LEFT JOIN leaders old ON old.model_name = new.model_name AND old.stage = 'Production'
 WHERE new.stage = 'None'
 """
 

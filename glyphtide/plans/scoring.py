@@ -1,33 +1,26 @@
 """Jobs that apply stored networks to the stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from glyphtide.learning import evaluation, scoring
 from glyphtide.plans import inputs
 from glyphtide.schemas import PRODUCTION, UNSTAGED
+from glyphtide.session import tuned
 from glyphtide.sources.parquet import from_rows, write_table
 from glyphtide.sources.scratch import new_workspace
 
-_SCORES = {
-    "sample_id": "bigint",
-    "version_no": "bigint",
-    "logits": "array<double>",
-    "prediction": "int",
-    "confidence": "double",
-}
-
 
+@tuned
 def score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every stored row with the champion, and write the predictions as a table."""
     champion = inputs.main_model(spark, data_dir).serving()
     if champion is None:
-        return from_rows(spark, _SCORES, [])
-    scored = scoring.with_scores(inputs.samples(spark, data_dir), champion.weights)
-    predictions = scored.withColumn("version_no", F.lit(champion.version_no).cast("bigint"))
-    return write_table(predictions.select(*_SCORES), new_workspace(spark, "predictions"))
+        return from_rows(spark, scoring.SCORES, [])
+    predictions = scoring.score_rows(inputs.samples(spark, data_dir), champion)
+    return write_table(predictions, new_workspace(spark, "predictions"))
 
 
+@tuned
 def champion_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which digits the champion confuses; the diagonal holds recall and precision."""
     champion = inputs.main_model(spark, data_dir).serving()
@@ -36,6 +29,7 @@ def champion_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_matrix(inputs.usable_rows(spark, data_dir), champion.weights)
 
 
+@tuned
 def champion_accuracy_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's accuracy and loss over ingest time, which show when drift sets in."""
     champion = inputs.main_model(spark, data_dir).serving()
@@ -44,12 +38,14 @@ def champion_accuracy_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.accuracy_by_hour(inputs.usable_rows(spark, data_dir), champion.weights)
 
 
+@tuned
 def version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the model, evaluated on the whole table and ranked."""
     rows = inputs.usable_rows(spark, data_dir)
     return evaluation.leaderboard(rows, inputs.main_model(spark, data_dir))
 
 
+@tuned
 def champion_challenger_same_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide a promotion fairly, on the same rows that neither version has seen."""
     model = inputs.main_model(spark, data_dir)
@@ -59,6 +55,7 @@ def champion_challenger_same_rows(spark: SparkSession, data_dir: str) -> DataFra
     return evaluation.head_to_head(inputs.usable_rows(spark, data_dir), champion, challenger)
 
 
+@tuned
 def newest_version_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest continual learning: score each row with the newest version of its time."""
     rows = inputs.usable_rows(spark, data_dir)

@@ -7,6 +7,7 @@ from glyphtide.functions.times import EPOCH, instant
 from glyphtide.operators import incremental
 from glyphtide.pipeline import Pipeline
 from glyphtide.plans import inputs
+from glyphtide.session import tuned
 from glyphtide.sources.parquet import from_rows, read_table
 from glyphtide.sources.replay import Replay, even_cuts
 from glyphtide.sources.scratch import new_workspace
@@ -25,6 +26,7 @@ def _replay_times(spark: SparkSession, data_dir: str) -> Replay:
     return inputs.in_ingest_order(inputs.samples(spark, data_dir).select(*columns))
 
 
+@tuned
 def stream_monitor_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's running totals, recorded from the stream once per ingest minute."""
     replay = _replay_times(spark, data_dir)
@@ -33,6 +35,7 @@ def stream_monitor_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+@tuned
 def stream_ingest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput and latency for every ten seconds of ingest time."""
     replay = _replay_times(spark, data_dir)
@@ -41,6 +44,7 @@ def stream_ingest_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+@tuned
 def stream_recent_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency over sliding windows of produce time, corrected whenever late rows arrive."""
     replay = _replay_times(spark, data_dir)
@@ -49,6 +53,7 @@ def stream_recent_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+@tuned
 def stream_ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which the ingest was storing rows; between them it was silent."""
     replay = _replay_times(spark, data_dir)
@@ -57,6 +62,7 @@ def stream_ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+@tuned
 def stream_training_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trigger for each 500 new usable rows, with the ingest range that training should read."""
     replay = inputs.in_ingest_order(inputs.usable_rows(spark, data_dir).select("ingest_timestamp"))
@@ -66,6 +72,7 @@ def stream_training_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+@tuned
 def stream_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of labels, kept current straight from the topic."""
     replay, topic = inputs.in_broker_order(inputs.image_topic(spark, data_dir).read())
@@ -74,6 +81,7 @@ def stream_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+@tuned
 def stream_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's prediction for each message, made as it arrives."""
     champion = inputs.main_model(spark, data_dir).serving()
@@ -85,11 +93,15 @@ def stream_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+@tuned
 def stream_delivery_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency split into the way to the broker and the wait from there to the table."""
     records = inputs.image_topic(spark, data_dir).read()
     columns = ["sample_id", "label", "produce_timestamp", "ingest_timestamp"]
-    rows = inputs.samples(spark, data_dir).select(*columns)
+    # A row is stored after its record, so those older than all retained records can have no match.
+    retained_from = records.agg(F.min("broker_timestamp")).scalar()
+    stored = inputs.samples(spark, data_dir).select(*columns)
+    rows = stored.where(F.col("ingest_timestamp") >= retained_from)
 
     cuts = even_cuts(records, F.unix_micros("broker_timestamp"))
     record_replay, topic = inputs.in_broker_order(records, cuts)
@@ -99,6 +111,7 @@ def stream_delivery_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+@tuned
 def stream_current_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's champion after all stage changes, which arrive in the order of their ids."""
     replay = Replay(read_table(spark, data_dir, "stage_changes"), F.col("change_id"))
@@ -108,6 +121,7 @@ def stream_current_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+@tuned
 def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, a network that keeps learning from the stream against the frozen champion."""
     champion = inputs.main_model(spark, data_dir).serving()
@@ -132,15 +146,17 @@ def _resume_pipeline(spark: SparkSession, data_dir: str) -> tuple[Pipeline, Repl
     return pipeline, replay
 
 
+@tuned
 def monitor_live_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of a monitor that runs while an ingest catches up with the topic."""
     pipeline, replay = _resume_pipeline(spark, data_dir)
-    with pipeline.monitor.in_background(), pipeline.ingest.running() as ingest:
+    with pipeline.monitor.in_background(), pipeline.ingest().running() as ingest:
         for _ in replay.arrivals():
             ingest.processAllAvailable()
     return pipeline.monitor.read()
 
 
+@tuned
 def self_running_promotion_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let ingest and trainer run together until the topic is used up; give the model's versions."""
     pipeline, replay = _resume_pipeline(spark, data_dir)

@@ -1,37 +1,30 @@
 """Jobs that train the classifier."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphtide.functions.draws import DEFAULT_SEED
 from glyphtide.functions.times import utc_date
-from glyphtide.learning import baseline, network, scoring, training
-from glyphtide.learning.models import load_weights, save_weights
+from glyphtide.learning import baseline, experiments
 from glyphtide.learning.registry import Registry
-from glyphtide.learning.shards import sharded
 from glyphtide.learning.trainer import Trainer, round_report
 from glyphtide.operators import incremental, splits
 from glyphtide.pipeline import Pipeline
 from glyphtide.plans import inputs
+from glyphtide.session import tuned
 from glyphtide.sources.parquet import from_rows
 from glyphtide.sources.scratch import new_workspace
 
-FRESH_EPOCHS = 15
-FINE_TUNING_EPOCHS = 5
-REPORT_EVERY = 5
-FULL_BATCH_STEPS = 15
-
-_SIZES = {"train_rows": "bigint", "test_rows": "bigint"}
-_OUTCOME = {"accuracy": "double", "weights": "array<double>"}
+_OUTCOME = ["accuracy", "weights"]
 
 
+@tuned
 def continual_training_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune the champion on the rows past its watermark, register it, promote if better."""
     trainer = Trainer(inputs.registry_copy(spark, data_dir))
     return round_report(spark, trainer.run_round(inputs.samples(spark, data_dir)))
 
 
+@tuned
 def daily_training_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """From an empty registry, train after each day on that day's rows; give all versions."""
     registry = Registry(spark, new_workspace(spark, "registry"))
@@ -52,6 +45,7 @@ def daily_training_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tuned
 def training_round_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a trainer that stops before promoting and is retried; give the final registry.
 
@@ -70,6 +64,7 @@ def training_round_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.select("version_no", "stage", *figures)
 
 
+@tuned
 def topic_to_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     """From a clean state: ingest the topic, train a first model on it and make it champion."""
     pipeline = Pipeline(inputs.image_topic(spark, data_dir), new_workspace(spark, "pipeline"))
@@ -80,91 +75,41 @@ def topic_to_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tuned
 def train_relu_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train from scratch on the whole table; give loss and held-out accuracy every fifth epoch."""
-    schema = {"epoch": "int"} | _SIZES | {"train_loss": "double"} | _OUTCOME
-    rows, trains = inputs.usable_rows(spark, data_dir), splits.trains_by_id()
-    sizes = splits.sizes(rows, trains)
-    if not all(sizes):
-        return from_rows(spark, schema, [])
-
-    with sharded(rows, sum(sizes), trains) as shards:
-        (history,) = training.train(shards, [network.random_weights(DEFAULT_SEED)], FRESH_EPOCHS)
-        epochs = range(REPORT_EVERY, FRESH_EPOCHS + 1, REPORT_EVERY)
-        networks = [history[epoch] for epoch in epochs]
-        fits = training.evaluate(shards, networks, held_out=False)
-        tests = training.evaluate(shards, networks)
-    save_weights(spark, history[-1], new_workspace(spark, "weights"))
-    results = [
-        dict(zip(schema, (epoch, *sizes, fit.loss, test.accuracy, weights)))
-        for epoch, fit, test, weights in zip(epochs, fits, tests, networks)
-    ]
-    return from_rows(spark, schema, results)
+    rows = inputs.usable_rows(spark, data_dir)
+    return experiments.learning_curve(rows, splits.trains_by_id(), new_workspace(spark, "weights"))
 
 
+@tuned
 def train_on_leak_free_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on about 80% of the images, and predict the rows of those that training never saw."""
-    rows = splits.with_image_first_id(inputs.usable_rows(spark, data_dir))
-    trains = splits.trains_by_id("image_first_id")
-    train_rows, _ = splits.sizes(rows, trains)
-    if not train_rows:
-        return from_rows(spark, {"sample_id": "bigint", "label": "int", "prediction": "int"}, [])
-
-    with sharded(rows.where(trains), train_rows, F.lit(True)) as shards:
-        (history,) = training.train(shards, [network.random_weights(DEFAULT_SEED)], FRESH_EPOCHS)
-    path = new_workspace(spark, "weights")
-    save_weights(spark, history[-1], path)
-    prediction = scoring.prediction(load_weights(spark, path))
-    return rows.where(~trains).select("sample_id", "label", prediction.alias("prediction"))
+    rows = inputs.usable_rows(spark, data_dir)
+    return experiments.unseen_image_predictions(rows, new_workspace(spark, "weights"))
 
 
+@tuned
 def warm_versus_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """Epoch by epoch, what resuming from the champion gains over fresh weights on new rows."""
-    schema = {"start_kind": "string", "epoch": "int"} | _SIZES | _OUTCOME
     start = inputs.main_model(spark, data_dir).starting_point()
+    if start.weights is None:
+        return from_rows(spark, experiments.WARM_AND_COLD, [])
     rows = incremental.usable_since(inputs.samples(spark, data_dir), start.resume_from)
-    trains = splits.trains_by_id()
-    if start.weights is None or not all(sizes := splits.sizes(rows, trains)):
-        return from_rows(spark, schema, [])
-
-    starts = {"warm": start.weights, "cold": network.random_weights(DEFAULT_SEED)}
-    with sharded(rows, sum(sizes), trains) as shards:
-        histories = training.train(shards, list(starts.values()), FINE_TUNING_EPOCHS)
-        networks = {
-            (kind, epoch): weights
-            for kind, history in zip(starts, histories)
-            for epoch, weights in enumerate(history)
-        }
-        tests = training.evaluate(shards, list(networks.values()))
-    results = [
-        dict(zip(schema, (*key, *sizes, test.accuracy, weights)))
-        for (key, weights), test in zip(networks.items(), tests)
-    ]
-    return from_rows(spark, schema, results)
+    return experiments.warm_versus_cold(rows, splits.trains_by_id(), start.weights)
 
 
+@tuned
 def full_batch_fine_tune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune the champion with exact gradients, so that any cluster gets the same result."""
-    schema = {"step_no": "int", "loss": "double", "accuracy": "double", "weight_norm": "double"}
     champion = inputs.main_model(spark, data_dir).serving()
+    if champion is None:
+        return from_rows(spark, experiments.DESCENT, [])
     rows = inputs.usable_rows(spark, data_dir)
-    if champion is None or not (row_count := rows.count()):
-        return from_rows(spark, schema, [])
-
-    with sharded(rows, row_count, F.lit(True)) as shards:
-        path = training.descend_full_batch(shards, champion.weights, FULL_BATCH_STEPS)
-    save_weights(spark, path[-1][0], new_workspace(spark, "weights"))
-    results = [
-        dict(zip(schema, (step_no, score.loss, score.accuracy, np.linalg.norm(weights))))
-        for step_no, (weights, score) in enumerate(path)
-    ]
-    return from_rows(spark, schema, results)
+    return experiments.full_batch_descent(rows, champion.weights, new_workspace(spark, "weights"))
 
 
+@tuned
 def perceptron_baseline_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out recall per digit of MLlib's perceptron, as a yardstick for the trainer."""
-    rows, trains = inputs.usable_rows(spark, data_dir), splits.trains_by_id()
-    train_rows, _ = splits.sizes(rows, trains)
-    if not train_rows:
-        return from_rows(spark, {"label": "int", "test_rows": "bigint", "recall": "double"}, [])
-    return baseline.recall_by_digit(baseline.fit(rows.where(trains), train_rows), rows.where(~trains))
+    return baseline.held_out_recall(inputs.usable_rows(spark, data_dir), splits.trains_by_id())

@@ -24,6 +24,8 @@ INGEST_STAMP = {"ingest_timestamp": "timestamp", "latency_ms": "double"}
 
 SAMPLES = {"sample_id": "bigint"} | MESSAGE | INGEST_STAMP
 INGESTED_SAMPLES = SAMPLES | RECORD_POSITION
+# The column that names the stored table's folders.
+INGEST_DATE = "ingest_date"
 
 RECORDS = {
     "msg_offset": "bigint",

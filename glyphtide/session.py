@@ -1,55 +1,86 @@
-"""Spark sessions tuned for this workload.
+"""Spark settings for this workload.
 
 Every job gives the same results in any session, whatever its time zone. These settings only
-make the jobs faster.
+make the jobs faster, and an SQL setting that the session has chosen itself always wins.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-TUNING = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+from glyphtide.schemas import PIXELS
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+# Fused into one method, the code for 64 pixel columns outgrows what the JVM compiles and runs
+# several times slower. So operators on whole images get small methods, and narrow ones stay fused.
+WIDE_ROWS = {
+    "spark.sql.codegen.maxFields": str(len(PIXELS) - 1),
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+FILE_ACCESS = {
     # Unlike the default INT96, this type has min/max statistics, so watermark filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Code generated for 68 columns can outgrow the largest method that the JVM compiles.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task writes into few date folders, so it can keep them all open instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Messages compress tenfold and are costly to parse, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+_AT_LAUNCH = {
+    "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on the master that ``spark-submit`` chose, with ``settings`` on top of ours."""
-    options = TUNING | dict(settings or {})
-    return SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    """A tuned session that shows times in UTC, on the master that ``spark-submit`` chose."""
+    options = _AT_LAUNCH | dict(settings or {})
+    spark = SparkSession.builder.appName(app_name).config(map=options).getOrCreate()
+    apply_defaults(spark, WIDE_ROWS | FILE_ACCESS | {"spark.sql.session.timeZone": "UTC"})
+    return spark
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """Settings for running on ``cores`` threads of one machine and its own disk."""
+    """Settings for running unattended on ``cores`` threads of one machine."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(cores),
-        # On a local disk, the default manager starts several processes for each checkpoint file.
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing."
-            "FileSystemBasedCheckpointFileManager"
-        ),
-        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     }
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those ``settings`` that the session hasn't chosen."""
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Set those ``settings`` that the session hasn't chosen, and return their names."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like ``apply_defaults``, but only for the length of the block."""
+    applied = apply_defaults(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
+
+
+def tuned(job: Job) -> Job:
+    """Make a job as fast in any session as in one from ``build_session``.
+
+    ``WIDE_ROWS`` stays in force afterwards, because the job's result is computed later.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        apply_defaults(spark, WIDE_ROWS)
+        with default_settings(spark, FILE_ACCESS):
+            return job(spark, data_dir)
+
+    return run

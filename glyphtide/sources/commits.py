@@ -33,8 +33,8 @@ class CommitLog:
     def numbers(self, before: int | None = None) -> list[int]:
         """The finished commits in ascending order, optionally only those below ``before``."""
         names = files.child_names(self.spark, self.path)
-        found = sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        return [number for number in found if before is None or number < before]
+        found = [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
+        return sorted(number for number in found if before is None or number < before)
 
     def folder(self, number: int) -> str:
         """Where a commit's files are."""

@@ -1,14 +1,17 @@
 """Folder operations on whatever file system Spark reads a path from."""
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark.sparkContext._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for ``path``."""
-    context = spark.sparkContext
-    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -23,12 +26,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is on a disk or a network mount, rather than on HDFS or an object store."""
+    file_system, _ = _resolve(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it doesn't exist."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    # Each entry of a Java array would cost calls of its own, so all come as one text: {a,b,c}.
+    children = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        file_system.listStatus(location)
+    )
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(children)
+    _, *entries = listing.split(f"{file_system.makeQualified(location).toString()}/")
+    return [entry[:-1] for entry in entries]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -46,3 +46,8 @@ def from_rows(spark: SparkSession, schema: Schema, rows: Iterable[Mapping[str, A
     """
     struct = StructType.fromDDL(ddl(schema))
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+
+
+def from_tuples(spark: SparkSession, schema: Schema, rows: Iterable[tuple]) -> DataFrame:
+    """Like ``from_rows``, for rows that list all their values in the schema's order."""
+    return from_rows(spark, schema, [dict(zip(schema, row, strict=True)) for row in rows])

@@ -23,11 +23,18 @@ class Replay:
     """Hands all ``rows``, unchanged, to a stream: slice by slice in order of ``position``.
 
     A slice ends with the rows at its cut. The rows are written once and without a shuffle. Each
-    slice is a folder of as many files as there were tasks, and it arrives by being moved into
-    ``inbox``, so a micro-batch is read in parallel however large it is.
+    slice is a folder of at least as many files as there were tasks, of at most ``rows_per_file``
+    rows if that is given. It arrives by being moved into ``inbox``, so a micro-batch is read in
+    parallel however large it is.
     """
 
-    def __init__(self, rows: DataFrame, position: Column, cuts: Sequence[int] | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        position: Column,
+        cuts: Sequence[int] | None = None,
+        rows_per_file: int | None = None,
+    ):
         cuts = even_cuts(rows, position) if cuts is None else cuts
         self._spark = rows.sparkSession
         self._schema = rows.schema
@@ -37,7 +44,8 @@ class Replay:
         self.inbox = f"{workspace}/inbox"
 
         slice_no = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-        rows.withColumn(_SLICE, slice_no).write.partitionBy(_SLICE).parquet(self._waiting)
+        writer = rows.withColumn(_SLICE, slice_no).write.partitionBy(_SLICE)
+        writer.option("maxRecordsPerFile", rows_per_file or 0).parquet(self._waiting)
         files.make_folder(self._spark, self.inbox)
 
     def stream(self) -> DataFrame:

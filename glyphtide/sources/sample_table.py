@@ -2,21 +2,30 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from glyphtide.functions.times import ingest_date, utc_date
-from glyphtide.schemas import INGESTED_SAMPLES, Schema, ddl
+from glyphtide.functions.times import from_micros, ingest_date, instant, utc_date
+from glyphtide.schemas import INGEST_DATE, INGESTED_SAMPLES, Schema, ddl
 from glyphtide.sources import files
 from glyphtide.sources.commits import AppendTable, CommitLog
 from glyphtide.sources.parquet import read_or_empty
 
-_DATE = "ingest_date"
 _CUTOFF = {"cutoff_micros": "bigint"}
 
 
+class _Snapshot(NamedTuple):
+    """All rows, those of them ingested since the newest rewrite, and the time that parts them."""
+
+    rows: DataFrame
+    ingested: DataFrame
+    cutoff: int | None
+
+
 @dataclass(frozen=True)
 class SampleTable:
     """A Parquet table that the ingest appends to and that maintenance jobs rewrite.
@@ -41,9 +50,11 @@ class SampleTable:
         return any(name[0].isdigit() for name in entries) or bool(self._appends.log.numbers())
 
     def read(self) -> DataFrame:
-        """All committed rows; none if the table doesn't exist yet."""
-        rewritten, ingested, _ = self._parts()
-        return ingested if rewritten is None else rewritten.unionByName(ingested)
+        """All committed rows; none if the table doesn't exist yet.
+
+        They come with their ``ingest_date``, so that a filter on it skips whole folders.
+        """
+        return self._snapshot().rows
 
     def stream(self) -> DataFrame:
         """The rows that the ingest stores, as it commits them."""
@@ -58,7 +69,7 @@ class SampleTable:
         so files left by an unfinished write stay invisible.
         """
         writer = samples.select(*self.schema, ingest_date()).writeStream.outputMode("append")
-        return writer.format("parquet").partitionBy(_DATE).option("path", self.path)
+        return writer.format("parquet").partitionBy(INGEST_DATE).option("path", self.path)
 
     def append(self, samples: DataFrame, batch_id: int) -> None:
         """Add one micro-batch exactly once, for an ingest that writes more than this table.
@@ -79,14 +90,13 @@ class SampleTable:
         """
 
         def fill(folder: str, _: int) -> None:
-            rewritten, ingested, cutoff = self._parts()
-            old = ingested if rewritten is None else rewritten.unionByName(ingested)
-            new = arrange(old).select(*self.schema, ingest_date())
-            new.write.partitionBy(_DATE).parquet(f"{folder}/rows")
-            newest = F.coalesce(F.max(F.unix_micros("ingest_timestamp")), F.lit(cutoff))
-            ingested.agg(newest.alias(*_CUTOFF)).write.parquet(f"{folder}/cutoff")
+            old = self._snapshot()
+            new = arrange(old.rows).select(*self.schema, ingest_date())
+            new.write.partitionBy(INGEST_DATE).parquet(f"{folder}/rows")
+            newest = F.coalesce(F.max(F.unix_micros("ingest_timestamp")), F.lit(old.cutoff))
+            old.ingested.agg(newest.alias(*_CUTOFF)).write.parquet(f"{folder}/cutoff")
             if check is not None:
-                check(old, self._read_files(f"{folder}/rows").drop(_DATE))
+                check(old.rows, self._read_files(f"{folder}/rows"))
 
         self._rewrites.commit(fill)
 
@@ -99,20 +109,24 @@ class SampleTable:
         return CommitLog(self.spark, f"{self.path}/_rewrites")
 
     def _read_files(self, path: str) -> DataFrame:
-        return read_or_empty(self.spark, path, self.schema)
+        rows = read_or_empty(self.spark, path, self.schema)
+        date = F.col(INGEST_DATE) if INGEST_DATE in rows.columns else ingest_date()
+        return rows.select(*self.schema, date)
 
-    def _parts(self) -> tuple[DataFrame | None, DataFrame, int | None]:
-        """The newest rewrite, the rows ingested since, and the ingest time that parts them."""
+    def _snapshot(self) -> _Snapshot:
         numbers = self._rewrites.numbers()
         ingested = self._read_files(self.path)
         if not numbers:
-            return None, ingested.select(*self.schema), None
+            return _Snapshot(ingested, ingested, None)
         folder = self._rewrites.folder(numbers[-1])
         (cutoff,) = self.spark.read.schema(ddl(_CUTOFF)).parquet(f"{folder}/cutoff").first()
         if cutoff is not None:
-            cutoff_time = F.timestamp_micros(F.lit(cutoff))
-            ingested = ingested.where(F.col("ingest_timestamp") > cutoff_time)
-            if _DATE in ingested.columns:
-                ingested = ingested.where(F.col(_DATE) >= utc_date(cutoff_time))
-        rewritten = self._read_files(f"{folder}/rows")
-        return rewritten.select(*self.schema), ingested.select(*self.schema), cutoff
+            ingested = ingested_after(ingested, from_micros(cutoff))
+        return _Snapshot(self._read_files(f"{folder}/rows").union(ingested), ingested, cutoff)
+
+
+def ingested_after(samples: DataFrame, moment: datetime) -> DataFrame:
+    """The rows ingested strictly after ``moment``. Older folders and row groups are skipped."""
+    if INGEST_DATE in samples.columns:
+        samples = samples.where(F.col(INGEST_DATE) >= utc_date(instant(moment)))
+    return samples.where(F.col("ingest_timestamp") > instant(moment))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from glyphtide.schemas import IMAGE_TOPIC, RECORDS, ddl
 from glyphtide.sources import files
 from glyphtide.sources.parquet import from_rows
-from glyphtide.sources.scratch import new_workspace
+from glyphtide.sources.scratch import broadcast_if_small, new_workspace
 
 END_OFFSETS = {"partition_id": "bigint", "end_offset": "bigint"}
 START_OFFSETS = {"partition_id": "bigint", "start_offset": "bigint"}
@@ -79,15 +79,17 @@ class FolderTopic(Topic):
         records = reader.parquet(self._stream_path()).where(F.col("topic") == self.name)
         if start is None:
             return records
-        # One row per partition: a broker's own limits keep this to a few megabytes.
-        positioned = records.join(F.broadcast(start), "partition_id", "left")
-        return positioned.where("start_offset IS NULL OR msg_offset >= start_offset").select(*RECORDS)
+        positioned = records.join(broadcast_if_small(start), "partition_id", "left")
+        is_wanted = "start_offset IS NULL OR msg_offset >= start_offset"
+        return positioned.where(is_wanted).select(*RECORDS)
 
     def end_offsets(self) -> DataFrame:
-        return self.read().groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("end_offset"))
+        next_offset = F.max("msg_offset") + 1
+        return self.read().groupBy("partition_id").agg(next_offset.alias("end_offset"))
 
     def publish(self, messages: DataFrame) -> None:
         dealt = messages.withColumn("partition_id", F.col("message_no") % self.partitions)
+        # At most one row for each of our own partitions, so this is safe to broadcast.
         ends = self.end_offsets().where(F.col("partition_id").between(0, self.partitions - 1))
         records = dealt.join(F.broadcast(ends), "partition_id", "left").withColumns(
             {
@@ -116,8 +118,8 @@ class FolderTopic(Topic):
 class KafkaTopic(Topic):
     """A topic on a Kafka broker. Needs the ``spark-sql-kafka-0-10`` package.
 
-    ``options`` go to the connector as they are, for example ``minPartitions`` to split a large
-    partition over several tasks.
+    Partitions are split by offset range, so even a topic with a single or a dominant partition
+    keeps all cores busy. ``options`` go to the connector as they are.
     """
 
     spark: SparkSession
@@ -130,10 +132,14 @@ class KafkaTopic(Topic):
         return from_kafka_columns(reader.load(subscribe=self.name))
 
     def stream(self, start: DataFrame | None = None, max_records: int | None = None) -> DataFrame:
+        return from_kafka_columns(self._subscribe(self.stream_options(start, max_records)))
+
+    def stream_options(self, start: DataFrame | None, max_records: int | None) -> dict[str, str]:
+        """The connector's options for the arguments of ``stream``."""
         options = {"startingOffsets": "earliest" if start is None else self._offsets_json(start)}
         if max_records is not None:
             options["maxOffsetsPerTrigger"] = str(max_records)
-        return from_kafka_columns(self._subscribe(options))
+        return options
 
     def end_offsets(self) -> DataFrame:
         """Ask the broker by subscribing at the end of the topic, which reads next to nothing."""
@@ -157,7 +163,11 @@ class KafkaTopic(Topic):
 
     @property
     def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.bootstrap_servers, **self.options}
+        return {
+            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **self.options,
+        }
 
     def _subscribe(self, options: Mapping[str, str]) -> DataFrame:
         reader = self.spark.readStream.format("kafka").options(**{**self._connection, **options})

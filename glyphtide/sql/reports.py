@@ -132,7 +132,7 @@ def slowest_per_label(tables: Tables) -> DataFrame:
         """
         WITH ranked AS (
           SELECT label,
-                 row_number() OVER (PARTITION BY label ORDER BY latency_ms DESC, sample_id) AS place,
+                 row_number() OVER (PARTITION BY label ORDER BY latency_ms DESC, sample_id) place,
                  sample_id, ingest_timestamp, latency_ms
           FROM {timed}
         )

@@ -64,8 +64,8 @@ class DeliveryLegs(StreamJob):
             "ingest_timestamp >= broker_timestamp"
             f" AND ingest_timestamp <= broker_timestamp + INTERVAL {MAX_WAIT_SECONDS} SECONDS"
         )
-        pairs = sent.join(stored, [*same, in_time]).select("sent.*", "sample_id", "ingest_timestamp")
-        legs = pairs.select(
+        pairs = sent.join(stored, [*same, in_time])
+        legs = pairs.select("sent.*", "sample_id", "ingest_timestamp").select(
             *RECORD_POSITION,
             "sample_id",
             elapsed(produce_time(), "broker_timestamp", MILLISECOND).alias("send_ms"),

@@ -17,9 +17,7 @@ from glyphtide.sources.scratch import cached
 from glyphtide.sources.topics import START_OFFSETS, Topic
 from glyphtide.streaming.job import STATE_ON_DISK, StreamJob
 
-# Schemas for stored tables that also keep what the stricter ingests know about each value.
-VALIDATED_SAMPLES = INGESTED_SAMPLES | {"value_bytes": "bigint"}
-DEDUPLICATED_SAMPLES = INGESTED_SAMPLES | {"value_sha256": "string"}
+StartFrom = Literal["earliest", "latest"] | DataFrame
 
 
 class LostCheckpointError(RuntimeError):
@@ -34,12 +32,14 @@ class Ingest(StreamJob):
     ``max_records`` records.
     """
 
+    SCHEMA = INGESTED_SAMPLES
+
     def __init__(
         self,
         topic: Topic,
         table: SampleTable,
         folder: str,
-        start_from: Literal["earliest", "latest"] | DataFrame = "earliest",
+        start_from: StartFrom = "earliest",
         max_records: int | None = None,
     ):
         if isinstance(start_from, str) and start_from not in ("earliest", "latest"):
@@ -61,7 +61,9 @@ class Ingest(StreamJob):
         saved = SnapshotTable(self.spark, f"{self.folder}/start_offsets", START_OFFSETS)
         if not files.exists(self.spark, f"{self.checkpoint}/metadata"):
             if self.table.has_streamed_rows():
-                raise LostCheckpointError(f"backfill {self.table.path} into a new table first")
+                raise LostCheckpointError(
+                    f"the checkpoint of {self.table.path} is gone; recover it into a new table"
+                )
             if isinstance(self._start_from, DataFrame):
                 saved.replace(self._start_from)
             elif self._start_from == "latest":
@@ -72,6 +74,8 @@ class Ingest(StreamJob):
 class ValidatingIngest(Ingest):
     """Stores the valid messages, and quarantines the others with their bytes and a verdict."""
 
+    SCHEMA = INGESTED_SAMPLES | {"value_bytes": "bigint"}
+
     @property
     def quarantine(self) -> AppendTable:
         """The records that were refused."""
@@ -101,6 +105,7 @@ class DeduplicatingIngest(Ingest):
     dropped before they are parsed.
     """
 
+    SCHEMA = INGESTED_SAMPLES | {"value_sha256": "string"}
     settings = STATE_ON_DISK
 
     def _writer(self) -> DataStreamWriter:

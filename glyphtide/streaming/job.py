@@ -1,5 +1,6 @@
 """What all streaming jobs share: a checkpoint, and ways to run."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,7 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from glyphtide.session import default_settings
+from glyphtide.session import FILE_ACCESS, WIDE_ROWS, default_settings
+from glyphtide.sources import files
 from glyphtide.sources.replay import Replay
 
 # For state that grows with the data: kept on the executors' disks and backed up by its changes.
@@ -18,6 +20,19 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a mounted disk, Spark's default manager starts several processes for each checkpoint file, and
+# Hadoop keeps checksums of its own.
+_ON_MOUNTED_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
+# A stream copies the session's settings as it starts, so only one may start at a time.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint, and any tables of its own, under ``folder``."""
@@ -61,5 +76,10 @@ class StreamJob(ABC):
             self.drain()
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
-        with default_settings(self.spark, self.settings):
+        settings = WIDE_ROWS | FILE_ACCESS | dict(self.settings)
+        if files.is_mounted(self.spark, self.checkpoint):
+            settings |= _ON_MOUNTED_DISK
+        # Streams can't adapt their shuffles at run time, so the default follows the cluster's size.
+        settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _STARTING, default_settings(self.spark, settings):
             return writer.start(checkpointLocation=self.checkpoint)

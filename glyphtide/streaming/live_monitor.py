@@ -11,12 +11,12 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glyphtide.functions.times import SECOND, instant, to_micros
+from glyphtide.functions.times import SECOND, from_micros, to_micros
 from glyphtide.operators import health
 from glyphtide.operators.throughput import REPORT_SECONDS
-from glyphtide.sources.commits import AppendTable
+from glyphtide.sources.commits import AppendTable, SnapshotTable
 from glyphtide.sources.parquet import from_rows
-from glyphtide.sources.sample_table import SampleTable
+from glyphtide.sources.sample_table import SampleTable, ingested_after
 from glyphtide.sources.topics import Topic
 
 RETRY_SECONDS = 5
@@ -27,9 +27,10 @@ _log = logging.getLogger(__name__)
 
 
 class LiveMonitor:
-    """Reports progress, throughput and latency, and appends each report to the table at ``path``.
+    """Reports progress, throughput and latency, and keeps its reports under ``folder``.
 
-    Throughput is measured against the last stored report, so it carries on after a restart.
+    A reading scans only the rows stored since the last one; a small ledger stands in for the
+    others. Ledger and throughput both carry on after a restart.
     """
 
     SCHEMA = {
@@ -44,19 +45,20 @@ class LiveMonitor:
         "avg_latency_recent": "double",
     }
 
-    def __init__(self, topic: Topic, table: SampleTable, path: str):
+    def __init__(self, topic: Topic, table: SampleTable, folder: str):
         self._topic = topic
         self._table = table
-        self._reports = AppendTable(table.spark, path, self.SCHEMA)
+        self._reports = AppendTable(table.spark, f"{folder}/reports", self.SCHEMA)
+        self._ledger = SnapshotTable(table.spark, f"{folder}/ledger", health.LEDGER)
 
     def read(self) -> DataFrame:
         """All reports so far."""
         return self._reports.read()
 
-    def tick(self) -> Report:
-        """Take one reading now, store it and return it. The very first has no throughput."""
-        now = datetime.now(UTC)
-        figures = health.report(self._topic.end_offsets(), self._table.read(), instant(now)).first()
+    def tick(self, now: datetime | None = None) -> Report:
+        """Take one reading, store it and return it. The very first has no throughput."""
+        now = now or datetime.now(UTC)
+        figures = health.summarise(self._topic.end_offsets(), self._update_ledger(now)).first()
         report = dict.fromkeys(self.SCHEMA) | figures.asDict() | {"tick_no": 1, "report_time": now}
 
         previous = self._reports.read(self._reports.log.numbers()[-1:])
@@ -70,6 +72,14 @@ class LiveMonitor:
         self._reports.append(from_rows(self._table.spark, self.SCHEMA, [report]))
         return report
 
+    def _update_ledger(self, now: datetime) -> DataFrame:
+        known, arrived = self._ledger.read(), self._table.read()
+        (counted_until,) = known.agg(F.max("seen_from")).first()
+        if counted_until is not None:
+            arrived = ingested_after(arrived, from_micros(counted_until))
+        self._ledger.replace(health.settle(known.union(health.ledger(arrived)), now))
+        return self._ledger.read()
+
     def watch(
         self,
         stop: threading.Event,

@@ -13,9 +13,9 @@ from glyphtide.functions.pixels import is_usable
 from glyphtide.functions.times import HOUR, from_micros
 from glyphtide.learning import shards, training
 from glyphtide.learning.network import Adam
-from glyphtide.schemas import PIXELS
 from glyphtide.sources.commits import AppendTable
 from glyphtide.sources.parquet import from_rows
+from glyphtide.sources.scratch import cached
 from glyphtide.streaming.job import StreamJob
 
 
@@ -36,9 +36,7 @@ class OnlineLearner(StreamJob):
         "weights": "array<double>",
     }
     _RESUME = {"hour": "bigint", "batch_id": "bigint", "state": "array<double>"}
-    _WAITING = {"hour": "bigint", "sample_id": "bigint", "label": "int"} | dict.fromkeys(
-        PIXELS, "double"
-    )
+    _WAITING = shards.COMPACT | {"hour": "bigint"}
 
     def __init__(self, samples: DataFrame, frozen: np.ndarray, folder: str):
         super().__init__(samples.sparkSession, folder)
@@ -56,9 +54,13 @@ class OnlineLearner(StreamJob):
             self._advance(from_rows(self.spark, self._WAITING, []), batch_id, is_final=True)
 
     def _writer(self) -> DataStreamWriter:
-        hour = floor_to(F.unix_micros("ingest_timestamp"), HOUR)
-        rows = self._samples.where(is_usable()).withColumn("hour", hour).select(*self._WAITING)
-        return rows.writeStream.foreachBatch(self._advance)
+        hour = floor_to(F.unix_micros("ingest_timestamp"), HOUR).alias("hour")
+
+        def take(arrived: DataFrame, batch_id: int) -> None:
+            with cached(shards.compact(arrived, hour).select(*self._WAITING)) as rows:
+                self._advance(rows, batch_id)
+
+        return self._samples.where(is_usable()).writeStream.foreachBatch(take)
 
     def _advance(self, arrived: DataFrame, batch_id: int, is_final: bool = False) -> None:
         last = self._hours.read(self._hours.log.numbers()[-1:]).select(*self._RESUME).first()
@@ -84,10 +86,11 @@ class OnlineLearner(StreamJob):
             {"hour": hour.hour, "first_shard": first, "shard_count": count}
             for hour, first, count in zip(hours, accumulate(counts, initial=0), counts)
         ]
-        placed = rows.join(from_rows(self.spark, dict.fromkeys(layout[0], "bigint"), layout), "hour")
+        plan = from_rows(self.spark, dict.fromkeys(layout[0], "bigint"), layout)
+        placed = rows.join(plan, "hour")
         shard_no = F.col("first_shard") + shards.deal(F.col("shard_count"))
 
-        with shards.sharded_by(placed, shard_no, sum(counts), trains=F.lit(True)) as packed:
+        with shards.dealt_by(placed, shard_no, sum(counts), trains=F.lit(True)) as packed:
             for hour, first, count in map(dict.values, layout):
                 *tallies, trained = packed.between(first, first + count - 1).sum(
                     training.scoring(self._frozen, held_out=False),

@@ -38,7 +38,8 @@ class IngestSessions(StreamJob):
 
     def _writer(self) -> DataStreamWriter:
         one_row = ["ingest_timestamp", "ingest_timestamp", F.lit(1), finite("latency_ms")]
-        return self._samples.select(*one_row).toDF(*self.SCHEMA).writeStream.foreachBatch(self._extend)
+        spans = self._samples.select(*one_row).toDF(*self.SCHEMA)
+        return spans.writeStream.foreachBatch(self._extend)
 
     def _extend(self, rows: DataFrame, batch_id: int) -> None:
         open_session = self._table.read(before=batch_id).orderBy(F.desc("first_ingest")).limit(1)

@@ -44,7 +44,13 @@ class TrainingTrigger(StreamJob):
         last = self._table.log.numbers()[-1:]
         due = self._table.read(last).where(f"NOT fired AND new_samples >= {self._threshold}")
         if not due.isEmpty():
-            fresh = due.selectExpr("trigger_no + 1", "last_timestamp", "last_timestamp", "0", "false")
+            fresh = due.withColumns(
+                {
+                    "trigger_no": F.col("trigger_no") + 1,
+                    "resume_from": F.col("last_timestamp"),
+                    "new_samples": F.lit(0),
+                }
+            )
             self._table.append(due.withColumn("fired", F.lit(True)).union(fresh), last[0] + 1)
 
     def _writer(self) -> DataStreamWriter:

@@ -1,19 +1,22 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from glyphtide.schemas import Schema, ddl
 from glyphtide.session import build_session, local_settings
 from tests import made_up
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    settings = local_settings(8) | {
-        "spark.driver.memory": "6g",
+    settings = local_settings(4) | {
+        "spark.driver.memory": "4g",
+        # The tests are many short jobs, for which the JVM's first compiler is the quicker one.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -26,6 +29,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def stored(spark, tmp_path_factory) -> Callable[..., DataFrame]:
+    """Turns rows into a Parquet table of several files."""
+
+    def write_and_read(schema: Schema, rows: made_up.Rows, files: int = 3) -> DataFrame:
+        folder = tmp_path_factory.mktemp("table")
+        for index in range(files):
+            made_up.write_parquet(folder / f"{index}.parquet", schema, rows[index::files])
+        return spark.read.schema(ddl(schema)).parquet(str(folder))
+
+    return write_and_read
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     """Exported tables with about 1,500 stored rows."""

@@ -15,6 +15,7 @@ from glyphtide.schemas import PIXELS, STAGES, TABLES, Schema
 Rows = list[dict[str, Any]]
 
 NAN, INF = math.nan, math.inf
+NOT_FINITE = [None, NAN, INF, -INF]
 START = datetime(2025, 3, 10, 23, 58, tzinfo=UTC)
 
 _ARROW_TYPES = {
@@ -56,6 +57,16 @@ def sample(sample_id: int, seconds: float = 0, image_no: int = 0, **overrides: A
     return fields(image_no) | stamp | overrides
 
 
+def learnable_samples(count: int, first_id: int = 0, seconds: float = 0) -> Rows:
+    """Usable rows, a hundred per second, whose images are noisy copies of one image per digit."""
+    rows = []
+    for sample_id in range(first_id, first_id + count):
+        row = sample(sample_id, seconds + (sample_id - first_id) // 100, image_no=sample_id % 10)
+        smudged = random.Random(sample_id).sample(PIXELS, 12)
+        rows.append(row | dict.fromkeys(smudged, 8.0))
+    return rows
+
+
 def record(offset: int, value: bytes | None, seconds: float = 0, **overrides: Any) -> dict:
     """A record in partition 0 of the image topic."""
     position = {"topic": "input_data", "partition_id": 0, "msg_offset": offset}
@@ -121,12 +132,12 @@ def _defect(rng: random.Random) -> dict[str, Any]:
     return rng.choice(
         [
             dict.fromkeys([*fields(), "latency_ms"]),
-            {rng.choice(["pixel_0", "pixel_1", "pixel_63"]): rng.choice([None, NAN, INF, -INF])},
+            {rng.choice(["pixel_0", "pixel_1", "pixel_63"]): rng.choice(NOT_FINITE)},
             {"pixel_2": INF, "pixel_3": -INF},
             {"pixel_5": rng.choice([0.0, -0.0, 0.1, 4e4, None, -99.0, -98.0])},
             {"label": rng.choice([None, -1, 2, 10, 2**31 - 1])},
-            {"produce_timestamp": rng.choice([None, NAN, INF, -INF, -1.0, 0.0, 4e9, 1.7e12, 1e300])},
-            {"latency_ms": rng.choice([None, NAN, INF, -INF, 0.0, -0.0, 9e6])},
+            {"produce_timestamp": rng.choice([*NOT_FINITE, -1.0, 0.0, 4e9, 1.7e12, 1e300])},
+            {"latency_ms": rng.choice([*NOT_FINITE, 0.0, -0.0, 9e6])},
         ]
     )
 
@@ -203,10 +214,13 @@ def _awkward_snapshots(rng: random.Random) -> Rows:
             seconds += rng.choice([10, 10.5, 0, -3])
             persisted = rng.choice([persisted, persisted, persisted + 7, 0])
             reading = {
+                "monitor_id": monitor,
+                "tick_no": tick,
+                "snapshot_time": at(seconds),
                 "produced": rng.choice([-1, 0, persisted, persisted + 5, persisted + 9]),
                 "persisted": -1 if rng.random() < 0.2 else persisted,
             }
-            rows.append(reading | {"monitor_id": monitor, "tick_no": tick, "snapshot_time": at(seconds)})
+            rows.append(reading)
     return rows + rng.sample(rows, 30)
 
 

@@ -1,25 +1,33 @@
 """Every job that has a statement in DuckDB SQL gives the same result as that statement."""
 
 import importlib
+import importlib.util
 
 import pytest
 
+from glyphtide.plans.catalog import JOBS
 from tests.compare import assert_matches_sql
 
-AREAS = ["ingestion", "monitoring", "analytics", "datasets", "scoring", "registry", "streams"]
 
+def _statement(name):
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
 
-def _jobs_with_sql():
-    for area in AREAS:
-        jobs = importlib.import_module(f"glyphtide.plans.{area}")
-        statements = importlib.import_module(f"glyphtide.plans.{area}_sql")
-        for name, sql in vars(statements).items():
-            if name.isupper() and callable(job := getattr(jobs, name.lower(), None)):
-                yield pytest.param(job, sql, id=job.__name__)
+
+WITH_SQL = [name for name in JOBS if _statement(name)]
+WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL]
 
 
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables", "empty_tables"])
-@pytest.mark.parametrize(("job", "sql"), list(_jobs_with_sql()))
-def test_job_matches_its_sql(spark, request, tables, job, sql):
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_job_matches_its_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, _statement(name))
+
+
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_the_other_jobs_find_nothing_in_empty_tables(spark, empty_tables, name):
+    result = JOBS[name](spark, empty_tables)
+    assert result.where("persisted > 0" if name == "monitor_live_loop" else "true").isEmpty()
