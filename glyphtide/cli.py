@@ -140,7 +140,7 @@ def _pipeline(spark: SparkSession, args: Arguments) -> Pipeline:
         topic = KafkaTopic(spark, args.brokers, args.topic)
     else:
         topic = FolderTopic(spark, args.topic_path or f"{args.root}/topic", args.topic)
-    return Pipeline(topic, args.root, _INGEST_KINDS[args.store])
+    return Pipeline(topic, args.root, _INGEST_KINDS[args.store], args.history)
 
 
 def _table(spark: SparkSession, args: Arguments) -> SampleTable:
@@ -200,6 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     pipeline.add_argument(
         "--store", choices=_INGEST_KINDS, default="all", help="which messages the table holds"
     )
+    pipeline.add_argument("--history", help="an older table that the stored table continues")
     table = _option_group("--table", help="a stored table to read other than the pipeline's own")
     model = _option_group("--model", default=MAIN_MODEL, help="the model's name in the registry")
     limit = _option_group("--limit", type=int, default=DEFAULT_LIMIT, help="rows to show")

@@ -4,13 +4,16 @@ A draw is a hash of a row's identity, never ``rand()``. It is the same for any f
 any cluster, and when a task is run again after an executor is lost.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyphtide.functions.numeric import ColumnOrName, as_column
 
 DEFAULT_SEED = 42
 
+# Each pass moves half of the slots, so about one in a million is never moved.
+_SHUFFLE_PASSES = 20
+
 
 def draw(purpose: str, seed: int, *identity: ColumnOrName) -> Column:
     """A uniform 64-bit number. Draws made for different purposes are independent.
@@ -29,3 +32,20 @@ def percent_bucket(identity: ColumnOrName) -> Column:
 def portable_draw(identity: ColumnOrName, seed: int) -> Column:
     """The MD5 of ``<id>:<seed>`` in hex, a sort key that any other system can reproduce."""
     return F.md5(F.concat(as_column(identity).cast("string"), F.lit(f":{seed}")))
+
+
+def with_permuted(
+    rows: DataFrame, slot: str, slot_count: int, seed: int, variant: ColumnOrName
+) -> DataFrame:
+    """Shuffle the column ``slot``, from 0 to ``slot_count`` - 1, differently for each ``variant``.
+
+    This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012): each pass pairs up all slots
+    and tosses a coin for each pair. A row can follow its own slot without seeing any other row.
+    """
+    count = F.lit(max(slot_count, 1))
+    for pass_no in range(_SHUFFLE_PASSES):
+        pair_sum = F.shiftrightunsigned(draw(f"pairs {pass_no}", seed, variant), 1)
+        partner = F.pmod(pair_sum - F.col(slot), count)
+        swaps = F.xxhash64(pair_sum, F.greatest(slot, partner)) < 0
+        rows = rows.withColumn(slot, F.when(swaps, partner).otherwise(F.col(slot)))
+    return rows

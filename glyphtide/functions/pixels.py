@@ -64,9 +64,10 @@ def finite_pixel_sum() -> Column:
     return F.expr(_fold([f"nvl(nanvl({name} * 0 + {name}, 0), 0)" for name in PIXELS], "+"))
 
 
-def pack_pixels() -> Column:
-    """The pixel columns as one array, row by row of the image."""
-    return F.expr(f"array({', '.join(PIXELS)})")
+def pack_pixels(element_type: str | None = None) -> Column:
+    """The pixel columns as one array, row by row of the image, converted if a type is given."""
+    elements = [f"{element_type}({name})" for name in PIXELS] if element_type else PIXELS
+    return F.expr(f"array({', '.join(elements)})")
 
 
 def is_image_array(array: str) -> Column:

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 
 END_MARKER = "end_of_value"
 
-# String values that Spark would convert to non-finite doubles, and how such strings end.
+# String values that Spark would convert to non-finite doubles. Each has one of two capital
+# letters, which are quicker to look for and which ordinary messages lack.
 _QUOTED_NON_FINITE = r'"(?:NaN|[+-]?Infinity|[+-]INF)"(?!\s*:)'
-_NON_FINITE_ENDINGS = ('NaN"', 'Infinity"', 'INF"')
+_TELLING_LETTERS = "NI"
 
 
 def parse_enclosed(value: Column, object_type: str) -> Column:
     """Parse ``[value, end marker]``. ``object_type`` must have room for ``END_MARKER``."""
     text = value.cast("string")
-    is_suspect = F.greatest(*[text.contains(ending) for ending in _NON_FINITE_ENDINGS])
+    is_suspect = F.greatest(*[text.contains(letter) for letter in _TELLING_LETTERS])
     defused = F.when(is_suspect, F.regexp_replace(text, _QUOTED_NON_FINITE, '"text"'))
     valid_text = F.when(F.is_valid_utf8(text), defused.otherwise(text))
     enclosed = F.concat(F.lit("["), valid_text, F.lit(f',{{"{END_MARKER}":true}}]'))

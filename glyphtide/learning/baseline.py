@@ -15,34 +15,37 @@ from pyspark.sql import functions as F
 from glyphtide.functions.draws import DEFAULT_SEED
 from glyphtide.functions.pixels import pack_pixels
 from glyphtide.learning.network import LAYER_SIZES
-from glyphtide.learning.shards import shard_count
+from glyphtide.schemas import FULL_INK
 from glyphtide.sources.parquet import from_rows
+from glyphtide.sources.scratch import cached
 
 RECALL = {"label": "int", "test_rows": "bigint", "recall": "double"}
 
-# Sigmoid units saturate on raw pixels, so they are divided by the usual brightest value.
-_FULL_INK = 16.0
-
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    scaled = F.transform(pack_pixels(), lambda pixel: pixel / _FULL_INK)
+    # Sigmoid units would saturate on raw pixels.
+    scaled = F.transform(pack_pixels(), lambda pixel: pixel / FULL_INK)
     return rows.select("sample_id", "label", array_to_vector(scaled).alias("features"))
 
 
 def fit(
     rows: DataFrame,
-    row_count: int,
     iterations: int = 30,
     start: MultilayerPerceptronClassificationModel | None = None,
     seed: int = DEFAULT_SEED,
 ) -> MultilayerPerceptronClassificationModel:
-    """Fit a perceptron on about ``row_count`` usable rows, fresh or continuing from ``start``."""
+    """Fit a perceptron on usable rows, fresh or continuing from ``start``."""
     estimator = MultilayerPerceptronClassifier(
         layers=list(LAYER_SIZES), maxIter=iterations, seed=seed
     )
     if start is not None:
         estimator.setInitialWeights(start.weights)
-    return estimator.fit(_with_features(rows).repartition(shard_count(row_count), "sample_id"))
+    features, cores = _with_features(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if features.rdd.getNumPartitions() > cores:
+        return estimator.fit(features)
+    # A small table may have too few row groups to keep all cores busy for so many passes.
+    with cached(features.repartition(cores, "sample_id")) as spread:
+        return estimator.fit(spread)
 
 
 def recall_by_digit(model: MultilayerPerceptronClassificationModel, rows: DataFrame) -> DataFrame:
@@ -57,7 +60,6 @@ def recall_by_digit(model: MultilayerPerceptronClassificationModel, rows: DataFr
 
 def held_out_recall(rows: DataFrame, trains: Column) -> DataFrame:
     """Fit on the usable rows that meet ``trains``, and give the recall on the others."""
-    train_rows = rows.where(trains).count()
-    if not train_rows:
+    if rows.where(trains).isEmpty():
         return from_rows(rows.sparkSession, RECALL, [])
-    return recall_by_digit(fit(rows.where(trains), train_rows), rows.where(~trains))
+    return recall_by_digit(fit(rows.where(trains)), rows.where(~trains))

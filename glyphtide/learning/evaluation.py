@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from glyphtide.functions.numeric import ratio
 from glyphtide.functions.pixels import pack_pixels
-from glyphtide.functions.times import ingest_hour, instant
+from glyphtide.functions.times import ingest_hour
 from glyphtide.learning import network, scoring
 from glyphtide.learning.models import Model, Version
 from glyphtide.operators import ordered
 from glyphtide.operators.promotion import MIN_GAIN
 from glyphtide.schemas import DIGITS, Schema, ddl
 from glyphtide.sources.parquet import from_rows
+from glyphtide.sources.sample_table import ingested_after
 from glyphtide.sources.scratch import materialize
 
 # The most networks that are broadcast for one pass (11 MB). More of them take further passes.
@@ -38,6 +39,12 @@ HOURLY_ACCURACY = {
     "accuracy": "double",
     "mean_loss": "double",
 }
+CALIBRATION = {
+    "from_percent": "int",
+    "row_count": "bigint",
+    "mean_confidence": "double",
+    "accuracy": "double",
+}
 HEAD_TO_HEAD = {
     "champion_version": "bigint",
     "challenger_version": "bigint",
@@ -70,7 +77,7 @@ class _Trial(NamedTuple):
 
 def confusion_matrix(rows: DataFrame, weights: np.ndarray) -> DataFrame:
     """Rows per label and prediction, for all 100 pairs, and as shares of either margin."""
-    predicted = rows.select("label", scoring.prediction(weights).alias("prediction"), F.lit(1))
+    predicted = scoring.predict(rows, ["label"], prediction=weights).select("*", F.lit(1))
     all_pairs = rows.sparkSession.range(DIGITS * DIGITS, numPartitions=1).selectExpr(
         f"int(id DIV {DIGITS}) AS label", f"int(id % {DIGITS}) AS prediction", "0 AS row_count"
     )
@@ -90,21 +97,34 @@ def confusion_matrix(rows: DataFrame, weights: np.ndarray) -> DataFrame:
 
 def accuracy_by_hour(rows: DataFrame, weights: np.ndarray) -> DataFrame:
     """Accuracy and mean loss per ingest hour."""
-    assessed = rows.select(ingest_hour(), scoring.assessment(weights).alias("result"))
+    assessed = scoring.assess(rows, [ingest_hour()], weights)
     return assessed.groupBy("hour_start").agg(
         F.count("*").alias("row_count"),
-        F.avg(F.col("result.correct").cast("int")).alias("accuracy"),
-        F.avg("result.loss").alias("mean_loss"),
+        F.avg(F.col("correct").cast("int")).alias("accuracy"),
+        F.avg("loss").alias("mean_loss"),
+    )
+
+
+def calibration(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Mean confidence beside real accuracy, for each band of ten points of confidence."""
+    band = F.least(F.floor(F.col("confidence") * 10), F.lit(9)) * 10
+    return (
+        scoring.assess(rows, [], weights)
+        .groupBy(band.cast("int").alias("from_percent"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg("confidence").alias("mean_confidence"),
+            F.avg(F.col("correct").cast("int")).alias("accuracy"),
+        )
     )
 
 
 def head_to_head(rows: DataFrame, champion: Version, challenger: Version) -> DataFrame:
     """Compare two versions on the rows ingested after both were made; no row if there are none."""
-    unseen_from = instant(max(champion.created_at, challenger.created_at))
-    outcomes = rows.where(F.col("ingest_timestamp") > unseen_from).select(
-        (scoring.prediction(champion.weights) == F.col("label")).alias("champion"),
-        (scoring.prediction(challenger.weights) == F.col("label")).alias("challenger"),
-    )
+    unseen = ingested_after(rows, max(champion.created_at, challenger.created_at))
+    outcomes = scoring.predict(
+        unseen, ["label"], champion=champion.weights, challenger=challenger.weights
+    ).selectExpr("champion = label AS champion", "challenger = label AS challenger")
     gain = ratio(F.expr("only_challenger_right - only_champion_right"), "row_count")
     return (
         outcomes.selectExpr(

@@ -89,6 +89,11 @@ def log_probabilities(outputs: np.ndarray) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
 
 
+def confidences(outputs: np.ndarray) -> np.ndarray:
+    """The softmax probability of each row's predicted digit."""
+    return np.exp(log_probabilities(outputs).max(axis=1))
+
+
 def losses(outputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The cross-entropy of each row."""
     return -log_probabilities(outputs)[np.arange(len(labels)), labels]

@@ -1,75 +1,96 @@
-"""A network as column functions over the pixel columns, for batch and streaming DataFrames.
+"""Applying networks to the pixel columns of batch and streaming DataFrames.
 
-Its 22 KB of weights travel with the tasks, and rows reach numpy in Arrow batches.
+A network's 22 KB of weights travel with the tasks, and rows reach numpy in Arrow batches.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glyphtide.functions.numeric import ColumnOrName
 from glyphtide.functions.pixels import pack_pixels
 from glyphtide.learning import network
 from glyphtide.learning.models import Version
-from glyphtide.schemas import DIGITS
+from glyphtide.schemas import DIGITS, Schema, ddl
+
+_ASSESSMENT = {"correct": "boolean", "loss": "double", "confidence": "double"}
+_OUTPUTS = {"logits": "array<double>", "prediction": "int", "confidence": "double"}
+SCORES = {"sample_id": "bigint", "version_no": "bigint"} | _OUTPUTS
+
+
+def map_images(
+    rows: DataFrame,
+    keep: Sequence[ColumnOrName],
+    added: Schema,
+    compute: Callable[[pa.RecordBatch], Sequence[pa.Array | np.ndarray]],
+) -> DataFrame:
+    """The ``keep`` columns, and those ``added`` that ``compute`` makes from them and ``pixels``.
+
+    A column function would cost more, because Spark holds a copy of each wide row while it runs.
+    """
+    images = rows.select(*keep, pack_pixels().alias("pixels"))
+    schema = {**dict(images.dtypes[:-1]), **added}
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([*batch.columns[:-1], *compute(batch)], names=list(schema))
+
+    return images.mapInArrow(extend, ddl(schema))
 
-SCORES = {
-    "sample_id": "bigint",
-    "version_no": "bigint",
-    "logits": "array<double>",
-    "prediction": "int",
-    "confidence": "double",
-}
 
+def _scorable(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The pixels with broken images blanked, and a mask of those: they lack 64 finite pixels."""
+    pixels = network.pixel_matrix(batch["pixels"])
+    is_broken = ~np.isfinite(pixels).all(axis=1)
+    if is_broken.any():
+        pixels = np.where(is_broken[:, None], 0.0, pixels)
+    return pixels, is_broken
 
-def _outputs(weights: np.ndarray, images: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The logits of each row, and a mask of the rows that lack 64 finite pixels."""
-    pixels = network.pixel_matrix(images)
-    unscorable = ~np.isfinite(pixels).all(axis=1)
-    if unscorable.any():
-        pixels = np.where(unscorable[:, None], 0.0, pixels)
-    return network.logits(weights, pixels), unscorable
 
+def predict(rows: DataFrame, keep: Sequence[ColumnOrName], **networks: np.ndarray) -> DataFrame:
+    """The ``keep`` columns and, under each network's name, the digit that it predicts.
 
-def prediction(weights: np.ndarray) -> Column:
-    """The digit with the largest logit, lowest on ties; null without 64 finite pixels."""
+    That is the digit with the largest logit, the lowest on ties; null without 64 finite pixels.
+    """
 
-    @F.arrow_udf("int")
-    def predict(images: pa.Array) -> pa.Array:
-        outputs, unscorable = _outputs(weights, images)
-        return pa.array(outputs.argmax(axis=1), pa.int32(), mask=unscorable)
+    def digits(batch: pa.RecordBatch) -> list[pa.Array]:
+        pixels, is_broken = _scorable(batch)
+        return [
+            pa.array(network.logits(weights, pixels).argmax(axis=1), pa.int32(), mask=is_broken)
+            for weights in networks.values()
+        ]
 
-    return predict(pack_pixels())
+    return map_images(rows, keep, dict.fromkeys(networks, "int"), digits)
 
 
-def assessment(weights: np.ndarray) -> Column:
-    """For a usable row, a struct of whether the prediction is ``correct`` and of the ``loss``."""
+def assess(rows: DataFrame, keep: Sequence[ColumnOrName], weights: np.ndarray) -> DataFrame:
+    """Each usable row's ``keep`` columns, label, and the ``_ASSESSMENT`` of its prediction."""
 
-    @F.arrow_udf("correct boolean, loss double")
-    def assess(images: pa.Array, labels: pa.Array) -> pa.Array:
-        outputs, _ = _outputs(weights, images)
-        digits = labels.to_numpy()
-        fields = [outputs.argmax(axis=1) == digits, network.losses(outputs, digits)]
-        return pa.StructArray.from_arrays(fields, ["correct", "loss"])
+    def outcomes(batch: pa.RecordBatch) -> list[np.ndarray]:
+        outputs = network.logits(weights, network.pixel_matrix(batch["pixels"]))
+        labels = batch["label"].to_numpy()
+        is_correct = outputs.argmax(axis=1) == labels
+        return [is_correct, network.losses(outputs, labels), network.confidences(outputs)]
 
-    return assess(pack_pixels(), "label")
+    return map_images(rows, [*keep, "label"], _ASSESSMENT, outcomes)
 
 
 def score_rows(samples: DataFrame, version: Version) -> DataFrame:
     """Each row's logits, prediction and that digit's softmax probability; null without an image."""
     weights = version.weights
 
-    @F.arrow_udf("logits array<double>, prediction int, confidence double")
-    def score(images: pa.Array) -> pa.Array:
-        outputs, unscorable = _outputs(weights, images)
+    def scores(batch: pa.RecordBatch) -> list[pa.Array]:
+        pixels, is_broken = _scorable(batch)
+        outputs = network.logits(weights, pixels)
         offsets = np.arange(0, outputs.size + 1, DIGITS, dtype=np.int32)
-        fields = {
-            "logits": pa.ListArray.from_arrays(offsets, outputs.ravel()),
-            "prediction": outputs.argmax(axis=1).astype(np.int32),
-            "confidence": np.exp(network.log_probabilities(outputs).max(axis=1)),
-        }
-        return pa.StructArray.from_arrays(fields.values(), list(fields), mask=pa.array(unscorable))
+        return [
+            pa.ListArray.from_arrays(offsets, outputs.ravel(), mask=pa.array(is_broken)),
+            pa.array(outputs.argmax(axis=1), pa.int32(), mask=is_broken),
+            pa.array(network.confidences(outputs), mask=is_broken),
+        ]
 
     version_no = F.lit(version.version_no).cast("bigint").alias("version_no")
-    scored = samples.select("sample_id", score(pack_pixels()).alias("scores"))
-    return scored.select("sample_id", version_no, "scores.*")
+    return map_images(samples, ["sample_id", version_no], _OUTPUTS, scores)

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from glyphtide.functions.draws import DEFAULT_SEED, draw
 from glyphtide.functions.pixels import pack_pixels
 from glyphtide.learning.network import pixel_matrix
-from glyphtide.schemas import PIXELS, ddl
+from glyphtide.learning.scoring import map_images
+from glyphtide.schemas import PIXELS
 from glyphtide.sources.scratch import cached
 
-# Shards grow with the root of the row count, from the first size up to the second (32 MB when
-# unpacked). Small data thus gets enough optimizer steps per epoch, and large data enough tasks.
+# Shards grow with the root of the row count, from the first size up to the second (5 MB). Small
+# data thus gets enough optimizer steps per epoch, and large data gets enough tasks.
 SMALL_SHARD_ROWS = 2_500
 LARGE_SHARD_ROWS = 65_536
 
@@ -32,6 +33,10 @@ FAN_IN = 64
 
 # About 150 MB of blocks.
 _SHARDS_PER_TASK = 32
+_PIECE_ROWS = 3_000
+
+# In single precision, the square of a larger pixel could overflow.
+_LARGEST_SINGLE = 1e15
 
 _IMAGE = {"pixel_bytes": "binary", "other_pixels": "array<double>"}
 COMPACT = {"sample_id": "bigint", "label": "int"} | _IMAGE
@@ -41,12 +46,24 @@ _PARTIAL_SUMS = "shard_no long, sums array<binary>"
 
 
 class Shard(NamedTuple):
-    """The rows of one shard."""
+    """The compact rows of one shard, each marked by whether it ``trains``."""
 
     number: int
-    pixels: np.ndarray
-    labels: np.ndarray
-    trains: np.ndarray
+    rows: pa.RecordBatch
+
+    def side(self, held_out: bool) -> np.ndarray:
+        """The places of the held-out rows, or of the training rows."""
+        return np.flatnonzero(self.rows["trains"].to_numpy(zero_copy_only=False) != held_out)
+
+    def take(self, places: np.ndarray, dtype: type = np.float64) -> tuple[np.ndarray, np.ndarray]:
+        """The pixels and labels of the rows at these places."""
+        chosen = self.rows.take(places)
+        return pixels_of(chosen, dtype), chosen["label"].to_numpy()
+
+    def pieces(self, held_out: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pixels and labels of one side, in pieces that fit the processor's cache."""
+        places = self.side(held_out)
+        return map(self.take, np.array_split(places, len(places) // _PIECE_ROWS + 1))
 
 
 ShardFunction = Callable[[Shard], np.ndarray]
@@ -95,16 +112,27 @@ def compact(rows: DataFrame, *keep: str | Column) -> DataFrame:
     Nearly all images are whole numbers below 256 and are held as 64 bytes, an eighth of what
     would otherwise be cached and shuffled. The others keep their exact values.
     """
-    images = _images(rows, *keep)
-    return images.mapInArrow(_compact_batches, ddl(dict(images.dtypes[:-1]) | _IMAGE))
+    return map_images(rows, ["sample_id", "label", *keep], _IMAGE, compact_images)
 
 
-def pixels_of(rows: pa.RecordBatch) -> np.ndarray:
-    """The exact pixels of a batch of compact rows, as a matrix."""
+def compact_images(rows: pa.RecordBatch) -> list[pa.Array]:
+    """The two image columns of compact rows, from a batch that has finite ``pixels``."""
+    pixels = pixel_matrix(rows["pixels"])
+    with np.errstate(invalid="ignore"):
+        as_bytes = pixels.astype(np.uint8)
+    fits = (as_bytes == pixels).all(axis=1)
+    fixed = pa.Array.from_buffers(pa.binary(len(PIXELS)), len(rows), [None, pa.py_buffer(as_bytes)])
+    return [fixed.cast(pa.binary()), rows["pixels"].take(pa.array(np.arange(len(rows)), mask=fits))]
+
+
+def pixels_of(rows: pa.RecordBatch, dtype: type = np.float64) -> np.ndarray:
+    """The pixels of a batch of compact rows, as a matrix. In double precision they are exact."""
     as_bytes, others = rows["pixel_bytes"], rows["other_pixels"]
     values = np.frombuffer(as_bytes.buffers()[-1], np.uint8, len(rows) * len(PIXELS))
-    pixels = values.reshape(-1, len(PIXELS)).astype(np.float64)
-    pixels[others.is_valid().to_numpy(zero_copy_only=False)] = pixel_matrix(others)
+    pixels = values.reshape(-1, len(PIXELS)).astype(dtype)
+    limit = np.inf if dtype is np.float64 else _LARGEST_SINGLE
+    has_others = others.is_valid().to_numpy(zero_copy_only=False)
+    pixels[has_others] = pixel_matrix(others).clip(-limit, limit)
     return pixels
 
 
@@ -136,13 +164,12 @@ def dealt_by(rows: DataFrame, shard_no: Column, count: int, trains: Column) -> I
     """Like ``dealt``, for a caller that assigns the rows to ``count`` shards itself."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(count, cores * math.ceil(count / (cores * _SHARDS_PER_TASK)))
-    placement = [shard_no.cast("long").alias("shard_no"), trains.alias("trains")]
+    placement = [shard_no.cast("int").alias("shard_no"), trains.alias("trains")]
     blocks = (
-        rows.select(*placement, "sample_id", "label", *_IMAGE)
-        # Hashing a few shards onto as many tasks would leave a third of the tasks empty.
-        .withColumn("task_no", (F.col("shard_no") % tasks).cast("int"))
-        .repartitionById(tasks, "task_no")
-        .groupBy("task_no", "shard_no")
+        rows.select(*placement, *COMPACT)
+        # Tasks take shards in turn. Hashing a few shards onto as many tasks would leave some empty.
+        .repartitionById(tasks, "shard_no")
+        .groupBy("shard_no")
         .applyInArrow(_pack_dealt, _BLOCKS)
     )
     with cached(blocks):
@@ -155,32 +182,15 @@ def in_place(rows: DataFrame) -> Iterator[Shards]:
 
     Such shards follow the file layout and are no fair samples, so they suit only exact sums.
     """
-    blocks = _images(rows, F.lit(True).alias("trains")).mapInArrow(_pack_batches, _BLOCKS)
-    with cached(blocks):
+    columns = ["sample_id", "label", F.lit(True).alias("trains"), pack_pixels().alias("pixels")]
+    with cached(rows.select(*columns).mapInArrow(_pack_batches, _BLOCKS)) as blocks:
         yield Shards(blocks, rows.select().rdd.getNumPartitions())
 
 
-def _images(rows: DataFrame, *keep: str | Column) -> DataFrame:
-    return rows.select("sample_id", "label", *keep, pack_pixels().alias("pixels"))
-
-
-def _compact_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pixels = pixel_matrix(batch["pixels"])
-        as_bytes = pixels.clip(0, 255).astype(np.uint8)
-        fits = (as_bytes == pixels).all(axis=1)
-        fixed = pa.Array.from_buffers(
-            pa.binary(len(PIXELS)), len(batch), [None, pa.py_buffer(as_bytes)]
-        )
-        others = batch["pixels"].take(pa.array(np.arange(len(batch)), mask=fits))
-        carried = batch.drop_columns("pixels")
-        columns = [*carried.columns, fixed.cast(pa.binary()), others]
-        yield pa.record_batch(columns, names=[*carried.column_names, *_IMAGE])
-
-
 def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _compact_batches(batches):
-        yield from _pack(batch["sample_id"][0].as_py(), pa.table(batch)).to_batches()
+    for batch in batches:
+        rows = pa.table([*batch.columns, *compact_images(batch)], [*batch.column_names, *_IMAGE])
+        yield from _pack(batch["sample_id"][0].as_py(), rows).to_batches()
 
 
 def _pack_dealt(rows: pa.Table) -> pa.Table:
@@ -196,9 +206,7 @@ def _pack(number: int, rows: pa.Table) -> pa.Table:
 
 
 def _unpack(number: pa.Int64Scalar, block: pa.BinaryScalar) -> Shard:
-    rows = pa.ipc.open_stream(block.as_buffer()).read_next_batch()
-    trains = rows["trains"].to_numpy(zero_copy_only=False)
-    return Shard(number.as_py(), pixels_of(rows), rows["label"].to_numpy(), trains)
+    return Shard(number.as_py(), pa.ipc.open_stream(block.as_buffer()).read_next_batch())
 
 
 def _add_up(results: Iterable[_Numbered]) -> list[np.ndarray]:

@@ -97,9 +97,10 @@ class Trainer:
         """
         started_at = datetime.now(UTC)
         start = self.registry.model(self.model_name).starting_point()
-        rows = incremental.usable_since(samples, start.resume_from)
-        if self.max_rows is not None:
-            rows = incremental.oldest_first(rows, self.max_rows)
+        if self.max_rows is None:
+            rows = incremental.usable_since(samples, start.resume_from)
+        else:
+            rows = incremental.oldest_usable(samples, start.resume_from, self.max_rows)
 
         initial = network.random_weights(self.seed) if start.weights is None else start.weights
         with cached(shards.compact(rows, "ingest_timestamp")) as taken:

@@ -16,6 +16,7 @@ from glyphtide.learning import network
 from glyphtide.learning.network import Adam
 from glyphtide.learning.shards import Shard, ShardFunction, Shards
 from glyphtide.operators.splits import BATCH_SIZE
+from glyphtide.schemas import PIXELS
 
 FINE_TUNING_EPOCHS = 5
 FRESH_EPOCHS = 15
@@ -25,8 +26,6 @@ FRESH_EPOCHS = 15
 ROWS_PER_WORKER = 4_096
 MAX_WORKERS_PER_SHARD = 8
 
-# Mini-batches run in single precision, in which the square of a larger pixel could overflow.
-_LARGEST_PIXEL = 1e15
 # Too small to move a weight, but it keeps the moments of dead units from turning subnormal.
 _LEAST_SLOPE = 1e-15
 
@@ -49,41 +48,43 @@ class Score(NamedTuple):
         return self.loss_sum / self.rows
 
     @classmethod
-    def from_sum(cls, total: np.ndarray) -> "Score":
-        """Read the sum of ``scoring`` over all shards."""
-        return cls(int(total[0]), int(total[1]), float(total[2]))
+    def from_sum(cls, total: np.ndarray) -> list["Score"]:
+        """Each network's score, from the sum of ``scoring`` over all shards."""
+        tallies = total.reshape(-1, len(cls._fields))
+        return [cls(int(rows), int(correct), float(loss)) for rows, correct, loss in tallies]
 
 
-def scoring(weights: np.ndarray, held_out: bool) -> ShardFunction:
-    """A shard function that scores either the held-out rows or the training rows."""
-    return lambda shard: np.array(network.tally(weights, *_side(shard, held_out)))
+def scoring(networks: Sequence[np.ndarray], held_out: bool) -> ShardFunction:
+    """A shard function that scores networks on either the held-out rows or the training rows."""
 
+    def score(shard: Shard) -> np.ndarray:
+        return sum(
+            np.ravel([network.tally(weights, *piece) for weights in networks])
+            for piece in shard.pieces(held_out)
+        )
 
-def _side(shard: Shard, held_out: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The pixels and labels of one side of a shard."""
-    chosen = shard.trains != held_out
-    if chosen.all():
-        return shard.pixels, shard.labels
-    return shard.pixels[chosen], shard.labels[chosen]
+    return score
 
 
 def local_epoch(state: Adam, seed: int) -> ShardFunction:
     """A shard function that takes every training row once, in shuffled mini-batches.
 
-    It returns the shard's row count followed by its workers' mean state times that count.
+    It computes in single precision, and returns the shard's row count followed by its workers'
+    mean state times that count.
     """
 
     def descend(shard: Shard) -> np.ndarray:
         generator = np.random.default_rng([seed, int(state.steps), shard.number])
-        shuffled = generator.permutation(np.flatnonzero(shard.trains))
+        shuffled = generator.permutation(shard.side(held_out=False))
         batches, shares = schedule(shuffled)
-        pixels = shard.pixels.clip(-_LARGEST_PIXEL, _LARGEST_PIXEL).astype(np.float32)
-        targets = network.one_hot(shard.labels[batches]).astype(np.float32)
+        pixels, labels = shard.take(batches.ravel(), np.float32)
+        images = pixels.reshape(*batches.shape, len(PIXELS))
+        targets = network.one_hot(labels.reshape(batches.shape)).astype(np.float32)
 
         *arrays, steps = state
         stack = (batches.shape[1], 1)
         workers = Adam(*[np.tile(array.astype(np.float32), stack) for array in arrays], steps)
-        for step in zip(pixels[batches], targets, shares[:, :, None]):
+        for step in zip(images, targets, shares[:, :, None]):
             workers = workers.step(network.gradient(workers.weights, *step) + _LEAST_SLOPE)
 
         *arrays, steps = workers
@@ -131,8 +132,7 @@ def train(
 
 def evaluate(shards: Shards, networks: Sequence[np.ndarray], held_out: bool = True) -> list[Score]:
     """Score several networks in one pass, on the held-out rows or on the training rows."""
-    totals = shards.sum(*[scoring(weights, held_out) for weights in networks])
-    return [Score.from_sum(total) for total in totals]
+    return Score.from_sum(*shards.sum(scoring(networks, held_out)))
 
 
 def descend_full_batch(
@@ -146,11 +146,11 @@ def descend_full_batch(
     state = Adam.starting_at(weights)
     path = []
     for _ in range(steps + 1):
-        totals = shards.sum(scoring(state.weights, held_out=False), _gradient(state.weights))
+        totals = shards.sum(scoring([state.weights], held_out=False), _gradient(state.weights))
         if not totals:
             break
         tally, slope = totals
-        score = Score.from_sum(tally)
+        (score,) = Score.from_sum(tally)
         path.append((state.weights, score))
         state = state.step(slope / score.rows)
     return path
@@ -158,7 +158,9 @@ def descend_full_batch(
 
 def _gradient(weights: np.ndarray) -> ShardFunction:
     def differentiate(shard: Shard) -> np.ndarray:
-        pixels, labels = _side(shard, held_out=False)
-        return network.gradient(weights, pixels, network.one_hot(labels))
+        return sum(
+            network.gradient(weights, pixels, network.one_hot(labels))
+            for pixels, labels in shard.pieces(held_out=False)
+        )
 
     return differentiate

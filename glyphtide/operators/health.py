@@ -1,5 +1,6 @@
 """The monitor's report: messages produced, rows persisted, and overall and recent latency."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from glyphtide.functions.numeric import finite, floor_to, is_finite, ratio
 from glyphtide.functions.times import MINUTE, SECOND, elapsed, instant, nearest_micros, to_micros
 from glyphtide.operators import ordered
 from glyphtide.sources.sample_table import SampleTable
-from glyphtide.sources.scratch import broadcast_if_small, materialize
+from glyphtide.sources.scratch import BROADCAST_ROWS, materialize
 from glyphtide.sources.topics import Topic
 
 # A row is recent while its produce time is at most this many seconds in the past.
@@ -28,7 +29,8 @@ _AMOUNTS = ["row_count", "timed_rows", "latency_sum"]
 
 # Epoch seconds beyond every timestamp, and small enough to be counted in microseconds.
 _FOREVER = 1e12
-_READING_BUCKET = 10 * SECOND
+_BLOCK_LENGTH = 10 * SECOND
+_BUCKETS_PER_READING = 16
 _COARSE_UNIT = float(2**20)
 
 
@@ -74,7 +76,7 @@ def summarise(
 def report_history(polls: DataFrame, samples: DataFrame) -> DataFrame:
     """The report, with throughput, as it stood at every poll of one topic's end offsets."""
     all_answered = F.every(F.col("end_offset").isNotNull())
-    produced = (
+    produced = materialize(
         polls.select("poll_time", "partition_id", "end_offset")
         .distinct()
         .groupBy("poll_time")
@@ -145,16 +147,17 @@ def readings(entries: DataFrame, moments: DataFrame, time: str) -> DataFrame:
 
     Joining every moment with the rows before it would be quadratic. Instead, entries become
     events that add to and later take from running totals, and the moments read those totals.
+    ``moments`` is read several times, so it should be materialized.
     """
     moments = moments.withColumn("at", F.unix_micros(time))
-    events = _events(merge_entries(_expire_at_readings(entries, moments)))
+    events = _events(_expire_at_readings(entries, moments))
     totals = ordered.scan(
         events.withColumn("is_reading", F.lit(False)).unionByName(
             moments.withColumn("is_reading", F.lit(True)), allowMissingColumns=True
         ),
         {name: ordered.total(name) for name in events.columns if name != "at"},
         order=["at", "is_reading"],
-        block=floor_to("at", MINUTE),
+        block=floor_to("at", _BLOCK_LENGTH),
     )
     recent_sum = F.col("recent_coarse") + F.col("recent_fine")
     return totals.where("is_reading").select(
@@ -166,29 +169,33 @@ def readings(entries: DataFrame, moments: DataFrame, time: str) -> DataFrame:
 
 
 def _expire_at_readings(entries: DataFrame, moments: DataFrame) -> DataFrame:
-    """Postpone each ``stale_from`` within its ten seconds, as far as no reading can notice.
+    """Postpone each ``stale_from`` within a short bucket of time, as far as no reading can notice.
 
     Nearly every row has its own produce time. After this step they share a few times per
     reading, so they add up before the shuffle.
     """
-    bounds = moments.groupBy(floor_to("at", _READING_BUCKET).alias("bucket")).agg(
+    count, span = moments.agg(F.count("*"), F.max("at") - F.min("at")).first()
+    # This limit on the number of buckets is what makes ``bounds`` safe to broadcast.
+    buckets = min(_BUCKETS_PER_READING * (count + 1), BROADCAST_ROWS)
+    length = math.ceil(max(span or 0, MINUTE) / buckets)
+    bounds = moments.groupBy(floor_to("at", length).alias("bucket")).agg(
         F.min("at").alias("first_reading"), F.max("at").alias("last_reading")
     )
     stale_from = F.col("stale_from")
     postponed = (
         F.when(stale_from <= F.col("first_reading"), F.col("first_reading"))
         .when(stale_from <= F.col("last_reading"), stale_from)
-        .otherwise(F.col("bucket") + _READING_BUCKET)
+        .otherwise(F.col("bucket") + length)
     )
     return (
-        entries.withColumn("bucket", floor_to(stale_from, _READING_BUCKET))
-        .join(broadcast_if_small(bounds), "bucket", "left")
+        entries.withColumn("bucket", floor_to(stale_from, length))
+        .join(F.broadcast(bounds), "bucket", "left")
         .withColumn("stale_from", postponed)
     )
 
 
 def _events(entries: DataFrame) -> DataFrame:
-    """The changes that entries make to the running totals, each with its time ``at``.
+    """The change that the entries make to the running totals at each time ``at``.
 
     Recent latency is split into whole multiples of a coarse unit, which add up exactly, and a
     small rest. A huge latency therefore leaves no rounding error behind when it is taken out.
@@ -199,15 +206,14 @@ def _events(entries: DataFrame) -> DataFrame:
         "recent_coarse": coarse,
         "recent_fine": F.col("latency_sum") - coarse,
     }
-    is_ever_recent = F.col("stale_from").isNotNull()
-    arrival = F.struct(
-        F.col("seen_from").alias("at"),
-        *_AMOUNTS,
-        *[F.when(is_ever_recent, amount).alias(name) for name, amount in recent.items()],
-    )
-    expiry = F.struct(
-        F.col("stale_from").alias("at"),
-        *[F.lit(0).alias(name) for name in _AMOUNTS],
-        *[(-amount).alias(name) for name, amount in recent.items()],
+    arrives = F.col("arrives")
+    sign = F.when(F.col("stale_from").isNotNull(), F.when(arrives, 1).otherwise(-1))
+    return (
+        entries.selectExpr("*", "stack(2, true, seen_from, false, stale_from) AS (arrives, at)")
+        .where(F.col("at").isNotNull())
+        .groupBy("at")
+        .agg(
+            *[F.sum(F.when(arrives, F.col(name))).alias(name) for name in _AMOUNTS],
+            *[F.sum(sign * amount).alias(name) for name, amount in recent.items()],
+        )
     )
-    return entries.select(F.inline(F.array(arrival, expiry))).where(F.col("at").isNotNull())

@@ -9,14 +9,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphtide.functions.numeric import at_least_zero
+from glyphtide.functions.numeric import at_least_zero, ratio
 from glyphtide.functions.pixels import is_complete, is_usable
-from glyphtide.functions.times import MINUTE, floor_time, from_micros, instant, parse_watermark
+from glyphtide.functions.times import MINUTE, floor_time, from_micros, parse_watermark
 from glyphtide.operators import ordered
 from glyphtide.sources.sample_table import ingested_after
 
 MIN_NEW_SAMPLES = 500
 
+# A capped read first examines this many stored rows for each usable row that it wants.
+_LOOK_AHEAD = 2
+
 
 def usable_since(samples: DataFrame, watermark: datetime) -> DataFrame:
     """The usable rows ingested strictly after ``watermark``. The time filter reaches the scan."""
@@ -34,20 +37,35 @@ def latest_ingest(rows: DataFrame) -> datetime | None:
     return None if micros is None else from_micros(micros)
 
 
-def oldest_first(rows: DataFrame, count: int) -> DataFrame:
-    """The ``count`` oldest rows and all that tie with the last, with their ``new_watermark``.
+def oldest_usable(samples: DataFrame, watermark: datetime, count: int) -> DataFrame:
+    """The ``count`` oldest usable rows past ``watermark`` and all that tie with the last.
 
-    Every row left out is newer than that watermark, so moving to it skips nothing.
+    Every usable row left out is newer than their ``new_watermark``, so moving to it skips nothing.
+    Telling usable rows means reading pixels, so the search first tries just the oldest stored rows.
     """
+    newer = ingested_after(samples, watermark)
+    horizon, has_more = _end_of_oldest(newer, _LOOK_AHEAD * count)
+    boundary, is_enough = _end_of_oldest(_until(newer, horizon).where(is_usable()), count)
+    if has_more and not is_enough:
+        boundary, _ = _end_of_oldest(newer.where(is_usable()), count)
+    return _until(newer, boundary).where(is_usable()).withColumn("new_watermark", boundary)
+
+
+def _until(rows: DataFrame, time: Column) -> DataFrame:
+    return rows.where(F.col("ingest_timestamp") <= time)
+
+
+def _end_of_oldest(rows: DataFrame, count: int) -> tuple[Column, bool]:
+    """As a literal, the latest time among the ``count`` oldest rows; and if there are that many."""
     batches = ordered.scan(
         batch_sizes(rows),
         {"rows_so_far": ordered.total("row_count")},
         order=["ingest_timestamp"],
         block=floor_time("ingest_timestamp", MINUTE),
     )
-    boundary = latest_ingest(batches.where(F.col("rows_so_far") - F.col("row_count") < count))
-    watermark = F.lit(None).cast("timestamp") if boundary is None else instant(boundary)
-    return rows.where(F.col("ingest_timestamp") <= watermark).withColumn("new_watermark", watermark)
+    oldest = batches.where(F.col("rows_so_far") - F.col("row_count") < count)
+    end, reached = oldest.agg(F.unix_micros(F.max("ingest_timestamp")), F.sum("row_count")).first()
+    return F.timestamp_micros(F.lit(end).cast("bigint")), (reached or 0) >= count
 
 
 def with_rows_after(probes: DataFrame, rows: DataFrame, time: Column, probe_id: str) -> DataFrame:
@@ -86,8 +104,11 @@ def readiness(champions: DataFrame, samples: DataFrame) -> DataFrame:
     return counted.withColumn("decision", decision.otherwise("train"))
 
 
-def skipped_by_runs(runs: DataFrame, samples: DataFrame) -> DataFrame:
-    """For each finished run, the complete rows that its watermark passed but it didn't take."""
+def _run_ranges(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """The finished runs with two valid watermarks, and the complete rows between those.
+
+    With the rows numbered from the newest, a run covers those above ``low`` and up to ``high``.
+    """
     run = ["run_id", "model_name", "new_samples_trained"]
     ends = (
         runs.where("run_status = 'FINISHED'")
@@ -97,13 +118,47 @@ def skipped_by_runs(runs: DataFrame, samples: DataFrame) -> DataFrame:
             parse_watermark("last_timestamp").alias("stop"),
         )
         .dropna(subset=["start", "stop"])
-        .selectExpr(*run, "stack(2, start, 1, stop, -1) AS (watermark, sign)")
+        .selectExpr(*run, "stack(2, start, true, stop, false) AS (watermark, is_start)")
+    )
+    is_start, rows_after = F.col("is_start"), F.col("rows_after")
+    return (
+        with_rows_after(ends, samples.where(is_complete()), F.col("watermark"), "run_id")
+        .groupBy(*run)
+        .agg(
+            F.max(F.when(~is_start, rows_after)).alias("low"),
+            F.max(F.when(is_start, rows_after)).alias("high"),
+        )
+        .withColumn("rows_in_range", at_least_zero(F.col("high") - F.col("low")))
     )
-    counted = with_rows_after(ends, samples.where(is_complete()), F.col("watermark"), "run_id")
-    in_range = at_least_zero(F.sum(F.col("sign") * F.col("rows_after")))
+
+
+def skipped_by_runs(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """For each finished run, the complete rows that its watermark passed but it didn't take."""
+    skipped = at_least_zero(F.expr("rows_in_range - new_samples_trained")).alias("skipped_rows")
+    return _run_ranges(runs, samples).select("run_id", "model_name", "rows_in_range", skipped)
+
+
+def reread_by_models(runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """For each model, the complete rows in its runs' ranges: in total, and each counted once.
+
+    A run that isn't promoted leaves the watermark where it was, so the next one reads its rows
+    again. The ranges are merged by a running maximum, without comparing any pair of them.
+    """
+    order = ["low", "run_id"]
+    swept = ordered.scan(
+        ordered.with_range_blocks(_run_ranges(runs, samples), "model_name", *order),
+        {"covered_to": ordered.highest_before("high")},
+        keys=["model_name"],
+        order=order,
+        block="block",
+    )
+    first_reads = at_least_zero(F.col("high") - F.greatest("low", "covered_to"))
     return (
-        counted.groupBy(*run)
-        .agg(in_range.alias("rows_in_range"))
-        .withColumn("skipped_rows", at_least_zero(F.expr("rows_in_range - new_samples_trained")))
-        .drop("new_samples_trained")
+        swept.groupBy("model_name")
+        .agg(
+            F.count("*").alias("run_count"),
+            F.sum("rows_in_range").alias("rows_in_ranges"),
+            F.sum(first_reads).alias("distinct_rows"),
+        )
+        .withColumn("reads_per_row", ratio("rows_in_ranges", "distinct_rows"))
     )

@@ -1,4 +1,4 @@
-"""Keeping the stored table in shape: compaction, rebuild and backfill."""
+"""Keeping the stored table in shape: compaction, rebuild, reconciliation and backfill."""
 
 import math
 from itertools import accumulate
@@ -112,24 +112,52 @@ def rebuild(records: DataFrame, target: SampleTable) -> None:
     target.rewrite(lambda _: stamp(messages, F.col("broker_timestamp")))
 
 
-def missing_messages(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The messages that no stored row holds, each from its first record.
+def _stored_messages(stored: DataFrame) -> DataFrame:
+    return stored.where(is_finite("produce_timestamp")).select(*message_fingerprint()).distinct()
+
 
-    A message is its 66 fields. Those without a finite produce time can't be told from other
-    sendings of the same image, so they are left out.
+def _timed_messages(records: DataFrame) -> DataFrame:
+    """The records whose message has a finite produce time, parsed and with its ``FINGERPRINT``.
+
+    A message is its 66 fields. Without that time, it can't be told from other sendings of the
+    same image.
     """
-    is_timed = is_finite("produce_timestamp")
+    messages = parse_records(records, keep=[*RECORD_POSITION, "broker_timestamp"])
+    return messages.where(is_finite("produce_timestamp")).select("*", *message_fingerprint())
+
+
+def lag_by_partition(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per partition, how many timed records have no stored row, and which of them came first."""
+    copies = _timed_messages(records).select(*FINGERPRINT, *RECORD_POSITION, "broker_timestamp")
+    messages = copies.groupBy(*FINGERPRINT, "partition_id").agg(
+        F.count("*").alias("copies"),
+        F.min("msg_offset").alias("first_offset"),
+        F.min("broker_timestamp").alias("appended"),
+    )
+    known = _stored_messages(stored).withColumn("is_stored", F.lit(True))
+
+    def if_missing(name: str) -> Column:
+        return F.when(F.col("is_stored").isNull(), F.col(name))
+
+    return (
+        messages.join(known, FINGERPRINT, "left")
+        .groupBy("partition_id")
+        .agg(
+            F.sum("copies").alias("timed_records"),
+            F.sum(if_missing("copies").otherwise(0)).alias("missing_records"),
+            F.min(if_missing("first_offset")).alias("first_missing_offset"),
+            F.min(if_missing("appended")).alias("waiting_since"),
+        )
+    )
+
+
+def missing_messages(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The timed messages that no stored row holds, each from its first record."""
     arrival = Window.partitionBy(*FINGERPRINT).orderBy("broker_timestamp", *RECORD_POSITION)
+    copies = _timed_messages(records).withColumn("copy_no", F.row_number().over(arrival))
     # Spark applies this limit in each task before the shuffle, so a flood of copies stays put.
-    first_copies = (
-        parse_records(records, keep=[*RECORD_POSITION, "broker_timestamp"])
-        .where(is_timed)
-        .select("*", *message_fingerprint())
-        .withColumn("copy_no", F.row_number().over(arrival))
-        .where("copy_no = 1")
-    )
-    known = stored.where(is_timed).select(*message_fingerprint()).distinct()
-    missing = first_copies.join(known, FINGERPRINT, "left_anti")
+    first_copies = copies.where("copy_no = 1")
+    missing = first_copies.join(_stored_messages(stored), FINGERPRINT, "left_anti")
     return missing.drop(*FINGERPRINT, "copy_no", "readable", "broker_timestamp")
 
 

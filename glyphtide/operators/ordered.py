@@ -16,11 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from glyphtide.functions.draws import draw
 from glyphtide.functions.numeric import ColumnOrName, as_column
 from glyphtide.sources.scratch import materialize
 
 _BLOCK = "_block"
 _IS_CARRY = "_is_carry"
+_DRAW = "_draw"
 _BITS_PER_PASS = 12
 
 
@@ -117,9 +119,18 @@ def with_range_blocks(rows: DataFrame, *keys_and_order: str) -> DataFrame:
     return materialize(ranged.withColumn("block", F.spark_partition_id()))
 
 
-def draw_block(draw: ColumnOrName, row_count: int) -> Column:
-    """The block of a uniform 64-bit draw: about as many blocks as there are rows in each."""
-    return F.shiftright(draw, 64 - max(1, row_count.bit_length() // 2))
+def with_random_slots(rows: DataFrame, row_id: str, row_count: int, seed: int) -> DataFrame:
+    """Add ``slot``, which numbers about ``row_count`` rows from 0 in an order drawn from their ids.
+
+    Draws are uniform, so their leading bits make even blocks: about as many as each has rows.
+    """
+    numbered = scan(
+        rows.withColumn(_DRAW, draw("slot", seed, row_id)),
+        {"slot": row_number()},
+        order=[_DRAW, row_id],
+        block=F.shiftright(_DRAW, 64 - max(1, row_count.bit_length() // 2)),
+    )
+    return numbered.withColumn("slot", F.col("slot") - 1).drop(_DRAW)
 
 
 def select_by_rank(rows: DataFrame, column: str, rank_of: Callable[[int], int]) -> int | None:

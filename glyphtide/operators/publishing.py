@@ -1,12 +1,11 @@
 """Turning an image collection into a sequence of messages."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphtide.functions.draws import DEFAULT_SEED, draw
 from glyphtide.functions.pixels import is_image_array, unpack_pixels
 from glyphtide.operators import ordered
-from glyphtide.schemas import MESSAGE
 from glyphtide.sources.topics import Topic
 
 
@@ -15,31 +14,16 @@ def valid_images(images: DataFrame) -> DataFrame:
     return images.where(F.col("label").isNotNull() & is_image_array("pixels"))
 
 
-def resample(rows: DataFrame, row_id: str, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def resample(slots: DataFrame, slot_count: int, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``count`` uniform draws with replacement, numbered by ``draw_no`` from 0.
 
-    Rows get consecutive slots in a shuffled order, and each draw picks a slot. Slots are hit
-    evenly, so the join has no hot key.
+    Each draw picks one of the rows by its ``slot``. Slots are hit evenly, so no join key is hot.
     """
-    population = rows.count()
-    if count > 0 and population == 0:
+    if count > 0 and slot_count == 0:
         raise ValueError("there are no rows to draw from")
-    slots = ordered.scan(
-        rows.withColumn("shuffle_key", draw("slot", seed, row_id)),
-        {"slot": ordered.row_number()},
-        order=["shuffle_key", row_id],
-        block=ordered.draw_block("shuffle_key", population),
-    )
-    draws = rows.sparkSession.range(count).select(
-        F.col("id").alias("draw_no"),
-        (F.pmod(draw("resample", seed, "id"), F.lit(max(population, 1))) + 1).alias("slot"),
-    )
-    return draws.join(slots, "slot").select("draw_no", *rows.columns)
-
-
-def encode_message() -> Column:
-    """A row's message fields as one JSON object in UTF-8."""
-    return F.expr(f"binary(to_json(struct({', '.join(MESSAGE)})))")
+    picked = F.pmod(draw("resample", seed, "id"), F.lit(max(slot_count, 1))).alias("slot")
+    draws = slots.sparkSession.range(count).select(F.col("id").alias("draw_no"), picked)
+    return draws.join(slots, "slot").drop("slot")
 
 
 def publish_images(
@@ -50,18 +34,23 @@ def publish_images(
     interval: float = 1.0,
     seed: int = DEFAULT_SEED,
 ) -> None:
-    """Publish ``count`` randomly drawn images, each keyed by its ``image_id``.
+    """Publish ``count`` randomly drawn images as JSON in UTF-8, each keyed by its ``image_id``.
 
     Their produce times start at ``first_produce_time`` epoch seconds and lie ``interval`` apart.
+    An image is turned into text once, however often it is drawn.
     """
-    drawn = resample(valid_images(images), "image_id", count, seed)
-    fields = drawn.selectExpr("draw_no", "image_id", "label", *unpack_pixels("pixels")).withColumn(
-        "produce_timestamp", F.col("draw_no") * float(interval) + float(first_produce_time)
+    valid = valid_images(images)
+    population = valid.count()
+    image_fields = ", ".join([*unpack_pixels("pixels"), "label"])
+    slots = ordered.with_random_slots(valid, "image_id", population, seed).selectExpr(
+        "slot", "image_id", f"trim(TRAILING '}}' FROM to_json(struct({image_fields}))) AS opening"
     )
+    produced = F.col("draw_no") * float(interval) + float(first_produce_time)
+    text = F.concat("opening", F.lit(',"produce_timestamp":'), produced.cast("string"), F.lit("}"))
     topic.publish(
-        fields.select(
+        resample(slots, population, count, seed).select(
             F.col("draw_no").alias("message_no"),
             F.col("image_id").cast("string").cast("binary").alias("msg_key"),
-            encode_message().alias("msg_value"),
+            text.cast("binary").alias("msg_value"),
         )
     )

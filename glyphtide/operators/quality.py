@@ -1,12 +1,14 @@
-"""Audits of missing and non-finite values in the stored table."""
+"""Audits of the stored table: missing and non-finite values, and drift."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from glyphtide.functions.numeric import is_finite
-from glyphtide.functions.pixels import all_finite, is_complete, is_unparsed, is_usable
-from glyphtide.functions.times import ingest_hour
-from glyphtide.schemas import INGEST_STAMP, MESSAGE
+from glyphtide.functions.numeric import is_finite, ratio
+from glyphtide.functions.pixels import all_finite, is_complete, is_unparsed, is_usable, pack_pixels
+from glyphtide.functions.times import ingest_hour, instant
+from glyphtide.schemas import FULL_INK, INGEST_STAMP, MESSAGE
 
 
 def column_defects(samples: DataFrame) -> DataFrame:
@@ -46,3 +48,33 @@ def trainable_by_hour(samples: DataFrame) -> DataFrame:
         F.count_if(is_complete()).alias("complete_rows"),
         F.count_if(is_usable()).alias("usable_rows"),
     )
+
+
+def pixel_drift(samples: DataFrame, since: datetime) -> DataFrame:
+    """For each pixel, how much its finite values ingested after ``since`` differ from the older.
+
+    ``distance`` is the total variation between the two histograms of ink levels: 0 if they are
+    alike, 1 if they share no level, and null if either is empty.
+    """
+    is_new = F.col("ingest_timestamp") > instant(since)
+    level = F.floor(F.least(F.greatest("value", F.lit(0)), F.lit(FULL_INK)))
+    levels = (
+        samples.select(is_new.alias("is_new"), pack_pixels().alias("pixels"))
+        .select("is_new", F.posexplode("pixels").alias("pixel_no", "value"))
+        .where(is_finite("value"))
+        .groupBy("pixel_no", level)
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    )
+    pixel = Window.partitionBy("pixel_no")
+    old_share, new_share = [ratio(side, F.sum(side).over(pixel)) for side in ("old", "new")]
+    return (
+        levels.withColumn("shift", F.abs(old_share - new_share))
+        .groupBy("pixel_no")
+        .agg(
+            F.concat(F.lit("pixel_"), "pixel_no").alias("pixel_name"),
+            F.sum("old").alias("old_values"),
+            F.sum("new").alias("new_values"),
+            (F.sum("shift") / 2).alias("distance"),
+        )
+        .drop("pixel_no")
+    )

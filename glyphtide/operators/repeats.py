@@ -1,9 +1,11 @@
 """Images and messages that were stored more than once."""
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glyphtide.functions.numeric import ColumnOrName, is_finite, ratio
+from glyphtide.functions.numeric import ColumnOrName, is_finite
 from glyphtide.functions.pixels import (
     FINGERPRINT,
     has_image,
@@ -14,10 +16,14 @@ from glyphtide.functions.pixels import (
 from glyphtide.functions.times import DAY, elapsed, floor_time, ingest_hour
 from glyphtide.operators import ordered
 from glyphtide.operators.joins import attach_group_summary
+from glyphtide.sources.parquet import from_tuples
 from glyphtide.sources.scratch import materialize
 
 # 2^14 registers give HyperLogLog a standard error of 0.8%.
 _SKETCH_BITS = 14
+_LOOKUP_ROWS = 200
+
+FREQUENT_IMAGES = {"pixels": "array<double>", "estimated_rows": "bigint"}
 
 
 def stored_images(samples: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -73,21 +79,20 @@ def estimated_distinct_images(samples: DataFrame) -> DataFrame:
 
 
 def frequent_images(samples: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The images that make up at least ``min_share`` of the rows, with their row counts.
+    """The images that make up at least ``min_share`` of the rows, with estimates of their rows.
 
-    A Misra-Gries summary of a few hundred counters names the candidates and misses no frequent
-    image. A second pass counts only those; all other images fall into a single group.
+    One pass feeds a mergeable frequent-items sketch. It never underestimates, so it misses no such
+    image, and it overestimates by less than a tenth of ``min_share``.
     """
-    image_hash = FINGERPRINT[0]
-    rows = stored_images(samples, pack_pixels().alias("pixels"))
-    (candidates,) = rows.freqItems([image_hash], min_share * 0.9).first()
-    is_candidate = F.expr(f"{image_hash} IN ({', '.join(map(str, candidates)) or 'NULL'})")
-    counts = rows.groupBy(F.when(is_candidate, F.col("pixels")).alias("pixels")).agg(
-        F.count("*").alias("estimated_rows")
-    )
-    row_count = F.sum("estimated_rows").over(Window.partitionBy())
-    return (
-        counts.withColumn("share", ratio("estimated_rows", row_count))
-        .where(F.col("pixels").isNotNull() & (F.col("share") >= min_share))
-        .drop("share")
-    )
+    image_hash, most_images = FINGERPRINT[0], math.ceil(1 / min_share)
+    rows = stored_images(samples, pack_pixels().alias("pixels")).select(image_hash, "pixels")
+    sketch = F.expr(f"approx_top_k({image_hash}, {2 * most_images}, {50 * most_images})")
+    row_count, leaders = rows.agg(F.count("*"), sketch).first()
+    estimates = {item: count for item, count in leaders if count / row_count >= min_share}
+
+    # Frequent images turn up early, so looking up their pixels reads only a little of the table.
+    images = {}
+    while missing := estimates.keys() - images.keys():
+        images |= dict(rows.where(F.col(image_hash).isin(missing)).take(_LOOKUP_ROWS))
+    found = [(images[item], count) for item, count in estimates.items()]
+    return from_tuples(samples.sparkSession, FREQUENT_IMAGES, found)

@@ -7,7 +7,13 @@ size or repeated tasks.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from glyphtide.functions.draws import DEFAULT_SEED, draw, percent_bucket, portable_draw
+from glyphtide.functions.draws import (
+    DEFAULT_SEED,
+    draw,
+    percent_bucket,
+    portable_draw,
+    with_permuted,
+)
 from glyphtide.functions.numeric import ratio
 from glyphtide.functions.pixels import FINGERPRINT, image_fingerprint, is_complete, pack_pixels
 from glyphtide.operators import ordered
@@ -86,8 +92,9 @@ def split_by_image(rows: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 
 def leakage(rows: DataFrame, trains: Column) -> DataFrame:
     """Per label, how many test rows show an image that is also among the training rows."""
-    per_label = rows.groupBy(*image_fingerprint(), "label").agg(
-        F.count_if(~trains).alias("test_rows"), F.some(trains).alias("trains")
+    sided = rows.select(*image_fingerprint(), "label", trains.alias("trains"))
+    per_label = sided.groupBy(*FINGERPRINT, "label").agg(
+        F.count_if(~F.col("trains")).alias("test_rows"), F.some("trains").alias("trains")
     )
     was_trained = F.some("trains").over(Window.partitionBy(*FINGERPRINT))
     return (
@@ -102,19 +109,16 @@ def leakage(rows: DataFrame, trains: Column) -> DataFrame:
 def mini_batches(
     rows: DataFrame, epochs: int, batch_size: int = BATCH_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Deal the rows into batches, anew for each epoch. Only an epoch's last batch can be short."""
+    """Deal the rows into batches, anew for each epoch. Only an epoch's last batch can be short.
+
+    The ids are numbered in one shuffle, and each epoch only permutes those numbers.
+    """
     ids = materialize(rows.select("sample_id"))
-    shuffled = ids.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs)))).withColumn(
-        "shuffle_key", draw("deal", seed, "epoch", "sample_id")
-    )
-    dealt = ordered.scan(
-        shuffled,
-        {"place": ordered.row_number()},
-        keys=["epoch"],
-        order=["shuffle_key"],
-        block=ordered.draw_block("shuffle_key", ids.count()),
-    )
-    return dealt.selectExpr("epoch", "sample_id", f"(place - 1) DIV {batch_size} AS batch_no")
+    row_count = ids.count()
+    slots = ordered.with_random_slots(ids, "sample_id", row_count, seed)
+    each_epoch = slots.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    dealt = with_permuted(each_epoch, "slot", row_count, seed, variant="epoch")
+    return dealt.selectExpr("epoch", "sample_id", f"slot DIV {batch_size} AS batch_no")
 
 
 def random_sample(rows: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -129,6 +133,6 @@ def training_matrix(samples: DataFrame) -> DataFrame:
     """The complete rows as 32-bit ``features`` and a 64-bit ``target``, as tensors want them."""
     return samples.where(is_complete()).select(
         "sample_id",
-        pack_pixels().cast("array<float>").alias("features"),
+        pack_pixels("float").alias("features"),
         F.col("label").cast("bigint").alias("target"),
     )

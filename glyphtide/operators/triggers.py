@@ -1,10 +1,10 @@
 """Cutting ingest time into ranges that each hold enough new rows to train on.
 
 Rows are counted micro-batch by micro-batch. When the count reaches the threshold, a trigger fires
-and the count returns to 0, so every trigger depends on all earlier ones. Still, all that an hour
-needs from the past is a count below the threshold. Each hour is therefore worked out, in
-parallel, for every count that it could start with. A pass over those summaries, one per hour,
-finds the real starting counts, and then the hours list their triggers in parallel.
+and the count returns to 0, so every trigger depends on all earlier ones. Still, all that a block
+of micro-batches needs from the past is a count below the threshold. Each block is therefore worked
+out, in parallel, for every count that it could start with. A pass over those summaries, one per
+block, finds the real starting counts, and then the blocks list their triggers in parallel.
 """
 
 from collections.abc import Iterator
@@ -12,19 +12,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from glyphtide.functions.numeric import floor_to
-from glyphtide.functions.times import HOUR
+from glyphtide.operators import ordered
 from glyphtide.operators.incremental import MIN_NEW_SAMPLES
 
-_SUMMARY = "hour long, pending array<long>, fired array<long>, last_fired array<long>"
-_ENTRY = "hour long, trigger_no long, resume_from long, pending long"
+_SUMMARY = "block long, pending array<long>, fired array<long>, last_fired array<long>"
+_ENTRY = "block long, trigger_no long, resume_from long, pending long"
 _RANGE = "trigger_no long, resume_from long, last_timestamp long, new_samples long, fired boolean"
 
-# The newest ingest time is set apart under this hour, which follows all real ones.
-_OPEN_HOUR = 2**63 - 1
+# The newest ingest time is set apart in this block, which follows all others.
+_OPEN_BLOCK = 2**63 - 1
 
 
 class Progress(NamedTuple):
@@ -43,29 +42,34 @@ def training_ranges(
     More rows may yet arrive with the newest ingest time, so it never fires. It ends the one range
     whose ``fired`` is false, which holds all rows still pending.
     """
-    newest = sizes.agg(F.max("ingest_timestamp")).scalar()
-    at = F.unix_micros("ingest_timestamp")
-    hour = F.when(F.col("ingest_timestamp") == newest, _OPEN_HOUR).otherwise(floor_to(at, HOUR))
-
-    def by_hour() -> DataFrame:
-        return sizes.select(hour.alias("hour"), at.alias("at"), F.col("row_count").alias("size"))
-
-    summaries = by_hour().groupBy("hour").applyInPandas(
-        lambda batches: _summarise(batches.sort_values("at"), threshold), _SUMMARY
-    )
-    entries = (
-        summaries.repartition(1)
-        .sortWithinPartitions("hour")
-        .mapInPandas(lambda frames: _chain(frames, start), _ENTRY)
-    )
-    ranges = by_hour().groupBy("hour").cogroup(entries.groupBy("hour")).applyInPandas(
-        lambda batches, entry: _list_ranges(batches.sort_values("at"), entry, threshold), _RANGE
+    timed = sizes.select(F.unix_micros("ingest_timestamp").alias("at"), "row_count")
+    batches = ordered.with_range_blocks(timed, "at")
+    (newest,) = batches.agg(F.max("at")).first()
+    block = F.when(F.col("at") == newest, _OPEN_BLOCK).otherwise(F.col("block"))
+
+    def by_block() -> GroupedData:
+        return batches.select(block, "at", "row_count").toDF("block", "at", "size").groupBy("block")
+
+    summaries = by_block().applyInPandas(lambda rows: _summarise(rows, threshold), _SUMMARY)
+    # There is at most one summary for each shuffle partition, so one task can take them all.
+    in_order = summaries.repartition(1).sortWithinPartitions("block")
+    entries = in_order.mapInPandas(lambda frames: _chain(frames, start), _ENTRY)
+    ranges = (
+        by_block()
+        .cogroup(entries.groupBy("block"))
+        .applyInPandas(lambda rows, entry: _list_ranges(rows, entry, threshold), _RANGE)
     )
     return ranges.withColumns(
         {name: F.timestamp_micros(name) for name in ("resume_from", "last_timestamp")}
     )
 
 
+def _times_and_totals(batches: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A block's ingest times in order, and its rows up to and including each."""
+    in_order = batches.sort_values("at")
+    return in_order["at"].to_numpy(), in_order["size"].cumsum().to_numpy()
+
+
 def _firings(totals: np.ndarray, pending: np.ndarray, threshold: int) -> Iterator[np.ndarray]:
     """For each starting count, the index of its next firing batch, or ``len(totals)``."""
     following = np.append(np.searchsorted(totals, totals + threshold), len(totals))
@@ -76,8 +80,8 @@ def _firings(totals: np.ndarray, pending: np.ndarray, threshold: int) -> Iterato
 
 
 def _summarise(batches: pd.DataFrame, threshold: int) -> pd.DataFrame:
-    """What one hour leaves pending, how often it fires and when last, for each starting count."""
-    times, totals = batches["at"].to_numpy(), batches["size"].cumsum().to_numpy()
+    """What one block leaves pending, how often it fires and when last, for each starting count."""
+    times, totals = _times_and_totals(batches)
     starts = np.arange(threshold)
     pending = starts + totals[-1]
     fired, last_fired = np.zeros_like(starts), np.zeros_like(starts)
@@ -87,29 +91,29 @@ def _summarise(batches: pd.DataFrame, threshold: int) -> pd.DataFrame:
         last_fired[fires] = times[firing[fires]]
         pending[fires] = totals[-1] - totals[firing[fires]]
     summary = {"pending": [pending], "fired": [fired], "last_fired": [last_fired]}
-    return pd.DataFrame({"hour": batches["hour"].iloc[0], **summary})
+    return pd.DataFrame({"block": batches["block"].iloc[0], **summary})
 
 
 def _chain(frames: Iterator[pd.DataFrame], progress: Progress) -> Iterator[pd.DataFrame]:
-    """The progress at the start of each hour, from the hours' summaries in time order."""
+    """The progress at the start of each block, from the blocks' summaries in time order."""
     for summaries in frames:
         entries = []
-        for hour in summaries.itertuples():
-            entries.append((hour.hour, *progress))
-            fired = hour.fired[progress.pending]
+        for summary in summaries.itertuples():
+            entries.append((summary.block, *progress))
+            fired = summary.fired[progress.pending]
             progress = Progress(
                 progress.trigger_no + fired,
-                hour.last_fired[progress.pending] if fired else progress.resume_from,
-                hour.pending[progress.pending],
+                summary.last_fired[progress.pending] if fired else progress.resume_from,
+                summary.pending[progress.pending],
             )
-        yield pd.DataFrame(entries, columns=["hour", *Progress._fields])
+        yield pd.DataFrame(entries, columns=["block", *Progress._fields])
 
 
 def _list_ranges(batches: pd.DataFrame, entry: pd.DataFrame, threshold: int) -> pd.DataFrame:
-    """The ranges that end in one hour, given the progress at its start."""
-    hour, trigger_no, resume_from, pending = entry.iloc[0]
-    times, totals = batches["at"].to_numpy(), batches["size"].cumsum().to_numpy()
-    is_open = hour == _OPEN_HOUR
+    """The ranges that end in one block, given the progress at its start."""
+    block, trigger_no, resume_from, pending = entry.iloc[0]
+    times, totals = _times_and_totals(batches)
+    is_open = block == _OPEN_BLOCK
     firings = [0] if is_open else list(_firings(totals, np.array(pending), threshold))
     ends = np.array(firings, dtype=np.int64)
     return pd.DataFrame(

@@ -24,17 +24,20 @@ class Pipeline:
     """The stored table, registry, monitor reports and checkpoints that belong to one topic.
 
     To start afresh, use a new ``root``: the topic is read again from its earliest record, and the
-    old pipeline stays intact until someone decides to delete it.
+    old pipeline stays intact until someone decides to delete it. ``history`` names an existing
+    table whose rows count as stored, without being copied.
     """
 
     topic: Topic
     root: str
     ingest_kind: type[Ingest] = Ingest
+    history: str | None = None
 
     @property
     def table(self) -> SampleTable:
         """The stored table."""
-        return SampleTable(self.topic.spark, f"{self.root}/samples", self.ingest_kind.SCHEMA)
+        path = f"{self.root}/samples"
+        return SampleTable(self.topic.spark, path, self.ingest_kind.SCHEMA, self.history)
 
     @property
     def registry(self) -> Registry:

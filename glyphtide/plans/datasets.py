@@ -83,8 +83,8 @@ def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 def oldest_first_training_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next 3,000 rows past the champion's watermark, chosen so that moving it skips none."""
     watermark = inputs.main_model(spark, data_dir).starting_point().champion_watermark
-    candidates = incremental.usable_since(inputs.samples(spark, data_dir), watermark)
-    batch = incremental.oldest_first(candidates, TRAINING_BATCH_ROWS)
+    samples = inputs.samples(spark, data_dir)
+    batch = incremental.oldest_usable(samples, watermark, TRAINING_BATCH_ROWS)
     return batch.select("sample_id", "label", "ingest_timestamp", "new_watermark")
 
 
@@ -93,3 +93,10 @@ def skipped_rows_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each past run, the rows that its watermark passed over without training on them."""
     runs = read_table(spark, data_dir, "training_runs")
     return incremental.skipped_by_runs(runs, inputs.samples(spark, data_dir))
+
+
+@tuned
+def reread_rows_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each model, how often its runs went over the same rows because none was promoted."""
+    runs = read_table(spark, data_dir, "training_runs")
+    return incremental.reread_by_models(runs, inputs.samples(spark, data_dir))

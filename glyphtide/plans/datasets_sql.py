@@ -54,13 +54,16 @@ WITH {STORED}, {CHAMPIONS}, kept AS (
 SELECT *, max(ingest_timestamp) OVER () AS new_watermark FROM kept
 """
 
-SKIPPED_ROWS_PER_RUN = f"""
-WITH {STORED}, batches AS (
+_BATCHES_AND_RANGES = f"""
+batches AS (
   SELECT ingest_timestamp, count(*) AS size FROM stored WHERE is_complete GROUP BY ingest_timestamp
 ), ranges AS (
   SELECT *, {watermark("resume_from")} AS since, {watermark("last_timestamp")} AS upto
   FROM training_runs WHERE run_status = 'FINISHED'
-)
+)"""
+
+SKIPPED_ROWS_PER_RUN = f"""
+WITH {STORED}, {_BATCHES_AND_RANGES}
 SELECT run_id, model_name, coalesce(sum(size), 0)::BIGINT AS rows_in_range,
        CASE WHEN rows_in_range < new_samples_trained THEN 0
             ELSE rows_in_range - new_samples_trained END AS skipped_rows
@@ -68,3 +71,16 @@ FROM ranges LEFT JOIN batches ON ingest_timestamp > since AND ingest_timestamp <
 WHERE since IS NOT NULL AND upto IS NOT NULL
 GROUP BY run_id, model_name, new_samples_trained
 """
+
+REREAD_ROWS_PER_MODEL = f"""
+WITH {STORED}, {_BATCHES_AND_RANGES}, reads AS (
+  SELECT model_name, run_id, coalesce(size, 0) AS size,
+         row_number() OVER (PARTITION BY model_name, ingest_timestamp) = 1 AS is_first
+  FROM ranges LEFT JOIN batches ON ingest_timestamp > since AND ingest_timestamp <= upto
+  WHERE since IS NOT NULL AND upto IS NOT NULL
+)
+SELECT model_name, count(DISTINCT run_id) AS run_count, sum(size)::BIGINT AS rows_in_ranges,
+       sum(size * is_first::INT)::BIGINT AS distinct_rows,
+       rows_in_ranges / nullif(distinct_rows, 0) AS reads_per_row
+FROM reads GROUP BY model_name
+"""

@@ -131,6 +131,16 @@ def backfill_missing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted.select(*RECORD_POSITION, *_IDENTIFYING_FIELDS)
 
 
+@tuned
+def partition_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition, the records whose message isn't stored, and the offset at which they begin.
+
+    It goes by content, so unlike the monitor's counts it isn't misled by resends or retention.
+    """
+    records = inputs.image_topic(spark, data_dir).read()
+    return maintenance.lag_by_partition(records, inputs.samples(spark, data_dir))
+
+
 @tuned
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON fields and types arrive on the topic, including those that the ingest drops."""

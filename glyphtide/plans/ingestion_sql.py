@@ -58,6 +58,21 @@ QUALIFY row_number() OVER (PARTITION BY pixels, label, produce_timestamp
                            ORDER BY broker_timestamp, partition_id, msg_offset) = 1
 """
 
+PARTITION_INGEST_LAG = f"""
+WITH {PARSED}, {STORED}, missing AS (
+  SELECT partition_id, msg_offset, broker_timestamp
+  FROM parsed m
+  ANTI JOIN stored s ON s.produce_timestamp = m.produce_timestamp
+    AND s.label IS NOT DISTINCT FROM m.label AND s.pixels IS NOT DISTINCT FROM m.pixels
+)
+SELECT partition_id, count(*) AS timed_records, count(missing.msg_offset) AS missing_records,
+       min(missing.msg_offset) AS first_missing_offset,
+       min(missing.broker_timestamp) AS waiting_since
+FROM parsed LEFT JOIN missing USING (partition_id, msg_offset)
+WHERE isfinite(produce_timestamp)
+GROUP BY partition_id
+"""
+
 MESSAGE_FIELD_CENSUS = f"""
 WITH {PARSED}, fields AS (
   SELECT broker_timestamp, f.key AS field_name, arg_max(f.type, f.id) AS kind

@@ -1,6 +1,7 @@
 """The exported tables, opened as the objects that jobs work with."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from glyphtide.learning.models import Model
 from glyphtide.learning.registry import Registry
 from glyphtide.schemas import IMAGE_TOPIC, SAMPLES
 from glyphtide.sources.parquet import read_table, table_path
-from glyphtide.sources.replay import DEFAULT_SLICES, Replay
+from glyphtide.sources.replay import DEFAULT_SLICES, Replay, even_cuts
 from glyphtide.sources.sample_table import SampleTable
 from glyphtide.sources.scratch import new_workspace
 from glyphtide.sources.topics import FolderTopic
@@ -56,9 +57,10 @@ def registry_copy(spark: SparkSession, data_dir: str) -> Registry:
     return registry
 
 
-def in_ingest_order(rows: DataFrame) -> Replay:
-    """A replay of stored rows in the order in which they were ingested."""
-    return Replay(rows, F.unix_micros("ingest_timestamp"))
+def in_ingest_order(samples: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> Replay:
+    """A replay of ``prepare(samples)`` in the order in which the rows were ingested."""
+    position = F.unix_micros("ingest_timestamp")
+    return Replay(prepare(samples), position, even_cuts(samples, position))
 
 
 def in_broker_order(

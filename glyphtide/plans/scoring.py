@@ -1,8 +1,9 @@
-"""Jobs that apply stored networks to the stored table."""
+"""Jobs that measure how well stored networks fit the stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from glyphtide.learning import evaluation, scoring
+from glyphtide.operators import quality
 from glyphtide.plans import inputs
 from glyphtide.schemas import PRODUCTION, UNSTAGED
 from glyphtide.session import tuned
@@ -38,6 +39,22 @@ def champion_accuracy_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.accuracy_by_hour(inputs.usable_rows(spark, data_dir), champion.weights)
 
 
+@tuned
+def champion_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the champion is right at each level of the confidence that it reports."""
+    champion = inputs.main_model(spark, data_dir).serving()
+    if champion is None:
+        return from_rows(spark, evaluation.CALIBRATION, [])
+    return evaluation.calibration(inputs.usable_rows(spark, data_dir), champion.weights)
+
+
+@tuned
+def pixel_drift_since_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pixel has moved since the champion's watermark: a warning without labels."""
+    watermark = inputs.main_model(spark, data_dir).starting_point().champion_watermark
+    return quality.pixel_drift(inputs.samples(spark, data_dir), watermark)
+
+
 @tuned
 def version_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the model, evaluated on the whole table and ranked."""

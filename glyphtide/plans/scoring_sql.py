@@ -1,6 +1,6 @@
 """The results of the scoring jobs, stated in DuckDB SQL."""
 
-from glyphtide.plans.inputs_sql import NETWORKS, SCORED, STORED
+from glyphtide.plans.inputs_sql import CHAMPIONS, NETWORKS, SCORED, STORED
 
 SCORE_SAMPLES = f"""
 WITH {STORED}, {NETWORKS}, to_score AS (
@@ -32,6 +32,33 @@ SELECT date_trunc('hour', ingest_timestamp) AS hour_start, count(*) AS row_count
 FROM scored GROUP BY hour_start
 """
 
+CHAMPION_CALIBRATION = f"""
+WITH {STORED}, {NETWORKS}, to_score AS (
+  SELECT usable.*, version_no FROM usable, champion
+), {SCORED}
+SELECT (least(floor(confidence * 10), 9) * 10)::INT AS from_percent, count(*) AS row_count,
+       avg(confidence) AS mean_confidence, avg((prediction = label)::INT) AS accuracy
+FROM scored GROUP BY from_percent
+"""
+
+PIXEL_DRIFT_SINCE_TRAINING = f"""
+WITH {STORED}, {CHAMPIONS}, cells AS (
+  SELECT unnest(range(64)) AS pixel_no, unnest(pixels) AS value,
+         epoch_us(ingest_timestamp) > coalesce(
+           (SELECT epoch_us(watermark) FROM champions WHERE model_name = 'digits'), 0) AS is_new
+  FROM packed
+), levels AS (
+  SELECT pixel_no, count(*) FILTER (NOT is_new) AS old, count(*) FILTER (is_new) AS new,
+         old / nullif(sum(old) OVER (PARTITION BY pixel_no), 0) AS old_share,
+         new / nullif(sum(new) OVER (PARTITION BY pixel_no), 0) AS new_share
+  FROM cells WHERE isfinite(value)
+  GROUP BY pixel_no, floor(least(greatest(value, 0), 16))
+)
+SELECT 'pixel_' || pixel_no AS pixel_name, sum(old)::BIGINT AS old_values,
+       sum(new)::BIGINT AS new_values, sum(abs(old_share - new_share)) / 2 AS distance
+FROM levels GROUP BY pixel_no
+"""
+
 VERSION_LEADERBOARD = f"""
 WITH {STORED}, {NETWORKS}, to_score AS (
   SELECT pixels, label, version_no FROM usable, networks

@@ -8,22 +8,22 @@ from glyphtide.operators import incremental
 from glyphtide.pipeline import Pipeline
 from glyphtide.plans import inputs
 from glyphtide.session import tuned
-from glyphtide.sources.parquet import from_rows, read_table
+from glyphtide.sources.parquet import from_rows, read_table, table_path
 from glyphtide.sources.replay import Replay, even_cuts
 from glyphtide.sources.scratch import new_workspace
 from glyphtide.streaming.aggregates import IngestWindows, LabelCounts, RecentLatency
 from glyphtide.streaming.champions import CurrentChampions
 from glyphtide.streaming.delivery import DeliveryLegs
-from glyphtide.streaming.online import OnlineLearner
+from glyphtide.streaming.online import OnlineLearner, to_learn_from
 from glyphtide.streaming.predictions import MessagePredictions
 from glyphtide.streaming.sessions import IngestSessions
 from glyphtide.streaming.snapshots import MonitorSnapshots
-from glyphtide.streaming.trigger import TrainingTrigger
+from glyphtide.streaming.trigger import TrainingTrigger, to_count
 
 
 def _replay_times(spark: SparkSession, data_dir: str) -> Replay:
     columns = ["produce_timestamp", "ingest_timestamp", "latency_ms"]
-    return inputs.in_ingest_order(inputs.samples(spark, data_dir).select(*columns))
+    return inputs.in_ingest_order(inputs.samples(spark, data_dir), lambda rows: rows[columns])
 
 
 @tuned
@@ -65,7 +65,7 @@ def stream_ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 @tuned
 def stream_training_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trigger for each 500 new usable rows, with the ingest range that training should read."""
-    replay = inputs.in_ingest_order(inputs.usable_rows(spark, data_dir).select("ingest_timestamp"))
+    replay = inputs.in_ingest_order(inputs.samples(spark, data_dir), to_count)
     job = TrainingTrigger(replay.stream(), new_workspace(spark, "triggers"))
     job.follow(replay)
     job.close()
@@ -127,7 +127,7 @@ def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     champion = inputs.main_model(spark, data_dir).serving()
     if champion is None:
         return from_rows(spark, OnlineLearner.SCHEMA, [])
-    replay = inputs.in_ingest_order(inputs.samples(spark, data_dir))
+    replay = inputs.in_ingest_order(inputs.samples(spark, data_dir), to_learn_from)
     job = OnlineLearner(replay.stream(), champion.weights, new_workspace(spark, "online"))
     job.follow(replay)
     job.close()
@@ -135,15 +135,14 @@ def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _resume_pipeline(spark: SparkSession, data_dir: str) -> tuple[Pipeline, Replay]:
-    """A pipeline that holds the stored table, and a replay of the records appended since."""
+    """A pipeline that continues the stored table, and a replay of the records appended since."""
     samples = inputs.samples(spark, data_dir)
     stored_until = instant(incremental.latest_ingest(samples) or EPOCH)
     records = inputs.image_topic(spark, data_dir).read()
     is_new = F.col("broker_timestamp") > stored_until
     replay, topic = inputs.in_broker_order(records.where(is_new))
-    pipeline = Pipeline(topic, new_workspace(spark, "pipeline"))
-    pipeline.table.rewrite(lambda empty: empty.unionByName(samples, allowMissingColumns=True))
-    return pipeline, replay
+    history = table_path(data_dir, "digit_samples")
+    return Pipeline(topic, new_workspace(spark, "pipeline"), history=history), replay
 
 
 @tuned

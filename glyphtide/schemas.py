@@ -13,6 +13,8 @@ MAIN_MODEL = "digits"
 
 GRID_SIZE = 8
 DIGITS = 10
+# The darkest value that a pixel usually has.
+FULL_INK = 16
 PIXELS = tuple(f"pixel_{index}" for index in range(GRID_SIZE * GRID_SIZE))
 
 # The stages that a model version can be in.

@@ -14,11 +14,13 @@ from glyphtide.schemas import PIXELS
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-# Fused into one method, the code for 64 pixel columns outgrows what the JVM compiles and runs
-# several times slower. So operators on whole images get small methods, and narrow ones stay fused.
 WIDE_ROWS = {
+    # Fused into one method, the code for 64 pixel columns outgrows what the JVM compiles and runs
+    # several times slower. So operators on whole images get small methods; narrow ones stay fused.
     "spark.sql.codegen.maxFields": str(len(PIXELS) - 1),
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # This many decoded rows of 68 columns still fit the processor's cache.
+    "spark.sql.parquet.columnarReaderBatchSize": "1000",
 }
 FILE_ACCESS = {
     # Unlike the default INT96, this type has min/max statistics, so watermark filters skip files.

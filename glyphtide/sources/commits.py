@@ -132,6 +132,10 @@ class UpsertTable(_CommittedTable):
         writes = self._writes(numbers)
         return (self._latest_per_key(writes) if len(numbers) > 1 else writes).drop(self._COMMIT_NO)
 
+    def written_by(self, number: int) -> DataFrame:
+        """The rows that one commit inserted or replaced."""
+        return self._writes([number]).where(F.col(self._COMMIT_NO) == number).drop(self._COMMIT_NO)
+
     def _live_commits(self, before: int | None) -> list[int]:
         numbers = self.log.numbers(before)
         stretch = max(numbers, default=0) // self.FOLD_EVERY

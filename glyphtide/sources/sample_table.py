@@ -34,15 +34,18 @@ class SampleTable:
     Parquet file or folder with the same columns can be read too. A rewrite leaves those files
     alone. It publishes a copy of the table so far, and readers take the newest copy plus whatever
     was ingested after it. So the ingest keeps running while the table is compacted.
+
+    ``history`` names an older, finished table that this one continues. It is read where it lies.
     """
 
     spark: SparkSession
     path: str
     schema: Schema = field(default_factory=INGESTED_SAMPLES.copy)
+    history: str | None = None
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return files.exists(self.spark, self.path)
+        return self.history is not None or files.exists(self.spark, self.path)
 
     def has_streamed_rows(self) -> bool:
         """Whether a stream has committed a micro-batch to this table."""
@@ -113,11 +116,19 @@ class SampleTable:
         date = F.col(INGEST_DATE) if INGEST_DATE in rows.columns else ingest_date()
         return rows.select(*self.schema, date)
 
+    def _with_history(self, ingested: DataFrame) -> DataFrame:
+        if self.history is None:
+            return ingested
+        older = SampleTable(self.spark, self.history, self.schema)
+        if not older.exists():
+            raise FileNotFoundError(f"there is no stored table at {self.history}")
+        return older.read().union(ingested)
+
     def _snapshot(self) -> _Snapshot:
         numbers = self._rewrites.numbers()
         ingested = self._read_files(self.path)
         if not numbers:
-            return _Snapshot(ingested, ingested, None)
+            return _Snapshot(self._with_history(ingested), ingested, None)
         folder = self._rewrites.folder(numbers[-1])
         (cutoff,) = self.spark.read.schema(ddl(_CUTOFF)).parquet(f"{folder}/cutoff").first()
         if cutoff is not None:

@@ -14,7 +14,7 @@ class CurrentChampions(StreamJob):
     """Each model's highest Production version, as ``changes`` move the stored ``versions``.
 
     The state holds the winning change of each version. That is a maximum, so neither arrival
-    order nor repeats matter. A micro-batch writes only the models whose row it changes.
+    order nor repeats matter. A micro-batch writes only the models that it touches.
     """
 
     SCHEMA = {"model_name": "string", "champion_version": "bigint", "production_count": "bigint"}
@@ -43,10 +43,10 @@ class CurrentChampions(StreamJob):
 
     def _apply(self, winners: DataFrame, batch_id: int) -> None:
         self._overrides.upsert(winners, batch_id)
+        touched = self._overrides.written_by(batch_id).select("model_name").distinct()
         overridden = self._versions.join(self._overrides.read(), VERSION_KEY, "left")
         current = _champions(overridden.withColumn("stage", F.coalesce("new_stage", "stage")))
-        number = batch_id + 1
-        self._table.upsert(current.subtract(self._table.read(before=number)), number)
+        self._table.upsert(current.join(touched, "model_name", "left_semi"), batch_id + 1)
 
 
 def _champions(versions: DataFrame) -> DataFrame:

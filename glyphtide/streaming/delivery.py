@@ -25,15 +25,16 @@ _SLACK = "1 second"
 class DeliveryLegs(StreamJob):
     """Pairs records with the rows stored from them within ten minutes, and times both legs.
 
-    Watermarks on both streams keep about that much traffic in the join's state. The rows of one
-    message are spread over ``spread`` tasks, at the price of as many copies of each record, so
-    that a stuck sender doesn't hold up a single one.
+    Watermarks on both streams keep about that much traffic in the join's state. So that a stuck
+    sender doesn't hold up a single task, each side of a message is cut into ``spread`` parts and
+    every combination of parts is joined on its own. That costs ``spread`` copies of the state.
     """
 
     SCHEMA = RECORD_POSITION | {"sample_id": "bigint", "send_ms": "double", "wait_ms": "double"}
-    settings = STATE_ON_DISK
+    # An inner join emits nothing when only the watermark moves, so eviction can wait for new rows.
+    settings = STATE_ON_DISK | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-    def __init__(self, records: DataFrame, samples: DataFrame, folder: str, spread: int = 4):
+    def __init__(self, records: DataFrame, samples: DataFrame, folder: str, spread: int = 2):
         super().__init__(records.sparkSession, folder)
         self._records = records
         self._samples = samples
@@ -48,18 +49,20 @@ class DeliveryLegs(StreamJob):
         sent = (
             parse_records(self._records, _MESSAGE_KEY, [*RECORD_POSITION, "broker_timestamp"])
             .where(can_match)
-            .withColumn("salt", F.explode(F.lit(list(range(self._spread)))))
+            .drop("readable")
+            .transform(self._salted, "record_part", "row_part", *RECORD_POSITION)
             .withWatermark("broker_timestamp", _SLACK)
             .alias("sent")
         )
         stored = (
             self._samples.where(can_match)
             .select(*_MESSAGE_KEY, "sample_id", "ingest_timestamp")
-            .withColumn("salt", F.pmod(F.hash("sample_id"), F.lit(self._spread)))
+            .transform(self._salted, "row_part", "record_part", "sample_id")
             .withWatermark("ingest_timestamp", _SLACK)
             .alias("stored")
         )
-        same = [F.col(f"sent.{key}") == F.col(f"stored.{key}") for key in (*_MESSAGE_KEY, "salt")]
+        keys = [*_MESSAGE_KEY, "record_part", "row_part"]
+        same = [F.col(f"sent.{key}") == F.col(f"stored.{key}") for key in keys]
         in_time = F.expr(
             "ingest_timestamp >= broker_timestamp"
             f" AND ingest_timestamp <= broker_timestamp + INTERVAL {MAX_WAIT_SECONDS} SECONDS"
@@ -72,3 +75,8 @@ class DeliveryLegs(StreamJob):
             elapsed("broker_timestamp", "ingest_timestamp", MILLISECOND).alias("wait_ms"),
         )
         return legs.writeStream.format("parquet").option("path", self._path)
+
+    def _salted(self, rows: DataFrame, own: str, other: str, *identity: str) -> DataFrame:
+        """Put each row into one part of its ``own`` side, once for each part of the ``other``."""
+        placed = rows.withColumn(own, F.pmod(F.hash(*identity), F.lit(self._spread)))
+        return placed.withColumn(other, F.explode(F.lit(list(range(self._spread)))))

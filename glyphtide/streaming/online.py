@@ -15,17 +15,21 @@ from glyphtide.learning import shards, training
 from glyphtide.learning.network import Adam
 from glyphtide.sources.commits import AppendTable
 from glyphtide.sources.parquet import from_rows
-from glyphtide.sources.scratch import cached
 from glyphtide.streaming.job import StreamJob
 
 
+def to_learn_from(samples: DataFrame) -> DataFrame:
+    """The usable rows of a stored table or its stream, in the form that ``OnlineLearner`` takes."""
+    return shards.compact(samples.where(is_usable()), "ingest_timestamp")
+
+
 class OnlineLearner(StreamJob):
     """Trains a copy of the ``frozen`` network for one epoch on each ingest hour's usable rows.
 
-    Rows must come in ingest order. Those of the newest hour wait in a table until a later row
-    shows that the hour is over, so it doesn't matter where the stream is cut. Each hour's result
-    is one commit that includes the optimizer's state. A restart continues from the last such
-    commit, even in the middle of a micro-batch.
+    The ``rows`` come from ``to_learn_from``, in ingest order. Those of the newest hour wait in a
+    table until a later row shows that the hour is over, so it doesn't matter where the stream is
+    cut. Each hour's result is one commit that includes the optimizer's state. A restart continues
+    from the last such commit, even in the middle of a micro-batch.
     """
 
     SCHEMA = {
@@ -38,9 +42,9 @@ class OnlineLearner(StreamJob):
     _RESUME = {"hour": "bigint", "batch_id": "bigint", "state": "array<double>"}
     _WAITING = shards.COMPACT | {"hour": "bigint"}
 
-    def __init__(self, samples: DataFrame, frozen: np.ndarray, folder: str):
-        super().__init__(samples.sparkSession, folder)
-        self._samples = samples
+    def __init__(self, rows: DataFrame, frozen: np.ndarray, folder: str):
+        super().__init__(rows.sparkSession, folder)
+        self._rows = rows
         self._frozen = frozen
         self._hours = AppendTable(self.spark, f"{folder}/hours", self.SCHEMA | self._RESUME)
         self._waiting = AppendTable(self.spark, f"{folder}/waiting", self._WAITING)
@@ -54,13 +58,9 @@ class OnlineLearner(StreamJob):
             self._advance(from_rows(self.spark, self._WAITING, []), batch_id, is_final=True)
 
     def _writer(self) -> DataStreamWriter:
-        hour = floor_to(F.unix_micros("ingest_timestamp"), HOUR).alias("hour")
-
-        def take(arrived: DataFrame, batch_id: int) -> None:
-            with cached(shards.compact(arrived, hour).select(*self._WAITING)) as rows:
-                self._advance(rows, batch_id)
-
-        return self._samples.where(is_usable()).writeStream.foreachBatch(take)
+        hour = floor_to(F.unix_micros("ingest_timestamp"), HOUR)
+        rows = self._rows.withColumn("hour", hour).select(*self._WAITING)
+        return rows.writeStream.foreachBatch(self._advance)
 
     def _advance(self, arrived: DataFrame, batch_id: int, is_final: bool = False) -> None:
         last = self._hours.read(self._hours.log.numbers()[-1:]).select(*self._RESUME).first()
@@ -92,12 +92,11 @@ class OnlineLearner(StreamJob):
 
         with shards.dealt_by(placed, shard_no, sum(counts), trains=F.lit(True)) as packed:
             for hour, first, count in map(dict.values, layout):
-                *tallies, trained = packed.between(first, first + count - 1).sum(
-                    training.scoring(self._frozen, held_out=False),
-                    training.scoring(state.weights, held_out=False),
+                tallies, trained = packed.between(first, first + count - 1).sum(
+                    training.scoring([self._frozen, state.weights], held_out=False),
                     training.local_epoch(state, DEFAULT_SEED),
                 )
-                frozen, online = map(training.Score.from_sum, tallies)
+                frozen, online = training.Score.from_sum(tallies)
                 state = training.averaged(trained)
                 result = {
                     "hour_start": from_micros(hour),

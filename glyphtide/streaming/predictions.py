@@ -35,11 +35,10 @@ class MessagePredictions(StreamJob):
         return read_or_empty(self.spark, self._path, self.SCHEMA)
 
     def _writer(self) -> DataStreamWriter:
-        predictions = parse_records(self._records, fields=[*PIXELS, "label"]).select(
-            *RECORD_POSITION,
-            F.lit(self._version.version_no).cast("bigint").alias("version_no"),
-            "label",
-            scoring.prediction(self._version.weights).alias("prediction"),
+        messages = parse_records(self._records, fields=[*PIXELS, "label"])
+        version_no = F.lit(self._version.version_no).cast("bigint").alias("version_no")
+        predictions = scoring.predict(
+            messages, [*RECORD_POSITION, version_no, "label"], prediction=self._version.weights
         )
         checked = predictions.withColumn("correct", F.col("prediction") == F.col("label"))
         return checked.writeStream.format("parquet").option("path", self._path)

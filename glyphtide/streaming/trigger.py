@@ -4,15 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from glyphtide.functions.pixels import is_usable
 from glyphtide.operators.incremental import MIN_NEW_SAMPLES
 from glyphtide.operators.triggers import Progress, training_ranges
 from glyphtide.sources.commits import AppendTable
-from glyphtide.sources.scratch import materialize
 from glyphtide.streaming.job import StreamJob
 
 
+def to_count(samples: DataFrame) -> DataFrame:
+    """The ingest time of each usable row of a stored table or its stream."""
+    return samples.where(is_usable()).select("ingest_timestamp")
+
+
 class TrainingTrigger(StreamJob):
-    """Appends a trigger each time ``threshold`` of the usable ``rows`` are pending.
+    """Appends a trigger each time ``threshold`` of the ``rows`` from ``to_count`` are pending.
 
     Rows must come in ingest order. Each commit holds a micro-batch's triggers and, as a range
     that hasn't fired, what is still pending, so the two can't get out of step. Micro-batches take
@@ -54,13 +59,13 @@ class TrainingTrigger(StreamJob):
             self._table.append(due.withColumn("fired", F.lit(True)).union(fresh), last[0] + 1)
 
     def _writer(self) -> DataStreamWriter:
-        return self._rows.select("ingest_timestamp").writeStream.foreachBatch(self._advance)
+        return self._rows.writeStream.foreachBatch(self._advance)
 
     def _advance(self, arrived: DataFrame, batch_id: int) -> None:
         number = 2 * batch_id
         pending = self._table.read(self._table.log.numbers(before=number)[-1:]).where("NOT fired")
         reached = pending.select("trigger_no", F.unix_micros("resume_from")).collect()
-        sizes = materialize(
+        sizes = (
             arrived.withColumn("row_count", F.lit(1))
             .union(pending.select("last_timestamp", "new_samples"))
             .groupBy("ingest_timestamp")

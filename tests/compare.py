@@ -20,10 +20,13 @@ def duckdb_result(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples of Python values, with timestamps that know their zone."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+    return list(zip(*[column.to_pylist() for column in _as_table(result).columns]))
 
 
 def dicts(result: DataFrame) -> list[dict[str, Any]]:
@@ -60,9 +63,9 @@ def _type_name(data_type: pa.DataType) -> str:
     return "instant" if pa.types.is_timestamp(data_type) and data_type.tz else str(data_type)
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """The same columns, types and rows as DuckDB gives for ``sql``."""
-    tables = actual.toArrow(), duckdb_result(data_dir, sql)
+    tables = _as_table(actual), duckdb_result(data_dir, sql)
     found, wanted = [[(f.name, _type_name(f.type)) for f in table.schema] for table in tables]
     assert found == wanted, f"columns {found} instead of {wanted}"
     assert_same_rows(tables[0], tuples(tables[1]))

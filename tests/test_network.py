@@ -1,11 +1,12 @@
 """The network's arithmetic against textbook formulas."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from glyphtide.learning import network, training
 from glyphtide.learning.network import Adam
-from glyphtide.learning.shards import Shard
+from glyphtide.learning.shards import Shard, compact_images
 from tests import plain
 from tests.made_up import learnable_samples
 
@@ -13,6 +14,12 @@ WEIGHTS = network.random_weights(7)
 ROWS = learnable_samples(70)
 
 
+def shard_of(pixels, labels, trains):
+    images = compact_images(pa.record_batch({"pixels": pixels.tolist()}))
+    names = ["pixel_bytes", "other_pixels", "label", "trains"]
+    return Shard(0, pa.record_batch([*images, labels, trains], names=names))
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     pixels, labels = plain.arrays(ROWS)
     slope = network.gradient(WEIGHTS, pixels, network.one_hot(labels)) / len(ROWS)
@@ -50,7 +57,7 @@ def test_a_schedule_takes_every_row_once_in_batches_of_32(row_count):
 
 def test_an_epoch_of_one_worker_is_plain_adam_on_its_training_rows():
     trains = np.arange(len(ROWS)) >= 3
-    shard = Shard(0, *plain.arrays(ROWS), trains)
+    shard = shard_of(*plain.arrays(ROWS), trains)
     state = training.averaged(training.local_epoch(Adam.starting_at(WEIGHTS), seed=1)(shard))
 
     order = np.random.default_rng([1, 0, 0]).permutation(np.flatnonzero(trains))
@@ -62,5 +69,5 @@ def test_an_epoch_of_one_worker_is_plain_adam_on_its_training_rows():
 def test_an_absurd_pixel_leaves_the_weights_finite():
     pixels, labels = plain.arrays(ROWS)
     pixels[5, 9] = 1e300
-    shard = Shard(0, pixels, labels, np.ones(len(ROWS), bool))
+    shard = shard_of(pixels, labels, np.ones(len(ROWS), bool))
     assert np.isfinite(training.local_epoch(Adam.starting_at(WEIGHTS), seed=1)(shard)).all()

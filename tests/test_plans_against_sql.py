@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,14 +21,38 @@ WITH_SQL = [name for name in JOBS if _statement(name)]
 WITHOUT_SQL = [name for name in JOBS if name not in WITH_SQL]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of each selected case.
+
+    Small jobs spend most of their time planning, so they run side by side. Each gets a session of
+    its own, which also shows that it needs none of this package's settings.
+    """
+
+    def run(name, data_dir):
+        return JOBS[name](spark.newSession(), data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in [(case["name"], case["tables"]) for case in cases]
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables", "empty_tables"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_job_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, _statement(name))
+def test_job_matches_its_sql(request, results, name, tables):
+    result = results[name, tables].result()
+    assert_matches_sql(result, request.getfixturevalue(tables), _statement(name))
 
 
+@pytest.mark.parametrize("tables", ["empty_tables"])
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_the_other_jobs_find_nothing_in_empty_tables(spark, empty_tables, name):
-    result = JOBS[name](spark, empty_tables)
-    assert result.where("persisted > 0" if name == "monitor_live_loop" else "true").isEmpty()
+def test_the_other_jobs_find_nothing_where_there_is_nothing(results, name, tables):
+    rows = results[name, tables].result().to_pylist()
+    if name == "monitor_live_loop":
+        assert {report["persisted"] for report in rows} == {0}
+    else:
+        assert rows == []

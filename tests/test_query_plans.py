@@ -75,7 +75,7 @@ def test_top_rows_are_chosen_before_the_shuffle(spark, small_tables, plan_of):
 
 def test_jobs_tune_a_foreign_session_without_overruling_it(spark, small_tables):
     foreign = spark.newSession()
-    chosen, unchosen = WIDE_ROWS
+    chosen, unchosen, *_ = WIDE_ROWS
     foreign.conf.set(chosen, "77")
     monitoring.exact_row_latency(foreign, small_tables)
 

@@ -7,7 +7,6 @@ from operator import itemgetter
 import numpy as np
 import pytest
 
-from glyphtide.functions.pixels import is_usable
 from glyphtide.functions.times import EPOCH
 from glyphtide.learning.network import random_weights
 from glyphtide.operators.triggers import training_ranges
@@ -16,10 +15,10 @@ from glyphtide.schemas import SAMPLES, TABLES, ddl
 from glyphtide.sources.parquet import read_table
 from glyphtide.streaming.aggregates import IngestWindows, LabelCounts, RecentLatency
 from glyphtide.streaming.champions import CurrentChampions
-from glyphtide.streaming.online import OnlineLearner
+from glyphtide.streaming.online import OnlineLearner, to_learn_from
 from glyphtide.streaming.sessions import IngestSessions
 from glyphtide.streaming.snapshots import MonitorSnapshots
-from glyphtide.streaming.trigger import TrainingTrigger
+from glyphtide.streaming.trigger import TrainingTrigger, to_count
 from tests import plain
 from tests.compare import assert_matches_sql, assert_same_rows, dicts, tuples
 from tests.made_up import at, learnable_samples
@@ -66,7 +65,7 @@ def test_reports_on_stored_rows(spark, tmp_path, awkward_tables, in_ingest_order
 
 def test_no_ingest_time_falls_into_two_triggers(spark, tmp_path, awkward_tables, in_ingest_order):
     feed = RoughFeed(spark, tmp_path, SAMPLES)
-    job = TrainingTrigger(feed.stream.where(is_usable()), feed.job_folder)
+    job = TrainingTrigger(to_count(feed.stream), feed.job_folder)
     feed.run(job, in_ingest_order)
     job.close()
     job.close()
@@ -111,7 +110,7 @@ def test_online_learning_predicts_each_hour_before_training_on_it_once(spark, tm
 
     def learn(name, **cuts):
         feed = RoughFeed(spark, tmp_path / name, SAMPLES)
-        job = OnlineLearner(feed.stream, frozen, feed.job_folder)
+        job = OnlineLearner(to_learn_from(feed.stream), frozen, feed.job_folder)
         feed.run(job, [row for rows in hours for row in rows], **cuts)
         job.close()
         return job.read().orderBy("hour_start")

@@ -8,6 +8,7 @@ import pytest
 
 from glyphtide.operators import publishing
 from glyphtide.operators.messages import parse_records
+from glyphtide.operators.ordered import with_random_slots
 from glyphtide.plans import ingestion
 from glyphtide.schemas import IMAGES, PIXELS, RECORDS
 from glyphtide.sources.parquet import from_tuples
@@ -42,8 +43,8 @@ def test_draws_are_uniform_with_replacement_and_follow_the_seed(stored):
     rows = [{"id": number**3} for number in range(2_000)]
 
     def draws(files, seed):
-        table = stored({"id": "bigint"}, rows, files)
-        return sorted(tuples(publishing.resample(table, "id", 4_000, seed)))
+        slots = with_random_slots(stored({"id": "bigint"}, rows, files), "id", len(rows), seed)
+        return sorted(tuples(publishing.resample(slots, len(rows), 4_000, seed)))
 
     drawn = draws(files=1, seed=1)
     assert drawn == draws(files=4, seed=1) != draws(files=1, seed=2)
@@ -55,7 +56,7 @@ def test_draws_are_uniform_with_replacement_and_follow_the_seed(stored):
 
 def test_nothing_can_be_drawn_from_no_rows(stored):
     with pytest.raises(ValueError, match="no rows"):
-        publishing.resample(stored({"id": "bigint"}, []), "id", 1)
+        publishing.resample(stored({"slot": "bigint"}, []), slot_count=0, count=1)
 
 
 def test_publishing_continues_the_offsets_and_round_trips_exactly(spark, stored, tmp_path):

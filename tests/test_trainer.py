@@ -10,6 +10,7 @@ from glyphtide.learning import evaluation
 from glyphtide.learning.network import random_weights
 from glyphtide.learning.registry import Registry
 from glyphtide.learning.trainer import Trainer
+from glyphtide.operators import incremental
 from glyphtide.pipeline import Pipeline
 from glyphtide.plans import inputs, scoring, scoring_sql, streams, training
 from glyphtide.schemas import MESSAGE, RECORDS, RUNS, SAMPLES, VERSIONS, WEIGHTS
@@ -77,6 +78,14 @@ def _all(trainer, samples):
         yield challenger
 
 
+def test_a_capped_read_looks_past_a_long_run_of_unusable_rows(stored):
+    rows = learnable_samples(1_000)
+    for row in rows[10:700]:
+        row["label"] = None
+    batch = incremental.oldest_usable(stored(SAMPLES, rows), EPOCH, count=50)
+    assert tuples(batch.groupBy("new_watermark").count()) == [(at(7), 110)]
+
+
 def test_a_cap_below_the_minimum_is_refused(registry):
     with pytest.raises(ValueError, match="500 rows"):
         Trainer(registry, max_rows=100)

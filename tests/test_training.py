@@ -27,12 +27,16 @@ def test_shards_hold_every_row_once_and_exactly(stored, monkeypatch):
     monkeypatch.setattr(shards, "SMALL_SHARD_ROWS", 4)
     monkeypatch.setattr(shards, "FAN_IN", 2)
 
+    def labelled_ink(shard):
+        pieces = [*shard.pieces(held_out=False), *shard.pieces(held_out=True)]
+        return sum((labels + 1) @ pixels for pixels, labels in pieces)
+
+    def sizes(shard):
+        return np.array([1, len(shard.rows), len(shard.side(held_out=False))])
+
     compact = shards.compact(stored(SAMPLES, rows))
     with shards.dealt(compact, len(rows), F.col("sample_id") < 150) as dealt:
-        ink, counts = dealt.sum(
-            lambda shard: (shard.labels + 1) @ shard.pixels,
-            lambda shard: np.array([1, len(shard.labels), shard.trains.sum()]),
-        )
+        ink, counts = dealt.sum(labelled_ink, sizes)
     pixels, labels = plain.arrays(rows)
     assert ink.tolist() == ((labels + 1) @ pixels).tolist()
     assert counts.tolist() == [10, 400, 150]
