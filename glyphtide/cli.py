@@ -2,15 +2,18 @@
 
 import argparse
 import json
+import signal
 import sys
 import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from glyphtide.functions.draws import DEFAULT_SEED
 from glyphtide.learning import scoring
@@ -51,8 +54,8 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     if args.once:
         job.drain()
     else:
-        with job.running(args.interval) as query:
-            query.awaitTermination()
+        with _stop_request() as stop, job.running(args.interval) as query:
+            _wait(stop, query)
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
@@ -63,9 +66,10 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
     """Print progress, throughput and latency as a line of JSON every ten seconds."""
-    _pipeline(spark, args).monitor.watch(
-        threading.Event(), lambda reading: print(json.dumps(reading, default=str), flush=True)
-    )
+    with _stop_request() as stop:
+        _pipeline(spark, args).monitor.watch(
+            stop, lambda reading: print(json.dumps(reading, default=str), flush=True)
+        )
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
@@ -94,8 +98,8 @@ def bootstrap(spark: SparkSession, args: Arguments) -> None:
 
 def learn(spark: SparkSession, args: Arguments) -> None:
     """Ingest and retrain together, without end."""
-    with _pipeline(spark, args).learning():
-        spark.streams.awaitAnyTermination()
+    with _stop_request() as stop, _pipeline(spark, args).learning() as queries:
+        _wait(stop, *queries)
 
 
 def versions(spark: SparkSession, args: Arguments) -> None:
@@ -135,6 +139,27 @@ def job(spark: SparkSession, args: Arguments) -> None:
         _show(result, args.limit)
 
 
+@contextmanager
+def _stop_request() -> Iterator[threading.Event]:
+    """An event that Ctrl+C or SIGTERM sets, instead of breaking into a call to Spark."""
+    stop = threading.Event()
+    stop_signals = (signal.SIGINT, signal.SIGTERM)
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in stop_signals}
+    try:
+        yield stop
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
+def _wait(stop: threading.Event, *queries: StreamingQuery) -> None:
+    """Wait for ``stop``, or raise the error of a query that fails before."""
+    while not stop.wait(1):
+        for query in queries:
+            if error := query.exception():
+                raise error
+
+
 def _pipeline(spark: SparkSession, args: Arguments) -> Pipeline:
     if args.brokers:
         topic = KafkaTopic(spark, args.brokers, args.topic)
@@ -263,8 +288,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(f"glyphtide {args.command.__name__}")
     try:
         args.command(spark, args)
-    except KeyboardInterrupt:
-        print("Stopped.", file=sys.stderr)
     except (PySparkException, OSError, RuntimeError, ValueError) as error:
         print(error, *getattr(error, "__notes__", []), sep="\n", file=sys.stderr)
         return 1

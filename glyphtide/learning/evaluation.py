@@ -163,12 +163,9 @@ def leaderboard(rows: DataFrame, model: Model) -> DataFrame:
         .join(scores, "run_id", "left")
         .withColumn("age", F.bitwise_not("version_no"))
     )
-    order, is_scored = ["mistakes", "age"], F.col("mistakes").isNotNull()
+    is_scored = F.col("mistakes").isNotNull()
     ranked = ordered.scan(
-        ordered.with_range_blocks(entrants, *order),
-        {"place": ordered.total(is_scored.cast("int"))},
-        order=order,
-        block="block",
+        entrants, {"place": ordered.total(is_scored.cast("int"))}, order=["mistakes", "age"]
     )
     return ranked.select(
         "version_no",

@@ -21,6 +21,7 @@ from glyphtide.functions.pixels import pack_pixels
 from glyphtide.learning.network import pixel_matrix
 from glyphtide.learning.scoring import map_images
 from glyphtide.schemas import PIXELS
+from glyphtide.session import default_settings
 from glyphtide.sources.scratch import cached
 
 # Shards grow with the root of the row count, from the first size up to the second (5 MB). Small
@@ -41,6 +42,10 @@ _LARGEST_SINGLE = 1e15
 _IMAGE = {"pixel_bytes": "binary", "other_pixels": "array<double>"}
 COMPACT = {"sample_id": "bigint", "label": "int"} | _IMAGE
 
+# Spark measures an Arrow batch after every row, which doubles the cost of packing. Compact rows
+# are small enough for the limit on rows alone.
+_UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 _BLOCKS = "shard_no long, block binary"
 _PARTIAL_SUMS = "shard_no long, sums array<binary>"
 
@@ -173,6 +178,8 @@ def dealt_by(rows: DataFrame, shard_no: Column, count: int, trains: Column) -> I
         .applyInArrow(_pack_dealt, _BLOCKS)
     )
     with cached(blocks):
+        with default_settings(rows.sparkSession, _UNMEASURED_BATCHES):
+            blocks.write.format("noop").mode("append").save()
         yield Shards(blocks, tasks)
 
 

@@ -81,12 +81,10 @@ def with_rows_after(probes: DataFrame, rows: DataFrame, time: Column, probe_id:
         F.lit(True).alias("is_batch"),
         F.col("row_count").alias("rows_after"),
     )
-    order = ["age", "is_batch", probe_id]
     answered = ordered.scan(
-        ordered.with_range_blocks(asking.unionByName(batches, allowMissingColumns=True), *order),
+        asking.unionByName(batches, allowMissingColumns=True),
         {"rows_after": ordered.total(F.coalesce("rows_after", F.lit(0)))},
-        order=order,
-        block="block",
+        order=["age", "is_batch", probe_id],
     )
     return answered.where(~F.col("is_batch")).select(*probes.columns, "rows_after")
 
@@ -144,13 +142,11 @@ def reread_by_models(runs: DataFrame, samples: DataFrame) -> DataFrame:
     A run that isn't promoted leaves the watermark where it was, so the next one reads its rows
     again. The ranges are merged by a running maximum, without comparing any pair of them.
     """
-    order = ["low", "run_id"]
     swept = ordered.scan(
-        ordered.with_range_blocks(_run_ranges(runs, samples), "model_name", *order),
+        _run_ranges(runs, samples),
         {"covered_to": ordered.highest_before("high")},
         keys=["model_name"],
-        order=order,
-        block="block",
+        order=["low", "run_id"],
     )
     first_reads = at_least_zero(F.col("high") - F.greatest("low", "covered_to"))
     return (

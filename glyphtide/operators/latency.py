@@ -75,11 +75,7 @@ def hourly_percentiles(samples: DataFrame, percents: Sequence[int] = (50, 95, 99
         .agg(F.count("*").alias("repeats"))
     )
     ranked = ordered.scan(
-        ordered.with_range_blocks(values, *bin_key, "latency_ms"),
-        {"last_rank": ordered.total("repeats")},
-        keys=bin_key,
-        order=["latency_ms"],
-        block="block",
+        values, {"last_rank": ordered.total("repeats")}, keys=bin_key, order=["latency_ms"]
     )
     percentiles = [
         F.min(F.when(F.col("last_rank") >= rank_in_bin(percent), latency)).alias(f"p{percent}_ms")

@@ -69,15 +69,19 @@ def scan(
     columns: Mapping[str, Running],
     *,
     order: Sequence[str],
-    block: ColumnOrName,
     keys: Sequence[str] = (),
+    block: ColumnOrName | None = None,
 ) -> DataFrame:
     """Add running ``columns`` to ``rows``, within each group of ``keys`` and ascending ``order``.
 
     ``block`` must never fall as ``order`` rises within a group. Where the order bounds a block's
-    size by itself, derive the block from it, such as the day of a minute. Where it doesn't, take
-    the column that ``with_range_blocks`` adds.
+    size by itself, derive the block from it, such as the day of a minute. Otherwise leave it out,
+    and ``with_range_blocks`` makes the blocks at the price of one more shuffle.
     """
+    if block is None:
+        blocked = with_range_blocks(rows, *keys, *order)
+        return scan(blocked, columns, order=order, keys=keys, block="block").drop("block")
+
     values = {name: as_column(run.value) for name, run in columns.items()}
     inputs = rows.withColumns({_BLOCK: as_column(block), **values})
     sort_key = F.col(order[0]) if len(order) == 1 else F.struct(*order)

@@ -58,13 +58,9 @@ def history(versions: DataFrame, changes: DataFrame) -> DataFrame:
     """The periods that each version spent in each stage, starting from its stored stage."""
     order = ["changed_at", "change_id"]
     # The stored stage is an event without a time, which sorts before all changes.
-    events = (
-        versions.select(*VERSION_KEY, "stage", F.lit(1).alias("registered"))
-        .unionByName(
-            recognised(changes).select(*VERSION_KEY, "stage", *order).distinct(),
-            allowMissingColumns=True,
-        )
-    )
+    stored = versions.select(*VERSION_KEY, "stage", F.lit(1).alias("registered"))
+    requested = recognised(changes).select(*VERSION_KEY, "stage", *order).distinct()
+    events = stored.unionByName(requested, allowMissingColumns=True)
 
     def along_events(rows: DataFrame, **columns: ordered.Running) -> DataFrame:
         return ordered.scan(rows, columns, keys=VERSION_KEY, order=order, block="block")

@@ -89,14 +89,11 @@ def for_unregistered_runs(versions: DataFrame, runs: DataFrame) -> DataFrame:
         .select("model_name", "started_at", "run_id", F.lit(1).alias("step"))
     )
     highest = versions.groupBy("model_name").agg(F.max("version_no").alias("step"))
-    order = ["started_at", "run_id"]
-    sequence = waiting.unionByName(highest, allowMissingColumns=True)
     numbered = ordered.scan(
-        ordered.with_range_blocks(sequence, "model_name", *order),
+        waiting.unionByName(highest, allowMissingColumns=True),
         {"version_no": ordered.total("step")},
         keys=["model_name"],
-        order=order,
-        block="block",
+        order=["started_at", "run_id"],
     )
     return (
         numbered.where(F.col("run_id").isNotNull())

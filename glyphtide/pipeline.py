@@ -77,6 +77,8 @@ class Pipeline:
 
     def _preload(self, load: Callable[[DataFrame], object]) -> None:
         """Have ``load`` store the records so far, and start the ingest exactly behind them."""
+        if self.ingest_kind is not Ingest:
+            raise ValueError("only a table of all messages can be filled in one batch")
         if self.table.exists():
             raise FileExistsError(f"{self.table.path} exists already; choose a new root")
         ends = broadcast_if_small(self.topic.end_offsets().toDF(*START_OFFSETS))

@@ -122,13 +122,15 @@ class KafkaTopic(Topic):
     keeps all cores busy. ``options`` go to the connector as they are.
     """
 
+    FORMAT = "kafka"
+
     spark: SparkSession
     bootstrap_servers: str
     name: str = IMAGE_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format("kafka").options(**self._connection)
+        reader = self.spark.read.format(self.FORMAT).options(**self._connection)
         return from_kafka_columns(reader.load(subscribe=self.name))
 
     def stream(self, start: DataFrame | None = None, max_records: int | None = None) -> DataFrame:
@@ -150,7 +152,8 @@ class KafkaTopic(Topic):
             .start(checkpointLocation=new_workspace(self.spark, "end-offsets"))
         )
         probe.awaitTermination()
-        reached = json.loads(probe.lastProgress.sources[0].endOffset) or {}
+        (source,) = json.loads(probe.lastProgress.json)["sources"]
+        reached = source["endOffset"] or {}
         rows = [
             {"partition_id": int(partition), "end_offset": offset}
             for partition, offset in reached.get(self.name, {}).items()
@@ -158,8 +161,8 @@ class KafkaTopic(Topic):
         return from_rows(self.spark, END_OFFSETS, rows)
 
     def publish(self, messages: DataFrame) -> None:
-        writer = messages.selectExpr("msg_key AS key", "msg_value AS value").write.format("kafka")
-        writer.options(**self._connection).save(topic=self.name)
+        writer = messages.selectExpr("msg_key AS key", "msg_value AS value").write
+        writer.format(self.FORMAT).options(**self._connection).save(topic=self.name)
 
     @property
     def _connection(self) -> dict[str, str]:
@@ -170,8 +173,8 @@ class KafkaTopic(Topic):
         }
 
     def _subscribe(self, options: Mapping[str, str]) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**{**self._connection, **options})
-        return reader.load(subscribe=self.name)
+        reader = self.spark.readStream.format(self.FORMAT).options(**self._connection)
+        return reader.options(**options).load(subscribe=self.name)
 
     def _offsets_json(self, start: DataFrame) -> str:
         """The connector's notation for start offsets, which must name every partition."""

@@ -2,6 +2,7 @@
 
 import logging
 import threading
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -89,9 +90,10 @@ class LiveMonitor:
     ) -> None:
         """Report until ``stop`` is set. A failed reading is logged and retried sooner."""
         while True:
+            due = time.monotonic() + interval_seconds
             try:
                 on_report(self.tick())
-                pause = interval_seconds
+                pause = max(0, due - time.monotonic())
             except Exception:
                 _log.exception("reading failed; retrying in %s seconds", retry_seconds)
                 pause = retry_seconds

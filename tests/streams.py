@@ -1,10 +1,13 @@
 """Helpers for feeding and disturbing streaming jobs."""
 
+import json
 from pathlib import Path
 
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
 from glyphtide.schemas import Schema
 from glyphtide.streaming.job import StreamJob
-from tests.made_up import Rows, write_parquet
+from tests.made_up import START, Rows, write_parquet
 
 
 def deliver(folder: str | Path, schema: Schema, rows: Rows) -> None:
@@ -21,3 +24,40 @@ def forget_last_commit(job: StreamJob) -> None:
     last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
     for name in (f"{last}", f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
+
+
+def stand_in_connector(end_offsets: dict[int, int], value: bytes) -> type[DataSource]:
+    """A source with the Kafka connector's columns, start options and offsets, but no broker."""
+
+    class Reader(DataSourceStreamReader):
+        def __init__(self, options):
+            self.topic, self.start = options["subscribe"], options["startingOffsets"]
+
+        def initialOffset(self):
+            return self.latestOffset() if self.start == "latest" else json.loads(self.start)
+
+        def latestOffset(self):
+            return {self.topic: {str(partition): end for partition, end in end_offsets.items()}}
+
+        def partitions(self, start, end):
+            return [
+                InputPartition((int(partition), range(max(start[self.topic][partition], 0), stop)))
+                for partition, stop in end[self.topic].items()
+            ]
+
+        def read(self, partition):
+            number, offsets = partition.value
+            for offset in offsets:
+                yield None, value, self.topic, number, offset, START, 1
+
+    class StandInConnector(DataSource):
+        def schema(self):
+            return (
+                "key binary, value binary, topic string, partition int, offset bigint,"
+                " timestamp timestamp, timestampType int"
+            )
+
+        def streamReader(self, schema):
+            return Reader(self.options)
+
+    return StandInConnector

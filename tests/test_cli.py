@@ -1,9 +1,13 @@
 """The commands, used one after another as an operator would."""
 
+import json
+import signal
+
 import pytest
 
 from glyphtide.cli import main
 from glyphtide.plans.catalog import JOBS
+from glyphtide.streaming.live_monitor import LiveMonitor
 
 
 @pytest.fixture
@@ -42,6 +46,31 @@ def test_from_images_to_predictions(spark, run, small_tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "predictions")).count() == 680
 
 
+def test_a_rebuilt_table_can_be_bootstrapped_without_storing_anything_twice(run, small_tables):
+    topic = ["--topic-path", f"{small_tables}/topic_messages.parquet"]
+    run("rebuild", *topic)
+    rebuilt = run("sql")
+    (trained,) = run("bootstrap", *topic)
+    assert trained["promoted"] == "true" and run("sql") == rebuilt
+
+
+def test_an_interrupt_lets_the_current_reading_finish(spark, tmp_path, capsys, monkeypatch):
+    def interrupted_tick(_):
+        signal.raise_signal(signal.SIGINT)
+        return {"tick_no": 1}
+
+    monkeypatch.setattr(LiveMonitor, "tick", interrupted_tick)
+    assert main(["monitor", "--root", str(tmp_path)]) == 0
+    assert json.loads(capsys.readouterr().out) == {"tick_no": 1}
+
+
+def test_an_endless_ingest_ends_when_its_stream_fails(run, tmp_path):
+    # Made-up damage.
+    (tmp_path / "topic.parquet").write_bytes(b"not a Parquet file")
+    error = run("ingest", "--topic-path", tmp_path / "topic.parquet", status=1)
+    assert "FAILED_READ_FILE" in error
+
+
 def test_failures_are_explained_and_set_the_exit_status(run, small_tables, tmp_path):
     table = f"{small_tables}/digit_samples.parquet"
     assert "no stored table" in run("sql", status=1)

@@ -1,5 +1,8 @@
 """Parsing, stamping and validating. The corrupted messages are made up for these tests."""
 
+import json
+import random
+
 import pytest
 
 from glyphtide.functions.times import instant
@@ -49,6 +52,35 @@ def test_only_well_typed_fields_of_one_whole_object_are_read(records):
     assert_same_rows(parsed, [(n, ok, *fields) for n, (_, ok, fields) in enumerate(cases)])
 
 
+def _mutated(rng, value):
+    pieces = [*'{}[]",:. -e0\\', "null", "true", "NaN", "Infinity", '"NaN"', "\n", "é", ""]
+    for _ in range(rng.choice([1, 1, 2])):
+        start = rng.randrange(len(value) + 1)
+        value = value[:start] + rng.choice(pieces).encode() + value[start + rng.randrange(4) :]
+    return value
+
+
+def _read_by_python(value):
+    try:
+        fields = json.loads(value.decode())
+    except ValueError:
+        fields = None
+    if not isinstance(fields, dict):
+        return False, None, None
+    pixel, label = fields.get("pixel_0"), fields.get("label")
+    is_int32 = type(label) is int and -(2**31) <= label < 2**31
+    return True, float(pixel) if type(pixel) in (int, float) else None, label if is_int32 else None
+
+
+def test_randomly_damaged_messages_are_read_as_python_reads_them(records):
+    rng = random.Random(11)
+    intact = b'{"pixel_0": 1.5, "note": "a b", "more": [1, {"label": 2}], "label": 127}'
+    values = [_mutated(rng, intact) for _ in range(20_000)]
+    parsed = messages.parse_records(records(values), ["pixel_0", "label"], keep=["msg_offset"])
+    for offset, *fields in tuples(parsed):
+        assert repr(tuple(fields)) == repr(_read_by_python(values[offset])), values[offset]
+
+
 def test_stored_latency_counts_from_the_whole_second(records):
     parsed = messages.parse_records(records([message(produce_timestamp=at(20.75).timestamp())]))
     stamped = messages.stamp(parsed, instant(at(20.9)))

@@ -1,6 +1,7 @@
 """The monitor beside an ingest."""
 
 import threading
+from types import SimpleNamespace
 
 import pytest
 
@@ -9,6 +10,7 @@ from glyphtide.plans import streams
 from glyphtide.schemas import RECORDS, SAMPLES
 from glyphtide.sources.sample_table import SampleTable
 from glyphtide.sources.topics import FolderTopic
+from glyphtide.streaming import live_monitor
 from glyphtide.streaming.live_monitor import LiveMonitor
 from tests import plain
 from tests.compare import dicts, tuples
@@ -47,11 +49,18 @@ def test_readings_from_the_ledger_equal_full_scans(topic, table, tmp_path, awkwa
         then = now
 
 
-def test_a_failed_reading_is_retried_sooner(topic, table, tmp_path, monkeypatch):
+def test_readings_start_ten_seconds_apart_unless_one_fails(topic, table, tmp_path, monkeypatch):
     monitor = LiveMonitor(topic, table, str(tmp_path / "monitor"))
-    outcomes = iter([1, 0, 1])
-    monkeypatch.setattr(monitor, "tick", lambda: {"tick_no": 1 // next(outcomes)})
-    pauses, reports = [], []
+    clock, pauses, reports = [0], [], []
+    monkeypatch.setattr(live_monitor, "time", SimpleNamespace(monotonic=lambda: clock[0]))
+
+    def tick_for_three_seconds():
+        clock[0] += 3
+        if len(pauses) == 1:
+            raise OSError("the table can't be read")
+        return {}
+
+    monkeypatch.setattr(monitor, "tick", tick_for_three_seconds)
 
     class StopAfterThree(threading.Event):
         def wait(self, timeout=None):
@@ -59,7 +68,7 @@ def test_a_failed_reading_is_retried_sooner(topic, table, tmp_path, monkeypatch)
             return len(pauses) == 3
 
     monitor.watch(StopAfterThree(), reports.append)
-    assert pauses == [10, 5, 10] and len(reports) == 2
+    assert pauses == [7, 5, 7] and len(reports) == 2
 
 
 def test_the_last_report_shows_an_ingest_that_has_caught_up(spark, small_tables):

@@ -9,6 +9,7 @@ import pytest
 from glyphtide.operators import publishing
 from glyphtide.operators.messages import parse_records
 from glyphtide.operators.ordered import with_random_slots
+from glyphtide.pipeline import Pipeline
 from glyphtide.plans import ingestion
 from glyphtide.schemas import IMAGES, PIXELS, RECORDS
 from glyphtide.sources.parquet import from_tuples
@@ -21,7 +22,8 @@ from glyphtide.sources.topics import (
 )
 from tests import plain
 from tests.compare import assert_same_rows, dicts, tuples
-from tests.made_up import at, image
+from tests.made_up import at, image, message
+from tests.streams import stand_in_connector
 
 
 def test_published_messages_spell_out_valid_images(spark, awkward_tables):
@@ -95,3 +97,15 @@ def test_kafka_start_offsets_name_every_partition(spark, monkeypatch):
     options = topic.stream_options(from_tuples(spark, START_OFFSETS, [(1, 17)]), max_records=500)
     assert json.loads(options["startingOffsets"]) == {"input_data": {"0": -2, "1": 17}}
     assert options["maxOffsetsPerTrigger"] == "500"
+
+
+def test_a_pipeline_runs_on_the_kafka_connectors_interface(spark, tmp_path, monkeypatch):
+    spark.dataSource.register(stand_in_connector(end_offsets={0: 3, 1: 4}, value=message(7)))
+    monkeypatch.setattr(KafkaTopic, "FORMAT", "StandInConnector")
+    pipeline = Pipeline(KafkaTopic(spark, "broker.invalid:9092"), str(tmp_path))
+    pipeline.ingest(from_tuples(spark, START_OFFSETS, [(1, 3)])).drain()
+
+    stored = pipeline.table.read().select("partition_id", "msg_offset", "label")
+    assert_same_rows(stored, [(0, 0, 7), (0, 1, 7), (0, 2, 7), (1, 3, 7)])
+    reading = pipeline.monitor.tick()
+    assert (reading["produced"], reading["persisted"]) == (7, 4)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from glyphtide.learning import experiments, network, shards
 from glyphtide.learning.models import load_weights
+from glyphtide.learning.training import local_epoch
 from glyphtide.plans import inputs, training
 from glyphtide.schemas import SAMPLES
 from tests import plain
@@ -42,6 +43,16 @@ def test_shards_hold_every_row_once_and_exactly(stored, monkeypatch):
     assert counts.tolist() == [10, 400, 150]
 
 
+def test_lost_shards_are_rebuilt_identically(stored):
+    epoch = local_epoch(network.Adam.starting_at(network.random_weights(1)), seed=1)
+    compact = shards.compact(stored(SAMPLES, learnable_samples(3_000)))
+    with shards.dealt(compact, 3_000, F.lit(True)) as dealt:
+        (before,) = dealt.sum(epoch)
+        dealt.blocks.unpersist(blocking=True)
+        (after,) = dealt.sum(epoch)
+    assert before.tolist() == after.tolist()
+
+
 @pytest.mark.parametrize("row_count", [0, 1, 10**4, 10**7, 10**12])
 def test_shards_stay_small_for_any_table(row_count):
     assert row_count / shards.shard_count(row_count) <= shards.LARGE_SHARD_ROWS
