@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from glyphtide.functions.draws import DEFAULT_SEED
 from glyphtide.learning import scoring
 from glyphtide.learning.trainer import Challenger, Trainer, round_report
-from glyphtide.operators import health, maintenance, publishing
+from glyphtide.operators import compaction, health, publishing
 from glyphtide.pipeline import Pipeline
 from glyphtide.plans.catalog import JOBS
 from glyphtide.schemas import IMAGE_TOPIC, IMAGES, MAIN_MODEL, ddl
@@ -118,7 +118,7 @@ def score(spark: SparkSession, args: Arguments) -> None:
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the stored table's small files. The ingest can keep running."""
-    _show(maintenance.compact_and_report(_pipeline(spark, args).table))
+    _show(compaction.compact_and_report(_pipeline(spark, args).table))
 
 
 def rebuild(spark: SparkSession, args: Arguments) -> None:

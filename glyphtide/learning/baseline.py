@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyphtide.functions.draws import DEFAULT_SEED
-from glyphtide.functions.pixels import pack_pixels
+from glyphtide.functions.pixels import FINGERPRINT, image_fingerprint, pack_pixels
 from glyphtide.learning.network import LAYER_SIZES
 from glyphtide.schemas import FULL_INK
 from glyphtide.sources.parquet import from_rows
@@ -22,10 +22,10 @@ from glyphtide.sources.scratch import cached
 RECALL = {"label": "int", "test_rows": "bigint", "recall": "double"}
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    # Sigmoid units would saturate on raw pixels.
-    scaled = F.transform(pack_pixels(), lambda pixel: pixel / FULL_INK)
-    return rows.select("sample_id", "label", array_to_vector(scaled).alias("features"))
+def _with_features(images: DataFrame) -> DataFrame:
+    # Sigmoid units would saturate on raw pixels, of which about a quarter are inked.
+    scaled = F.transform("pixels", lambda pixel: (pixel / FULL_INK - 0.25) * 2)
+    return images.select("label", array_to_vector(scaled).alias("features"))
 
 
 def fit(
@@ -34,25 +34,25 @@ def fit(
     start: MultilayerPerceptronClassificationModel | None = None,
     seed: int = DEFAULT_SEED,
 ) -> MultilayerPerceptronClassificationModel:
-    """Fit a perceptron on usable rows, fresh or continuing from ``start``."""
+    """Fit a perceptron on usable rows, fresh or continuing from ``start``.
+
+    Every labelled image counts once, however often it was sent.
+    """
     estimator = MultilayerPerceptronClassifier(
         layers=list(LAYER_SIZES), maxIter=iterations, seed=seed
     )
     if start is not None:
         estimator.setInitialWeights(start.weights)
-    features, cores = _with_features(rows), rows.sparkSession.sparkContext.defaultParallelism
-    if features.rdd.getNumPartitions() > cores:
-        return estimator.fit(features)
-    # A small table may have too few row groups to keep all cores busy for so many passes.
-    with cached(features.repartition(cores, "sample_id")) as spread:
-        return estimator.fit(spread)
+    fingerprinted = rows.select(*image_fingerprint(), "label", pack_pixels().alias("pixels"))
+    with cached(_with_features(fingerprinted.dropDuplicates([*FINGERPRINT, "label"]))) as examples:
+        return estimator.fit(examples)
 
 
 def recall_by_digit(model: MultilayerPerceptronClassificationModel, rows: DataFrame) -> DataFrame:
     """For each label among the usable ``rows``, how many there are and the share recognised."""
     is_right = (F.col("prediction") == F.col("label")).cast("int")
     return (
-        model.transform(_with_features(rows))
+        model.transform(_with_features(rows.withColumn("pixels", pack_pixels())))
         .groupBy("label")
         .agg(F.count("*").alias("test_rows"), F.avg(is_right).alias("recall"))
     )

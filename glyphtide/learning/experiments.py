@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from glyphtide.functions.draws import DEFAULT_SEED
 from glyphtide.functions.pixels import image_fingerprint
 from glyphtide.learning import network, shards, training
+from glyphtide.learning.examples import pixels_of, to_examples
 from glyphtide.learning.models import save_weights
 from glyphtide.learning.training import FINE_TUNING_EPOCHS, FRESH_EPOCHS
 from glyphtide.operators import splits
@@ -30,9 +31,9 @@ PREDICTIONS = {"sample_id": "bigint", "label": "int", "prediction": "int"}
 @contextmanager
 def _two_sides(rows: DataFrame, trains: Column) -> Iterator[tuple[shards.Shards, tuple[int, int]]]:
     """Shards of the rows, with the numbers of training and held-out rows, from one scan."""
-    with cached(shards.compact(rows, trains.alias("trains"))) as compact:
-        sizes = splits.sizes(compact, F.col("trains"))
-        with shards.dealt(compact, sum(sizes), F.col("trains")) as dealt:
+    with cached(to_examples(rows, trains.alias("trains"))) as examples:
+        sizes = splits.sizes(examples, F.col("trains"))
+        with shards.dealt(examples, sum(sizes), F.col("trains")) as dealt:
             yield dealt, sizes
 
 
@@ -113,8 +114,8 @@ def unseen_image_predictions(
 
     An image takes the side of its lowest id, so all its rows share that side.
     """
-    with cached(shards.compact(rows, *image_fingerprint())) as compact:
-        sided = splits.with_image_first_id(compact)
+    with cached(to_examples(rows, *image_fingerprint())) as examples:
+        sided = splits.with_image_first_id(examples)
         trains = splits.trains_by_id("image_first_id")
         train_rows, _ = splits.sizes(sided, trains)
         if not train_rows:
@@ -125,7 +126,7 @@ def unseen_image_predictions(
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                digits = network.logits(weights, shards.pixels_of(batch)).argmax(axis=1)
+                digits = network.logits(weights, pixels_of(batch)).argmax(axis=1)
                 known = batch.select(["sample_id", "label"])
                 yield known.append_column("prediction", pa.array(digits, pa.int32()))
 

@@ -1,14 +1,15 @@
-"""Labelled rows, packed once into bounded shards for the many passes that training makes.
+"""Examples, packed once into bounded shards for the many passes that training makes.
 
-The table is scanned once. Its rows are made ``compact``, and each shard is cached as a single
-Arrow block, so a pass converts nothing row by row. What comes back from a pass is a few sums,
-never rows. Shards are a function of the rows alone, so a lost executor's are simply rebuilt.
+Each shard is cached as a single Arrow block, so a pass converts nothing row by row. What comes
+back from a pass is a few sums, never rows. Shards are a function of the rows alone, so those of a
+lost executor are simply rebuilt.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +19,9 @@ from pyspark.sql import functions as F
 
 from glyphtide.functions.draws import DEFAULT_SEED, draw
 from glyphtide.functions.pixels import pack_pixels
-from glyphtide.learning.network import pixel_matrix
-from glyphtide.learning.scoring import map_images
-from glyphtide.schemas import PIXELS
+from glyphtide.learning.examples import EXAMPLES, IMAGE, encode_images, pixels_of
 from glyphtide.session import default_settings
+from glyphtide.sources.parquet import from_tuples
 from glyphtide.sources.scratch import cached
 
 # Shards grow with the root of the row count, from the first size up to the second (5 MB). Small
@@ -36,14 +36,8 @@ FAN_IN = 64
 _SHARDS_PER_TASK = 32
 _PIECE_ROWS = 3_000
 
-# In single precision, the square of a larger pixel could overflow.
-_LARGEST_SINGLE = 1e15
-
-_IMAGE = {"pixel_bytes": "binary", "other_pixels": "array<double>"}
-COMPACT = {"sample_id": "bigint", "label": "int"} | _IMAGE
-
-# Spark measures an Arrow batch after every row, which doubles the cost of packing. Compact rows
-# are small enough for the limit on rows alone.
+# Spark measures an Arrow batch after every row, which doubles the cost of packing. Examples are
+# small enough for the limit on rows alone.
 _UNMEASURED_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 _BLOCKS = "shard_no long, block binary"
@@ -51,7 +45,7 @@ _PARTIAL_SUMS = "shard_no long, sums array<binary>"
 
 
 class Shard(NamedTuple):
-    """The compact rows of one shard, each marked by whether it ``trains``."""
+    """The examples of one shard, each marked by whether it ``trains``."""
 
     number: int
     rows: pa.RecordBatch
@@ -111,43 +105,13 @@ class Shards:
         return _add_up(_read_sums(partials.collect()))
 
 
-def compact(rows: DataFrame, *keep: str | Column) -> DataFrame:
-    """Usable rows in the form that shards are made from: the ``COMPACT`` columns and ``keep``.
-
-    Nearly all images are whole numbers below 256 and are held as 64 bytes, an eighth of what
-    would otherwise be cached and shuffled. The others keep their exact values.
-    """
-    return map_images(rows, ["sample_id", "label", *keep], _IMAGE, compact_images)
-
-
-def compact_images(rows: pa.RecordBatch) -> list[pa.Array]:
-    """The two image columns of compact rows, from a batch that has finite ``pixels``."""
-    pixels = pixel_matrix(rows["pixels"])
-    with np.errstate(invalid="ignore"):
-        as_bytes = pixels.astype(np.uint8)
-    fits = (as_bytes == pixels).all(axis=1)
-    fixed = pa.Array.from_buffers(pa.binary(len(PIXELS)), len(rows), [None, pa.py_buffer(as_bytes)])
-    return [fixed.cast(pa.binary()), rows["pixels"].take(pa.array(np.arange(len(rows)), mask=fits))]
-
-
-def pixels_of(rows: pa.RecordBatch, dtype: type = np.float64) -> np.ndarray:
-    """The pixels of a batch of compact rows, as a matrix. In double precision they are exact."""
-    as_bytes, others = rows["pixel_bytes"], rows["other_pixels"]
-    values = np.frombuffer(as_bytes.buffers()[-1], np.uint8, len(rows) * len(PIXELS))
-    pixels = values.reshape(-1, len(PIXELS)).astype(dtype)
-    limit = np.inf if dtype is np.float64 else _LARGEST_SINGLE
-    has_others = others.is_valid().to_numpy(zero_copy_only=False)
-    pixels[has_others] = pixel_matrix(others).clip(-limit, limit)
-    return pixels
-
-
 def shard_count(row_count: int) -> int:
     """How many shards ``row_count`` rows are dealt into, on a cluster of any size."""
     by_root = math.ceil(math.sqrt(row_count / SMALL_SHARD_ROWS))
     return max(1, by_root, math.ceil(row_count / LARGE_SHARD_ROWS))
 
 
-def deal(count: Column) -> Column:
+def _deal(count: Column) -> Column:
     """A row's shard, from 0 to ``count`` - 1.
 
     Rows are dealt by a hash of their id, so every shard is a fair sample of the data, and no
@@ -157,28 +121,41 @@ def deal(count: Column) -> Column:
 
 
 @contextmanager
-def dealt(rows: DataFrame, row_count: int, trains: Column) -> Iterator[Shards]:
-    """Deal about ``row_count`` compact rows. Those that don't meet ``trains`` are held out."""
+def dealt(examples: DataFrame, row_count: int, trains: Column) -> Iterator[Shards]:
+    """Deal about ``row_count`` examples. Those that don't meet ``trains`` are held out."""
     count = shard_count(row_count)
-    with dealt_by(rows, deal(F.lit(count)), count, trains) as shards:
+    with _packed(examples, _deal(F.lit(count)), count, trains) as shards:
         yield shards
 
 
 @contextmanager
-def dealt_by(rows: DataFrame, shard_no: Column, count: int, trains: Column) -> Iterator[Shards]:
-    """Like ``dealt``, for a caller that assigns the rows to ``count`` shards itself."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def dealt_apart(
+    examples: DataFrame, group: str, sizes: Mapping[int, int]
+) -> Iterator[dict[int, Shards]]:
+    """In one shuffle, deal each ``group`` of training examples, of known size, as if on its own."""
+    counts = [shard_count(size) for size in sizes.values()]
+    layout = list(zip(sizes, accumulate(counts, initial=0), counts))
+    columns = dict.fromkeys([group, "first_shard", "shard_count"], "bigint")
+    placed = examples.join(from_tuples(examples.sparkSession, columns, layout), group)
+    shard_no = F.col("first_shard") + _deal(F.col("shard_count"))
+    with _packed(placed, shard_no, sum(counts), trains=F.lit(True)) as shards:
+        yield {key: shards.between(first, first + count - 1) for key, first, count in layout}
+
+
+@contextmanager
+def _packed(examples: DataFrame, shard_no: Column, count: int, trains: Column) -> Iterator[Shards]:
+    cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = min(count, cores * math.ceil(count / (cores * _SHARDS_PER_TASK)))
     placement = [shard_no.cast("int").alias("shard_no"), trains.alias("trains")]
     blocks = (
-        rows.select(*placement, *COMPACT)
+        examples.select(*placement, *EXAMPLES)
         # Tasks take shards in turn. Hashing a few shards onto as many tasks would leave some empty.
         .repartitionById(tasks, "shard_no")
         .groupBy("shard_no")
         .applyInArrow(_pack_dealt, _BLOCKS)
     )
     with cached(blocks):
-        with default_settings(rows.sparkSession, _UNMEASURED_BATCHES):
+        with default_settings(examples.sparkSession, _UNMEASURED_BATCHES):
             blocks.write.format("noop").mode("append").save()
         yield Shards(blocks, tasks)
 
@@ -196,7 +173,7 @@ def in_place(rows: DataFrame) -> Iterator[Shards]:
 
 def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = pa.table([*batch.columns, *compact_images(batch)], [*batch.column_names, *_IMAGE])
+        rows = pa.table([*batch.columns, *encode_images(batch)], [*batch.column_names, *IMAGE])
         yield from _pack(batch["sample_id"][0].as_py(), rows).to_batches()
 
 
@@ -205,7 +182,7 @@ def _pack_dealt(rows: pa.Table) -> pa.Table:
 
 
 def _pack(number: int, rows: pa.Table) -> pa.Table:
-    content = rows.select([*_IMAGE, "label", "trains"]).combine_chunks()
+    content = rows.select([*IMAGE, "label", "trains"]).combine_chunks()
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, content.schema) as writer:
         writer.write_table(content)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from glyphtide.functions.draws import DEFAULT_SEED
 from glyphtide.functions.times import DAY, floor_time, format_watermark, from_micros, instant
 from glyphtide.learning import network, shards, training
+from glyphtide.learning.examples import to_examples
 from glyphtide.learning.models import StartingPoint, Version
 from glyphtide.learning.registry import Registry
 from glyphtide.operators import incremental, splits
@@ -103,7 +104,7 @@ class Trainer:
             rows = incremental.oldest_usable(samples, start.resume_from, self.max_rows)
 
         initial = network.random_weights(self.seed) if start.weights is None else start.weights
-        with cached(shards.compact(rows, "ingest_timestamp")) as taken:
+        with cached(to_examples(rows, "ingest_timestamp")) as taken:
             size_and_end = taken.agg(F.count("*"), F.unix_micros(F.max("ingest_timestamp")))
             new_samples, last_micros = size_and_end.first()
             if new_samples < self.rows_needed:

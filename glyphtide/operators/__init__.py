@@ -1 +1 @@
-"""Batch operators. They take DataFrames and return DataFrames, and hold no state of their own."""
+"""Batch operators on DataFrames, topics and the stored table. They hold no state of their own."""

@@ -1,18 +1,16 @@
-"""Keeping the stored table in shape: compaction, rebuild, reconciliation and backfill."""
+"""Merging the many small files that a stream leaves in the stored table."""
 
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphtide.functions.numeric import is_finite
-from glyphtide.functions.pixels import FINGERPRINT, finite_pixel_sum, message_fingerprint
+from glyphtide.functions.pixels import finite_pixel_sum
 from glyphtide.functions.times import HOUR, floor_time
 from glyphtide.operators import ordered
 from glyphtide.operators.joins import attach_group_summary
-from glyphtide.operators.messages import parse_records, stamp
-from glyphtide.schemas import INGEST_DATE, INGESTED_SAMPLES, RECORD_POSITION
+from glyphtide.schemas import INGEST_DATE
 from glyphtide.sources.parquet import from_tuples
 from glyphtide.sources.sample_table import SampleTable
 from glyphtide.sources.scratch import materialize
@@ -104,74 +102,3 @@ def compact_and_report(table: SampleTable, rows_per_file: int = ROWS_PER_FILE) -
     compacted = table.read()
     after = files_by_date(compacted, "files_after")
     return contents_by_date(compacted).join(before, INGEST_DATE).join(after, INGEST_DATE)
-
-
-def rebuild(records: DataFrame, target: SampleTable) -> None:
-    """Make ``target`` hold one row per record, as if each was ingested when it was appended."""
-    messages = parse_records(records, keep=[*RECORD_POSITION, "broker_timestamp"])
-    target.rewrite(lambda _: stamp(messages, F.col("broker_timestamp")))
-
-
-def _stored_messages(stored: DataFrame) -> DataFrame:
-    return stored.where(is_finite("produce_timestamp")).select(*message_fingerprint()).distinct()
-
-
-def _timed_messages(records: DataFrame) -> DataFrame:
-    """The records whose message has a finite produce time, parsed and with its ``FINGERPRINT``.
-
-    A message is its 66 fields. Without that time, it can't be told from other sendings of the
-    same image.
-    """
-    messages = parse_records(records, keep=[*RECORD_POSITION, "broker_timestamp"])
-    return messages.where(is_finite("produce_timestamp")).select("*", *message_fingerprint())
-
-
-def lag_by_partition(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per partition, how many timed records have no stored row, and which of them came first."""
-    copies = _timed_messages(records).select(*FINGERPRINT, *RECORD_POSITION, "broker_timestamp")
-    messages = copies.groupBy(*FINGERPRINT, "partition_id").agg(
-        F.count("*").alias("copies"),
-        F.min("msg_offset").alias("first_offset"),
-        F.min("broker_timestamp").alias("appended"),
-    )
-    known = _stored_messages(stored).withColumn("is_stored", F.lit(True))
-
-    def if_missing(name: str) -> Column:
-        return F.when(F.col("is_stored").isNull(), F.col(name))
-
-    return (
-        messages.join(known, FINGERPRINT, "left")
-        .groupBy("partition_id")
-        .agg(
-            F.sum("copies").alias("timed_records"),
-            F.sum(if_missing("copies").otherwise(0)).alias("missing_records"),
-            F.min(if_missing("first_offset")).alias("first_missing_offset"),
-            F.min(if_missing("appended")).alias("waiting_since"),
-        )
-    )
-
-
-def missing_messages(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The timed messages that no stored row holds, each from its first record."""
-    arrival = Window.partitionBy(*FINGERPRINT).orderBy("broker_timestamp", *RECORD_POSITION)
-    copies = _timed_messages(records).withColumn("copy_no", F.row_number().over(arrival))
-    # Spark applies this limit in each task before the shuffle, so a flood of copies stays put.
-    first_copies = copies.where("copy_no = 1")
-    missing = first_copies.join(_stored_messages(stored), FINGERPRINT, "left_anti")
-    return missing.drop(*FINGERPRINT, "copy_no", "readable", "broker_timestamp")
-
-
-def backfill(records: DataFrame, stored: DataFrame, target: SampleTable) -> DataFrame:
-    """Make ``target`` hold the ``stored`` rows and the messages they lack; return the latter.
-
-    ``target`` is either the table that ``stored`` was read from, with its ingest stopped, or a
-    new one. Inserted rows get ids below 0 and below every stored id, so they can't meet the
-    non-negative ids that a later ingest hands out.
-    """
-    (lowest_id,) = stored.agg(F.least(F.min("sample_id"), F.lit(0))).first()
-    unused_id = lowest_id - 1 - F.monotonically_increasing_id()
-    missing = stamp(missing_messages(records, stored)).withColumn("sample_id", unused_id)
-    # The checkpoint pins ids and ingest time, which would differ if computed again.
-    inserted = materialize(missing.select(*INGESTED_SAMPLES))
-    target.rewrite(lambda _: stored.unionByName(inserted, allowMissingColumns=True))
-    return inserted

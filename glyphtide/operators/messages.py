@@ -14,7 +14,7 @@ _OFFSET_BITS = 48
 _PARTITION_BITS = 63 - _OFFSET_BITS
 
 # A plain number that is the whole value of a field whose name ends in a word character.
-_NUMBER_VALUE = r'(\w)": ?-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}])'
+_NUMBER_VALUE = r'":(?<=\w":) ?-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}])'
 
 
 def parse_records(
@@ -88,7 +88,7 @@ def field_census(records: DataFrame) -> DataFrame:
     before the shuffle, and each shape is taken apart once instead of once per record.
     """
     text = F.col("msg_value").cast("string")
-    shape = F.when(F.is_valid_utf8(text), F.regexp_replace(text, _NUMBER_VALUE, '$1":0'))
+    shape = F.when(F.is_valid_utf8(text), F.regexp_replace(text, _NUMBER_VALUE, '":0'))
     shapes = records.groupBy(shape.alias("shape")).agg(
         F.count("*").alias("record_count"),
         F.min("broker_timestamp").alias("first_seen"),

@@ -43,14 +43,16 @@ def publish_images(
     population = valid.count()
     image_fields = ", ".join([*unpack_pixels("pixels"), "label"])
     slots = ordered.with_random_slots(valid, "image_id", population, seed).selectExpr(
-        "slot", "image_id", f"trim(TRAILING '}}' FROM to_json(struct({image_fields}))) AS opening"
+        "slot", "image_id", f"binary(to_json(struct({image_fields}))) AS image"
     )
     produced = F.col("draw_no") * float(interval) + float(first_produce_time)
-    text = F.concat("opening", F.lit(',"produce_timestamp":'), produced.cast("string"), F.lit("}"))
+    opening = F.concat(F.lit('{"produce_timestamp":'), produced.cast("string"), F.lit(","))
+    # The opening takes the place of the image's own first brace.
+    value = F.overlay("image", opening.cast("binary"), pos=1, len=1)
     topic.publish(
         resample(slots, population, count, seed).select(
             F.col("draw_no").alias("message_no"),
             F.col("image_id").cast("string").cast("binary").alias("msg_key"),
-            text.cast("binary").alias("msg_value"),
+            value.alias("msg_value"),
         )
     )

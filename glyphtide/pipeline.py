@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from glyphtide.learning.registry import Registry
 from glyphtide.learning.trainer import Challenger, Trainer
-from glyphtide.operators import maintenance
+from glyphtide.operators import recovery
 from glyphtide.schemas import RECORDS
 from glyphtide.sources.sample_table import SampleTable
 from glyphtide.sources.scratch import broadcast_if_small
@@ -69,11 +69,11 @@ class Pipeline:
 
     def rebuild(self) -> None:
         """Fill this new pipeline from the retained records, keeping their broker times."""
-        self._preload(lambda records: maintenance.rebuild(records, self.table))
+        self._preload(lambda records: recovery.rebuild(records, self.table))
 
     def recover(self, damaged: SampleTable) -> None:
         """Fill this new pipeline from a table that lost its checkpoint, plus what that lacks."""
-        self._preload(lambda records: maintenance.backfill(records, damaged.read(), self.table))
+        self._preload(lambda records: recovery.backfill(records, damaged.read(), self.table))
 
     def _preload(self, load: Callable[[DataFrame], object]) -> None:
         """Have ``load`` store the records so far, and start the ingest exactly behind them."""

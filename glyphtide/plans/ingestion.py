@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphtide.functions.times import instant
-from glyphtide.operators import incremental, maintenance, messages, offsets, publishing
+from glyphtide.operators import incremental, messages, offsets, publishing, recovery
 from glyphtide.pipeline import Pipeline
 from glyphtide.plans import inputs
 from glyphtide.schemas import INGESTED_SAMPLES, RECORD_POSITION
@@ -50,7 +50,7 @@ def rebuild_table_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = inputs.image_topic(spark, data_dir).read()
     table = SampleTable(spark, new_workspace(spark, "samples"))
-    maintenance.rebuild(records, table)
+    recovery.rebuild(records, table)
     return table.read().select(*INGESTED_SAMPLES)
 
 
@@ -123,7 +123,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 @tuned
 def backfill_missing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into a copy of the stored table; give the messages that were missing."""
-    inserted = maintenance.backfill(
+    inserted = recovery.backfill(
         inputs.image_topic(spark, data_dir).read(),
         inputs.samples(spark, data_dir),
         SampleTable(spark, new_workspace(spark, "samples")),
@@ -138,7 +138,7 @@ def partition_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     It goes by content, so unlike the monitor's counts it isn't misled by resends or retention.
     """
     records = inputs.image_topic(spark, data_dir).read()
-    return maintenance.lag_by_partition(records, inputs.samples(spark, data_dir))
+    return recovery.lag_by_partition(records, inputs.samples(spark, data_dir))
 
 
 @tuned

@@ -86,6 +86,10 @@ class AppendTable(_CommittedTable):
         """The rows of the given commits, by default of all."""
         return self._read(self.log.numbers() if numbers is None else numbers, self.schema)
 
+    def read_last(self, before: int | None = None) -> DataFrame:
+        """The rows of the last commit, or of the last one below ``before``."""
+        return self.read(self.log.numbers(before)[-1:])
+
 
 class SnapshotTable(_CommittedTable):
     """A table that each commit replaces as a whole."""

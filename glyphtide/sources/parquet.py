@@ -39,6 +39,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def options_for(rows: DataFrame) -> dict[str, str]:
+    """Writer options that spare binary columns a dictionary, since their values rarely repeat."""
+    binary = [name for name, data_type in rows.dtypes if data_type == "binary"]
+    return {f"parquet.enable.dictionary#{name}": "false" for name in binary}
+
+
 def from_rows(spark: SparkSession, schema: Schema, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
     """A few rows held in Python, such as one run record, as a DataFrame. Omitted values are null.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyphtide.sources import files
+from glyphtide.sources.parquet import options_for
 from glyphtide.sources.scratch import new_workspace
 
 DEFAULT_SLICES = 3
@@ -45,7 +46,8 @@ class Replay:
 
         slice_no = sum((F.when(position > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
         writer = rows.withColumn(_SLICE, slice_no).write.partitionBy(_SLICE)
-        writer.option("maxRecordsPerFile", rows_per_file or 0).parquet(self._waiting)
+        writer.options(**options_for(rows), maxRecordsPerFile=rows_per_file or 0)
+        writer.parquet(self._waiting)
         files.make_folder(self._spark, self.inbox)
 
     def stream(self) -> DataFrame:

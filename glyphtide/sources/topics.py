@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from glyphtide.schemas import IMAGE_TOPIC, RECORDS, ddl
 from glyphtide.sources import files
-from glyphtide.sources.parquet import from_rows
+from glyphtide.sources.parquet import from_rows, options_for
 from glyphtide.sources.scratch import broadcast_if_small, new_workspace
 
 END_OFFSETS = {"partition_id": "bigint", "end_offset": "bigint"}
@@ -104,7 +104,7 @@ class FolderTopic(Topic):
     def mirror(self, records: DataFrame) -> None:
         """Append records that already have their partitions, offsets and times."""
         writer = records.select(*RECORDS).write.option("maxRecordsPerFile", self.segment_records)
-        writer.mode("append").parquet(self.path)
+        writer.options(**options_for(records)).mode("append").parquet(self.path)
 
     def _stream_path(self) -> str:
         """File streams take a folder or a pattern, so a single file is named by a pattern."""

@@ -62,7 +62,7 @@ class LiveMonitor:
         figures = health.summarise(self._topic.end_offsets(), self._update_ledger(now)).first()
         report = dict.fromkeys(self.SCHEMA) | figures.asDict() | {"tick_no": 1, "report_time": now}
 
-        previous = self._reports.read(self._reports.log.numbers()[-1:])
+        previous = self._reports.read_last()
         earlier = previous.select("tick_no", "persisted", F.unix_micros("report_time")).first()
         if earlier is not None:
             tick_no, persisted, then = earlier

@@ -1,9 +1,7 @@
 """Online learning: predict each hour's rows first, then train on them."""
 
-from itertools import accumulate
-
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,15 +10,16 @@ from glyphtide.functions.numeric import floor_to
 from glyphtide.functions.pixels import is_usable
 from glyphtide.functions.times import HOUR, from_micros
 from glyphtide.learning import shards, training
+from glyphtide.learning.examples import EXAMPLES, to_examples
 from glyphtide.learning.network import Adam
 from glyphtide.sources.commits import AppendTable
-from glyphtide.sources.parquet import from_rows
+from glyphtide.sources.parquet import from_rows, from_tuples
 from glyphtide.streaming.job import StreamJob
 
 
 def to_learn_from(samples: DataFrame) -> DataFrame:
     """The usable rows of a stored table or its stream, in the form that ``OnlineLearner`` takes."""
-    return shards.compact(samples.where(is_usable()), "ingest_timestamp")
+    return to_examples(samples.where(is_usable()), "ingest_timestamp")
 
 
 class OnlineLearner(StreamJob):
@@ -40,7 +39,7 @@ class OnlineLearner(StreamJob):
         "weights": "array<double>",
     }
     _RESUME = {"hour": "bigint", "batch_id": "bigint", "state": "array<double>"}
-    _WAITING = shards.COMPACT | {"hour": "bigint"}
+    _WAITING = EXAMPLES | {"hour": "bigint"}
 
     def __init__(self, rows: DataFrame, frozen: np.ndarray, folder: str):
         super().__init__(rows.sparkSession, folder)
@@ -63,49 +62,33 @@ class OnlineLearner(StreamJob):
         return rows.writeStream.foreachBatch(self._advance)
 
     def _advance(self, arrived: DataFrame, batch_id: int, is_final: bool = False) -> None:
-        last = self._hours.read(self._hours.log.numbers()[-1:]).select(*self._RESUME).first()
+        last = self._hours.read_last().select(*self._RESUME).first()
         # Rows that waited from before the micro-batch that finished an hour have been learnt from.
-        unread = [n for n in self._waiting.log.numbers() if last is None or n >= last.batch_id]
-        rows = arrived.union(self._waiting.read([n for n in unread if is_final or n < batch_id]))
+        waiting = self._waiting.log.numbers(before=None if is_final else batch_id)
+        unread = [number for number in waiting if last is None or number >= last.batch_id]
+        rows, state = arrived.union(self._waiting.read(unread)), Adam.starting_at(self._frozen)
         if last is not None:
             rows = rows.where(F.col("hour") > last.hour)
-
-        hours = sorted(rows.groupBy("hour").agg(F.count("*").alias("row_count")).collect())
-        if hours and not is_final:
-            self._waiting.append(arrived.where(F.col("hour") == hours.pop().hour), batch_id)
-        if hours:
-            state = Adam.starting_at(self._frozen)
-            if last is not None:
-                state = Adam.from_vector(np.array(last.state))
-            self._learn(rows, hours, state, batch_id)
-
-    def _learn(self, rows: DataFrame, hours: list[Row], state: Adam, batch_id: int) -> None:
-        """Pack all finished hours in one shuffle, then take them in turn, one pass each."""
-        counts = [shards.shard_count(hour.row_count) for hour in hours]
-        layout = [
-            {"hour": hour.hour, "first_shard": first, "shard_count": count}
-            for hour, first, count in zip(hours, accumulate(counts, initial=0), counts)
-        ]
-        plan = from_rows(self.spark, dict.fromkeys(layout[0], "bigint"), layout)
-        placed = rows.join(plan, "hour")
-        shard_no = F.col("first_shard") + shards.deal(F.col("shard_count"))
-
-        with shards.dealt_by(placed, shard_no, sum(counts), trains=F.lit(True)) as packed:
-            for hour, first, count in map(dict.values, layout):
-                tallies, trained = packed.between(first, first + count - 1).sum(
-                    training.scoring([self._frozen, state.weights], held_out=False),
-                    training.local_epoch(state, DEFAULT_SEED),
-                )
-                frozen, online = training.Score.from_sum(tallies)
-                state = training.averaged(trained)
-                result = {
-                    "hour_start": from_micros(hour),
-                    "row_count": frozen.rows,
-                    "frozen_accuracy": frozen.accuracy,
-                    "online_accuracy": online.accuracy,
-                    "weights": state.weights,
-                    "hour": hour,
-                    "batch_id": batch_id,
-                    "state": state.to_vector(),
-                }
-                self._hours.append(from_rows(self.spark, self._hours.schema, [result]))
+            state = Adam.from_vector(np.array(last.state))
+
+        sizes = dict(sorted(rows.groupBy("hour").count().collect()))
+        if sizes and not is_final:
+            open_hour, _ = sizes.popitem()
+            self._waiting.append(arrived.where(F.col("hour") == open_hour), batch_id)
+        if sizes:
+            with shards.dealt_apart(rows, "hour", sizes) as shards_by_hour:
+                for hour, hour_shards in shards_by_hour.items():
+                    state = self._learn(hour, hour_shards, state, batch_id)
+
+    def _learn(self, hour: int, hour_shards: shards.Shards, state: Adam, batch_id: int) -> Adam:
+        """In one pass, predict an hour and train on it. Commits and returns the new state."""
+        tallies, trained = hour_shards.sum(
+            training.scoring([self._frozen, state.weights], held_out=False),
+            training.local_epoch(state, DEFAULT_SEED),
+        )
+        frozen, online = training.Score.from_sum(tallies)
+        state = training.averaged(trained)
+        result = (from_micros(hour), frozen.rows, frozen.accuracy, online.accuracy, state.weights)
+        resume = (hour, batch_id, state.to_vector())
+        self._hours.append(from_tuples(self.spark, self._hours.schema, [result + resume]))
+        return state

@@ -63,7 +63,7 @@ class TrainingTrigger(StreamJob):
 
     def _advance(self, arrived: DataFrame, batch_id: int) -> None:
         number = 2 * batch_id
-        pending = self._table.read(self._table.log.numbers(before=number)[-1:]).where("NOT fired")
+        pending = self._table.read_last(before=number).where("NOT fired")
         reached = pending.select("trigger_no", F.unix_micros("resume_from")).collect()
         sizes = (
             arrived.withColumn("row_count", F.lit(1))

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from glyphtide.operators import maintenance
+from glyphtide.operators import compaction
 from glyphtide.pipeline import Pipeline
 from glyphtide.plans import ingestion
 from glyphtide.plans.inputs_sql import PARSED
@@ -98,7 +98,7 @@ def test_the_table_can_be_compacted_under_a_running_ingest(topic, pipeline):
             send(topic, offset)
             query.processAllAvailable()
             if offset < 2:
-                maintenance.compact(pipeline.table)
+                compaction.compact(pipeline.table)
     assert offsets_in(pipeline.table) == [0, 1, 2]
 
 

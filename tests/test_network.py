@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from glyphtide.learning import network, training
+from glyphtide.learning.examples import IMAGE, encode_images
 from glyphtide.learning.network import Adam
-from glyphtide.learning.shards import Shard, compact_images
+from glyphtide.learning.shards import Shard
 from tests import plain
 from tests.made_up import learnable_samples
 
@@ -15,9 +16,8 @@ ROWS = learnable_samples(70)
 
 
 def shard_of(pixels, labels, trains):
-    images = compact_images(pa.record_batch({"pixels": pixels.tolist()}))
-    names = ["pixel_bytes", "other_pixels", "label", "trains"]
-    return Shard(0, pa.record_batch([*images, labels, trains], names=names))
+    images = encode_images(pa.record_batch({"pixels": pixels.tolist()}))
+    return Shard(0, pa.record_batch([*images, labels, trains], names=[*IMAGE, "label", "trains"]))
 
 
 def test_the_gradient_is_the_slope_of_the_loss():

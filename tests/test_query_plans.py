@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from glyphtide.operators import incremental, maintenance
+from glyphtide.operators import incremental, recovery
 from glyphtide.operators.messages import parse_records, stamp, validate
 from glyphtide.plans import analytics, datasets, inputs, monitoring
 from glyphtide.session import FILE_ACCESS, WIDE_ROWS
@@ -33,7 +33,7 @@ def test_the_ingest_parses_once_and_neither_shuffles_nor_leaves_the_jvm(
 
 def test_a_watermark_skips_folders_and_row_groups(spark, awkward_tables, tmp_path, plan_of):
     table = SampleTable(spark, str(tmp_path / "samples"))
-    maintenance.rebuild(inputs.image_topic(spark, awkward_tables).read(), table)
+    recovery.rebuild(inputs.image_topic(spark, awkward_tables).read(), table)
     plan = plan_of(incremental.usable_since(table.read(), at(3_600)))
     assert re.search(r"PartitionFilters: .*ingest_date#\d+ >= 2025-03-11", plan)
     assert "GreaterThan(ingest_timestamp," in plan

@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from glyphtide.operators import maintenance
+from glyphtide.operators import compaction, recovery
 from glyphtide.schemas import RECORDS, SAMPLES
 from glyphtide.sources import files
 from glyphtide.sources.commits import AppendTable, ConcurrentWriteError, SnapshotTable, UpsertTable
@@ -107,7 +107,7 @@ def scattered(spark, tmp_path, awkward_tables):
 
 def test_compaction_changes_no_row_and_leaves_few_files_per_date(scattered):
     before = tuples(scattered.read())
-    report = dicts(maintenance.compact_and_report(scattered, rows_per_file=1_000))
+    report = dicts(compaction.compact_and_report(scattered, rows_per_file=1_000))
 
     assert_same_rows(scattered.read(), before)
     assert sum(date["row_count"] for date in report) == len(before)
@@ -118,9 +118,9 @@ def test_compaction_changes_no_row_and_leaves_few_files_per_date(scattered):
 
 def test_a_compaction_that_loses_rows_is_not_published(scattered, monkeypatch):
     row_count = scattered.read().count()
-    monkeypatch.setattr(maintenance, "_merge_files", lambda rows, _: rows.where("label = 3"))
-    with pytest.raises(maintenance.RowCountMismatchError):
-        maintenance.compact(scattered)
+    monkeypatch.setattr(compaction, "_merge_files", lambda rows, _: rows.where("label = 3"))
+    with pytest.raises(compaction.RowCountMismatchError):
+        compaction.compact(scattered)
     assert scattered.read().count() == row_count
 
 
@@ -131,9 +131,9 @@ def test_backfill_inserts_each_missing_message_once_with_an_unused_id(spark, sto
     values = [message(1), message(2, pixel_0=NAN), message(3), message(3), message(4), b"{}"]
     records = stored(RECORDS, [record(offset, value) for offset, value in enumerate(values)])
 
-    inserted = dicts(maintenance.backfill(records, table.read(), table))
+    inserted = dicts(recovery.backfill(records, table.read(), table))
     assert sorted(row["msg_offset"] for row in inserted) == [2, 4]
     assert all(row["ingest_timestamp"] and row["latency_ms"] for row in inserted)
-    assert maintenance.backfill(records, table.read(), table).isEmpty()
+    assert recovery.backfill(records, table.read(), table).isEmpty()
     ids = tuples(table.read().select("sample_id"))
     assert len(ids) == len(set(ids)) == 5

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glyphtide.learning import experiments, network, shards
+from glyphtide.learning.examples import to_examples
 from glyphtide.learning.models import load_weights
 from glyphtide.learning.training import local_epoch
 from glyphtide.plans import inputs, training
@@ -35,8 +36,8 @@ def test_shards_hold_every_row_once_and_exactly(stored, monkeypatch):
     def sizes(shard):
         return np.array([1, len(shard.rows), len(shard.side(held_out=False))])
 
-    compact = shards.compact(stored(SAMPLES, rows))
-    with shards.dealt(compact, len(rows), F.col("sample_id") < 150) as dealt:
+    examples = to_examples(stored(SAMPLES, rows))
+    with shards.dealt(examples, len(rows), F.col("sample_id") < 150) as dealt:
         ink, counts = dealt.sum(labelled_ink, sizes)
     pixels, labels = plain.arrays(rows)
     assert ink.tolist() == ((labels + 1) @ pixels).tolist()
@@ -45,8 +46,8 @@ def test_shards_hold_every_row_once_and_exactly(stored, monkeypatch):
 
 def test_lost_shards_are_rebuilt_identically(stored):
     epoch = local_epoch(network.Adam.starting_at(network.random_weights(1)), seed=1)
-    compact = shards.compact(stored(SAMPLES, learnable_samples(3_000)))
-    with shards.dealt(compact, 3_000, F.lit(True)) as dealt:
+    examples = to_examples(stored(SAMPLES, learnable_samples(3_000)))
+    with shards.dealt(examples, 3_000, F.lit(True)) as dealt:
         (before,) = dealt.sum(epoch)
         dealt.blocks.unpersist(blocking=True)
         (after,) = dealt.sum(epoch)
