@@ -165,7 +165,10 @@ def leaderboard(rows: DataFrame, model: Model) -> DataFrame:
     )
     is_scored = F.col("mistakes").isNotNull()
     ranked = ordered.scan(
-        entrants, {"place": ordered.total(is_scored.cast("int"))}, order=["mistakes", "age"]
+        entrants,
+        {"place": ordered.total(is_scored.cast("int"))},
+        order=["mistakes", "age"],
+        block=F.struct("mistakes", F.shiftright("age", 16)),
     )
     return ranked.select(
         "version_no",

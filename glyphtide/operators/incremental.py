@@ -6,7 +6,7 @@ share one ingest time, so a read has to take either all of them or none.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphtide.functions.numeric import at_least_zero, ratio
@@ -19,6 +19,8 @@ MIN_NEW_SAMPLES = 500
 
 # A capped read first examines this many stored rows for each usable row that it wants.
 _LOOK_AHEAD = 2
+# The most micro-batch sizes that are brought together in one task.
+_LARGEST_TOP_K = 10_000
 
 
 def usable_since(samples: DataFrame, watermark: datetime) -> DataFrame:
@@ -57,14 +59,16 @@ def _until(rows: DataFrame, time: Column) -> DataFrame:
 
 def _end_of_oldest(rows: DataFrame, count: int) -> tuple[Column, bool]:
     """As a literal, the latest time among the ``count`` oldest rows; and if there are that many."""
-    batches = ordered.scan(
-        batch_sizes(rows),
-        {"rows_so_far": ordered.total("row_count")},
-        order=["ingest_timestamp"],
-        block=floor_time("ingest_timestamp", MINUTE),
-    )
+    time = "ingest_timestamp"
+    if count <= _LARGEST_TOP_K:
+        # Every micro-batch has a row, so no more than ``count`` of them can matter.
+        first = batch_sizes(rows).orderBy(time).limit(count)
+        batches = first.withColumn("rows_so_far", F.sum("row_count").over(Window.orderBy(time)))
+    else:
+        running, minute = {"rows_so_far": ordered.total("row_count")}, floor_time(time, MINUTE)
+        batches = ordered.scan(batch_sizes(rows), running, order=[time], block=minute)
     oldest = batches.where(F.col("rows_so_far") - F.col("row_count") < count)
-    end, reached = oldest.agg(F.unix_micros(F.max("ingest_timestamp")), F.sum("row_count")).first()
+    end, reached = oldest.agg(F.unix_micros(F.max(time)), F.sum("row_count")).first()
     return F.timestamp_micros(F.lit(end).cast("bigint")), (reached or 0) >= count
 
 

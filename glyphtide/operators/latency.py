@@ -23,6 +23,7 @@ from glyphtide.sources.scratch import broadcast_if_small
 
 # Histogram bins per factor of e. All finite doubles fit into fewer than 400,000 bins.
 _BINS_PER_E_FOLD = 256
+_BLOCKS_PER_BIN = 2**20
 # The sketch's error in rank is at most one part in this many.
 _SKETCH_ACCURACY = 2_000
 
@@ -50,8 +51,8 @@ def hourly_percentiles(samples: DataFrame, percents: Sequence[int] = (50, 95, 99
     ranks only the distinct values in those bins.
     """
     latency = F.col("latency_ms")
-    bin_no = F.floor(F.signum(latency) * F.log1p(F.abs(latency)) * _BINS_PER_E_FOLD)
-    rows = timed(samples).select(ingest_hour(), bin_no.alias("bin_no"), latency)
+    log_scale = F.signum(latency) * F.log1p(F.abs(latency)) * _BINS_PER_E_FOLD
+    rows = timed(samples).select(ingest_hour(), F.floor(log_scale).alias("bin_no"), latency)
     bin_key = ["hour_start", "bin_no"]
 
     hour = Window.partitionBy("hour_start")
@@ -75,7 +76,11 @@ def hourly_percentiles(samples: DataFrame, percents: Sequence[int] = (50, 95, 99
         .agg(F.count("*").alias("repeats"))
     )
     ranked = ordered.scan(
-        values, {"last_rank": ordered.total("repeats")}, keys=bin_key, order=["latency_ms"]
+        values,
+        {"last_rank": ordered.total("repeats")},
+        keys=bin_key,
+        order=["latency_ms"],
+        block=F.floor(log_scale * _BLOCKS_PER_BIN),
     )
     percentiles = [
         F.min(F.when(F.col("last_rank") >= rank_in_bin(percent), latency)).alias(f"p{percent}_ms")

@@ -35,6 +35,8 @@ _AT_LAUNCH = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Room for all code of several streams, so that none compiles again for each micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

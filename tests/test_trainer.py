@@ -78,7 +78,9 @@ def _all(trainer, samples):
         yield challenger
 
 
-def test_a_capped_read_looks_past_a_long_run_of_unusable_rows(stored):
+@pytest.mark.parametrize("largest_top_k", [0, 1_000])
+def test_a_capped_read_looks_past_a_long_run_of_unusable_rows(stored, monkeypatch, largest_top_k):
+    monkeypatch.setattr(incremental, "_LARGEST_TOP_K", largest_top_k)
     rows = learnable_samples(1_000)
     for row in rows[10:700]:
         row["label"] = None
