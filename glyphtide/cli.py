@@ -21,7 +21,7 @@ from glyphtide.learning.trainer import Challenger, Trainer, round_report
 from glyphtide.operators import compaction, health, publishing
 from glyphtide.pipeline import Pipeline
 from glyphtide.plans.catalog import JOBS
-from glyphtide.schemas import IMAGE_TOPIC, IMAGES, MAIN_MODEL, ddl
+from glyphtide.schemas import IMAGE_TOPIC, IMAGES, INGEST_DATE, MAIN_MODEL, ddl
 from glyphtide.session import build_session
 from glyphtide.sources.parquet import from_tuples, write_table
 from glyphtide.sources.sample_table import SampleTable
@@ -118,7 +118,11 @@ def score(spark: SparkSession, args: Arguments) -> None:
 
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge the stored table's small files. The ingest can keep running."""
-    _show(compaction.compact_and_report(_pipeline(spark, args).table))
+    table = _pipeline(spark, args).table
+    if args.report:
+        _show(compaction.compact_and_report(table).orderBy(INGEST_DATE, ascending=False))
+    else:
+        compaction.compact(table)
 
 
 def rebuild(spark: SparkSession, args: Arguments) -> None:
@@ -270,7 +274,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(learn, pipeline)
     add(versions, pipeline, model, limit)
     add(score, pipeline, table, model)("--output", required=True, help="where to write")
-    add(compact, pipeline)
+    add(compact, pipeline)("--report", action="store_true", help="show totals and files per date")
     add(rebuild, pipeline, table)
 
     listing = [f"  {name}\n      {run.__doc__.splitlines()[0]}" for name, run in JOBS.items()]

@@ -26,8 +26,8 @@ class RowCountMismatchError(RuntimeError):
 
 
 def compact(table: SampleTable, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Rewrite the table into few large files, each covering a stretch of ingest time."""
-    table.rewrite(lambda rows: _merge_files(rows, rows_per_file), check=_require_equal_counts)
+    """Merge the files ingested since the last compaction into few, each a stretch of time."""
+    table.rearrange_ingested(lambda rows: _merge_files(rows, rows_per_file), _require_equal_counts)
 
 
 def _file_id() -> Column:

@@ -1,4 +1,4 @@
-"""From topic records to stored rows: parsing, stamping, validating and surveying messages."""
+"""From topic records to stored rows: parsing, stamping and validating, and a field census."""
 
 from collections.abc import Sequence
 

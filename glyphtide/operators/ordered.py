@@ -20,6 +20,9 @@ from glyphtide.functions.draws import draw
 from glyphtide.functions.numeric import ColumnOrName, as_column
 from glyphtide.sources.scratch import materialize
 
+# A range block holds at most two to the power of this many rows.
+RANGE_BLOCK_BITS = 16
+
 _BLOCK = "_block"
 _IS_CARRY = "_is_carry"
 _DRAW = "_draw"
@@ -114,13 +117,14 @@ def scan(
 
 
 def with_range_blocks(rows: DataFrame, *keys_and_order: str) -> DataFrame:
-    """Add a column ``block`` that cuts the sorted rows into blocks of about equal size.
+    """Add a column ``block`` that cuts the sorted rows into blocks of bounded size.
 
-    There are at most as many blocks as shuffle partitions, and a hot group spreads over many of
-    them. The boundaries come from a sample, so the result is checkpointed to pin them.
+    A hot group spreads over many of them. The sort takes its ranges from a sample, so the result
+    is checkpointed to pin them.
     """
-    ranged = rows.repartitionByRange(*keys_and_order)
-    return materialize(ranged.withColumn("block", F.spark_partition_id()))
+    block = F.shiftright(F.monotonically_increasing_id(), RANGE_BLOCK_BITS)
+    in_order = rows.repartitionByRange(*keys_and_order).sortWithinPartitions(*keys_and_order)
+    return materialize(in_order.withColumn("block", block))
 
 
 def with_random_slots(rows: DataFrame, row_id: str, row_count: int, seed: int) -> DataFrame:

@@ -14,7 +14,7 @@ from glyphtide.sources.scratch import materialize
 def rebuild(records: DataFrame, target: SampleTable) -> None:
     """Make ``target`` hold one row per record, as if each was ingested when it was appended."""
     messages = parse_records(records, keep=[*RECORD_POSITION, "broker_timestamp"])
-    target.rewrite(lambda _: stamp(messages, F.col("broker_timestamp")))
+    target.replace(stamp(messages, F.col("broker_timestamp")))
 
 
 def _stored_messages(stored: DataFrame) -> DataFrame:
@@ -78,5 +78,5 @@ def backfill(records: DataFrame, stored: DataFrame, target: SampleTable) -> Data
     missing = stamp(missing_messages(records, stored)).withColumn("sample_id", unused_id)
     # The checkpoint pins ids and ingest time, which would differ if computed again.
     inserted = materialize(missing.select(*INGESTED_SAMPLES))
-    target.rewrite(lambda _: stored.unionByName(inserted, allowMissingColumns=True))
+    target.replace(stored.unionByName(inserted, allowMissingColumns=True))
     return inserted

@@ -96,6 +96,7 @@ def leakage(rows: DataFrame, trains: Column) -> DataFrame:
     per_label = sided.groupBy(*FINGERPRINT, "label").agg(
         F.count_if(~F.col("trains")).alias("test_rows"), F.some("trains").alias("trains")
     )
+    # An image has at most one row per digit here, however often it was sent.
     was_trained = F.some("trains").over(Window.partitionBy(*FINGERPRINT))
     return (
         per_label.withColumn("leaked_rows", F.when(was_trained, F.col("test_rows")).otherwise(0))

@@ -51,7 +51,7 @@ def training_ranges(
         return batches.select(block, "at", "row_count").toDF("block", "at", "size").groupBy("block")
 
     summaries = by_block().applyInPandas(lambda rows: _summarise(rows, threshold), _SUMMARY)
-    # There is at most one summary for each shuffle partition, so one task can take them all.
+    # A summary stands for tens of thousands of micro-batches, so one task can go through them all.
     in_order = summaries.repartition(1).sortWithinPartitions("block")
     entries = in_order.mapInPandas(lambda frames: _chain(frames, start), _ENTRY)
     ranges = (

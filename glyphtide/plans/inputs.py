@@ -16,7 +16,9 @@ from glyphtide.sources.sample_table import SampleTable
 from glyphtide.sources.scratch import new_workspace
 from glyphtide.sources.topics import FolderTopic
 
+# Below these sizes, a replay's files cost more to open than to process.
 _FEWEST_RECORDS_PER_FILE = 2_000
+_FEWEST_SAMPLES_PER_FILE = 100_000
 
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,19 +62,20 @@ def registry_copy(spark: SparkSession, data_dir: str) -> Registry:
 def in_ingest_order(samples: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> Replay:
     """A replay of ``prepare(samples)`` in the order in which the rows were ingested."""
     position = F.unix_micros("ingest_timestamp")
-    return Replay(prepare(samples), position, even_cuts(samples, position))
+    rows_per_file = max(_share_of_a_core(samples, DEFAULT_SLICES), _FEWEST_SAMPLES_PER_FILE)
+    return Replay(prepare(samples), position, even_cuts(samples, position), rows_per_file)
 
 
 def in_broker_order(
     records: DataFrame, cuts: list[int] | None = None
 ) -> tuple[Replay, FolderTopic]:
-    """A replay of records in the order in which they were appended, and the topic that it fills.
-
-    Its files are small enough that every core gets a share of a slice to parse.
-    """
-    spark = records.sparkSession
+    """A replay of records in the order in which they were appended, and the topic that it fills."""
     slices = DEFAULT_SLICES if cuts is None else len(cuts) + 1
-    share = math.ceil(records.count() / (slices * spark.sparkContext.defaultParallelism))
-    rows_per_file = max(share, _FEWEST_RECORDS_PER_FILE)
+    rows_per_file = max(_share_of_a_core(records, slices), _FEWEST_RECORDS_PER_FILE)
     replay = Replay(records, F.unix_micros("broker_timestamp"), cuts, rows_per_file)
-    return replay, FolderTopic(spark, replay.inbox)
+    return replay, FolderTopic(records.sparkSession, replay.inbox)
+
+
+def _share_of_a_core(rows: DataFrame, slices: int) -> int:
+    """The size of file at which every core gets one from each slice."""
+    return math.ceil(rows.count() / (slices * rows.sparkSession.sparkContext.defaultParallelism))

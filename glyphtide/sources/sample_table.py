@@ -13,17 +13,21 @@ from glyphtide.functions.times import from_micros, ingest_date, instant, utc_dat
 from glyphtide.schemas import INGEST_DATE, INGESTED_SAMPLES, Schema, ddl
 from glyphtide.sources import files
 from glyphtide.sources.commits import AppendTable, CommitLog
-from glyphtide.sources.parquet import read_or_empty
+from glyphtide.sources.parquet import from_tuples, read_or_empty
 
-_CUTOFF = {"cutoff_micros": "bigint"}
+# A rewrite covers the ingest up to ``cutoff``, in epoch microseconds. Readers take it together
+# with the earlier rewrites from number ``base`` on, or with all and the history if that is null.
+_EXTENT = {"cutoff": "bigint", "base": "bigint"}
+_EXTENT_FOLDER = "_extent/rows"
 
 
 class _Snapshot(NamedTuple):
-    """All rows, those of them ingested since the newest rewrite, and the time that parts them."""
+    """All rows, those of them that no rewrite covers, and the extent of the newest rewrite."""
 
     rows: DataFrame
     ingested: DataFrame
     cutoff: int | None
+    base: int | None
 
 
 @dataclass(frozen=True)
@@ -32,8 +36,8 @@ class SampleTable:
 
     The ingest's files lie directly under ``path``, in folders by UTC ingest date; any other
     Parquet file or folder with the same columns can be read too. A rewrite leaves those files
-    alone. It publishes a copy of the table so far, and readers take the newest copy plus whatever
-    was ingested after it. So the ingest keeps running while the table is compacted.
+    alone. It publishes new files for the rows so far, and readers take these plus whatever was
+    ingested later. So the ingest keeps running while the table is compacted.
 
     ``history`` names an older, finished table that this one continues. It is read where it lies.
     """
@@ -81,12 +85,20 @@ class SampleTable:
         """
         self._appends.append(samples, batch_id)
 
-    def rewrite(
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content, in one step. The ingest must be stopped."""
+
+        def fill(folder: str, number: int) -> None:
+            self._write(rows, folder, self._snapshot()._replace(base=number))
+
+        self._rewrites.commit(fill)
+
+    def rearrange_ingested(
         self,
         arrange: Callable[[DataFrame], DataFrame],
-        check: Callable[[DataFrame, DataFrame], None] | None = None,
+        check: Callable[[DataFrame, DataFrame], None],
     ) -> None:
-        """Replace the table's rows by ``arrange(rows)`` in one step.
+        """In one step, replace the rows ingested since the last rewrite by ``arrange(rows)``.
 
         ``check(old, new)`` sees the written files before any reader does, and can refuse them by
         raising. A rewrite that is refused or stopped leaves the table as it was.
@@ -94,12 +106,8 @@ class SampleTable:
 
         def fill(folder: str, _: int) -> None:
             old = self._snapshot()
-            new = arrange(old.rows).select(*self.schema, ingest_date())
-            new.write.partitionBy(INGEST_DATE).parquet(f"{folder}/rows")
-            newest = F.coalesce(F.max(F.unix_micros("ingest_timestamp")), F.lit(old.cutoff))
-            old.ingested.agg(newest.alias(*_CUTOFF)).write.parquet(f"{folder}/cutoff")
-            if check is not None:
-                check(old.rows, self._read_files(f"{folder}/rows"))
+            self._write(arrange(old.ingested), folder, old)
+            check(old.ingested, read_or_empty(self.spark, folder, self.schema))
 
         self._rewrites.commit(fill)
 
@@ -111,29 +119,37 @@ class SampleTable:
     def _rewrites(self) -> CommitLog:
         return CommitLog(self.spark, f"{self.path}/_rewrites")
 
-    def _read_files(self, path: str) -> DataFrame:
-        rows = read_or_empty(self.spark, path, self.schema)
+    def _write(self, rows: DataFrame, folder: str, old: _Snapshot) -> None:
+        rows.select(*self.schema, ingest_date()).write.partitionBy(INGEST_DATE).parquet(folder)
+        (newest,) = old.ingested.agg(F.max(F.unix_micros("ingest_timestamp"))).first()
+        extent = (old.cutoff if newest is None else newest, old.base)
+        from_tuples(self.spark, _EXTENT, [extent]).write.parquet(f"{folder}/{_EXTENT_FOLDER}")
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
         date = F.col(INGEST_DATE) if INGEST_DATE in rows.columns else ingest_date()
         return rows.select(*self.schema, date)
 
-    def _with_history(self, ingested: DataFrame) -> DataFrame:
-        if self.history is None:
-            return ingested
+    def _snapshot(self) -> _Snapshot:
+        numbers = [] if files.is_file(self.spark, self.path) else self._rewrites.numbers()
+        rows = ingested = self._dated(read_or_empty(self.spark, self.path, self.schema))
+        cutoff = base = None
+        if numbers:
+            extent = f"{self._rewrites.folder(numbers[-1])}/{_EXTENT_FOLDER}"
+            cutoff, base = self.spark.read.schema(ddl(_EXTENT)).parquet(extent).first()
+            if cutoff is not None:
+                ingested = ingested_after(ingested, from_micros(cutoff))
+            folders = [self._rewrites.folder(number) for number in numbers if number >= (base or 0)]
+            reader = self.spark.read.option("basePath", self._rewrites.path)
+            rows = self._dated(reader.schema(ddl(self.schema)).parquet(*folders)).union(ingested)
+        if self.history is not None and base is None:
+            rows = self._read_history().union(rows)
+        return _Snapshot(rows, ingested, cutoff, base)
+
+    def _read_history(self) -> DataFrame:
         older = SampleTable(self.spark, self.history, self.schema)
         if not older.exists():
             raise FileNotFoundError(f"there is no stored table at {self.history}")
-        return older.read().union(ingested)
-
-    def _snapshot(self) -> _Snapshot:
-        numbers = self._rewrites.numbers()
-        ingested = self._read_files(self.path)
-        if not numbers:
-            return _Snapshot(self._with_history(ingested), ingested, None)
-        folder = self._rewrites.folder(numbers[-1])
-        (cutoff,) = self.spark.read.schema(ddl(_CUTOFF)).parquet(f"{folder}/cutoff").first()
-        if cutoff is not None:
-            ingested = ingested_after(ingested, from_micros(cutoff))
-        return _Snapshot(self._read_files(f"{folder}/rows").union(ingested), ingested, cutoff)
+        return older.read()
 
 
 def ingested_after(samples: DataFrame, moment: datetime) -> DataFrame:

@@ -34,6 +34,7 @@ class Retraining(StreamJob):
         """Decide from the table and the registry alone, so a repeated micro-batch does no harm."""
         latest_end = F.unix_micros(F.max_by("last_timestamp", "version_no"))
         (trained_until,) = self.read().agg(latest_end).first()
-        samples = self._table.read()
-        if usable_since(samples, from_micros(trained_until or 0)).count() >= self._trainer.min_rows:
+        samples, enough = self._table.read(), self._trainer.rows_needed
+        # Counting can stop at the threshold; the trainer then takes all new rows.
+        if usable_since(samples, from_micros(trained_until or 0)).limit(enough).count() == enough:
             self._trainer.run_round(samples)

@@ -2,6 +2,7 @@
 
 import json
 import signal
+from pathlib import Path
 
 import pytest
 
@@ -41,7 +42,7 @@ def test_from_images_to_predictions(spark, run, small_tables, tmp_path):
     assert run("train") == []
     assert [row["stage"] for row in run("versions")] == ["Production"]
 
-    assert sum(int(row["row_count"]) for row in run("compact")) == 680
+    assert sum(int(row["row_count"]) for row in run("compact", "--report")) == 680
     run("score", "--output", tmp_path / "predictions")
     assert spark.read.parquet(str(tmp_path / "predictions")).count() == 680
 
@@ -83,3 +84,8 @@ def test_ready_made_jobs_are_listed_and_run_by_name(run, small_tables, capsys):
     with pytest.raises(SystemExit):
         main(["job", "--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []

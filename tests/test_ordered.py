@@ -26,8 +26,9 @@ def skewed(stored):
 
 
 @pytest.mark.parametrize("ids_per_block", [1, 50, None])
-def test_scan_equals_a_plain_window(skewed, ids_per_block):
+def test_scan_equals_a_plain_window(skewed, ids_per_block, monkeypatch):
     if ids_per_block is None:
+        monkeypatch.setattr(ordered, "RANGE_BLOCK_BITS", 5)
         blocked = ordered.with_range_blocks(skewed, "key", "sample_id")
     else:
         blocked = skewed.withColumn("block", F.floor(F.col("sample_id") / ids_per_block))
@@ -51,9 +52,10 @@ def test_scan_equals_a_plain_window(skewed, ids_per_block):
     assert_same_rows(found.drop("block"), tuples(expected))
 
 
-def test_range_blocks_spread_a_hot_key(skewed):
+def test_range_blocks_spread_a_hot_key(skewed, monkeypatch):
+    monkeypatch.setattr(ordered, "RANGE_BLOCK_BITS", 5)
     blocks = ordered.with_range_blocks(skewed, "key", "sample_id").groupBy("block").count()
-    assert max(size for _, size in tuples(blocks)) < skewed.count() / 3
+    assert max(size for _, size in tuples(blocks)) == 32
 
 
 def test_select_by_rank_equals_sorting(stored):

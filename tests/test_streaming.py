@@ -10,12 +10,13 @@ import pytest
 from glyphtide.functions.times import EPOCH
 from glyphtide.learning.network import random_weights
 from glyphtide.operators.triggers import training_ranges
-from glyphtide.plans import streams, streams_sql
+from glyphtide.plans import inputs, streams, streams_sql
 from glyphtide.schemas import SAMPLES, TABLES, ddl
 from glyphtide.sources.parquet import read_table
 from glyphtide.streaming.aggregates import IngestWindows, LabelCounts, RecentLatency
 from glyphtide.streaming.champions import CurrentChampions
 from glyphtide.streaming.online import OnlineLearner, to_learn_from
+from glyphtide.streaming.predictions import MessagePredictions
 from glyphtide.streaming.sessions import IngestSessions
 from glyphtide.streaming.snapshots import MonitorSnapshots
 from glyphtide.streaming.trigger import TrainingTrigger, to_count
@@ -104,6 +105,14 @@ def test_a_late_stage_change_never_overwrites_a_newer_one(spark, tmp_path, awkwa
     assert_matches_sql(job.read(), awkward_tables, streams_sql.STREAM_CURRENT_CHAMPIONS)
 
 
+def test_a_restart_scores_no_record_twice(spark, tmp_path, awkward_tables):
+    feed = RoughFeed(spark, tmp_path, TABLES["topic_messages"])
+    champion = inputs.main_model(spark, awkward_tables).serving()
+    job = MessagePredictions(feed.stream.where("topic = 'input_data'"), champion, feed.job_folder)
+    feed.run(job, plain.table(awkward_tables, "topic_messages"))
+    assert_matches_sql(job.read(), awkward_tables, streams_sql.STREAM_SCORE_MESSAGES)
+
+
 def test_online_learning_predicts_each_hour_before_training_on_it_once(spark, tmp_path):
     hours = [learnable_samples(300, 1_000 * hour, seconds=3_600 * hour) for hour in range(4)]
     frozen = random_weights(1)

@@ -1,6 +1,7 @@
 """Committed tables, the stored table and its maintenance."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -80,6 +81,12 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert list(Path(shared).glob("*/rdd-*")) and tuples(pinned) == tuples(pinned)
 
 
+def test_a_cluster_gets_no_local_scratch_space():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_workspace(SimpleNamespace(sparkContext=context, conf={}), "job")
+
+
 def test_old_files_read_with_the_full_schema(spark, tmp_path):
     old_schema = {name: kind for name, kind in SAMPLES.items() if name != "latency_ms"}
     write_parquet(tmp_path / "a.parquet", old_schema, [sample(1)])
@@ -116,6 +123,18 @@ def test_compaction_changes_no_row_and_leaves_few_files_per_date(scattered):
     assert len(compacted) == sum(date["files_after"] for date in report)
 
 
+def test_a_later_compaction_leaves_the_earlier_ones_files_alone(scattered):
+    compaction.compact(scattered)
+    compacted, row_count = set(scattered.read().inputFiles()), scattered.read().count()
+    compaction.compact(scattered)
+    write_parquet(Path(scattered.path, "new.parquet"), SAMPLES, [sample(1, seconds=10**6)])
+    compaction.compact(scattered)
+
+    rows = scattered.read().select("sample_id", F.input_file_name())
+    assert rows.count() == row_count + 1
+    assert [sample_id for sample_id, name in tuples(rows) if name not in compacted] == [1]
+
+
 def test_a_compaction_that_loses_rows_is_not_published(scattered, monkeypatch):
     row_count = scattered.read().count()
     monkeypatch.setattr(compaction, "_merge_files", lambda rows, _: rows.where("label = 3"))
@@ -124,6 +143,18 @@ def test_a_compaction_that_loses_rows_is_not_published(scattered, monkeypatch):
     assert scattered.read().count() == row_count
 
 
+def test_history_is_read_in_place_and_counts_once_after_a_compaction(spark, tmp_path):
+    old, new = tmp_path / "old", tmp_path / "new"
+    write_parquet(old / "a.parquet", SAMPLES, [sample(1, seconds=0)])
+    write_parquet(new / "b.parquet", SAMPLES, [sample(2, seconds=10)])
+    table = SampleTable(spark, str(new), SAMPLES, history=str(old))
+    compaction.compact(table)
+    write_parquet(new / "c.parquet", SAMPLES, [sample(3, seconds=20)])
+
+    assert_same_rows(table.read().select("sample_id"), [(1,), (2,), (3,)])
+    assert [entry.name for entry in old.iterdir()] == ["a.parquet"]
+
+
 def test_backfill_inserts_each_missing_message_once_with_an_unused_id(spark, stored, tmp_path):
     old = [sample(-7, image_no=1), sample(0, image_no=1), sample(1, image_no=2, pixel_0=NAN)]
     write_parquet(tmp_path / "old.parquet", SAMPLES, old)
