@@ -168,7 +168,8 @@ def _pipeline(spark: SparkSession, args: Arguments) -> Pipeline:
     if args.brokers:
         topic = KafkaTopic(spark, args.brokers, args.topic)
     else:
-        topic = FolderTopic(spark, args.topic_path or f"{args.root}/topic", args.topic)
+        path = args.topic_path or f"{args.root}/topic"
+        topic = FolderTopic(spark, path, args.topic, segment_records=args.segment_records)
     return Pipeline(topic, args.root, _INGEST_KINDS[args.store], args.history)
 
 
@@ -226,6 +227,12 @@ def build_parser() -> argparse.ArgumentParser:
     source = pipeline.add_mutually_exclusive_group()
     source.add_argument("--brokers", help="Kafka bootstrap servers")
     source.add_argument("--topic-path", help="a topic kept as Parquet (default: ROOT/topic)")
+    pipeline.add_argument(
+        "--segment-records",
+        type=int,
+        default=FolderTopic.segment_records,
+        help="the most records in one file of a Parquet topic",
+    )
     pipeline.add_argument(
         "--store", choices=_INGEST_KINDS, default="all", help="which messages the table holds"
     )

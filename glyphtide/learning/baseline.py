@@ -17,7 +17,7 @@ from glyphtide.functions.pixels import FINGERPRINT, image_fingerprint, pack_pixe
 from glyphtide.learning.network import LAYER_SIZES
 from glyphtide.schemas import FULL_INK
 from glyphtide.sources.parquet import from_rows
-from glyphtide.sources.scratch import cached
+from glyphtide.sources.scratch import materialize
 
 RECALL = {"label": "int", "test_rows": "bigint", "recall": "double"}
 
@@ -44,8 +44,8 @@ def fit(
     if start is not None:
         estimator.setInitialWeights(start.weights)
     fingerprinted = rows.select(*image_fingerprint(), "label", pack_pixels().alias("pixels"))
-    with cached(_with_features(fingerprinted.dropDuplicates([*FINGERPRINT, "label"]))) as examples:
-        return estimator.fit(examples)
+    images = materialize(fingerprinted.dropDuplicates([*FINGERPRINT, "label"]))
+    return estimator.fit(_with_features(images))
 
 
 def recall_by_digit(model: MultilayerPerceptronClassificationModel, rows: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def predict(rows: DataFrame, keep: Sequence[ColumnOrName], **networks: np.ndarra
 
 
 def assess(rows: DataFrame, keep: Sequence[ColumnOrName], weights: np.ndarray) -> DataFrame:
-    """Each usable row's ``keep`` columns, label, and the ``_ASSESSMENT`` of its prediction."""
+    """Each usable row's ``keep`` columns and label, with ``correct``, ``loss``, ``confidence``."""
 
     def outcomes(batch: pa.RecordBatch) -> list[np.ndarray]:
         outputs = network.logits(weights, network.pixel_matrix(batch["pixels"]))

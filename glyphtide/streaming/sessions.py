@@ -1,14 +1,12 @@
 """The spells in which the ingest was storing rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from glyphtide.functions.numeric import finite
-from glyphtide.functions.times import DAY, SECOND, elapsed, floor_time
-from glyphtide.operators import ordered
+from glyphtide.functions.times import SECOND, elapsed, floor_time
 from glyphtide.sources.commits import UpsertTable
-from glyphtide.sources.scratch import materialize
 from glyphtide.streaming.job import StreamJob
 
 
@@ -16,8 +14,9 @@ class IngestSessions(StreamJob):
     """Runs of rows, arriving in ingest order, with no pause longer than ``gap_seconds``.
 
     Spark's session windows need a key and would send all rows to one task. Here a micro-batch is
-    first reduced to one span per gap length, which can't hold a pause. The spans are then joined
-    up, together with the table's last session, the only one that can still grow.
+    first reduced to one span per gap length, which can't hold a pause. That leaves at most 1,440
+    spans per day at the default gap, whatever the traffic. They are then joined up, together with
+    the table's last session, the only one that can still grow.
     """
 
     SCHEMA = {
@@ -44,18 +43,15 @@ class IngestSessions(StreamJob):
     def _extend(self, rows: DataFrame, batch_id: int) -> None:
         open_session = self._table.read(before=batch_id).orderBy(F.desc("first_ingest")).limit(1)
         period = floor_time("last_ingest", self._gap_seconds * SECOND)
-        spans = materialize(_merge(rows.union(open_session), period))
+        spans = _merge(rows.union(open_session), period)
 
-        paused = _along_spans(spans, stored_until=ordered.highest_before("last_ingest"))
-        continues = elapsed("stored_until", "first_ingest") <= self._gap_seconds
-        numbered = _along_spans(paused, session_no=ordered.total(F.when(continues, 0).otherwise(1)))
+        in_order = Window.orderBy("last_ingest")
+        pause = elapsed(F.lag("last_ingest").over(in_order), "first_ingest")
+        marked = spans.withColumn("opens", F.when(pause <= self._gap_seconds, 0).otherwise(1))
+        numbered = marked.withColumn("session_no", F.sum("opens").over(in_order))
         self._table.upsert(_merge(numbered, F.col("session_no")), batch_id)
 
 
-def _along_spans(spans: DataFrame, **columns: ordered.Running) -> DataFrame:
-    return ordered.scan(spans, columns, order=["last_ingest"], block=floor_time("last_ingest", DAY))
-
-
 def _merge(spans: DataFrame, group: Column) -> DataFrame:
     merged = spans.groupBy(group.alias("group")).agg(
         F.min("first_ingest").alias("first_ingest"),
