@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from glyphtide.llm import mixing, repetition
 from glyphtide.llm.columns import text_or_empty, word_count
+from glyphtide.llm.language_model import NgramModel
 from glyphtide.llm.license_scan import find_licenses
 from glyphtide.llm.line_dedup import drop_repeated_lines
+from glyphtide.llm.near_duplicates import near_duplicate_classes
+from glyphtide.llm.pieces import encode_pieces
 from glyphtide.llm.secret_scan import FORMATS, find_secrets
 from glyphtide.llm.token_counts import count_tokens
 from glyphtide.llm.tokenizer_files import TokenizerFile
@@ -21,6 +24,8 @@ from glyphtide.sources.scratch import materialize, new_workspace
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+PIECE_MODEL = "piece_bpe_32k.model"
+N_BEST = 4
 SOURCE_WEIGHTS = (1, 2, 3)
 
 
@@ -29,6 +34,23 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a trigram model that has learned from six sevenths of them."""
+    docs = documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = NgramModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+        F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it overflows the context window."""
     tokenizer = TokenizerFile.read(COUNTING_TOKENIZER)
@@ -53,6 +75,23 @@ def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def encoding_columns() -> list[Column]:
+    """What is kept of an encoded document."""
+    n_pieces = F.size("piece_ids").cast("bigint").alias("n_pieces")
+    return [n_pieces, *map(F.col, ["piece_ids", "score", "alternatives", "lossless"])]
+
+
+def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's four best segmentations, and whether decoding gives its text back."""
+    encoded = encode_pieces(documents(spark, data_dir), TokenizerFile.read(PIECE_MODEL), N_BEST)
+    return encoded.select("doc_id", *encoding_columns())
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 0.8 in four-word shingles."""
+    return near_duplicate_classes(documents(spark, data_dir), shingle_words=4, min_percent=80)
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to earlier ones, with a digest of what remains."""
     deduplicated = drop_repeated_lines(documents(spark, data_dir).select("doc_id", "text"))

@@ -1,0 +1,132 @@
+"""Counting billions of short integer keys, most of which are rare.
+
+As rows, such keys would cost Spark more than the text that they came from. So tasks add up their
+own keys and shuffle them in compressed columnar parcels, one per destination. A task never writes
+to more than ``fan_out`` destinations, which keeps parcels large; more buckets take more rounds.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from glyphtide.llm.arrays import groups, runs, scramble, sort_order
+
+# A matrix of non-negative bigints. Each column holds the parts of one key, then its count.
+Counts = np.ndarray
+Batches = Iterator[pa.RecordBatch]
+
+_PARCELS = "destination bigint, widths binary, planes binary"
+_KEYS_PER_MERGE = 1 << 21
+
+
+def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    """The bucket of each column of ``keys``."""
+    mixed = np.zeros(keys.shape[1], np.uint64)
+    for part in keys:
+        mixed = mixed * 0x9E3779B97F4A7C15 + part.view(np.uint64)
+    return ((scramble(mixed) >> 32) * n_buckets >> 32).view(np.int64)
+
+
+def tally(
+    rows: DataFrame,
+    count: Callable[[Batches], Iterator[Counts]],
+    n_buckets: int,
+    finish: Callable[[int, Counts], pa.RecordBatch],
+    schema: str,
+    fan_out: int = 256,
+) -> DataFrame:
+    """Add up what ``count`` finds in ``rows``, and return what ``finish`` makes of each bucket.
+
+    Keys are dealt by a hash of all their parts, so no frequent part can overload a bucket.
+    """
+    # Each round narrows a key's destination down to a stretch of this many buckets.
+    stretches = [1]
+    while stretches[0] * fan_out < n_buckets:
+        stretches.insert(0, stretches[0] * fan_out)
+
+    def send(batches: Batches) -> Batches:
+        for counts in count(batches):
+            yield _parcels(counts, n_buckets, stretches[0], TaskContext.get().partitionId())
+
+    def forward(batches: Batches, stretch: int) -> Batches:
+        for destination, parcels in groups(batches, "destination"):
+            for counts in _unpacked(parcels):
+                yield _parcels(_merged(counts), n_buckets, stretch, destination)
+
+    def receive(batches: Batches) -> Batches:
+        for bucket, parcels in groups(batches, "destination"):
+            total = []
+            for counts in _unpacked(parcels):
+                total = [_merged(total + counts)]
+            yield finish(bucket, *total)
+
+    def delivered(parcels: DataFrame) -> DataFrame:
+        return parcels.repartition(n_buckets, "destination").sortWithinPartitions("destination")
+
+    parcels = rows.mapInArrow(send, _PARCELS)
+    for stretch in stretches[1:]:
+        parcels = delivered(parcels).mapInArrow(partial(forward, stretch=stretch), _PARCELS)
+    return delivered(parcels).mapInArrow(receive, schema)
+
+
+def _parcels(counts: Counts, n_buckets: int, stretch: int, sender: int) -> pa.RecordBatch:
+    """Senders use different buckets of each stretch, so every round keeps all buckets busy."""
+    destinations = bucket_of(counts[:-1], n_buckets) // stretch * stretch + sender % stretch
+    order = sort_order(destinations)
+    counts, compressor = counts.take(order, axis=1), zstandard.ZstdCompressor(level=1)
+    parcels = [
+        (destination, *_pack(counts[:, place], compressor))
+        for destination, place in runs(destinations[order])
+    ]
+    layout = pa.struct({"destination": pa.int64(), "widths": pa.binary(), "planes": pa.binary()})
+    return pa.RecordBatch.from_struct_array(pa.array(parcels, layout))
+
+
+def _pack(counts: Counts, compressor: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
+    """Compress each byte of each row apart. The first row, usually sorted, goes as differences."""
+    widths, blocks, stream = [], [], compressor.compressobj()
+    for row in (np.diff(counts[0], prepend=0), *counts[1:]):
+        widths.append(max(1, -(-int(row.view(np.uint64).max()).bit_length() // 8)))
+        for byte in range(widths[-1]):
+            blocks.append(stream.compress(row.view(np.uint8)[byte::8].tobytes()))
+            blocks.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return bytes(widths), b"".join([*blocks, stream.flush()])
+
+
+def _unpack(widths: bytes, packed: bytes, decompressor: zstandard.ZstdDecompressor) -> Counts:
+    content = decompressor.decompressobj().decompress(packed)
+    planes = np.frombuffer(content, np.uint8).reshape(sum(widths), -1)
+    counts, remaining = np.zeros((len(widths), planes.shape[1]), np.int64), iter(planes)
+    for row, width in zip(counts, widths, strict=True):
+        for byte in range(width):
+            row.view(np.uint8)[byte::8] = next(remaining)
+    np.cumsum(counts[0], out=counts[0])
+    return counts
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[list[Counts]]:
+    """The parcels' contents, in lots of bounded size."""
+    lot, size, decompressor = [], 0, zstandard.ZstdDecompressor()
+    for batch in batches:
+        for widths, packed in zip(batch["widths"], batch["planes"], strict=True):
+            lot.append(_unpack(widths.as_py(), packed.as_py(), decompressor))
+            size += lot[-1].shape[1]
+            if size >= _KEYS_PER_MERGE:
+                yield lot
+                lot, size = [], 0
+    if lot:
+        yield lot
+
+
+def _merged(lot: list[Counts]) -> Counts:
+    """One column per distinct key."""
+    *keys, counts = np.concatenate(lot, axis=1)
+    names = [f"key_{number}" for number in range(len(keys))]
+    table = pa.table([*keys, counts], [*names, "count"])
+    totals = table.group_by(names, use_threads=False).aggregate([("count", "sum")])
+    return np.stack([totals[name].to_numpy() for name in (*names, "count_sum")])
