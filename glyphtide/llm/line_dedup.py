@@ -95,16 +95,17 @@ def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     else:
         per_row = per_row.hint("shuffle_hash")
 
-    def rewritten(lines: Column) -> Column:
+    def remainder(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
-        remainder = F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
-        return (
-            F.col("doc")
-            .withField("text", F.coalesce(remainder, "doc.text"))
-            .withField("n_lines", F.size(lines).cast("bigint"))
-            .withField("n_dropped", F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint"))
-        )
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
+    docs = docs.drop("n_lines", "n_dropped")
     wrapped = docs.select(F.struct("*").alias("doc"), *_row_identity())
     joined = wrapped.join(per_row, ["doc_id", "row_key"], "left").select("*", "doc.text")
-    return joined.select(F.inline(F.array(let(F.split(text_or_empty(), "\n"), rewritten))))
+    lines = F.split(text_or_empty(), "\n")
+    columns = {name: F.col("doc")[name] for name in docs.columns} | {
+        "text": F.when(F.isnull("dropped"), F.col("text")).otherwise(let(lines, remainder)),
+        "n_lines": F.size(lines).cast("bigint"),
+        "n_dropped": F.coalesce(F.array_size("dropped"), F.lit(0)).cast("bigint"),
+    }
+    return joined.select([column.alias(name) for name, column in columns.items()])

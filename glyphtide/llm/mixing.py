@@ -76,12 +76,11 @@ def mix(docs: DataFrame, plan: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
     ``doc_id``, so reruns and retried tasks agree; rows that are equal in these, nulls included,
     are all emitted equally often. Texts aren't read. A source that the plan lacks is left out.
     """
-    wrapped = docs.select(F.struct("*").alias("doc"), "source", "doc_id")
+    wrapped = docs.drop("copy_no").select(F.struct("*").alias("doc"), "source", "doc_id")
     rates = plan.select("source", "n_docs", "rate")
     rated = attach_group_summary(wrapped, rates, ["source"], "n_docs", "doc_id")
 
     uniform = F.shiftrightunsigned(draw("mix", seed, "source", "doc_id"), 11) / float(1 << 53)
     copies = F.floor("rate").cast("int") + (uniform < F.col("rate") % 1).cast("int")
     numbers = F.when(copies > 0, F.sequence(F.lit(1), copies))
-    numbered = rated.select("doc", F.explode(numbers).alias("copy_no"))
-    return numbered.select(F.inline(F.array(F.col("doc").withField("copy_no", F.col("copy_no")))))
+    return rated.select("doc.*", F.explode(numbers).alias("copy_no"))
