@@ -6,22 +6,33 @@ read as the first element of a two-element array: only a whole object lets the p
 end marker in second place.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-END_MARKER = "end_of_value"
+# Drawn anew by each application, so that no sender can forge it.
+END_MARKER = f"end_{secrets.token_hex(16)}"
 
-# String values that Spark would convert to non-finite doubles. Each has one of two capital
-# letters, which are quicker to look for and which ordinary messages lack.
-_QUOTED_NON_FINITE = r'"(?:NaN|[+-]?Infinity|[+-]INF)"(?!\s*:)'
-_TELLING_LETTERS = "NI"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+# Spark turns some strings into non-finite doubles, however they are escaped. A mark in front of
+# every string value, but of no name, keeps them all strings.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}(?=\s*+:))*+")({_STRING_REST})'
+# Outside strings, Spark also accepts +Infinity, +INF, -INF and INF. This pattern doesn't.
+_NO_STRAY_INFINITY = rf'\A(?:[^"+I]++|"{_STRING_REST}|(?<=[eE])\+|Infinity)*+\z'
+# Only a text with one of these characters needs either pattern, and ordinary messages have none.
+_TELLING_CHARACTERS = "NI\\"
 
 
 def parse_enclosed(value: Column, object_type: str) -> Column:
-    """Parse ``[value, end marker]``. ``object_type`` must have room for ``END_MARKER``."""
+    """Parse ``[value, end marker]``. ``object_type`` must have room for ``END_MARKER``.
+
+    String values keep their type, but not always their content.
+    """
     text = value.cast("string")
-    is_suspect = F.greatest(*[text.contains(letter) for letter in _TELLING_LETTERS])
-    defused = F.when(is_suspect, F.regexp_replace(text, _QUOTED_NON_FINITE, '"text"'))
+    is_suspect = F.greatest(*[text.contains(character) for character in _TELLING_CHARACTERS])
+    marked = F.regexp_replace(text, _NEXT_STRING_VALUE, "$1_$2")
+    defused = F.when(is_suspect, F.when(text.rlike(_NO_STRAY_INFINITY), marked))
     valid_text = F.when(F.is_valid_utf8(text), defused.otherwise(text))
     enclosed = F.concat(F.lit("["), valid_text, F.lit(f',{{"{END_MARKER}":true}}]'))
     return F.from_json(enclosed, f"array<{object_type}>", {"allowSingleQuotes": "false"})
@@ -39,7 +50,7 @@ def holds_one_object(enclosed: Column) -> Column:
 def json_type(value: Column) -> Column:
     """The JSON type of a variant that ``parse_enclosed`` has read.
 
-    Variants hold bare NaN and Infinity as strings. The quoted ones were replaced before parsing,
+    Variants hold bare NaN and Infinity as strings. The quoted ones were marked before parsing,
     so those that remain are numbers.
     """
     spark_type = F.schema_of_variant(value)

@@ -43,6 +43,14 @@ def test_only_well_typed_fields_of_one_whole_object_are_read(records):
         (b'{"label": 7, "note": "\xff"}', False, _NOTHING),
         (b'{"pixel_0": oops, "label": 7}', False, _NOTHING),
         (b'{"pixel_0": 01, "label": 7}', False, _NOTHING),
+        (b'{"label": 7},{"end_of_value":true}] junk', False, _NOTHING),
+        (b'{"pixel_0": "\\u004eaN", "label": 7}', True, (None, 7)),
+        (b'{"a": "\\"", "N": ["NaN", "+INF"], "pixel_0": "-Infinit\\u0079"}', True, _NOTHING),
+        (b'{"pixel_0": 1E+2, "note": "I + I", "more": Infinity}', True, (100.0, None)),
+        (b'{"pixel_0": +INF}', False, _NOTHING),
+        (b'{"pixel_0": +Infinity}', False, _NOTHING),
+        (b'{"label": 7, "note": -INF}', False, _NOTHING),
+        (b'{"label": 7, "note": "' + b"\\n" * 200_000 + b'"}', True, (None, 7)),
         (b"null", False, _NOTHING),
         (b"", False, _NOTHING),
         (None, False, _NOTHING),
@@ -53,7 +61,7 @@ def test_only_well_typed_fields_of_one_whole_object_are_read(records):
 
 
 def _mutated(rng, value):
-    pieces = [*'{}[]",:. -e0\\', "null", "true", "NaN", "Infinity", '"NaN"', "\n", "é", ""]
+    pieces = [*'{}[]",:. -e0\\', "null", "true", "NaN", "Infinity", '"NaN"', "+", "INF", "\n", "é", ""]
     for _ in range(rng.choice([1, 1, 2])):
         start = rng.randrange(len(value) + 1)
         value = value[:start] + rng.choice(pieces).encode() + value[start + rng.randrange(4) :]
@@ -99,6 +107,7 @@ def test_the_first_verdict_that_applies_is_given(records):
     cases = [
         (b"", "empty"),
         (b" ", "unreadable"),
+        (message() + b',{"end_of_value":true}] junk', "unreadable"),
         (message(pixel_9=INF, label=11), "bad_pixel"),
         (message(label=11, produce_timestamp=None), "bad_label"),
         (message(produce_timestamp=NAN), "bad_time"),
@@ -110,10 +119,11 @@ def test_the_first_verdict_that_applies_is_given(records):
 
 def test_census_takes_the_last_value_of_a_repeated_name(records):
     values = [b'{"a": 1, "\\u0061": "x", "label": NaN}', b'{"a": "Infinity"}', b"{}", b'{"a": 01}']
+    values += [b'{"a": "\\u004eaN"}', b'{"a": +INF}', b'{"a": 1},{"end_of_value":true}] junk']
     census = messages.field_census(records(values)).drop("first_seen", "last_seen")
     expected = [
-        ("a", "string", False, 2),
+        ("a", "string", False, 3),
         ("label", "number", True, 1),
-        (None, "unreadable", False, 1),
+        (None, "unreadable", False, 3),
     ]
     assert_same_rows(census, expected)
