@@ -1,7 +1,9 @@
 """The champion and challenger rule: a version takes over if it is clearly better, or forced."""
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,14 +115,23 @@ def replay(runs: DataFrame) -> DataFrame:
 
 
 def _walk_eras(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The runs that take over, from runs sorted by era and time. Holds one batch at a time."""
+    """The runs that take over, from runs sorted by era and time. Holds one batch at a time.
+
+    The next winner is found by bisecting the running maximum, so no loop visits the losers.
+    """
     era, to_beat = None, 0.0
     for frame in frames:
-        winners = []
-        for run in frame.itertuples():
-            if (run.model_name, run.era) != era:
-                era, to_beat = (run.model_name, run.era), 0.0
-            if run.forced or run.accuracy - to_beat > MIN_GAIN:
-                winners.append(run.run_id)
-                to_beat = run.accuracy
-        yield pd.DataFrame({"run_id": pd.Series(winners, dtype=object), "promoted": True})
+        accuracies, forced, winners = frame["accuracy"].to_numpy(), frame["forced"].to_numpy(), []
+        eras = frame.groupby(["model_name", "era"], sort=False, dropna=False).indices
+        for key, rows in sorted(eras.items(), key=lambda entry: entry[1][0]):
+            if key != era:
+                era, to_beat = key, -np.inf if forced[rows[0]] else 0.0
+            best = np.maximum.accumulate(accuracies[rows])
+            while (place := _first_to_gain(best, to_beat)) < len(rows):
+                winners.append(rows[place])
+                to_beat = best[place]
+        yield frame.iloc[winners][["run_id"]].assign(promoted=True)
+
+
+def _first_to_gain(ascending: np.ndarray, to_beat: float) -> int:
+    return bisect_left(ascending, True, key=lambda accuracy: accuracy - to_beat > MIN_GAIN)
