@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyphtide.functions.draws import DEFAULT_SEED
-from glyphtide.functions.pixels import FINGERPRINT, image_fingerprint, pack_pixels
+from glyphtide.functions.pixels import pack_pixels
 from glyphtide.learning.network import LAYER_SIZES
 from glyphtide.schemas import FULL_INK
 from glyphtide.sources.parquet import from_rows
-from glyphtide.sources.scratch import materialize
 
 RECALL = {"label": "int", "test_rows": "bigint", "recall": "double"}
 
@@ -34,18 +33,16 @@ def fit(
     start: MultilayerPerceptronClassificationModel | None = None,
     seed: int = DEFAULT_SEED,
 ) -> MultilayerPerceptronClassificationModel:
-    """Fit a perceptron on usable rows, fresh or continuing from ``start``.
-
-    Every labelled image counts once, however often it was sent.
-    """
+    """Fit a perceptron on all the usable rows, fresh or continuing from ``start``."""
     estimator = MultilayerPerceptronClassifier(
         layers=list(LAYER_SIZES), maxIter=iterations, seed=seed
     )
     if start is not None:
         estimator.setInitialWeights(start.weights)
-    fingerprinted = rows.select(*image_fingerprint(), "label", pack_pixels().alias("pixels"))
-    images = materialize(fingerprinted.dropDuplicates([*FINGERPRINT, "label"]))
-    return estimator.fit(_with_features(images))
+    images = rows.select("sample_id", "label", pack_pixels().alias("pixels"))
+    # The fit makes many passes, so the rows are first spread evenly over the cluster.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, images.rdd.getNumPartitions())
+    return estimator.fit(_with_features(images.repartition(tasks, "sample_id")))
 
 
 def recall_by_digit(model: MultilayerPerceptronClassificationModel, rows: DataFrame) -> DataFrame:

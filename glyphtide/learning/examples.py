@@ -16,9 +16,6 @@ from glyphtide.schemas import PIXELS
 IMAGE = {"pixel_bytes": "binary", "other_pixels": "array<double>"}
 EXAMPLES = {"sample_id": "bigint", "label": "int"} | IMAGE
 
-# In single precision, the square of a larger pixel could overflow.
-_LARGEST_SINGLE = 1e15
-
 
 def to_examples(rows: DataFrame, *keep: ColumnOrName) -> DataFrame:
     """The ``EXAMPLES`` columns of usable rows, and their ``keep`` columns."""
@@ -35,13 +32,12 @@ def encode_images(rows: pa.RecordBatch) -> list[pa.Array]:
     return [fixed.cast(pa.binary()), rows["pixels"].take(pa.array(np.arange(len(rows)), mask=fits))]
 
 
-def pixels_of(examples: pa.RecordBatch, dtype: type = np.float64) -> np.ndarray:
-    """The pixels of a batch of examples, as a matrix. In double precision they are exact."""
+def pixels_of(examples: pa.RecordBatch) -> np.ndarray:
+    """The exact pixels of a batch of examples, as a matrix."""
     as_bytes, others = examples["pixel_bytes"], examples["other_pixels"]
     size, start = len(examples) * len(PIXELS), as_bytes.offset * len(PIXELS)
     values = np.frombuffer(as_bytes.buffers()[-1], np.uint8, size, start)
-    pixels = values.reshape(-1, len(PIXELS)).astype(dtype)
-    limit = np.inf if dtype is np.float64 else _LARGEST_SINGLE
+    pixels = values.reshape(-1, len(PIXELS)).astype(np.float64)
     has_others = others.is_valid().to_numpy(zero_copy_only=False)
-    pixels[has_others] = pixel_matrix(others).clip(-limit, limit)
+    pixels[has_others] = pixel_matrix(others)
     return pixels

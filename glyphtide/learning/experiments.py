@@ -34,6 +34,7 @@ def _two_sides(rows: DataFrame, trains: Column) -> Iterator[tuple[shards.Shards,
     with cached(to_examples(rows, trains.alias("trains"))) as examples:
         sizes = splits.sizes(examples, F.col("trains"))
         with shards.dealt(examples, sum(sizes), F.col("trains")) as dealt:
+            examples.unpersist()
             yield dealt, sizes
 
 
@@ -56,8 +57,7 @@ def learning_curve(
         (history,) = training.train(dealt, [network.random_weights(seed)], epochs, seed)
         reported = range(report_every, epochs + 1, report_every)
         networks = [history[epoch] for epoch in reported]
-        fits = training.evaluate(dealt, networks, held_out=False)
-        tests = training.evaluate(dealt, networks)
+        fits, tests = training.evaluate_both_sides(dealt, networks)
     save_weights(spark, history[-1], weights_path)
     results = [
         (epoch, *sizes, fit.loss, test.accuracy, weights)

@@ -1,7 +1,6 @@
 """The arithmetic of the 64-32-16-10 ReLU network, for the block of rows that a task holds.
 
 A network is one flat vector: for each layer its matrix, one row per output unit, then its bias.
-``gradient`` and ``Adam.step`` also take stacks of networks, each with rows of its own.
 """
 
 import math
@@ -49,17 +48,17 @@ def random_weights(seed: int) -> np.ndarray:
 
 def _layers(weights: np.ndarray) -> Iterator[_Layer]:
     """Each layer's matrix and bias column, as views of ``weights``."""
-    stack, start = weights.shape[:-1], 0
+    start = 0
     for inputs, outputs in pairwise(LAYER_SIZES):
         middle = start + inputs * outputs
-        matrix = weights[..., start:middle].reshape(*stack, outputs, inputs)
+        matrix = weights[start:middle].reshape(outputs, inputs)
         start = middle + outputs
-        yield matrix, weights[..., middle:start, None]
+        yield matrix, weights[middle:start, None]
 
 
 def _activations(layers: Sequence[_Layer], pixels: np.ndarray) -> list[np.ndarray]:
     """The input of each layer, followed by the logits, with one column per image."""
-    values = [pixels.mT]
+    values = [pixels.T]
     for depth, (matrix, bias) in enumerate(layers, start=1):
         output = matrix @ values[-1]
         output += bias
@@ -108,37 +107,40 @@ def tally(weights: np.ndarray, pixels: np.ndarray, labels: np.ndarray) -> tuple[
 
 def one_hot(labels: np.ndarray) -> np.ndarray:
     """The ``targets`` of ``gradient``: for each digit, which of the labels are that digit."""
-    return labels[..., None, :] == np.arange(DIGITS)[:, None]
+    return labels == np.arange(DIGITS)[:, None]
 
 
 def gradient(
-    weights: np.ndarray, pixels: np.ndarray, targets: np.ndarray, shares: np.ndarray | float = 1.0
+    weights: np.ndarray, pixels: np.ndarray, targets: np.ndarray, share: float = 1.0
 ) -> np.ndarray:
-    """The gradient of the rows' cross-entropies, each times its share. ReLU's slope at 0 is 0."""
+    """The gradient of the rows' cross-entropies, each times ``share``. ReLU's slope at 0 is 0."""
     layers = list(_layers(weights))
     *inputs, error = _activations(layers, pixels)
-    error -= error.max(axis=-2, keepdims=True)
+    error -= error.max(axis=0, keepdims=True)
     np.exp(np.maximum(error, _LOWEST_LOG_ODDS, out=error), out=error)
-    error /= error.sum(axis=-2, keepdims=True)
+    error /= error.sum(axis=0, keepdims=True)
     error -= targets
-    error *= shares
+    error *= share
 
     slope = np.empty_like(weights)
     for depth, (matrix_slope, bias_slope) in reversed(list(enumerate(_layers(slope)))):
-        np.matmul(error, inputs[depth].mT, out=matrix_slope)
-        error.sum(axis=-1, keepdims=True, out=bias_slope)
+        np.matmul(error, inputs[depth].T, out=matrix_slope)
+        error.sum(axis=1, keepdims=True, out=bias_slope)
         if depth > 0:
-            error = layers[depth][0].mT @ error
+            error = layers[depth][0].T @ error
             error *= inputs[depth] > 0
     return slope
 
 
 class Adam(NamedTuple):
-    """A network together with the state of its optimizer (Kingma and Ba, 2015)."""
+    """A network together with the state of its optimizer (Kingma and Ba, 2015).
+
+    The second moment is kept as its ``root``, which stays finite even where squares would not.
+    """
 
     weights: np.ndarray
     mean: np.ndarray
-    square: np.ndarray
+    root: np.ndarray
     steps: float
 
     @classmethod
@@ -153,15 +155,24 @@ class Adam(NamedTuple):
 
     def to_vector(self) -> np.ndarray:
         """The whole state as one vector, to be averaged or stored."""
-        return np.concatenate([self.weights, self.mean, self.square, [self.steps]])
+        return np.concatenate([self.weights, self.mean, self.root, [self.steps]])
 
     def step(self, slope: np.ndarray) -> "Adam":
         """The state after one step against the gradient ``slope``."""
         steps = self.steps + 1
         mean = MEAN_DECAY * self.mean + (1 - MEAN_DECAY) * slope
-        square = SQUARE_DECAY * self.square + (1 - SQUARE_DECAY) * (slope * slope)
+        root = _hypot(math.sqrt(SQUARE_DECAY) * self.root, math.sqrt(1 - SQUARE_DECAY) * slope)
         # Both bias corrections are moved into scalars, which saves passes over the arrays.
         correction = math.sqrt(1 - SQUARE_DECAY**steps)
         rate = LEARNING_RATE * correction / (1 - MEAN_DECAY**steps)
-        move = rate * mean / (np.sqrt(square) + EPSILON * correction)
-        return Adam(self.weights - move, mean, square, steps)
+        move = rate * mean / (root + EPSILON * correction)
+        return Adam(self.weights - move, mean, root, steps)
+
+
+def _hypot(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Like ``np.hypot``, which is several times slower and needed only if a square overflows."""
+    try:
+        with np.errstate(over="raise"):
+            return np.sqrt(first * first + second * second)
+    except FloatingPointError:
+        return np.hypot(first, second)

@@ -1,8 +1,8 @@
 """Examples, packed once into bounded shards for the many passes that training makes.
 
-Each shard is cached as a single Arrow block, so a pass converts nothing row by row. What comes
-back from a pass is a few sums, never rows. Shards are a function of the rows alone, so those of a
-lost executor are simply rebuilt.
+Each shard is a single Arrow block, so a pass converts nothing row by row. What comes back from a
+pass is a few sums, never rows. Dealt shards lie in the shared folder while they are in use, where
+they survive lost executors and where a pass can read just the ones that it needs.
 """
 
 import math
@@ -21,19 +21,21 @@ from glyphtide.functions.draws import DEFAULT_SEED, draw
 from glyphtide.functions.pixels import pack_pixels
 from glyphtide.learning.examples import EXAMPLES, IMAGE, encode_images, pixels_of
 from glyphtide.session import default_settings
-from glyphtide.sources.parquet import from_tuples
-from glyphtide.sources.scratch import cached
+from glyphtide.sources import files
+from glyphtide.sources.parquet import from_tuples, options_for
+from glyphtide.sources.scratch import cached, shared_folder
 
-# Shards grow with the root of the row count, from the first size up to the second (5 MB). Small
-# data thus gets enough optimizer steps per epoch, and large data gets enough tasks.
-SMALL_SHARD_ROWS = 2_500
-LARGE_SHARD_ROWS = 65_536
+# The average shard holds at most this many rows, on a table or cluster of any size. That sets how
+# many steps a worker takes on its own: up to 256 between two averagings.
+SHARD_ROWS = 8_192
+# The most shards that train side by side between two averagings.
+WAVE_SHARDS = 16_384
 
 # The most partial sums that one task, or the application itself, adds up.
 FAN_IN = 64
 
-# About 150 MB of blocks.
-_SHARDS_PER_TASK = 32
+# About 40 MB of blocks.
+_SHARDS_PER_TASK = 64
 _PIECE_ROWS = 3_000
 
 # Spark measures an Arrow batch after every row, which doubles the cost of packing. Examples are
@@ -54,10 +56,10 @@ class Shard(NamedTuple):
         """The places of the held-out rows, or of the training rows."""
         return np.flatnonzero(self.rows["trains"].to_numpy(zero_copy_only=False) != held_out)
 
-    def take(self, places: np.ndarray, dtype: type = np.float64) -> tuple[np.ndarray, np.ndarray]:
+    def take(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pixels and labels of the rows at these places."""
         chosen = self.rows.take(places)
-        return pixels_of(chosen, dtype), chosen["label"].to_numpy()
+        return pixels_of(chosen), chosen["label"].to_numpy()
 
     def pieces(self, held_out: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pixels and labels of one side, in pieces that fit the processor's cache."""
@@ -71,15 +73,18 @@ _Numbered = tuple[int, list[np.ndarray]]
 
 @dataclass(frozen=True)
 class Shards:
-    """Packed shards, spread over ``tasks`` partitions."""
+    """Packed shards that at most ``tasks`` tasks read, in ``n_waves`` waves of equal size."""
 
     blocks: DataFrame
     tasks: int
+    n_waves: int = 1
 
-    def between(self, first: int, last: int) -> "Shards":
-        """Only the shards with these numbers, both included, numbered anew from 0."""
-        chosen = self.blocks.where(F.col("shard_no").between(first, last))
-        return Shards(chosen.withColumn("shard_no", F.col("shard_no") - first), self.tasks)
+    def waves(self) -> list["Shards"]:
+        """The shards of each wave."""
+        if self.n_waves == 1:
+            return [self]
+        tasks = math.ceil(self.tasks / self.n_waves)
+        return [Shards(self.blocks.where(F.col("wave") == n), tasks) for n in range(self.n_waves)]
 
     def sum(self, *functions: ShardFunction) -> list[np.ndarray]:
         """In one pass, the sum over all shards of the vector that each function returns.
@@ -105,10 +110,9 @@ class Shards:
         return _add_up(_read_sums(partials.collect()))
 
 
-def shard_count(row_count: int) -> int:
-    """How many shards ``row_count`` rows are dealt into, on a cluster of any size."""
-    by_root = math.ceil(math.sqrt(row_count / SMALL_SHARD_ROWS))
-    return max(1, by_root, math.ceil(row_count / LARGE_SHARD_ROWS))
+def shard_count(row_count: int, shard_rows: int = SHARD_ROWS) -> int:
+    """How many shards ``row_count`` rows are dealt into."""
+    return max(1, math.ceil(row_count / shard_rows))
 
 
 def _deal(count: Column) -> Column:
@@ -121,43 +125,62 @@ def _deal(count: Column) -> Column:
 
 
 @contextmanager
-def dealt(examples: DataFrame, row_count: int, trains: Column) -> Iterator[Shards]:
-    """Deal about ``row_count`` examples. Those that don't meet ``trains`` are held out."""
-    count = shard_count(row_count)
-    with _packed(examples, _deal(F.lit(count)), count, trains) as shards:
-        yield shards
+def dealt(
+    examples: DataFrame,
+    row_count: int,
+    trains: Column,
+    shard_rows: int = SHARD_ROWS,
+    wave_shards: int = WAVE_SHARDS,
+) -> Iterator[Shards]:
+    """Deal about ``row_count`` examples. Those that don't meet ``trains`` are held out.
+
+    The examples aren't read again once the block has begun.
+    """
+    count = shard_count(row_count, shard_rows)
+    n_waves = math.ceil(count / wave_shards)
+    placed = examples.withColumns({"shard_no": _deal(F.lit(count)), "trains": trains}).withColumns(
+        {"place": F.col("shard_no"), "wave": F.expr(f"shard_no * {n_waves} DIV {count}")}
+    )
+    with _stored(placed, count) as blocks:
+        yield Shards(blocks, count, n_waves)
 
 
 @contextmanager
 def dealt_apart(
     examples: DataFrame, group: str, sizes: Mapping[int, int]
 ) -> Iterator[dict[int, Shards]]:
-    """In one shuffle, deal each ``group`` of training examples, of known size, as if on its own."""
-    counts = [shard_count(size) for size in sizes.values()]
-    layout = list(zip(sizes, accumulate(counts, initial=0), counts))
-    columns = dict.fromkeys([group, "first_shard", "shard_count"], "bigint")
-    placed = examples.join(from_tuples(examples.sparkSession, columns, layout), group)
-    shard_no = F.col("first_shard") + _deal(F.col("shard_count"))
-    with _packed(placed, shard_no, sum(counts), trains=F.lit(True)) as shards:
-        yield {key: shards.between(first, first + count - 1) for key, first, count in layout}
+    """In one shuffle, deal each ``group`` of training examples, of known size, as one wave."""
+    counts = {key: shard_count(size) for key, size in sizes.items()}
+    layout = zip(counts, accumulate(counts.values(), initial=0), counts.values())
+    columns = dict.fromkeys([group, "first_place", "shard_count"], "bigint")
+    placed = (
+        examples.join(from_tuples(examples.sparkSession, columns, layout), group)
+        .withColumns({"shard_no": _deal(F.col("shard_count")), "trains": F.lit(True)})
+        .withColumns({"place": F.col("first_place") + F.col("shard_no"), "wave": F.col(group)})
+    )
+    with _stored(placed, sum(counts.values())) as blocks:
+        yield {key: Shards(blocks.where(F.col("wave") == key), n) for key, n in counts.items()}
 
 
 @contextmanager
-def _packed(examples: DataFrame, shard_no: Column, count: int, trains: Column) -> Iterator[Shards]:
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = min(count, cores * math.ceil(count / (cores * _SHARDS_PER_TASK)))
-    placement = [shard_no.cast("int").alias("shard_no"), trains.alias("trains")]
+def _stored(placed: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Pack each of ``count`` places into a block, and keep the blocks in one folder per wave."""
+    spark = placed.sparkSession
+    per_task = min(_SHARDS_PER_TASK, math.ceil(count / spark.sparkContext.defaultParallelism))
+    task = F.expr(f"int(place DIV {per_task}) AS task")
+    schema = f"{_BLOCKS}, wave long"
     blocks = (
-        examples.select(*placement, *EXAMPLES)
-        # Tasks take shards in turn. Hashing a few shards onto as many tasks would leave some empty.
-        .repartitionById(tasks, "shard_no")
-        .groupBy("shard_no")
-        .applyInArrow(_pack_dealt, _BLOCKS)
+        placed.select(task, "wave", "shard_no", "trains", *EXAMPLES)
+        # Hashing a few shards onto as many tasks would leave some of them empty.
+        .repartitionById(math.ceil(count / per_task), "task")
+        .groupBy("task", "wave", "shard_no")
+        .applyInArrow(_pack_dealt, schema)
     )
-    with cached(blocks):
-        with default_settings(examples.sparkSession, _UNMEASURED_BATCHES):
-            blocks.write.format("noop").mode("append").save()
-        yield Shards(blocks, tasks)
+    with files.temporary_folder(spark, shared_folder(spark), "shards") as folder:
+        with default_settings(spark, _UNMEASURED_BATCHES):
+            writer = blocks.write.options(**options_for(blocks), compression="none")
+            writer.partitionBy("wave").mode("append").parquet(folder)
+        yield spark.read.schema(schema).parquet(folder)
 
 
 @contextmanager
@@ -178,7 +201,8 @@ def _pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _pack_dealt(rows: pa.Table) -> pa.Table:
-    return _pack(rows["shard_no"][0].as_py(), rows.sort_by("sample_id"))
+    block = _pack(rows["shard_no"][0].as_py(), rows.sort_by("sample_id"))
+    return block.append_column("wave", rows["wave"][:1])
 
 
 def _pack(number: int, rows: pa.Table) -> pa.Table:

@@ -1,10 +1,12 @@
 """The continual trainer: fine-tune the champion on new rows, register, and promote if better."""
 
+import logging
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphtide.functions.draws import DEFAULT_SEED
@@ -17,6 +19,7 @@ from glyphtide.operators import incremental, splits
 from glyphtide.operators.promotion import MIN_GAIN
 from glyphtide.schemas import ARCHIVED, MAIN_MODEL, PRODUCTION, RUNS, UNSTAGED, VERSIONS, WEIGHTS
 from glyphtide.sources.parquet import from_rows
+from glyphtide.sources.sample_table import ingested_after
 from glyphtide.sources.scratch import cached
 
 FRAMEWORK = "glyphtide"
@@ -30,12 +33,24 @@ _REPORT = {
     "last_timestamp": "timestamp",
     "new_samples": "bigint",
     "train_rows": "bigint",
+    "train_loss": "double",
+    "test_loss": "double",
     "champion_accuracy": "double",
     "accuracy": "double",
     "promoted": "boolean",
+    "decision": "string",
     "weights": "array<double>",
 }
 
+_log = logging.getLogger(__name__)
+
+
+class EncodedRows(NamedTuple):
+    """The ``examples``, with their ingest times, of all usable rows ingested after ``since``."""
+
+    examples: DataFrame
+    since: datetime
+
 
 @dataclass(frozen=True)
 class Challenger:
@@ -46,8 +61,15 @@ class Challenger:
     new_samples: int
     train_rows: int
     last_timestamp: datetime
+    train_loss: float
+    test_loss: float
     accuracy: float
-    wins: bool
+    decision: Literal["promoted", "forced", "kept"]
+
+    @property
+    def wins(self) -> bool:
+        """Whether it is to replace the champion, on merit or by force."""
+        return self.decision != "kept"
 
 
 @dataclass(frozen=True)
@@ -57,6 +79,9 @@ class Trainer:
     ``force_training`` trains on fewer than ``min_rows`` new rows, and ``force_promotion``
     promotes whatever the accuracy. With ``max_rows``, a training round takes only about that many
     of the oldest new rows and leaves the others to later ones.
+
+    Exactly 80% of the rows train, or with ``split_by_id`` about 80%, chosen so that a row is on the
+    same side in every round. ``shard_rows`` is how many rows one worker trains on.
     """
 
     registry: Registry
@@ -67,6 +92,8 @@ class Trainer:
     min_rows: int = incremental.MIN_NEW_SAMPLES
     epochs: int = training.FINE_TUNING_EPOCHS
     seed: int = DEFAULT_SEED
+    split_by_id: bool = False
+    shard_rows: int = shards.SHARD_ROWS
 
     def __post_init__(self) -> None:
         if self.max_rows is not None and self.max_rows < self.rows_needed:
@@ -77,59 +104,101 @@ class Trainer:
         """The fewest new rows that are trained on."""
         return _FEWEST_ROWS if self.force_training else max(_FEWEST_ROWS, self.min_rows)
 
-    def run_round(self, samples: DataFrame) -> Challenger | None:
+    def run_round(
+        self, samples: DataFrame, encoded: EncodedRows | None = None
+    ) -> Challenger | None:
         """Train and register a challenger, and promote it if it wins. None if too few rows."""
-        challenger = self.train_challenger(samples)
+        challenger = self.train_challenger(samples, encoded)
         if challenger is not None and challenger.wins:
             self.promote(challenger)
         return challenger
 
-    def catch_up_daily(self, samples: DataFrame) -> None:
+    def catch_up_daily(self, samples: DataFrame) -> list[Challenger]:
         """Run one training round after each UTC ingest date, as a nightly job would have."""
         day_end = F.unix_micros(floor_time("ingest_timestamp", DAY)) + DAY
-        for (end,) in sorted(samples.select(day_end).distinct().collect()):
+        results = [
             self.run_round(samples.where(F.col("ingest_timestamp") < instant(from_micros(end))))
+            for (end,) in sorted(samples.select(day_end).distinct().collect())
+        ]
+        return [challenger for challenger in results if challenger is not None]
 
-    def train_challenger(self, samples: DataFrame) -> Challenger | None:
+    def train_challenger(
+        self, samples: DataFrame, encoded: EncodedRows | None = None
+    ) -> Challenger | None:
         """Fine-tune on the rows past the champion's watermark, and register the result.
 
         The watermark only moves with a promotion. If the trainer stops anywhere in here, the
-        champion stays in service and the next attempt takes the same rows again.
+        champion stays in service and the next attempt takes the same rows again. If ``encoded``
+        has all those rows, ``samples`` isn't read.
         """
         started_at = datetime.now(UTC)
         start = self.registry.model(self.model_name).starting_point()
-        if self.max_rows is None:
-            rows = incremental.usable_since(samples, start.resume_from)
-        else:
-            rows = incremental.oldest_usable(samples, start.resume_from, self.max_rows)
-
         initial = network.random_weights(self.seed) if start.weights is None else start.weights
-        with cached(to_examples(rows, "ingest_timestamp")) as taken:
+        with cached(self._examples(samples, encoded, start.resume_from)) as taken:
             size_and_end = taken.agg(F.count("*"), F.unix_micros(F.max("ingest_timestamp")))
             new_samples, last_micros = size_and_end.first()
             if new_samples < self.rows_needed:
                 return None
-            trains = splits.trains_exactly(taken, self.seed)
-            with shards.dealt(taken, new_samples, trains) as dealt:
+            with shards.dealt(taken, new_samples, self._trains(taken), self.shard_rows) as dealt:
+                taken.unpersist()
                 ((*_, weights),) = training.train(dealt, [initial], self.epochs, self.seed)
-                (score,) = training.evaluate(dealt, [weights])
+                (fit,), (test,) = training.evaluate_both_sides(dealt, [weights])
+        if not (fit.rows and test.rows):
+            return None
 
         challenger = Challenger(
             version=Version(self._next_version_no(), uuid.uuid4().hex, datetime.now(UTC), weights),
             start=start,
             new_samples=new_samples,
-            train_rows=new_samples - score.rows,
+            train_rows=fit.rows,
             last_timestamp=from_micros(last_micros),
-            accuracy=score.accuracy,
-            wins=self.force_promotion or score.accuracy - start.accuracy_to_beat > MIN_GAIN,
+            train_loss=fit.loss,
+            test_loss=test.loss,
+            accuracy=test.accuracy,
+            decision=self._decide(test.accuracy - start.accuracy_to_beat),
         )
         self._register(challenger, started_at)
+        _log.info(
+            "version %d: loss %.4f in training and %.4f held out, accuracy %.4f",
+            challenger.version.version_no,
+            fit.loss,
+            test.loss,
+            test.accuracy,
+        )
         return challenger
 
     def promote(self, challenger: Challenger) -> None:
         """Archive the champion and put the challenger into production, in one step."""
         moves = {PRODUCTION: challenger.version, ARCHIVED: challenger.start.champion}
         self._set_stages({stage: version for stage, version in moves.items() if version})
+        if challenger.decision == "forced":
+            _log.warning(
+                "version %d was promoted by force: accuracy %.4f against the champion's %.4f",
+                challenger.version.version_no,
+                challenger.accuracy,
+                challenger.start.accuracy_to_beat,
+            )
+
+    def _examples(
+        self, samples: DataFrame, encoded: EncodedRows | None, watermark: datetime
+    ) -> DataFrame:
+        if self.max_rows is not None:
+            rows = incremental.oldest_usable(samples, watermark, self.max_rows)
+        elif encoded is not None and encoded.since <= watermark:
+            return ingested_after(encoded.examples, watermark)
+        else:
+            rows = incremental.usable_since(samples, watermark)
+        return to_examples(rows, "ingest_timestamp")
+
+    def _trains(self, examples: DataFrame) -> Column:
+        if self.split_by_id:
+            return splits.trains_by_id()
+        return splits.trains_exactly(examples, self.seed)
+
+    def _decide(self, gain: float) -> Literal["promoted", "forced", "kept"]:
+        if gain > MIN_GAIN:
+            return "promoted"
+        return "forced" if self.force_promotion else "kept"
 
     def _next_version_no(self) -> int:
         versions = self.registry.versions.read().where(F.col("model_name") == self.model_name)
@@ -165,19 +234,18 @@ class Trainer:
         self.registry.versions.upsert(from_rows(self.registry.spark, VERSIONS, rows))
 
 
-def round_report(spark: SparkSession, challenger: Challenger | None) -> DataFrame:
-    """The result of ``Trainer.run_round`` as one row, or as none if it didn't train."""
-    if challenger is None:
-        return from_rows(spark, _REPORT, [])
-    report = {
-        "version_no": challenger.version.version_no,
-        "resume_from": challenger.start.resume_from,
-        "last_timestamp": challenger.last_timestamp,
-        "new_samples": challenger.new_samples,
-        "train_rows": challenger.train_rows,
-        "champion_accuracy": challenger.start.accuracy_to_beat,
-        "accuracy": challenger.accuracy,
-        "promoted": challenger.wins,
-        "weights": challenger.version.weights,
-    }
-    return from_rows(spark, _REPORT, [report])
+def round_report(spark: SparkSession, *challengers: Challenger | None) -> DataFrame:
+    """Results of ``Trainer.run_round``, one row for each round that trained."""
+    reports = [
+        {
+            **vars(challenger),
+            "version_no": challenger.version.version_no,
+            "resume_from": challenger.start.resume_from,
+            "champion_accuracy": challenger.start.accuracy_to_beat,
+            "promoted": challenger.wins,
+            "weights": challenger.version.weights,
+        }
+        for challenger in challengers
+        if challenger is not None
+    ]
+    return from_rows(spark, _REPORT, reports)

@@ -1,11 +1,11 @@
 """Training the network on shards.
 
-Mini-batch training is local SGD (Stich, 2019): in each epoch, every worker takes its own Adam
-steps from the shared state, and the results are averaged by row count. Full-batch training adds
-up exact gradients instead. Either way, only a few thousand numbers per task leave the executors.
+Mini-batch training is local SGD (Stich, 2019): one worker per shard takes its own Adam steps from
+the shared state, and after each wave of shards the results are averaged by row count. Full-batch
+training adds up exact gradients instead. Either way, all arithmetic is in double precision and only
+a few thousand numbers per task leave the executors.
 """
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,16 +16,10 @@ from glyphtide.learning import network
 from glyphtide.learning.network import Adam
 from glyphtide.learning.shards import Shard, ShardFunction, Shards
 from glyphtide.operators.splits import BATCH_SIZE
-from glyphtide.schemas import PIXELS
 
 FINE_TUNING_EPOCHS = 5
 FRESH_EPOCHS = 15
 
-# A mini-batch is so small that calling numpy costs more than the arithmetic. So a large shard is
-# shared by several workers, which step together as one stack of networks.
-ROWS_PER_WORKER = 4_096
-MAX_WORKERS_PER_SHARD = 8
-
 # Too small to move a weight, but it keeps the moments of dead units from turning subnormal.
 _LEAST_SLOPE = 1e-15
 
@@ -69,47 +63,25 @@ def scoring(networks: Sequence[np.ndarray], held_out: bool) -> ShardFunction:
 def local_epoch(state: Adam, seed: int) -> ShardFunction:
     """A shard function that takes every training row once, in shuffled mini-batches.
 
-    It computes in single precision, and returns the shard's row count followed by its workers'
-    mean state times that count.
+    It returns the number of those rows, followed by the worker's final state times that number.
     """
 
     def descend(shard: Shard) -> np.ndarray:
         generator = np.random.default_rng([seed, int(state.steps), shard.number])
-        shuffled = generator.permutation(shard.side(held_out=False))
-        batches, shares = schedule(shuffled)
-        pixels, labels = shard.take(batches.ravel(), np.float32)
-        images = pixels.reshape(*batches.shape, len(PIXELS))
-        targets = network.one_hot(labels.reshape(batches.shape)).astype(np.float32)
-
-        *arrays, steps = state
-        stack = (batches.shape[1], 1)
-        workers = Adam(*[np.tile(array.astype(np.float32), stack) for array in arrays], steps)
-        for step in zip(images, targets, shares[:, :, None]):
-            workers = workers.step(network.gradient(workers.weights, *step) + _LEAST_SLOPE)
-
-        *arrays, steps = workers
-        merged = Adam(*[array.mean(axis=0, dtype=np.float64) for array in arrays], steps)
-        return np.append(1.0, merged.to_vector()) * len(shuffled)
+        pixels, labels = shard.take(generator.permutation(shard.side(held_out=False)))
+        targets, worker = network.one_hot(labels), state
+        for start in range(0, len(labels), BATCH_SIZE):
+            batch = slice(start, start + BATCH_SIZE)
+            images = pixels[batch]
+            slope = network.gradient(worker.weights, images, targets[:, batch], 1 / len(images))
+            worker = worker.step(slope + _LEAST_SLOPE)
+        return np.append(1.0, worker.to_vector()) * len(labels)
 
     return descend
 
 
-def schedule(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Deal row numbers evenly to workers, as two arrays by step, worker and place in the batch.
-
-    The first holds the rows and the second each row's share of its batch. A worker's last batch
-    is filled up with places whose share is 0.
-    """
-    workers = min(max(len(rows) // ROWS_PER_WORKER, 1), MAX_WORKERS_PER_SHARD)
-    steps = math.ceil(len(rows) / (workers * BATCH_SIZE))
-    places = np.arange(steps * BATCH_SIZE * workers).reshape(steps, BATCH_SIZE, workers).mT.copy()
-    is_taken = places < len(rows)
-    shares = is_taken / np.maximum(is_taken.sum(axis=2, keepdims=True), 1)
-    return rows[np.where(is_taken, places, 0)], shares.astype(np.float32)
-
-
 def averaged(total: np.ndarray) -> Adam:
-    """The shared state after an epoch, from the sum of ``local_epoch`` over all shards."""
+    """The shared state after a wave, from the sum of ``local_epoch`` over its shards."""
     return Adam.from_vector(total[1:] / total[0])
 
 
@@ -123,22 +95,30 @@ def train(
     states = [Adam.starting_at(weights) for weights in starts]
     histories = [[weights] for weights in starts]
     for _ in range(epochs):
-        totals = shards.sum(*[local_epoch(state, seed) for state in states])
-        states = [averaged(total) for total in totals]
+        for wave in shards.waves():
+            totals = wave.sum(*[local_epoch(state, seed) for state in states])
+            if totals and totals[0][0]:
+                states = [averaged(total) for total in totals]
         for history, state in zip(histories, states):
             history.append(state.weights)
     return histories
 
 
-def evaluate(shards: Shards, networks: Sequence[np.ndarray], held_out: bool = True) -> list[Score]:
-    """Score several networks in one pass, on the held-out rows or on the training rows."""
-    return Score.from_sum(*shards.sum(scoring(networks, held_out)))
+def evaluate(shards: Shards, networks: Sequence[np.ndarray]) -> list[Score]:
+    """Score several networks on the held-out rows, in one pass."""
+    return Score.from_sum(*shards.sum(scoring(networks, held_out=True)))
+
+
+def evaluate_both_sides(shards: Shards, networks: Sequence[np.ndarray]) -> list[list[Score]]:
+    """In one pass, the networks' scores on the training rows and then on the held-out rows."""
+    totals = shards.sum(scoring(networks, held_out=False), scoring(networks, held_out=True))
+    return [Score.from_sum(total) for total in totals]
 
 
 def descend_full_batch(
     shards: Shards, weights: np.ndarray, steps: int
 ) -> list[tuple[np.ndarray, Score]]:
-    """Take Adam steps, in double precision, on the mean loss of all training rows.
+    """Take Adam steps on the mean loss of all training rows.
 
     Gives the weights after 0, 1, ... ``steps`` steps, each with its score on those rows, or
     nothing without rows. Up to rounding, it doesn't matter how rows are ordered or partitioned.

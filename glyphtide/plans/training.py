@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glyphtide.functions.pixels import image_fingerprint
 from glyphtide.functions.times import utc_date
 from glyphtide.learning import baseline, experiments
 from glyphtide.learning.registry import Registry
@@ -21,7 +22,17 @@ _OUTCOME = ["accuracy", "weights"]
 def continual_training_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune the champion on the rows past its watermark, register it, promote if better."""
     trainer = Trainer(inputs.registry_copy(spark, data_dir))
-    return round_report(spark, trainer.run_round(inputs.samples(spark, data_dir)))
+    report = round_report(spark, trainer.run_round(inputs.samples(spark, data_dir)))
+    return report.drop("train_loss", "test_loss", "decision")
+
+
+@tuned
+def forced_rounds_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Force a new champion after each day; give the losses and whether it earned its place."""
+    registry = inputs.registry_copy(spark, data_dir)
+    trainer = Trainer(registry, force_training=True, force_promotion=True, split_by_id=True)
+    challengers = trainer.catch_up_daily(inputs.samples(spark, data_dir))
+    return round_report(spark, *challengers).drop("train_rows", "promoted")
 
 
 @tuned
@@ -111,5 +122,6 @@ def full_batch_fine_tune(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @tuned
 def perceptron_baseline_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out recall per digit of MLlib's perceptron, as a yardstick for the trainer."""
-    return baseline.held_out_recall(inputs.usable_rows(spark, data_dir), splits.trains_by_id())
+    """Recall per digit of MLlib's perceptron on unseen images, as a yardstick for the trainer."""
+    rows = inputs.usable_rows(spark, data_dir).select("*", *image_fingerprint())
+    return baseline.held_out_recall(rows, splits.trains_by_image())

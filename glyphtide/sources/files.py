@@ -1,7 +1,13 @@
 """Folder operations on whatever file system Spark reads a path from."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote, urlparse
+
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
@@ -52,12 +58,43 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [entry[:-1] for entry in entries]
 
 
+def files_read(rows: DataFrame, path: str) -> set[str]:
+    """The files of a scan of ``path``, each as the rest of its path. A lone file's rest is empty."""
+    spark = rows.sparkSession
+    uris = _java_class(spark, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
+    root = _plain_path(qualified(spark, path))
+    return {_plain_path(uri).removeprefix(root) for uri in uris.splitlines()}
+
+
+def file_of_row(spark: SparkSession, path: str) -> Column:
+    """The file that a row was scanned from, in the form that ``files_read`` gives."""
+    plain = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    root = _plain_path(qualified(spark, path))
+    return F.substr(plain, F.instr(plain, f"{root}/") + len(root))
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(urlparse(uri).path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """A new folder with a random name inside ``parent``. It is removed after the block."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> bool:
     """Rename a folder in one step. Returns False, and changes nothing, if ``target`` is taken."""
     file_system, origin = _resolve(spark, source)

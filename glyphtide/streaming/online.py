@@ -1,5 +1,7 @@
 """Online learning: predict each hour's rows first, then train on them."""
 
+from itertools import batched
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,11 @@ from glyphtide.learning.examples import EXAMPLES, to_examples
 from glyphtide.learning.network import Adam
 from glyphtide.sources.commits import AppendTable
 from glyphtide.sources.parquet import from_rows, from_tuples
+from glyphtide.sources.scratch import cached
 from glyphtide.streaming.job import StreamJob
 
+_HOURS_PER_COMMIT = 24
+
 
 def to_learn_from(samples: DataFrame) -> DataFrame:
     """The usable rows of a stored table or its stream, in the form that ``OnlineLearner`` takes."""
@@ -27,8 +32,8 @@ class OnlineLearner(StreamJob):
 
     The ``rows`` come from ``to_learn_from``, in ingest order. Those of the newest hour wait in a
     table until a later row shows that the hour is over, so it doesn't matter where the stream is
-    cut. Each hour's result is one commit that includes the optimizer's state. A restart continues
-    from the last such commit, even in the middle of a micro-batch.
+    cut. Each hour's result includes the optimizer's state, and a backlog is committed a day at a
+    time. A restart continues from the last stored hour, even in the middle of a micro-batch.
     """
 
     SCHEMA = {
@@ -59,10 +64,15 @@ class OnlineLearner(StreamJob):
     def _writer(self) -> DataStreamWriter:
         hour = floor_to(F.unix_micros("ingest_timestamp"), HOUR)
         rows = self._rows.withColumn("hour", hour).select(*self._WAITING)
-        return rows.writeStream.foreachBatch(self._advance)
+
+        def advance(arrived: DataFrame, batch_id: int) -> None:
+            with cached(arrived):
+                self._advance(arrived, batch_id)
+
+        return rows.writeStream.foreachBatch(advance)
 
     def _advance(self, arrived: DataFrame, batch_id: int, is_final: bool = False) -> None:
-        last = self._hours.read_last().select(*self._RESUME).first()
+        last = self._hours.read_last().select(*self._RESUME).orderBy(F.desc("hour")).first()
         # Rows that waited from before the micro-batch that finished an hour have been learnt from.
         waiting = self._waiting.log.numbers(before=None if is_final else batch_id)
         unread = [number for number in waiting if last is None or number >= last.batch_id]
@@ -77,18 +87,20 @@ class OnlineLearner(StreamJob):
             self._waiting.append(arrived.where(F.col("hour") == open_hour), batch_id)
         if sizes:
             with shards.dealt_apart(rows, "hour", sizes) as shards_by_hour:
-                for hour, hour_shards in shards_by_hour.items():
-                    state = self._learn(hour, hour_shards, state, batch_id)
-
-    def _learn(self, hour: int, hour_shards: shards.Shards, state: Adam, batch_id: int) -> Adam:
-        """In one pass, predict an hour and train on it. Commits and returns the new state."""
-        tallies, trained = hour_shards.sum(
-            training.scoring([self._frozen, state.weights], held_out=False),
-            training.local_epoch(state, DEFAULT_SEED),
-        )
-        frozen, online = training.Score.from_sum(tallies)
-        state = training.averaged(trained)
-        result = (from_micros(hour), frozen.rows, frozen.accuracy, online.accuracy, state.weights)
-        resume = (hour, batch_id, state.to_vector())
-        self._hours.append(from_tuples(self.spark, self._hours.schema, [result + resume]))
+                for hours in batched(shards_by_hour.items(), _HOURS_PER_COMMIT):
+                    state = self._learn(dict(hours), state, batch_id)
+
+    def _learn(self, hours: dict[int, shards.Shards], state: Adam, batch_id: int) -> Adam:
+        """Predict each hour and train on it in one pass. Commits and returns the new state."""
+        results = []
+        for hour, hour_shards in hours.items():
+            tallies, trained = hour_shards.sum(
+                training.scoring([self._frozen, state.weights], held_out=False),
+                training.local_epoch(state, DEFAULT_SEED),
+            )
+            frozen, online = training.Score.from_sum(tallies)
+            state = training.averaged(trained)
+            scores = (from_micros(hour), frozen.rows, frozen.accuracy, online.accuracy)
+            results.append((*scores, state.weights, hour, batch_id, state.to_vector()))
+        self._hours.append(from_tuples(self.spark, self._hours.schema, results).coalesce(1))
         return state

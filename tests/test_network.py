@@ -29,13 +29,6 @@ def test_the_gradient_is_the_slope_of_the_loss():
         assert slope[index] == pytest.approx(rise / 2e-6, abs=1e-6)
 
 
-def test_stacked_networks_do_not_influence_each_other():
-    stack, halves = np.stack([WEIGHTS, network.random_weights(8)]), [ROWS[:35], ROWS[35:]]
-    pixels, labels = map(np.stack, zip(*map(plain.arrays, halves)))
-    slopes = network.gradient(stack, pixels, network.one_hot(labels), 1 / 35)
-    np.testing.assert_allclose(slopes, list(map(plain.mean_gradient, stack, halves)), atol=1e-12)
-
-
 def test_equal_images_get_identical_logits_in_batches_of_any_size():
     pixels, _ = plain.arrays(ROWS[:1])
     alone = network.logits(WEIGHTS, pixels)
@@ -47,12 +40,20 @@ def test_the_loss_stays_finite_for_huge_logits():
     assert network.losses(outputs, np.array([0, 1])).tolist() == [0.0, 2e9]
 
 
-@pytest.mark.parametrize("row_count", [0, 1, 32, 33, 8_193, 12_300, 70_001])
-def test_a_schedule_takes_every_row_once_in_batches_of_32(row_count):
-    batches, shares = training.schedule(np.arange(row_count) * 3)
-    assert sorted(batches[shares > 0]) == list(range(0, row_count * 3, 3))
-    assert ((shares[:-1] > 0).sum(axis=2) == 32).all()
-    assert set(shares.sum(axis=2).round(5).flat) <= {0, 1}
+@pytest.mark.parametrize("row_count", [1, 32, 33, 8_191, 8_192, 12_300])
+def test_a_shard_of_any_size_takes_one_step_per_32_rows(row_count):
+    pixels, labels = plain.arrays(ROWS)
+    places = np.arange(row_count) % len(ROWS)
+    shard = shard_of(pixels[places], labels[places], np.ones(row_count, bool))
+    state = training.averaged(training.local_epoch(Adam.starting_at(WEIGHTS), seed=1)(shard))
+    assert state.steps == -(-row_count // 32)
+
+
+def test_a_huge_pixel_is_trained_on_as_it_is():
+    rows = [ROWS[0] | {"pixel_9": 1e40}, ROWS[1] | {"pixel_9": 1e20}]
+    shard = shard_of(*plain.arrays(rows), np.ones(2, bool))
+    state = training.averaged(training.local_epoch(Adam.starting_at(WEIGHTS), seed=1)(shard))
+    np.testing.assert_allclose(10 * state.mean, plain.mean_gradient(WEIGHTS, rows), atol=1e26)
 
 
 def test_an_epoch_of_one_worker_is_plain_adam_on_its_training_rows():
@@ -63,7 +64,7 @@ def test_an_epoch_of_one_worker_is_plain_adam_on_its_training_rows():
     order = np.random.default_rng([1, 0, 0]).permutation(np.flatnonzero(trains))
     batches = [[ROWS[index] for index in order[start : start + 32]] for start in (0, 32, 64)]
     assert state.steps == 3
-    np.testing.assert_allclose(state.weights, plain.adam_path(WEIGHTS, batches)[-1], atol=1e-4)
+    np.testing.assert_allclose(state.weights, plain.adam_path(WEIGHTS, batches)[-1], atol=1e-8)
 
 
 def test_an_absurd_pixel_leaves_the_weights_finite():

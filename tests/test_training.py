@@ -1,20 +1,22 @@
 """Training on Spark against single-machine arithmetic and held-out accuracy."""
 
 import math
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from glyphtide.learning import experiments, network, shards
+from glyphtide.learning import baseline, experiments, network, shards
 from glyphtide.learning.examples import to_examples
 from glyphtide.learning.models import load_weights
-from glyphtide.learning.training import local_epoch
+from glyphtide.learning.training import local_epoch, train
 from glyphtide.plans import inputs, training
 from glyphtide.schemas import SAMPLES
 from tests import plain
 from tests.compare import dicts, tuples
-from tests.made_up import learnable_samples
+from tests.made_up import learnable_samples, sample
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +28,6 @@ def test_shards_hold_every_row_once_and_exactly(stored, monkeypatch):
     rows = learnable_samples(400)
     for row, odd_pixel in zip(rows, [0.5, -1.0, 256.0, 4e4]):
         row["pixel_3"] = odd_pixel
-    monkeypatch.setattr(shards, "SMALL_SHARD_ROWS", 4)
     monkeypatch.setattr(shards, "FAN_IN", 2)
 
     def labelled_ink(shard):
@@ -37,26 +38,39 @@ def test_shards_hold_every_row_once_and_exactly(stored, monkeypatch):
         return np.array([1, len(shard.rows), len(shard.side(held_out=False))])
 
     examples = to_examples(stored(SAMPLES, rows))
-    with shards.dealt(examples, len(rows), F.col("sample_id") < 150) as dealt:
+    with shards.dealt(examples, len(rows), F.col("sample_id") < 150, 40, wave_shards=4) as dealt:
         ink, counts = dealt.sum(labelled_ink, sizes)
+        by_wave = np.concatenate([wave.sum(sizes) for wave in dealt.waves()])
     pixels, labels = plain.arrays(rows)
     assert ink.tolist() == ((labels + 1) @ pixels).tolist()
-    assert counts.tolist() == [10, 400, 150]
+    assert counts.tolist() == by_wave.sum(axis=0).tolist() == [10, 400, 150]
+    assert by_wave[:, 0].tolist() == [4, 3, 3]
 
 
-def test_lost_shards_are_rebuilt_identically(stored):
+def test_averaging_after_each_wave_gives_an_epoch_more_steps(stored):
+    rows, losses = learnable_samples(900), []
+    examples = to_examples(stored(SAMPLES, rows))
+    for wave_shards in (6, 2):
+        with shards.dealt(examples, len(rows), F.lit(True), 150, wave_shards) as dealt:
+            ((_, weights),) = train(dealt, [network.random_weights(1)], epochs=1)
+        losses.append(plain.mean_loss(weights, rows))
+    assert losses[1] < 0.8 * losses[0]
+
+
+def test_shards_are_dealt_again_identically_and_leave_no_files(stored):
     epoch = local_epoch(network.Adam.starting_at(network.random_weights(1)), seed=1)
     examples = to_examples(stored(SAMPLES, learnable_samples(3_000)))
     with shards.dealt(examples, 3_000, F.lit(True)) as dealt:
         (before,) = dealt.sum(epoch)
-        dealt.blocks.unpersist(blocking=True)
+    with shards.dealt(examples.repartition(5), 3_000, F.lit(True)) as dealt:
         (after,) = dealt.sum(epoch)
     assert before.tolist() == after.tolist()
+    assert not any(Path(urlparse(file).path).exists() for file in dealt.blocks.inputFiles())
 
 
 @pytest.mark.parametrize("row_count", [0, 1, 10**4, 10**7, 10**12])
 def test_shards_stay_small_for_any_table(row_count):
-    assert row_count / shards.shard_count(row_count) <= shards.LARGE_SHARD_ROWS
+    assert row_count / shards.shard_count(row_count) <= shards.SHARD_ROWS
 
 
 def test_training_does_not_depend_on_the_file_layout(spark, stored, tmp_path):
@@ -84,15 +98,22 @@ def test_full_batch_descent_equals_plain_adam(spark, awkward_tables, tmp_path):
     np.testing.assert_allclose(load_weights(spark, saved), path[-1], atol=1e-8)
 
 
+def test_full_batch_fine_tuning_starts_from_the_champion(spark, small_tables):
+    rows = plain.usable(plain.table(small_tables, "digit_samples"))
+    path = plain.adam_path(inputs.main_model(spark, small_tables).serving().weights, [rows] * 15)
+    steps = dicts(training.full_batch_fine_tune(spark, small_tables))
+    assert [step["loss"] for step in steps] == pytest.approx([plain.mean_loss(w, rows) for w in path])
+
+
 def test_a_fresh_network_learns_and_reports_truthfully(spark, medium_tables, usable):
-    train = [row for row in usable if plain.trains(row["sample_id"])]
+    fitted = [row for row in usable if plain.trains(row["sample_id"])]
     test = [row for row in usable if not plain.trains(row["sample_id"])]
     curve = dicts(training.train_relu_network(spark, medium_tables))
 
     assert [point["epoch"] for point in curve] == [5, 10, 15]
     for point in curve:
-        assert (point["train_rows"], point["test_rows"]) == (len(train), len(test))
-        assert point["train_loss"] == pytest.approx(plain.mean_loss(point["weights"], train))
+        assert (point["train_rows"], point["test_rows"]) == (len(fitted), len(test))
+        assert point["train_loss"] == pytest.approx(plain.mean_loss(point["weights"], fitted))
         assert point["accuracy"] == plain.accuracy(point["weights"], test)
     assert curve[-1]["accuracy"] >= 0.94
 
@@ -124,3 +145,12 @@ def test_a_warm_start_begins_as_the_champion_and_both_starts_learn(spark, medium
 def test_the_mllib_baseline_recognises_most_digits(spark, small_tables):
     digits = dicts(training.perceptron_baseline_recall(spark, small_tables))
     assert len(digits) == 10 and np.mean([digit["recall"] for digit in digits]) > 0.7
+
+
+def test_the_mllib_baseline_counts_repeats_and_continues_from_a_model(stored):
+    # One image, mostly labelled 3 and once each with the other digits.
+    rows = stored(SAMPLES, [sample(n, label=n if n < 10 else 3) for n in range(100)])
+    first = baseline.fit(rows, iterations=2)
+    second = baseline.fit(rows, iterations=15, start=first)
+    assert second.summary().objectiveHistory[0] == pytest.approx(first.summary().objectiveHistory[-1])
+    assert second.summary().predictions.first().probability[3] == pytest.approx(0.91, abs=0.02)
