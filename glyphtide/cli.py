@@ -2,10 +2,10 @@
 
 import argparse
 import json
+import logging
 import signal
 import sys
 import threading
-import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -37,12 +37,10 @@ _INGEST_KINDS = {"all": Ingest, "valid": ValidatingIngest, "distinct": Deduplica
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish randomly drawn images to the topic."""
-    # The last message is produced now, so that none lies in the future.
-    first_produce_time = time.time() - (args.count - 1) * args.interval
-    images, topic = _images(spark, args.images), _pipeline(spark, args).topic
-    publishing.publish_images(
-        images, topic, args.count, first_produce_time, args.interval, args.seed
-    )
+    sender = publishing.Sender(_images(spark, args.images), _pipeline(spark, args).topic, args.seed)
+    default_interval = 1 if args.count is None else 0
+    with _stop_request() as stop:
+        sender.run(args.count, default_interval if args.interval is None else args.interval, stop)
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -50,12 +48,13 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     start = args.start
     if isinstance(start, dict):
         start = from_tuples(spark, START_OFFSETS, start.items())
-    job = _pipeline(spark, args).ingest(start, args.max_records)
+    pipeline = _pipeline(spark, args)
+    job = pipeline.ingest(start, args.max_records)
     if args.once:
         job.drain()
     else:
         with _stop_request() as stop, job.running(args.interval) as query:
-            _wait(stop, query)
+            _wait(stop, pipeline, query)
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
@@ -98,8 +97,9 @@ def bootstrap(spark: SparkSession, args: Arguments) -> None:
 
 def learn(spark: SparkSession, args: Arguments) -> None:
     """Ingest and retrain together, without end."""
-    with _stop_request() as stop, _pipeline(spark, args).learning() as queries:
-        _wait(stop, *queries)
+    pipeline = _pipeline(spark, args)
+    with _stop_request() as stop, pipeline.learning(args.interval) as queries:
+        _wait(stop, pipeline, *queries)
 
 
 def versions(spark: SparkSession, args: Arguments) -> None:
@@ -134,6 +134,16 @@ def rebuild(spark: SparkSession, args: Arguments) -> None:
         pipeline.rebuild()
 
 
+def inventory(spark: SparkSession, args: Arguments) -> None:
+    """Count what the topic, the table and the registry hold."""
+    _show(_pipeline(spark, args).inventory())
+
+
+def reset(spark: SparkSession, args: Arguments) -> None:
+    """Start over with an empty topic, table and registry. The old files stay where they are."""
+    _pipeline(spark, args).reset(args.keep_topic)
+
+
 def job(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made job over a folder of exported tables."""
     result = JOBS[args.name](spark, args.data_dir)
@@ -156,9 +166,10 @@ def _stop_request() -> Iterator[threading.Event]:
             signal.signal(number, handler)
 
 
-def _wait(stop: threading.Event, *queries: StreamingQuery) -> None:
-    """Wait for ``stop``, or raise the error of a query that fails before."""
-    while not stop.wait(1):
+def _wait(stop: threading.Event, pipeline: Pipeline, *queries: StreamingQuery) -> None:
+    """Wait for ``stop`` or a reset, or raise the error of a query that fails before."""
+    folder = pipeline.folder
+    while not stop.wait(1) and pipeline.folder == folder:
         for query in queries:
             if error := query.exception():
                 raise error
@@ -252,8 +263,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = add(publish, pipeline)
     option("--images", required=True, help="a Parquet table of image_id, pixels and label")
-    option("--count", type=int, required=True, help="the number of messages")
-    option("--interval", type=float, default=1.0, help="seconds between their produce times")
+    option("--count", type=int, help="the number of messages (default: without end)")
+    option("--interval", type=float, help="seconds between them (default: 0, or 1 without end)")
     option("--seed", type=int, default=DEFAULT_SEED, help="the same seed repeats the draws")
 
     option = add(ingest, pipeline)
@@ -278,11 +289,15 @@ def build_parser() -> argparse.ArgumentParser:
     option("--max-rows", type=int, help="take only about this many of the oldest new rows")
 
     add(bootstrap, pipeline)
-    add(learn, pipeline)
+    option = add(learn, pipeline)
+    option("--interval", type=float, default=0, help="the least seconds between training rounds")
     add(versions, pipeline, model, limit)
     add(score, pipeline, table, model)("--output", required=True, help="where to write")
     add(compact, pipeline)("--report", action="store_true", help="show totals and files per date")
     add(rebuild, pipeline, table)
+    add(inventory, pipeline)
+    option = add(reset, pipeline)
+    option("--keep-topic", action="store_true", help="ingest the topic again instead of emptying it")
 
     listing = [f"  {name}\n      {run.__doc__.splitlines()[0]}" for name, run in JOBS.items()]
     epilog = "\n".join(["jobs:", *listing])
@@ -296,6 +311,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out one command, and return the exit status. Ctrl+C stops an endless one cleanly."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"glyphtide {args.command.__name__}")
     try:
         args.command(spark, args)

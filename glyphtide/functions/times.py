@@ -24,6 +24,9 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # Sender clocks beyond this many epoch seconds (the year 2096) are taken to be broken.
 LATEST_PLAUSIBLE_SECONDS = 4e9
 
+# Whole days from just before the year 1 to 1970.
+_EVENT_TIME_SHIFT = 719_163 * DAY
+
 _WATERMARK_TEXT = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
@@ -42,6 +45,16 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit(to_micros(moment)))
 
 
+def to_event_time(time: ColumnOrName) -> Column:
+    """``time`` moved ahead by whole days. Spark's streams drop event times up to 1970 as late."""
+    return F.timestamp_micros(F.unix_micros(time) + _EVENT_TIME_SHIFT)
+
+
+def from_event_time(time: ColumnOrName) -> Column:
+    """The inverse of ``to_event_time``."""
+    return F.timestamp_micros(F.unix_micros(time) - _EVENT_TIME_SHIFT)
+
+
 def floor_time(time: ColumnOrName, length: int) -> Column:
     """The start of the epoch-aligned period of ``length`` microseconds that holds ``time``."""
     return F.timestamp_micros(floor_to(F.unix_micros(time), length))

@@ -1,58 +1,108 @@
 """Turning an image collection into a sequence of messages."""
 
-from pyspark.sql import DataFrame
+import math
+import threading
+import time
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glyphtide.functions.draws import DEFAULT_SEED, draw
 from glyphtide.functions.pixels import is_image_array, unpack_pixels
+from glyphtide.functions.times import SECOND
 from glyphtide.operators import ordered
+from glyphtide.sources.scratch import materialize
 from glyphtide.sources.topics import Topic
 
+# An endless sender that never pauses publishes this many messages at a time.
+_MESSAGES_PER_BURST = 1_000_000
+
 
 def valid_images(images: DataFrame) -> DataFrame:
     """The images that can be sent: exactly 64 finite pixels and a label."""
     return images.where(F.col("label").isNotNull() & is_image_array("pixels"))
 
 
-def resample(slots: DataFrame, slot_count: int, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def resample(
+    slots: DataFrame, slot_count: int, count: int, seed: int = DEFAULT_SEED, skip: int = 0
+) -> DataFrame:
     """Exactly ``count`` uniform draws with replacement, numbered by ``draw_no`` from 0.
 
     Each draw picks one of the rows by its ``slot``. Slots are hit evenly, so no join key is hot.
+    The draws follow the first ``skip`` of the seed's sequence, and are independent of those.
     """
     if count > 0 and slot_count == 0:
         raise ValueError("there are no rows to draw from")
-    picked = F.pmod(draw("resample", seed, "id"), F.lit(max(slot_count, 1))).alias("slot")
+    drawn = draw("resample", seed, F.col("id") + skip)
+    picked = F.pmod(drawn, F.lit(max(slot_count, 1))).alias("slot")
     draws = slots.sparkSession.range(count).select(F.col("id").alias("draw_no"), picked)
     return draws.join(slots, "slot").drop("slot")
 
 
-def publish_images(
-    images: DataFrame,
-    topic: Topic,
-    count: int,
-    first_produce_time: float,
-    interval: float = 1.0,
-    seed: int = DEFAULT_SEED,
-) -> None:
-    """Publish ``count`` randomly drawn images as JSON in UTF-8, each keyed by its ``image_id``.
+def sending_time() -> Column:
+    """The executor's clock as each row passes, in epoch seconds.
 
-    Their produce times start at ``first_produce_time`` epoch seconds and lie ``interval`` apart.
-    An image is turned into text once, however often it is drawn.
+    Spark's own clock stands still during a query, which would make equal images look like resends.
     """
-    valid = valid_images(images)
-    population = valid.count()
-    image_fields = ", ".join([*unpack_pixels("pixels"), "label"])
-    slots = ordered.with_random_slots(valid, "image_id", population, seed).selectExpr(
-        "slot", "image_id", f"binary(to_json(struct({image_fields}))) AS image"
-    )
-    produced = F.col("draw_no") * float(interval) + float(first_produce_time)
-    opening = F.concat(F.lit('{"produce_timestamp":'), produced.cast("string"), F.lit(","))
-    # The opening takes the place of the image's own first brace.
-    value = F.overlay("image", opening.cast("binary"), pos=1, len=1)
-    topic.publish(
-        resample(slots, population, count, seed).select(
-            F.col("draw_no").alias("message_no"),
-            F.col("image_id").cast("string").cast("binary").alias("msg_key"),
-            value.alias("msg_value"),
+    now = F.reflect(F.lit("java.time.Instant"), F.lit("now")).cast("timestamp")
+    return F.unix_micros(now) / SECOND
+
+
+def evenly_spaced(first_produce_time: float, interval_seconds: float = 1.0) -> Column:
+    """Produce times for ``Sender.send`` that are the same in every run."""
+    return F.col("draw_no") * float(interval_seconds) + float(first_produce_time)
+
+
+class Sender:
+    """Publishes randomly drawn images as JSON in UTF-8, each keyed by its ``image_id``.
+
+    The images are read, numbered and turned into text once, however often they are drawn. Draws go
+    on from the number of records that the topic has had, so a second run doesn't repeat the first.
+    """
+
+    def __init__(self, images: DataFrame, topic: Topic, seed: int = DEFAULT_SEED):
+        image_fields = ", ".join([*unpack_pixels("pixels"), "label"])
+        as_json = f"binary(to_json(struct({image_fields}))) AS image"
+        encoded = materialize(valid_images(images).selectExpr("image_id", as_json))
+        self.population = encoded.count()
+        self._slots = ordered.with_random_slots(encoded, "image_id", self.population, seed)
+        self._drawn = topic.end_offsets().agg(F.sum("end_offset")).first()[0] or 0
+        self._topic = topic
+        self._seed = seed
+
+    def send(self, count: int, produced: Column | None = None) -> None:
+        """Publish ``count`` messages at once, stamped with the time of sending.
+
+        ``produced`` gives other produce times, and may use ``draw_no``, which counts from 0.
+        """
+        produced = sending_time() if produced is None else produced
+        opening = F.concat(F.lit('{"produce_timestamp":'), produced.cast("string"), F.lit(","))
+        # The opening takes the place of the image's own first brace.
+        value = F.overlay("image", opening.cast("binary"), pos=1, len=1)
+        self._topic.publish(
+            resample(self._slots, self.population, count, self._seed, self._drawn).select(
+                F.col("draw_no").alias("message_no"),
+                F.col("image_id").cast("string").cast("binary").alias("msg_key"),
+                value.alias("msg_value"),
+            )
         )
-    )
+        self._drawn += count
+
+    def run(
+        self, limit: int | None, interval_seconds: float = 0, stop: threading.Event | None = None
+    ) -> None:
+        """Send one message per interval, until ``limit`` have been sent or ``stop`` is set.
+
+        The messages that fall due during one write go out together in the next.
+        """
+        if (limit or 0) < 0 or interval_seconds < 0:
+            raise ValueError("neither the limit nor the interval can be negative")
+        stop, started, sent = stop or threading.Event(), time.monotonic(), 0
+        while sent != limit and not stop.wait(started + sent * interval_seconds - time.monotonic()):
+            if interval_seconds:
+                due = max(1, math.floor((time.monotonic() - started) / interval_seconds) + 1 - sent)
+            else:
+                due = limit or _MESSAGES_PER_BURST
+            count = due if limit is None else min(due, limit - sent)
+            self.send(count)
+            sent += count

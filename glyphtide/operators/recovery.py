@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from glyphtide.functions.numeric import is_finite
 from glyphtide.functions.pixels import FINGERPRINT, message_fingerprint
+from glyphtide.operators import ordered
 from glyphtide.operators.messages import parse_records, stamp
 from glyphtide.schemas import INGESTED_SAMPLES, RECORD_POSITION
 from glyphtide.sources.sample_table import SampleTable
 from glyphtide.sources.scratch import materialize
 
+# Above this id, there is room below for the sparse row numbers of any number of tasks.
+_ROOMY_ID = -(2**62)
+
 
 def rebuild(records: DataFrame, target: SampleTable) -> None:
     """Make ``target`` hold one row per record, as if each was ingested when it was appended."""
@@ -31,6 +35,12 @@ def _timed_messages(records: DataFrame) -> DataFrame:
     return messages.where(is_finite("produce_timestamp")).select("*", *message_fingerprint())
 
 
+def stored_records(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The positions of the timed records whose message some stored row holds."""
+    copies = _timed_messages(records).select(*FINGERPRINT, *RECORD_POSITION)
+    return copies.join(_stored_messages(stored), FINGERPRINT, "left_semi").select(*RECORD_POSITION)
+
+
 def lag_by_partition(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Per partition, how many timed records have no stored row, and which of them came first."""
     copies = _timed_messages(records).select(*FINGERPRINT, *RECORD_POSITION, "broker_timestamp")
@@ -70,13 +80,25 @@ def backfill(records: DataFrame, stored: DataFrame, target: SampleTable) -> Data
     """Make ``target`` hold the ``stored`` rows and the messages they lack; return the latter.
 
     ``target`` is either the table that ``stored`` was read from, with its ingest stopped, or a
-    new one. Inserted rows get ids below 0 and below every stored id, so they can't meet the
-    non-negative ids that a later ingest hands out.
+    new one. Inserted rows get unused ids below 0, so they can't meet the non-negative ids that a
+    later ingest hands out.
     """
-    (lowest_id,) = stored.agg(F.least(F.min("sample_id"), F.lit(0))).first()
-    unused_id = lowest_id - 1 - F.monotonically_increasing_id()
-    missing = stamp(missing_messages(records, stored)).withColumn("sample_id", unused_id)
+    missing = _with_unused_ids(stamp(missing_messages(records, stored)), stored)
     # The checkpoint pins ids and ingest time, which would differ if computed again.
     inserted = materialize(missing.select(*INGESTED_SAMPLES))
     target.replace(stored.unionByName(inserted, allowMissingColumns=True))
     return inserted
+
+
+def _with_unused_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Number the rows below all stored ids or, if there is no room there, in the gaps below 0."""
+    taken = stored.select("sample_id").where("sample_id < 0")
+    lowest_id, n_taken = taken.agg(F.coalesce(F.min("sample_id"), F.lit(0)), F.count("*")).first()
+    if lowest_id > _ROOMY_ID:
+        return rows.withColumn("sample_id", lowest_id - 1 - F.monotonically_increasing_id())
+
+    place = {"place": ordered.row_number()}
+    queued = ordered.scan(rows.drop("sample_id"), place, order=list(RECORD_POSITION))
+    candidates = rows.sparkSession.range(-(queued.count() + n_taken), 0).toDF("sample_id")
+    gaps = ordered.scan(candidates.join(taken, "sample_id", "left_anti"), place, order=["sample_id"])
+    return queued.join(gaps, "place")

@@ -5,16 +5,20 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from glyphtide.functions.pixels import is_usable
 from glyphtide.learning.registry import Registry
 from glyphtide.learning.trainer import Challenger, Trainer
 from glyphtide.operators import recovery
-from glyphtide.schemas import RECORDS
+from glyphtide.schemas import PRODUCTION, RECORDS
+from glyphtide.sources.commits import CommitLog
 from glyphtide.sources.sample_table import SampleTable
 from glyphtide.sources.scratch import broadcast_if_small
 from glyphtide.sources.topics import START_OFFSETS, Topic
 from glyphtide.streaming.ingest import Ingest, StartFrom
+from glyphtide.streaming.job import stop_jobs_under
 from glyphtide.streaming.live_monitor import LiveMonitor
 from glyphtide.streaming.retraining import Retraining
 
@@ -23,9 +27,8 @@ from glyphtide.streaming.retraining import Retraining
 class Pipeline:
     """The stored table, registry, monitor reports and checkpoints that belong to one topic.
 
-    To start afresh, use a new ``root``: the topic is read again from its earliest record, and the
-    old pipeline stays intact until someone decides to delete it. ``history`` names an existing
-    table whose rows count as stored, without being copied.
+    ``history`` names an existing table whose rows count as stored, without being copied, until
+    the pipeline is reset.
     """
 
     topic: Topic
@@ -33,25 +36,31 @@ class Pipeline:
     ingest_kind: type[Ingest] = Ingest
     history: str | None = None
 
+    @property
+    def folder(self) -> str:
+        """Where everything is kept: the root itself, or the folder made by the latest reset."""
+        return self._resets.newest_folder() or self.root
+
     @property
     def table(self) -> SampleTable:
         """The stored table."""
-        path = f"{self.root}/samples"
-        return SampleTable(self.topic.spark, path, self.ingest_kind.SCHEMA, self.history)
+        folder = self.folder
+        history = self.history if folder == self.root else None
+        return SampleTable(self.topic.spark, f"{folder}/samples", self.ingest_kind.SCHEMA, history)
 
     @property
     def registry(self) -> Registry:
         """The model registry."""
-        return Registry(self.topic.spark, f"{self.root}/registry")
+        return Registry(self.topic.spark, f"{self.folder}/registry")
 
     @property
     def monitor(self) -> LiveMonitor:
         """The monitor of topic and table."""
-        return LiveMonitor(self.topic, self.table, f"{self.root}/monitor")
+        return LiveMonitor(self.topic, self.table, f"{self.folder}/monitor")
 
     def ingest(self, start_from: StartFrom = "earliest", max_records: int | None = None) -> Ingest:
         """The job that streams the topic into the table."""
-        folder = f"{self.root}/ingest"
+        folder = f"{self.folder}/ingest"
         return self.ingest_kind(self.topic, self.table, folder, start_from, max_records)
 
     def bootstrap(self) -> Challenger | None:
@@ -61,11 +70,16 @@ class Pipeline:
         return trainer.run_round(self.table.read())
 
     @contextmanager
-    def learning(self) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
-        """Keep ingesting and retraining during the block. Yields those two queries."""
-        retraining = Retraining(self.table, Trainer(self.registry), f"{self.root}/retraining")
-        with self.ingest().running() as ingest_query, retraining.running() as retraining_query:
-            yield ingest_query, retraining_query
+    def learning(
+        self, interval_seconds: float = 0
+    ) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
+        """Keep ingesting during the block, and retrain at most once per interval.
+
+        Yields those two queries.
+        """
+        retraining = Retraining(self.table, Trainer(self.registry), f"{self.folder}/retraining")
+        with self.ingest().running() as ingesting, retraining.running(interval_seconds) as training:
+            yield ingesting, training
 
     def rebuild(self) -> None:
         """Fill this new pipeline from the retained records, keeping their broker times."""
@@ -75,6 +89,37 @@ class Pipeline:
         """Fill this new pipeline from a table that lost its checkpoint, plus what that lacks."""
         self._preload(lambda records: recovery.backfill(records, damaged.read(), self.table))
 
+    def inventory(self) -> DataFrame:
+        """One row that counts what the topic, the table and the registry hold."""
+        model = self.registry.model()
+        champions = model.versions().where(F.col("stage") == PRODUCTION)
+        others = {
+            "produced": self.topic.end_offsets().agg(F.coalesce(F.sum("end_offset"), F.lit(0))),
+            "run_count": model.runs.agg(F.count("*")),
+            "version_count": model.all_versions.agg(F.count("*")),
+            "weights_count": model.weights.agg(F.count("*")),
+            "champion_version": champions.agg(F.max("version_no")),
+        }
+        stored = self.table.read().agg(
+            F.count("*").alias("persisted"), F.count_if(is_usable()).alias("usable_rows")
+        )
+        return stored.withColumns({name: figure.scalar() for name, figure in others.items()})
+
+    def reset(self, keep_topic: bool = False) -> None:
+        """Stop the pipeline's streams, and start over with no records, rows, runs or models.
+
+        Nothing is deleted: the pipeline moves to a new folder, so a reset can be repeated, and the
+        old state can still be inspected. A kept topic is ingested again from its earliest record.
+        """
+        stop_jobs_under(self.topic.spark, self.root)
+        if not keep_topic:
+            self.topic.clear()
+        self._resets.add_empty()
+
+    @property
+    def _resets(self) -> CommitLog:
+        return CommitLog(self.topic.spark, f"{self.root}/resets")
+
     def _preload(self, load: Callable[[DataFrame], object]) -> None:
         """Have ``load`` store the records so far, and start the ingest exactly behind them."""
         if self.ingest_kind is not Ingest:

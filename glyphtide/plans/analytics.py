@@ -26,6 +26,12 @@ def sql_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _canned(spark, data_dir, "summary")
 
 
+@tuned
+def sql_sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quickest look at the stored table: any twenty of its rows."""
+    return SqlConsole(inputs.sample_table(spark, data_dir)).run("sample")
+
+
 @tuned
 def sql_free_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A caller's own query with parameters: the slowest sevens that took over five seconds."""

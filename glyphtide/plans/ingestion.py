@@ -5,11 +5,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glyphtide.functions.pixels import pack_pixels
 from glyphtide.functions.times import instant
 from glyphtide.operators import incremental, messages, offsets, publishing, recovery
 from glyphtide.pipeline import Pipeline
 from glyphtide.plans import inputs
-from glyphtide.schemas import INGESTED_SAMPLES, RECORD_POSITION
+from glyphtide.schemas import INGEST_STAMP, INGESTED_SAMPLES, RECORD_POSITION
 from glyphtide.session import tuned
 from glyphtide.sources.parquet import read_table
 from glyphtide.sources.replay import DEFAULT_SLICES
@@ -24,13 +25,18 @@ FIRST_PRODUCE_TIME = 1_741_564_800
 _IDENTIFYING_FIELDS = ["label", "produce_timestamp"]
 
 
+def _bulk_topic(spark: SparkSession) -> FolderTopic:
+    """A new topic with large files, for readers that don't bound their micro-batches."""
+    return FolderTopic(spark, new_workspace(spark, "topic"), segment_records=1_000_000)
+
+
 @tuned
 def publish_image_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish twice as many random draws as there are valid images, and read the topic back."""
     images = read_table(spark, data_dir, "digit_images")
-    topic = FolderTopic(spark, new_workspace(spark, "topic"))
-    count = 2 * publishing.valid_images(images).count()
-    publishing.publish_images(images, topic, count, FIRST_PRODUCE_TIME)
+    topic = _bulk_topic(spark)
+    sender = publishing.Sender(images, topic)
+    sender.send(2 * sender.population, publishing.evenly_spaced(FIRST_PRODUCE_TIME))
 
     message_no = F.col("msg_offset") * topic.partitions + F.col("partition_id")
     return topic.read().select(
@@ -41,6 +47,21 @@ def publish_image_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tuned
+def publish_while_ingesting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run a sender twice beside a running ingest, with real times; give the stored table."""
+    images = read_table(spark, data_dir, "digit_images")
+    pipeline = Pipeline(_bulk_topic(spark), new_workspace(spark, "pipeline"))
+    with pipeline.ingest().running() as ingest:
+        sender = publishing.Sender(images, pipeline.topic)
+        for _ in range(2):
+            sender.run(limit=sender.population)
+            ingest.processAllAvailable()
+    return pipeline.table.read().select(
+        *RECORD_POSITION, pack_pixels().alias("pixels"), *_IDENTIFYING_FIELDS, *INGEST_STAMP
+    )
+
+
 @tuned
 def rebuild_table_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new stored table from all retained records, in one batch job.
@@ -63,8 +84,9 @@ def ingest_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = inputs.image_topic(spark, data_dir).read()
     appended = F.unix_micros("broker_timestamp")
-    (midpoint,) = records.agg(F.shiftright(F.min(appended) + F.max(appended), 1)).first()
-    replay, topic = inputs.in_broker_order(records, cuts=[midpoint or 0])
+    middle = F.shiftright(F.min(appended) + F.max(appended), 1)
+    midpoint, record_count = records.agg(middle, F.count("*")).first()
+    replay, topic = inputs.in_broker_order(records, [midpoint or 0], record_count)
     job = Pipeline(topic, new_workspace(spark, "ingest")).ingest()
 
     start_no = F.lit(1)
@@ -92,16 +114,12 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 @tuned
 def ingest_from_given_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start an ingest at the last polled offsets, and drain the rest in bounded micro-batches."""
-    records = inputs.image_topic(spark, data_dir).read()
+    exported = inputs.image_topic(spark, data_dir)
     start = offsets.last_polled(inputs.image_topic_polls(spark, data_dir))
     workspace = new_workspace(spark, "ingest")
 
-    # The export's files can be of any size, so the topic is mirrored into files that fit a batch.
-    max_records = max(1, math.ceil(records.count() / DEFAULT_SLICES))
-    segment_records = min(FolderTopic.segment_records, math.ceil(max_records / 8))
-    topic = FolderTopic(spark, f"{workspace}/topic", segment_records=segment_records)
-    topic.mirror(records)
-
+    max_records = max(1, math.ceil(exported.read().count() / DEFAULT_SLICES))
+    topic = exported.split(max_records, f"{workspace}/topic")
     job = Pipeline(topic, workspace).ingest(start, max_records)
     job.drain()
     return (

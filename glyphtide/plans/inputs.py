@@ -67,15 +67,16 @@ def in_ingest_order(samples: DataFrame, prepare: Callable[[DataFrame], DataFrame
 
 
 def in_broker_order(
-    records: DataFrame, cuts: list[int] | None = None
+    records: DataFrame, cuts: list[int] | None = None, record_count: int | None = None
 ) -> tuple[Replay, FolderTopic]:
     """A replay of records in the order in which they were appended, and the topic that it fills."""
     slices = DEFAULT_SLICES if cuts is None else len(cuts) + 1
-    rows_per_file = max(_share_of_a_core(records, slices), _FEWEST_RECORDS_PER_FILE)
+    rows_per_file = max(_share_of_a_core(records, slices, record_count), _FEWEST_RECORDS_PER_FILE)
     replay = Replay(records, F.unix_micros("broker_timestamp"), cuts, rows_per_file)
     return replay, FolderTopic(records.sparkSession, replay.inbox)
 
 
-def _share_of_a_core(rows: DataFrame, slices: int) -> int:
+def _share_of_a_core(rows: DataFrame, slices: int, row_count: int | None = None) -> int:
     """The size of file at which every core gets one from each slice."""
-    return math.ceil(rows.count() / (slices * rows.sparkSession.sparkContext.defaultParallelism))
+    row_count = rows.count() if row_count is None else row_count
+    return math.ceil(row_count / (slices * rows.sparkSession.sparkContext.defaultParallelism))

@@ -1,9 +1,11 @@
 """Streaming jobs, run to the end of a replay of the tables."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphtide.functions.times import EPOCH, instant
+from glyphtide.functions.times import EPOCH, to_micros
 from glyphtide.operators import incremental
 from glyphtide.pipeline import Pipeline
 from glyphtide.plans import inputs
@@ -13,7 +15,7 @@ from glyphtide.sources.replay import Replay, even_cuts
 from glyphtide.sources.scratch import new_workspace
 from glyphtide.streaming.aggregates import IngestWindows, LabelCounts, RecentLatency
 from glyphtide.streaming.champions import CurrentChampions
-from glyphtide.streaming.delivery import DeliveryLegs
+from glyphtide.streaming.delivery import DeliveryLegs, hot_messages
 from glyphtide.streaming.online import OnlineLearner, to_learn_from
 from glyphtide.streaming.predictions import MessagePredictions
 from glyphtide.streaming.sessions import IngestSessions
@@ -98,15 +100,13 @@ def stream_delivery_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency split into the way to the broker and the wait from there to the table."""
     records = inputs.image_topic(spark, data_dir).read()
     columns = ["sample_id", "label", "produce_timestamp", "ingest_timestamp"]
-    # A row is stored after its record, so those older than all retained records can have no match.
-    retained_from = records.agg(F.min("broker_timestamp")).scalar()
-    stored = inputs.samples(spark, data_dir).select(*columns)
-    rows = stored.where(F.col("ingest_timestamp") >= retained_from)
+    rows = inputs.samples(spark, data_dir).select(*columns)
 
     cuts = even_cuts(records, F.unix_micros("broker_timestamp"))
     record_replay, topic = inputs.in_broker_order(records, cuts)
     row_replay = Replay(rows, F.unix_micros("ingest_timestamp"), cuts)
-    job = DeliveryLegs(topic.stream(), row_replay.stream(), new_workspace(spark, "delivery"))
+    folder = new_workspace(spark, "delivery")
+    job = DeliveryLegs(topic.stream(), row_replay.stream(), folder, hot_messages(rows))
     job.follow(record_replay, row_replay)
     return job.read()
 
@@ -134,23 +134,28 @@ def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
-def _resume_pipeline(spark: SparkSession, data_dir: str) -> tuple[Pipeline, Replay]:
-    """A pipeline that continues the stored table, and a replay of the records appended since."""
-    samples = inputs.samples(spark, data_dir)
-    stored_until = instant(incremental.latest_ingest(samples) or EPOCH)
+def _resume_pipeline(spark: SparkSession, data_dir: str) -> tuple[Pipeline, Iterator[int]]:
+    """A pipeline that continues the stored table, and the steps in which its topic fills up.
+
+    The topic starts with the records appended before the table's last row. The ingest reads these
+    too, and stores those whose message the table lacks. All later records arrive step by step.
+    """
     records = inputs.image_topic(spark, data_dir).read()
-    is_new = F.col("broker_timestamp") > stored_until
-    replay, topic = inputs.in_broker_order(records.where(is_new))
+    stopped = to_micros(incremental.latest_ingest(inputs.samples(spark, data_dir)) or EPOCH)
+    cuts = [max(cut, stopped) for cut in even_cuts(records, F.unix_micros("broker_timestamp"))]
+    replay, topic = inputs.in_broker_order(records, [stopped, *cuts])
+    arrivals = replay.arrivals()
+    next(arrivals)
     history = table_path(data_dir, "digit_samples")
-    return Pipeline(topic, new_workspace(spark, "pipeline"), history=history), replay
+    return Pipeline(topic, new_workspace(spark, "pipeline"), history=history), arrivals
 
 
 @tuned
 def monitor_live_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of a monitor that runs while an ingest catches up with the topic."""
-    pipeline, replay = _resume_pipeline(spark, data_dir)
+    pipeline, arrivals = _resume_pipeline(spark, data_dir)
     with pipeline.monitor.in_background(), pipeline.ingest().running() as ingest:
-        for _ in replay.arrivals():
+        for _ in arrivals:
             ingest.processAllAvailable()
     return pipeline.monitor.read()
 
@@ -158,10 +163,10 @@ def monitor_live_loop(spark: SparkSession, data_dir: str) -> DataFrame:
 @tuned
 def self_running_promotion_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let ingest and trainer run together until the topic is used up; give the model's versions."""
-    pipeline, replay = _resume_pipeline(spark, data_dir)
+    pipeline, arrivals = _resume_pipeline(spark, data_dir)
     pipeline.registry.load(inputs.main_model(spark, data_dir))
     with pipeline.learning() as queries:
-        for _ in replay.arrivals():
+        for _ in arrivals:
             for query in queries:
                 query.processAllAvailable()
     return pipeline.registry.model().lineage().drop("run_id")

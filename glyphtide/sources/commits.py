@@ -55,6 +55,14 @@ class CommitLog:
         if not files.move_folder(self.spark, staging, self.folder(number)) and not is_repeatable:
             raise ConcurrentWriteError(f"{self.folder(number)} was written by someone else")
 
+    def add_empty(self) -> None:
+        """Commit a folder with nothing in it."""
+        self.commit(lambda folder, _: files.make_folder(self.spark, folder))
+
+    def newest_folder(self) -> str | None:
+        """The folder of the last commit, if there is one."""
+        return next(map(self.folder, reversed(self.numbers())), None)
+
 
 class _CommittedTable:
     def __init__(self, spark: SparkSession, path: str, schema: Schema):

@@ -4,7 +4,8 @@ A given schema spares Spark the job that infers one. It also makes the result in
 which file is listed first: columns that older files lack are simply null for their rows.
 """
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Collection, Iterable, Mapping
 from typing import Any
 
 import pyarrow as pa
@@ -33,6 +34,25 @@ def read_or_empty(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
+def read_files(spark: SparkSession, path: str, names: Collection[str], schema: Schema) -> DataFrame:
+    """Some files of the table at ``path``, named as by ``files.files_read``."""
+    if not names:
+        return from_rows(spark, schema, [])
+    literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path.rstrip("/") + name) for name in sorted(names)]
+    return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*literal)
+
+
+def stream_files(spark: SparkSession, path: str, schema: Schema, **options: int) -> DataFrame:
+    """A stream of the one file at ``path``, or of all files that are or will be under it."""
+    if files.is_file(spark, path):
+        # File streams take a folder or a pattern, so a single file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    else:
+        files.make_folder(spark, path)
+    reader = spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, **options)
+    return reader.parquet(path)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and read it back. Fails rather than replace anything at ``path``."""
     rows.write.mode("errorifexists").parquet(path)

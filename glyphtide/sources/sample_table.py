@@ -1,33 +1,24 @@
 """The stored table: one row per ingested message."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from glyphtide.functions.times import from_micros, ingest_date, instant, utc_date
+from glyphtide.functions.times import ingest_date, instant, utc_date
 from glyphtide.schemas import INGEST_DATE, INGESTED_SAMPLES, Schema, ddl
 from glyphtide.sources import files
 from glyphtide.sources.commits import AppendTable, CommitLog
-from glyphtide.sources.parquet import from_tuples, read_or_empty
+from glyphtide.sources.parquet import from_tuples, read_files, read_or_empty, stream_files
 
-# A rewrite covers the ingest up to ``cutoff``, in epoch microseconds. Readers take it together
-# with the earlier rewrites from number ``base`` on, or with all and the history if that is null.
-_EXTENT = {"cutoff": "bigint", "base": "bigint"}
-_EXTENT_FOLDER = "_extent/rows"
-
-
-class _Snapshot(NamedTuple):
-    """All rows, those of them that no rewrite covers, and the extent of the newest rewrite."""
-
-    rows: DataFrame
-    ingested: DataFrame
-    cutoff: int | None
-    base: int | None
+# Beside its rows, a rewrite lists the ingested files that it stands in for.
+_COVERED = {"file": "string"}
+_COVERED_FOLDER = "_covered/files"
+# It also holds a folder named after the latest rewrite that replaced the whole table, if any has.
+_BASE_FOLDER = "_base"
 
 
 @dataclass(frozen=True)
@@ -36,8 +27,8 @@ class SampleTable:
 
     The ingest's files lie directly under ``path``, in folders by UTC ingest date; any other
     Parquet file or folder with the same columns can be read too. A rewrite leaves those files
-    alone. It publishes new files for the rows so far, and readers take these plus whatever was
-    ingested later. So the ingest keeps running while the table is compacted.
+    alone. It publishes new files and names the ones that they replace, and readers take these plus
+    all other ingested files, whatever their times. So the ingest keeps running during a compaction.
 
     ``history`` names an older, finished table that this one continues. It is read where it lies.
     """
@@ -61,13 +52,44 @@ class SampleTable:
 
         They come with their ``ingest_date``, so that a filter on it skips whole folders.
         """
-        return self._snapshot().rows
+        numbers = self._rewrite_numbers()
+        base = self._base(numbers)
+        if numbers:
+            folders = [self._rewrites.folder(number) for number in numbers if number >= (base or 0)]
+            reader = self.spark.read.option("basePath", self._rewrites.path)
+            rewritten = self._dated(reader.schema(ddl(self.schema)).parquet(*folders))
+            rows = rewritten.union(self._read_files(self._uncovered_files(numbers)))
+        else:
+            rows = self._dated(read_or_empty(self.spark, self.path, self.schema))
+        if self.history is not None and base is None:
+            rows = self.older().read().union(rows)
+        return rows
+
+    def older(self) -> "SampleTable":
+        """The table at ``history``."""
+        table = SampleTable(self.spark, self.history, self.schema)
+        if not table.exists():
+            raise FileNotFoundError(f"there is no stored table at {self.history}")
+        return table
+
+    def edition(self) -> int:
+        """A number that changes whenever the table is replaced. In between, rows are only added."""
+        base = self._base(self._rewrite_numbers())
+        return 0 if base is None else base + 1
 
     def stream(self) -> DataFrame:
-        """The rows that the ingest stores, as it commits them."""
-        files.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(ddl(self.schema)).option("recursiveFileLookup", True)
-        return reader.parquet(self.path)
+        """Every row once: first those of ``read``, then each micro-batch as it is committed.
+
+        Compactions don't disturb the stream. Its checkpoint holds for the current ``edition``.
+        """
+        numbers = self._rewrite_numbers()
+        base, rows = self._base(numbers), stream_files(self.spark, self.path, self.schema)
+        if base is not None:
+            replaced = self._covered([number for number in numbers if number <= base])
+            located = rows.withColumn("file", files.file_of_row(self.spark, self.path))
+            later = located.join(replaced, "file", "left_anti").select(*self.schema)
+            return stream_files(self.spark, self._rewrites.folder(base), self.schema).union(later)
+        return rows if self.history is None else self.older().stream().union(rows)
 
     def sink(self, samples: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once.
@@ -89,7 +111,7 @@ class SampleTable:
         """Make ``rows`` the table's whole content, in one step. The ingest must be stopped."""
 
         def fill(folder: str, number: int) -> None:
-            self._write(rows, folder, self._snapshot()._replace(base=number))
+            self._write(rows, folder, self._uncovered_files(self._rewrite_numbers()), base=number)
 
         self._rewrites.commit(fill)
 
@@ -105,9 +127,11 @@ class SampleTable:
         """
 
         def fill(folder: str, _: int) -> None:
-            old = self._snapshot()
-            self._write(arrange(old.ingested), folder, old)
-            check(old.ingested, read_or_empty(self.spark, folder, self.schema))
+            numbers = self._rewrite_numbers()
+            names = self._uncovered_files(numbers)
+            old = self._read_files(names)
+            self._write(arrange(old), folder, names, self._base(numbers))
+            check(old, read_or_empty(self.spark, folder, self.schema))
 
         self._rewrites.commit(fill)
 
@@ -119,38 +143,39 @@ class SampleTable:
     def _rewrites(self) -> CommitLog:
         return CommitLog(self.spark, f"{self.path}/_rewrites")
 
-    def _write(self, rows: DataFrame, folder: str, old: _Snapshot) -> None:
+    def _rewrite_numbers(self) -> list[int]:
+        return [] if files.is_file(self.spark, self.path) else self._rewrites.numbers()
+
+    def _write(self, rows: DataFrame, folder: str, covered: set[str], base: int | None) -> None:
         rows.select(*self.schema, ingest_date()).write.partitionBy(INGEST_DATE).parquet(folder)
-        (newest,) = old.ingested.agg(F.max(F.unix_micros("ingest_timestamp"))).first()
-        extent = (old.cutoff if newest is None else newest, old.base)
-        from_tuples(self.spark, _EXTENT, [extent]).write.parquet(f"{folder}/{_EXTENT_FOLDER}")
+        names = from_tuples(self.spark, _COVERED, [(name,) for name in covered])
+        names.coalesce(1).write.parquet(f"{folder}/{_COVERED_FOLDER}")
+        if base is not None:
+            files.make_folder(self.spark, f"{folder}/{_BASE_FOLDER}/{base}")
+
+    def _base(self, numbers: Sequence[int]) -> int | None:
+        if not numbers:
+            return None
+        marks = files.child_names(self.spark, f"{self._rewrites.folder(numbers[-1])}/{_BASE_FOLDER}")
+        return int(marks[0]) if marks else None
+
+    def _covered(self, numbers: Sequence[int]) -> DataFrame:
+        lists = [f"{self._rewrites.folder(number)}/{_COVERED_FOLDER}" for number in numbers]
+        return self.spark.read.schema(ddl(_COVERED)).parquet(*lists)
+
+    def _uncovered_files(self, numbers: Sequence[int]) -> set[str]:
+        ingested = files.files_read(read_or_empty(self.spark, self.path, self.schema), self.path)
+        if ingested and numbers:
+            ingested.difference_update(self._covered(numbers).toArrow()["file"].to_pylist())
+        return ingested
+
+    def _read_files(self, names: set[str]) -> DataFrame:
+        return self._dated(read_files(self.spark, self.path, names, self.schema))
 
     def _dated(self, rows: DataFrame) -> DataFrame:
         date = F.col(INGEST_DATE) if INGEST_DATE in rows.columns else ingest_date()
         return rows.select(*self.schema, date)
 
-    def _snapshot(self) -> _Snapshot:
-        numbers = [] if files.is_file(self.spark, self.path) else self._rewrites.numbers()
-        rows = ingested = self._dated(read_or_empty(self.spark, self.path, self.schema))
-        cutoff = base = None
-        if numbers:
-            extent = f"{self._rewrites.folder(numbers[-1])}/{_EXTENT_FOLDER}"
-            cutoff, base = self.spark.read.schema(ddl(_EXTENT)).parquet(extent).first()
-            if cutoff is not None:
-                ingested = ingested_after(ingested, from_micros(cutoff))
-            folders = [self._rewrites.folder(number) for number in numbers if number >= (base or 0)]
-            reader = self.spark.read.option("basePath", self._rewrites.path)
-            rows = self._dated(reader.schema(ddl(self.schema)).parquet(*folders)).union(ingested)
-        if self.history is not None and base is None:
-            rows = self._read_history().union(rows)
-        return _Snapshot(rows, ingested, cutoff, base)
-
-    def _read_history(self) -> DataFrame:
-        older = SampleTable(self.spark, self.history, self.schema)
-        if not older.exists():
-            raise FileNotFoundError(f"there is no stored table at {self.history}")
-        return older.read()
-
 
 def ingested_after(samples: DataFrame, moment: datetime) -> DataFrame:
     """The rows ingested strictly after ``moment``. Older folders and row groups are skipped."""

@@ -5,16 +5,18 @@ Both kinds give records in the columns of ``schemas.RECORDS``, so no job cares w
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphtide.schemas import IMAGE_TOPIC, RECORDS, ddl
 from glyphtide.sources import files
-from glyphtide.sources.parquet import from_rows, options_for
-from glyphtide.sources.scratch import broadcast_if_small, new_workspace
+from glyphtide.sources.commits import CommitLog
+from glyphtide.sources.parquet import from_rows, from_tuples, options_for, read_files, stream_files
+from glyphtide.sources.scratch import broadcast_if_small, shared_folder
 
 END_OFFSETS = {"partition_id": "bigint", "end_offset": "bigint"}
 START_OFFSETS = {"partition_id": "bigint", "start_offset": "bigint"}
@@ -45,38 +47,42 @@ class Topic(ABC):
     def end_offsets(self) -> DataFrame:
         """The next offset to be written in each partition, as ``END_OFFSETS``."""
 
+    @abstractmethod
+    def following_ends(self) -> AbstractContextManager[Callable[[], DataFrame]]:
+        """During the block, a function like ``end_offsets`` that is cheap to call again."""
+
     @abstractmethod
     def publish(self, messages: DataFrame) -> None:
         """Append ``msg_key`` and ``msg_value`` of messages whose ``message_no`` counts from 0."""
 
+    @abstractmethod
+    def clear(self) -> None:
+        """Make the topic empty, so that its offsets start again from 0."""
+
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
     """A topic kept as Parquet files under ``path``, which other topics may share.
 
-    No file may hold more than ``segment_records`` records if micro-batches are to be bounded,
-    because a file is never split between two of them.
+    New files hold at most ``segment_records`` records. A stream never splits a file, so that is
+    the tightest bound that its micro-batches can be given.
     """
 
     spark: SparkSession
     path: str
     name: str = IMAGE_TOPIC
     partitions: int = 8
-    segment_records: int = 100_000
+    segment_records: int = 1_000
 
     def read(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return from_rows(self.spark, RECORDS, [])
-        reader = self.spark.read.schema(ddl(RECORDS)).option("recursiveFileLookup", True)
-        return reader.parquet(self.path).where(F.col("topic") == self.name)
+        return self._scan(self._folder()).where(F.col("topic") == self.name)
 
     def stream(self, start: DataFrame | None = None, max_records: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl(RECORDS)).option("recursiveFileLookup", True)
-        if max_records is not None:
-            if max_records < self.segment_records:
-                raise ValueError(f"a micro-batch must fit a file of {self.segment_records} records")
-            reader = reader.option("maxFilesPerTrigger", max_records // self.segment_records)
-        records = reader.parquet(self._stream_path()).where(F.col("topic") == self.name)
+        if max_records is None:
+            records = stream_files(self.spark, self._folder(), RECORDS)
+        else:
+            records = self._bounded_stream(max_records)
+        records = records.where(F.col("topic") == self.name)
         if start is None:
             return records
         positioned = records.join(broadcast_if_small(start), "partition_id", "left")
@@ -84,8 +90,23 @@ class FolderTopic(Topic):
         return positioned.where(is_wanted).select(*RECORDS)
 
     def end_offsets(self) -> DataFrame:
-        next_offset = F.max("msg_offset") + 1
-        return self.read().groupBy("partition_id").agg(next_offset.alias("end_offset"))
+        return self._ends(self.read())
+
+    @contextmanager
+    def following_ends(self) -> Iterator[Callable[[], DataFrame]]:
+        """Each call scans only the files that have appeared since the last."""
+        folder, seen, ends = self._folder(), set(), {}
+
+        def current() -> DataFrame:
+            everything = self._scan(folder)
+            if fresh := files.files_read(everything, folder) - seen:
+                records = read_files(self.spark, folder, fresh, RECORDS) if seen else everything
+                for partition, end in self._ends(records).collect():
+                    ends[partition] = max(end, ends.get(partition, end))
+                seen.update(fresh)
+            return from_tuples(self.spark, END_OFFSETS, ends.items())
+
+        yield current
 
     def publish(self, messages: DataFrame) -> None:
         dealt = messages.withColumn("partition_id", F.col("message_no") % self.partitions)
@@ -104,14 +125,55 @@ class FolderTopic(Topic):
     def mirror(self, records: DataFrame) -> None:
         """Append records that already have their partitions, offsets and times."""
         writer = records.select(*RECORDS).write.option("maxRecordsPerFile", self.segment_records)
-        writer.options(**options_for(records)).mode("append").parquet(self.path)
+        writer.options(**options_for(records)).mode("append").parquet(self._folder())
 
-    def _stream_path(self) -> str:
-        """File streams take a folder or a pattern, so a single file is named by a pattern."""
+    def clear(self) -> None:
+        """Move on to a new folder. Nothing is deleted, and other topics keep their records."""
+        self._restarts.add_empty()
+
+    def split(self, max_records: int, path: str) -> "FolderTopic":
+        """This topic if its files fit micro-batches of ``max_records``, else a copy at ``path``."""
+        if self._largest_file() <= max_records:
+            return self
+        per_core = max(1, max_records // self.spark.sparkContext.defaultParallelism)
+        copy = replace(self, path=path, segment_records=per_core)
+        copy.mirror(self.read())
+        return copy
+
+    @property
+    def _restarts(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/_restarts/{self.name}")
+
+    def _folder(self) -> str:
         if files.is_file(self.spark, self.path):
-            return f"{self.path[:-1]}[{self.path[-1]}]"
-        files.make_folder(self.spark, self.path)
-        return self.path
+            return self.path
+        return self._restarts.newest_folder() or self.path
+
+    def _scan(self, folder: str) -> DataFrame:
+        if not files.exists(self.spark, folder):
+            return from_rows(self.spark, RECORDS, [])
+        return self.spark.read.schema(ddl(RECORDS)).parquet(folder, recursiveFileLookup=True)
+
+    def _ends(self, records: DataFrame) -> DataFrame:
+        own = records.where(F.col("topic") == self.name)
+        return own.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("end_offset"))
+
+    def _largest_file(self) -> int:
+        """The most records in one file, of whatever topic. Only the files' footers are read."""
+        sizes = self._scan(self._folder()).groupBy(F.input_file_name()).count()
+        return sizes.agg(F.max("count")).first()[0] or 0
+
+    def _bounded_stream(self, max_records: int) -> DataFrame:
+        """Take as many files at once as surely fit, and fail rather than take an oversized one."""
+        file_records = max(self._largest_file(), min(self.segment_records, max_records), 1)
+        if file_records > max_records:
+            raise ValueError(f"a micro-batch must fit a file of {file_records} records")
+        records = stream_files(
+            self.spark, self._folder(), RECORDS, maxFilesPerTrigger=max_records // file_records
+        )
+        fits = F.col("_metadata.row_index") < file_records
+        complaint = f"a file of more than {file_records} records could overfill the micro-batch"
+        return records.where(F.assert_true(fits, complaint).isNull())
 
 
 @dataclass(frozen=True)
@@ -144,25 +206,34 @@ class KafkaTopic(Topic):
         return options
 
     def end_offsets(self) -> DataFrame:
-        """Ask the broker by subscribing at the end of the topic, which reads next to nothing."""
-        probe = (
-            self._subscribe({"startingOffsets": "latest"})
-            .writeStream.format("noop")
-            .trigger(availableNow=True)
-            .start(checkpointLocation=new_workspace(self.spark, "end-offsets"))
-        )
-        probe.awaitTermination()
-        (source,) = json.loads(probe.lastProgress.json)["sources"]
-        reached = source["endOffset"] or {}
-        rows = [
-            {"partition_id": int(partition), "end_offset": offset}
-            for partition, offset in reached.get(self.name, {}).items()
-        ]
-        return from_rows(self.spark, END_OFFSETS, rows)
+        with self.following_ends() as current:
+            return current()
+
+    @contextmanager
+    def following_ends(self) -> Iterator[Callable[[], DataFrame]]:
+        """Subscribe at the end of the topic with a stream that plans batches but reads none."""
+        writer = self._subscribe({"startingOffsets": "latest"}).writeStream
+        writer = writer.foreachBatch(lambda *_: None).trigger(processingTime="1 second")
+
+        def current() -> DataFrame:
+            probe.processAllAvailable()
+            (source,) = json.loads(probe.lastProgress.json)["sources"]
+            ends = (source["endOffset"] or {}).get(self.name, {})
+            return from_tuples(self.spark, END_OFFSETS, zip(map(int, ends), ends.values()))
+
+        with files.temporary_folder(self.spark, shared_folder(self.spark), "probe") as checkpoint:
+            probe = writer.start(checkpointLocation=checkpoint)
+            try:
+                yield current
+            finally:
+                probe.stop()
+
+    def clear(self) -> None:
+        raise RuntimeError("Spark cannot empty a Kafka topic; recreate it with the broker's tools")
 
     def publish(self, messages: DataFrame) -> None:
         writer = messages.selectExpr("msg_key AS key", "msg_value AS value").write
-        writer.format(self.FORMAT).options(**self._connection).save(topic=self.name)
+        writer.format(self.FORMAT).options(**self._connection).save(mode="append", topic=self.name)
 
     @property
     def _connection(self) -> dict[str, str]:

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from glyphtide.functions.numeric import finite, ratio
-from glyphtide.functions.times import produce_second
+from glyphtide.functions.times import from_event_time, produce_second, to_event_time
 from glyphtide.operators import latency
 from glyphtide.operators.health import RECENT_SECONDS
 from glyphtide.operators.messages import parse_records
 from glyphtide.operators.throughput import REPORT_SECONDS
 from glyphtide.schemas import ddl
-from glyphtide.sources import files
 from glyphtide.sources.commits import UpsertTable
 from glyphtide.sources.parquet import read_or_empty
 from glyphtide.streaming.job import StreamJob
@@ -82,6 +81,7 @@ class IngestWindows(StreamJob):
     }
     # Counts, sums and maxima are their own running state, so open windows can be read as they are.
     _TOTALS = {"row_count": "bigint", "timed": "bigint", "total": "double", "highest": "double"}
+    _STATE_FIELDS = ["count", "count", "sum", "max"]
 
     def __init__(self, samples: DataFrame, folder: str):
         super().__init__(samples.sparkSession, folder)
@@ -95,11 +95,12 @@ class IngestWindows(StreamJob):
     def read(self) -> DataFrame:
         """The finished windows and the open one, which is taken from the checkpointed state."""
         finished = self.finished()
-        names = files.child_names(self.spark, f"{self.checkpoint}/commits")
-        batch_ids = [int(name) for name in names if name.isdigit()]
-        if not batch_ids:
+        batch_id = self.last_batch_id()
+        if batch_id is None:
             return finished
-        state = self.spark.read.format("statestore").load(self.checkpoint, batchId=max(batch_ids))
+        state = self.spark.read.format("statestore").load(self.checkpoint, batchId=batch_id)
+        if state.schema["value"].dataType.names != self._STATE_FIELDS:
+            raise RuntimeError(f"this release of Spark keeps windows as {state.schema['value']}")
         totals = F.col("value").cast(f"struct<{ddl(self._TOTALS)}>").alias("totals")
         still_open = self._report(state.select("key.window", totals).select("window", "totals.*"))
         return finished.union(still_open.join(finished, "window_start", "left_anti"))
@@ -107,8 +108,9 @@ class IngestWindows(StreamJob):
     def _writer(self) -> DataStreamWriter:
         latency_ms = finite("latency_ms")
         totals = (
-            self._samples.withWatermark("ingest_timestamp", "0 seconds")
-            .groupBy(F.window("ingest_timestamp", f"{REPORT_SECONDS} seconds"))
+            self._samples.withColumn("ingested", to_event_time("ingest_timestamp"))
+            .withWatermark("ingested", "0 seconds")
+            .groupBy(F.window("ingested", f"{REPORT_SECONDS} seconds"))
             .agg(F.count("*"), F.count(latency_ms), F.sum(latency_ms), F.max(latency_ms))
             .toDF("window", *self._TOTALS)
         )
@@ -116,5 +118,6 @@ class IngestWindows(StreamJob):
 
     def _report(self, totals: DataFrame) -> DataFrame:
         rate = F.col("row_count") / REPORT_SECONDS
-        columns = ["window.start", "row_count", rate, ratio("total", "timed"), "highest"]
+        start = from_event_time("window.start")
+        columns = [start, "row_count", rate, ratio("total", "timed"), "highest"]
         return totals.select(*columns).toDF(*self.SCHEMA)

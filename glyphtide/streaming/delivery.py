@@ -1,5 +1,7 @@
 """Splitting latency into its two legs by joining the topic with the stored rows."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,76 +9,111 @@ from pyspark.sql.streaming import DataStreamWriter
 from glyphtide.functions.times import (
     MILLISECOND,
     elapsed,
+    from_event_time,
     has_plausible_produce_time,
     produce_time,
+    to_event_time,
 )
 from glyphtide.operators.messages import parse_records
 from glyphtide.schemas import RECORD_POSITION
+from glyphtide.sources.commits import SnapshotTable
 from glyphtide.sources.parquet import read_or_empty
+from glyphtide.sources.scratch import broadcast_if_small
 from glyphtide.streaming.job import STATE_ON_DISK, StreamJob
 
 MAX_WAIT_SECONDS = 600
 
+HOT_MESSAGES = {"label": "int", "produce_timestamp": "double", "spread": "int"}
+
 _MESSAGE_KEY = ["label", "produce_timestamp"]
 # Both streams come in time order, but a micro-batch may end among rows of the same time.
 _SLACK = "1 second"
 
 
+def _can_match(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("label").isNotNull() & has_plausible_produce_time())
+
+
+def hot_messages(samples: DataFrame, rows_per_part: int = 1_000) -> DataFrame:
+    """The messages stored more often than one task should pair up, as ``HOT_MESSAGES``.
+
+    A message's spread grows with its copies, until its pairs of parts can occupy every core.
+    """
+    widest = math.ceil(math.sqrt(samples.sparkSession.sparkContext.defaultParallelism))
+    spread = F.least(F.ceil(F.count("*") / rows_per_part), F.lit(widest))
+    return _can_match(samples).groupBy(*_MESSAGE_KEY).agg(spread.alias("spread")).where("spread > 1")
+
+
 class DeliveryLegs(StreamJob):
     """Pairs records with the rows stored from them within ten minutes, and times both legs.
 
     Watermarks on both streams keep about that much traffic in the join's state. So that a stuck
-    sender doesn't hold up a single task, each side of a message is cut into ``spread`` parts and
-    every combination of parts is joined on its own. That costs ``spread`` copies of the state.
+    sender doesn't hold up a single task, each side of a ``hot`` message is cut into ``spread``
+    parts and every combination of parts is joined on its own. Other messages are held once. The
+    list is saved at the first start, because the state is laid out by it.
     """
 
     SCHEMA = RECORD_POSITION | {"sample_id": "bigint", "send_ms": "double", "wait_ms": "double"}
     # An inner join emits nothing when only the watermark moves, so eviction can wait for new rows.
     settings = STATE_ON_DISK | {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-    def __init__(self, records: DataFrame, samples: DataFrame, folder: str, spread: int = 2):
+    def __init__(
+        self, records: DataFrame, samples: DataFrame, folder: str, hot: DataFrame | None = None
+    ):
         super().__init__(records.sparkSession, folder)
         self._records = records
         self._samples = samples
-        self._spread = spread
+        self._hot = hot
         self._path = f"{folder}/pairs"
 
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, self._path, self.SCHEMA)
 
     def _writer(self) -> DataStreamWriter:
-        can_match = F.col("label").isNotNull() & has_plausible_produce_time()
+        hot = self._saved_hot_messages()
         sent = (
             parse_records(self._records, _MESSAGE_KEY, [*RECORD_POSITION, "broker_timestamp"])
-            .where(can_match)
-            .drop("readable")
-            .transform(self._salted, "record_part", "row_part", *RECORD_POSITION)
-            .withWatermark("broker_timestamp", _SLACK)
+            .withColumn("appended", to_event_time("broker_timestamp"))
+            .select(*_MESSAGE_KEY, *RECORD_POSITION, "appended")
+            .transform(_salted, hot, "record_part", "row_part", *RECORD_POSITION)
+            .withWatermark("appended", _SLACK)
             .alias("sent")
         )
         stored = (
-            self._samples.where(can_match)
-            .select(*_MESSAGE_KEY, "sample_id", "ingest_timestamp")
-            .transform(self._salted, "row_part", "record_part", "sample_id")
-            .withWatermark("ingest_timestamp", _SLACK)
+            self._samples.withColumn("ingested", to_event_time("ingest_timestamp"))
+            .select(*_MESSAGE_KEY, "sample_id", "ingested")
+            .transform(_salted, hot, "row_part", "record_part", "sample_id")
+            .withWatermark("ingested", _SLACK)
             .alias("stored")
         )
         keys = [*_MESSAGE_KEY, "record_part", "row_part"]
         same = [F.col(f"sent.{key}") == F.col(f"stored.{key}") for key in keys]
         in_time = F.expr(
-            "ingest_timestamp >= broker_timestamp"
-            f" AND ingest_timestamp <= broker_timestamp + INTERVAL {MAX_WAIT_SECONDS} SECONDS"
+            f"ingested >= appended AND ingested <= appended + INTERVAL {MAX_WAIT_SECONDS} SECONDS"
         )
         pairs = sent.join(stored, [*same, in_time])
-        legs = pairs.select("sent.*", "sample_id", "ingest_timestamp").select(
+        legs = pairs.select("sent.*", "sample_id", "ingested").select(
             *RECORD_POSITION,
             "sample_id",
-            elapsed(produce_time(), "broker_timestamp", MILLISECOND).alias("send_ms"),
-            elapsed("broker_timestamp", "ingest_timestamp", MILLISECOND).alias("wait_ms"),
+            elapsed(produce_time(), from_event_time("appended"), MILLISECOND).alias("send_ms"),
+            elapsed("appended", "ingested", MILLISECOND).alias("wait_ms"),
         )
         return legs.writeStream.format("parquet").option("path", self._path)
 
-    def _salted(self, rows: DataFrame, own: str, other: str, *identity: str) -> DataFrame:
-        """Put each row into one part of its ``own`` side, once for each part of the ``other``."""
-        placed = rows.withColumn(own, F.pmod(F.hash(*identity), F.lit(self._spread)))
-        return placed.withColumn(other, F.explode(F.lit(list(range(self._spread)))))
+    def _saved_hot_messages(self) -> DataFrame:
+        saved = SnapshotTable(self.spark, f"{self.folder}/hot_messages", HOT_MESSAGES)
+        if self._hot is not None and self.last_batch_id() is None:
+            saved.replace(self._hot)
+        return broadcast_if_small(saved.read())
+
+
+def _salted(rows: DataFrame, hot: DataFrame, own: str, other: str, *identity: str) -> DataFrame:
+    """Put each row that can match into one part of its ``own`` side, once per ``other`` part."""
+    spread = F.coalesce("spread", F.lit(1))
+    return (
+        _can_match(rows)
+        .join(hot, _MESSAGE_KEY, "left")
+        .withColumn(own, F.pmod(F.hash(*identity), spread))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), spread - 1)))
+        .drop("spread")
+    )

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from glyphtide.operators import recovery
 from glyphtide.operators.messages import parse_records, stamp, validate
 from glyphtide.schemas import INGESTED_SAMPLES, RECORD_POSITION, RECORDS
 from glyphtide.sources import files
 from glyphtide.sources.commits import AppendTable, SnapshotTable
 from glyphtide.sources.sample_table import SampleTable
-from glyphtide.sources.scratch import cached
+from glyphtide.sources.scratch import broadcast_if_small, cached
 from glyphtide.sources.topics import START_OFFSETS, Topic
 from glyphtide.streaming.job import STATE_ON_DISK, StreamJob
 
@@ -30,6 +31,9 @@ class Ingest(StreamJob):
     ``start_from`` is 'earliest', 'latest' or a DataFrame of ``START_OFFSETS``. It applies to the
     very first start only; later ones continue from the checkpoint. A micro-batch takes at most
     ``max_records`` records.
+
+    If the table continues a history, the records whose message that history already holds are
+    passed over. That is decided by content, once, for the records retained at the first start.
     """
 
     SCHEMA = INGESTED_SAMPLES
@@ -59,6 +63,7 @@ class Ingest(StreamJob):
     def _records(self) -> DataFrame:
         """The topic's stream. Start offsets are saved, so that 'latest' keeps its first meaning."""
         saved = SnapshotTable(self.spark, f"{self.folder}/start_offsets", START_OFFSETS)
+        known = SnapshotTable(self.spark, f"{self.folder}/in_history", RECORD_POSITION)
         if not files.exists(self.spark, f"{self.checkpoint}/metadata"):
             if self.table.has_streamed_rows():
                 raise LostCheckpointError(
@@ -68,7 +73,14 @@ class Ingest(StreamJob):
                 saved.replace(self._start_from)
             elif self._start_from == "latest":
                 saved.replace(self.topic.end_offsets().toDF(*START_OFFSETS))
-        return self.topic.stream(saved.read() if saved.log.numbers() else None, self._max_records)
+            if self.table.history is not None:
+                known.replace(recovery.stored_records(self.topic.read(), self.table.older().read()))
+
+        start = saved.read() if saved.log.numbers() else None
+        records = self.topic.stream(start, self._max_records)
+        if known.log.numbers():
+            return records.join(broadcast_if_small(known.read()), list(RECORD_POSITION), "left_anti")
+        return records
 
 
 class ValidatingIngest(Ingest):

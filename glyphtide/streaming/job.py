@@ -36,6 +36,13 @@ _ON_MOUNTED_DISK = {
 _STARTING = threading.Lock()
 
 
+def stop_jobs_under(spark: SparkSession, folder: str) -> None:
+    """Stop this session's streaming jobs whose own folders lie inside ``folder``."""
+    for query in spark.streams.active:
+        if (query.name or "").startswith(f"{folder}/"):
+            query.stop()
+
+
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint, and any tables of its own, under ``folder``."""
 
@@ -77,6 +84,11 @@ class StreamJob(ABC):
         for _ in zip(*[replay.arrivals() for replay in replays], strict=True):
             self.drain()
 
+    def last_batch_id(self) -> int | None:
+        """The last micro-batch that was finished. Spark keeps this list short."""
+        names = files.child_names(self.spark, f"{self.checkpoint}/commits")
+        return max((int(name) for name in names if name.isdigit()), default=None)
+
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         settings = WIDE_ROWS | FILE_ACCESS | dict(self.settings)
         if files.is_mounted(self.spark, self.checkpoint):
@@ -84,4 +96,4 @@ class StreamJob(ABC):
         # Streams can't adapt their shuffles at run time, so the default follows the cluster's size.
         settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         with _STARTING, default_settings(self.spark, settings):
-            return writer.start(checkpointLocation=self.checkpoint)
+            return writer.start(checkpointLocation=self.checkpoint, queryName=self.folder)

@@ -5,20 +5,22 @@ import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from glyphtide.functions.times import SECOND, from_micros, to_micros
+from glyphtide.functions.times import SECOND, to_micros
 from glyphtide.operators import health
 from glyphtide.operators.throughput import REPORT_SECONDS
-from glyphtide.sources.commits import AppendTable, SnapshotTable
+from glyphtide.sources.commits import AppendTable
 from glyphtide.sources.parquet import from_rows
-from glyphtide.sources.sample_table import SampleTable, ingested_after
+from glyphtide.sources.sample_table import SampleTable
 from glyphtide.sources.topics import Topic
+from glyphtide.streaming.job import StreamJob
 
 RETRY_SECONDS = 5
 
@@ -27,11 +29,32 @@ Report = dict[str, Any]
 _log = logging.getLogger(__name__)
 
 
+class _Ledger(StreamJob):
+    """Folds the files that the table has gained into a few entries, as they stand at ``now``."""
+
+    def __init__(self, table: SampleTable, folder: str, now: datetime):
+        super().__init__(table.spark, f"{folder}/edition-{table.edition()}")
+        self._table = table
+        self._now = now
+        self._versions = AppendTable(self.spark, f"{self.folder}/entries", health.LEDGER)
+
+    def read(self) -> DataFrame:
+        batch_id = self.last_batch_id()
+        return self._versions.read([] if batch_id is None else [batch_id])
+
+    def _writer(self) -> DataStreamWriter:
+        def fold(arrived: DataFrame, batch_id: int) -> None:
+            known = self._versions.read([batch_id - 1] if batch_id else [])
+            self._versions.append(health.settle(known.union(arrived), self._now), batch_id)
+
+        return health.ledger(self._table.stream()).writeStream.foreachBatch(fold)
+
+
 class LiveMonitor:
     """Reports progress, throughput and latency, and keeps its reports under ``folder``.
 
-    A reading scans only the rows stored since the last one; a small ledger stands in for the
-    others. Ledger and throughput both carry on after a restart.
+    A reading scans only the files stored since the last one, whatever the times in them; a small
+    ledger stands in for the others. Ledger and throughput both carry on after a restart.
     """
 
     SCHEMA = {
@@ -50,7 +73,9 @@ class LiveMonitor:
         self._topic = topic
         self._table = table
         self._reports = AppendTable(table.spark, f"{folder}/reports", self.SCHEMA)
-        self._ledger = SnapshotTable(table.spark, f"{folder}/ledger", health.LEDGER)
+        self._ledger_folder = f"{folder}/ledger"
+        self._end_offsets: Callable[[], DataFrame] | None = None
+        self._previous: tuple[int, int, int] | None = None
 
     def read(self) -> DataFrame:
         """All reports so far."""
@@ -59,27 +84,33 @@ class LiveMonitor:
     def tick(self, now: datetime | None = None) -> Report:
         """Take one reading, store it and return it. The very first has no throughput."""
         now = now or datetime.now(UTC)
-        figures = health.summarise(self._topic.end_offsets(), self._update_ledger(now)).first()
+        ledger = _Ledger(self._table, self._ledger_folder, now)
+        ledger.drain()
+        ends = (self._end_offsets or self._topic.end_offsets)()
+        figures = health.summarise(ends, health.settle(ledger.read(), now)).first()
         report = dict.fromkeys(self.SCHEMA) | figures.asDict() | {"tick_no": 1, "report_time": now}
 
-        previous = self._reports.read_last()
-        earlier = previous.select("tick_no", "persisted", F.unix_micros("report_time")).first()
-        if earlier is not None:
+        if earlier := self._previous or self._last_stored():
             tick_no, persisted, then = earlier
             seconds = (to_micros(now) - then) / SECOND
             report["tick_no"] = tick_no + 1
             report["new_records"] = max(0, figures.persisted - persisted)
             report["records_per_second"] = report["new_records"] / seconds if seconds > 0 else 0.0
-        self._reports.append(from_rows(self._table.spark, self.SCHEMA, [report]))
+        self._reports.append(from_rows(self._table.spark, self.SCHEMA, [report]), report["tick_no"])
+        self._previous = report["tick_no"], figures.persisted, to_micros(now)
         return report
 
-    def _update_ledger(self, now: datetime) -> DataFrame:
-        known, arrived = self._ledger.read(), self._table.read()
-        (counted_until,) = known.agg(F.max("seen_from")).first()
-        if counted_until is not None:
-            arrived = ingested_after(arrived, from_micros(counted_until))
-        self._ledger.replace(health.settle(known.union(health.ledger(arrived)), now))
-        return self._ledger.read()
+    def _last_stored(self) -> tuple[int, int, int] | None:
+        last = self._reports.read_last()
+        return last.select("tick_no", "persisted", F.unix_micros("report_time")).first()
+
+    @contextmanager
+    def _following_topic(self) -> Iterator[None]:
+        with self._topic.following_ends() as self._end_offsets:
+            try:
+                yield
+            finally:
+                self._end_offsets = None
 
     def watch(
         self,
@@ -89,16 +120,20 @@ class LiveMonitor:
         retry_seconds: float = RETRY_SECONDS,
     ) -> None:
         """Report until ``stop`` is set. A failed reading is logged and retried sooner."""
-        while True:
-            due = time.monotonic() + interval_seconds
-            try:
-                on_report(self.tick())
-                pause = max(0, due - time.monotonic())
-            except Exception:
-                _log.exception("reading failed; retrying in %s seconds", retry_seconds)
-                pause = retry_seconds
-            if stop.wait(pause):
-                return
+        with ExitStack() as connection:
+            while True:
+                due = time.monotonic() + interval_seconds
+                try:
+                    if self._end_offsets is None:
+                        connection.enter_context(self._following_topic())
+                    on_report(self.tick())
+                    pause = max(0, due - time.monotonic())
+                except Exception:
+                    _log.exception("reading failed; retrying in %s seconds", retry_seconds)
+                    connection.close()
+                    pause = retry_seconds
+                if stop.wait(pause):
+                    return
 
     @contextmanager
     def in_background(self) -> Iterator[None]:

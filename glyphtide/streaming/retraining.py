@@ -1,25 +1,36 @@
 """Retraining that runs by itself, driven by the rows that an ingest stores."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from glyphtide.functions.times import from_micros
-from glyphtide.learning.trainer import Trainer
+from glyphtide.functions.times import from_micros, to_micros
+from glyphtide.learning.examples import EXAMPLES, to_examples
+from glyphtide.learning.trainer import EncodedRows, Trainer
 from glyphtide.operators.incremental import usable_since
-from glyphtide.sources.sample_table import SampleTable
+from glyphtide.sources.commits import AppendTable, SnapshotTable
+from glyphtide.sources.parquet import from_tuples
+from glyphtide.sources.sample_table import SampleTable, ingested_after
 from glyphtide.streaming.job import StreamJob
 
+_TIMED_EXAMPLES = EXAMPLES | {"ingest_timestamp": "timestamp"}
+_WATERMARK = {"micros": "bigint"}
+
 
 class Retraining(StreamJob):
     """Runs a training round whenever the trainer's minimum of new usable rows has been stored.
 
     Rows count as new from where the latest version stopped, promoted or not. Counting from the
     champion's watermark instead would retrain on every micro-batch after a challenger has lost.
+
+    Each stored row is read and encoded once. While challengers keep losing, their rounds take the
+    same rows again, but from these examples, which are an eighth of the size.
     """
 
     def __init__(self, table: SampleTable, trainer: Trainer, folder: str):
-        super().__init__(table.spark, folder)
+        super().__init__(table.spark, f"{folder}/edition-{table.edition()}")
         self._table = table
         self._trainer = trainer
 
@@ -28,13 +39,30 @@ class Retraining(StreamJob):
         return self._trainer.registry.model(self._trainer.model_name).lineage()
 
     def _writer(self) -> DataStreamWriter:
-        return self._table.stream().select().writeStream.foreachBatch(self._retrain_if_due)
+        since = self._first_watermark()
+        examples = AppendTable(self.spark, f"{self.folder}/examples", _TIMED_EXAMPLES)
+
+        def advance(arrived: DataFrame, batch_id: int) -> None:
+            examples.append(arrived, batch_id)
+            self._retrain_if_due(EncodedRows(examples.read(), since))
+
+        new_examples = to_examples(usable_since(self._table.stream(), since), "ingest_timestamp")
+        return new_examples.writeStream.foreachBatch(advance)
+
+    def _first_watermark(self) -> datetime:
+        """The champion's watermark when the job first started. Older rows are never encoded."""
+        saved = SnapshotTable(self.spark, f"{self.folder}/first_watermark", _WATERMARK)
+        if not saved.log.numbers():
+            start = self._trainer.registry.model(self._trainer.model_name).starting_point()
+            saved.replace(from_tuples(self.spark, _WATERMARK, [(to_micros(start.resume_from),)]))
+        return from_micros(saved.read().first().micros)
 
-    def _retrain_if_due(self, _arrived: DataFrame, _batch_id: int) -> None:
-        """Decide from the table and the registry alone, so a repeated micro-batch does no harm."""
+    def _retrain_if_due(self, encoded: EncodedRows) -> None:
+        """Decide from what is stored alone, so that a repeated micro-batch does no harm."""
         latest_end = F.unix_micros(F.max_by("last_timestamp", "version_no"))
         (trained_until,) = self.read().agg(latest_end).first()
-        samples, enough = self._table.read(), self._trainer.rows_needed
+        new = ingested_after(encoded.examples, from_micros(trained_until or 0))
+        enough = self._trainer.rows_needed
         # Counting can stop at the threshold; the trainer then takes all new rows.
-        if usable_since(samples, from_micros(trained_until or 0)).limit(enough).count() == enough:
-            self._trainer.run_round(samples)
+        if new.limit(enough).count() == enough:
+            self._trainer.run_round(self._table.read(), encoded)

@@ -1,9 +1,18 @@
 """Helpers for feeding and disturbing streaming jobs."""
 
 import json
+import pickle
 from pathlib import Path
 
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql import DataFrame
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    DataSourceWriter,
+    InputPartition,
+    WriterCommitMessage,
+)
 
 from glyphtide.schemas import Schema
 from glyphtide.streaming.job import StreamJob
@@ -26,10 +35,37 @@ def forget_last_commit(job: StreamJob) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-def stand_in_connector(end_offsets: dict[int, int], value: bytes) -> type[DataSource]:
-    """A source with the Kafka connector's columns, start options and offsets, but no broker."""
+def drained(stream: DataFrame, checkpoint: Path) -> list[tuple]:
+    """The rows that a stream has gained since this checkpoint was last used, in sorted order."""
+    rows = []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: rows.extend(batch.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(checkpoint)).awaitTermination()
+    return sorted(map(tuple, rows))
 
-    class Reader(DataSourceStreamReader):
+
+def stand_in_connector(log_file: Path, n_partitions: int) -> type[DataSource]:
+    """A source and sink with the Kafka connector's columns, options and offsets, but no broker.
+
+    Its messages lie in one file, and belong to the partitions in turn.
+    """
+
+    def logged():
+        return pickle.loads(log_file.read_bytes()) if log_file.exists() else []
+
+    def records(topic):
+        return [
+            (key, value, topic, place % n_partitions, place // n_partitions, START, 1)
+            for place, (key, value) in enumerate(entry[1:] for entry in logged() if entry[0] == topic)
+        ]
+
+    class Reader(DataSourceReader):
+        def __init__(self, topic):
+            self.topic = topic
+
+        def read(self, partition):
+            yield from records(self.topic)
+
+    class StreamReader(DataSourceStreamReader):
         def __init__(self, options):
             self.topic, self.start = options["subscribe"], options["startingOffsets"]
 
@@ -37,18 +73,34 @@ def stand_in_connector(end_offsets: dict[int, int], value: bytes) -> type[DataSo
             return self.latestOffset() if self.start == "latest" else json.loads(self.start)
 
         def latestOffset(self):
-            return {self.topic: {str(partition): end for partition, end in end_offsets.items()}}
+            numbers = [record[3] for record in records(self.topic)]
+            return {self.topic: {str(n): numbers.count(n) for n in range(n_partitions)}}
 
         def partitions(self, start, end):
             return [
-                InputPartition((int(partition), range(max(start[self.topic][partition], 0), stop)))
+                InputPartition((int(partition), range(start[self.topic][partition], stop)))
                 for partition, stop in end[self.topic].items()
             ]
 
         def read(self, partition):
             number, offsets = partition.value
-            for offset in offsets:
-                yield None, value, self.topic, number, offset, START, 1
+            yield from (row for row in records(self.topic) if row[3] == number and row[4] in offsets)
+
+    class Written(WriterCommitMessage):
+        def __init__(self, entries):
+            self.entries = entries
+
+    class Writer(DataSourceWriter):
+        def __init__(self, topic):
+            self.topic = topic
+
+        def write(self, rows):
+            return Written([(self.topic, row.key, row.value) for row in rows])
+
+        def commit(self, messages):
+            staged = log_file.with_suffix(".new")
+            staged.write_bytes(pickle.dumps(sum((part.entries for part in messages), logged())))
+            staged.replace(log_file)
 
     class StandInConnector(DataSource):
         def schema(self):
@@ -57,7 +109,13 @@ def stand_in_connector(end_offsets: dict[int, int], value: bytes) -> type[DataSo
                 " timestamp timestamp, timestampType int"
             )
 
+        def reader(self, schema):
+            return Reader(self.options["subscribe"])
+
         def streamReader(self, schema):
-            return Reader(self.options)
+            return StreamReader(self.options)
+
+        def writer(self, schema, overwrite):
+            return Writer(self.options["topic"])
 
     return StandInConnector

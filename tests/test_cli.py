@@ -39,6 +39,7 @@ def test_from_images_to_predictions(spark, run, small_tables, tmp_path):
 
     (trained,) = run("train")
     assert (trained["new_samples"], trained["promoted"]) == ("680", "true")
+    assert float(trained["train_loss"]) > 0 and float(trained["test_loss"]) > 0
     assert run("train") == []
     assert [row["stage"] for row in run("versions")] == ["Production"]
 
@@ -46,6 +47,10 @@ def test_from_images_to_predictions(spark, run, small_tables, tmp_path):
     run("score", "--output", tmp_path / "predictions")
     assert spark.read.parquet(str(tmp_path / "predictions")).count() == 680
 
+    run("reset")
+    (inventory,) = run("inventory")
+    assert set(inventory.values()) == {"0", "NULL"}
+
 
 def test_a_rebuilt_table_can_be_bootstrapped_without_storing_anything_twice(run, small_tables):
     topic = ["--topic-path", f"{small_tables}/topic_messages.parquet"]

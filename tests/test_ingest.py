@@ -5,18 +5,19 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from glyphtide.operators import compaction
 from glyphtide.pipeline import Pipeline
 from glyphtide.plans import ingestion
 from glyphtide.plans.inputs_sql import PARSED
-from glyphtide.schemas import RECORDS, SAMPLES
+from glyphtide.schemas import RECORDS, SAMPLES, VERSIONS
 from glyphtide.sources.parquet import from_tuples
 from glyphtide.sources.topics import START_OFFSETS, FolderTopic
 from glyphtide.streaming.ingest import DeduplicatingIngest, LostCheckpointError, ValidatingIngest
-from tests.compare import assert_same_rows, duckdb_result, tuples
+from tests.compare import assert_same_rows, dicts, duckdb_result, tuples
 from tests.made_up import at, message, record, sample, write_parquet
-from tests.streams import deliver, forget_last_commit
+from tests.streams import deliver, drained, forget_last_commit
 
 
 @pytest.fixture
@@ -69,6 +70,58 @@ def test_given_offsets_are_drained_in_bounded_micro_batches(spark, topic, pipeli
     assert max(Counter(tuples(pipeline.table.read().select("ingest_timestamp"))).values()) <= 3
 
 
+def test_a_topic_written_with_its_defaults_takes_a_bound_of_a_thousand(spark, stored, tmp_path):
+    pipeline = Pipeline(FolderTopic(spark, str(tmp_path / "topic")), str(tmp_path / "root"))
+    pipeline.topic.mirror(stored(RECORDS, [record(n, b"{}") for n in range(2_500)], files=1))
+    pipeline.ingest(max_records=1_000).drain()
+    sizes = Counter(tuples(pipeline.table.read().select("ingest_timestamp")))
+    assert sorted(sizes.values()) == [500, 1_000, 1_000]
+
+
+def test_files_beyond_the_bound_are_refused_and_can_be_split(topic, pipeline, tmp_path):
+    with pipeline.ingest(max_records=2).running() as query:
+        send(topic, 0, 1, 2)
+        with pytest.raises(StreamingQueryException, match="overfill"):
+            query.processAllAvailable()
+    with pytest.raises(ValueError, match="3 records"):
+        pipeline.ingest(max_records=2).drain()
+    assert offsets_in(pipeline.table) == []
+
+    fitting = Pipeline(topic.split(2, str(tmp_path / "split")), str(tmp_path / "other"))
+    fitting.ingest(max_records=2).drain()
+    assert offsets_in(fitting.table) == [0, 1, 2]
+
+
+def test_an_old_record_that_the_history_lacks_is_stored(topic, tmp_path):
+    write_parquet(tmp_path / "old.parquet", SAMPLES, [sample(-1, seconds=10**6, image_no=1)])
+    pipeline = Pipeline(topic, str(tmp_path / "root"), history=str(tmp_path / "old.parquet"))
+    send(topic, 0, 1)
+    pipeline.ingest().drain()
+    send(topic, 2)
+    pipeline.ingest().drain()
+    assert_same_rows(pipeline.table.read().select("label", "msg_offset"), [(0, 0), (1, None), (2, 2)])
+
+
+def test_a_reset_leaves_nothing_old_and_skips_nothing_new(spark, topic, pipeline, stored, tmp_path):
+    send(topic, 7, 8)
+    deliver(topic.path, RECORDS, [record(9, b"", topic="other")])
+    version = ("digits", 1, "run", "Production", at(0))
+    pipeline.registry.versions.upsert(from_tuples(spark, VERSIONS, [version]))
+    with pipeline.ingest().running() as query:
+        query.processAllAvailable()
+        assert pipeline.inventory()["produced", "persisted", "champion_version"].first() == (9, 2, 1)
+        pipeline.reset()
+        assert not query.isActive
+    pipeline.reset()
+    assert not any(dicts(pipeline.inventory())[0].values())
+    assert FolderTopic(spark, topic.path, "other").read().count() == 1
+
+    topic.mirror(stored(RECORDS, [record(0, message(3))]))
+    pipeline.ingest().drain()
+    assert offsets_in(pipeline.table) == [0]
+    assert drained(pipeline.table.stream().select("label"), tmp_path / "seen") == [(3,)]
+
+
 def test_a_lost_checkpoint_is_refused_and_can_be_recovered_from(topic, pipeline, tmp_path):
     send(topic, 0, 1)
     pipeline.ingest().drain()

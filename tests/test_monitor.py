@@ -5,16 +5,18 @@ from types import SimpleNamespace
 
 import pytest
 
-from glyphtide.operators import health
-from glyphtide.plans import streams
+from glyphtide.functions.times import instant
+from glyphtide.operators import health, recovery
+from glyphtide.plans import inputs, streams
 from glyphtide.schemas import RECORDS, SAMPLES
+from glyphtide.sources import files
 from glyphtide.sources.sample_table import SampleTable
 from glyphtide.sources.topics import FolderTopic
 from glyphtide.streaming import live_monitor
 from glyphtide.streaming.live_monitor import LiveMonitor
 from tests import plain
 from tests.compare import dicts, tuples
-from tests.made_up import at, record
+from tests.made_up import at, record, sample
 from tests.streams import deliver
 
 
@@ -71,14 +73,40 @@ def test_readings_start_ten_seconds_apart_unless_one_fails(topic, table, tmp_pat
     assert pauses == [7, 5, 7] and len(reports) == 2
 
 
-def test_the_last_report_shows_an_ingest_that_has_caught_up(spark, small_tables):
-    samples = plain.table(small_tables, "digit_samples")
+def test_rows_with_an_equal_or_earlier_time_are_counted_once(topic, table, tmp_path):
+    monitor, counts = LiveMonitor(topic, table, str(tmp_path / "monitor")), []
+    for sample_id, seconds in enumerate([50, 50, 10]):
+        deliver(table.path, SAMPLES, [sample(sample_id, seconds)])
+        counts.append(monitor.tick(at(60))["persisted"])
+    assert [*counts, monitor.tick(at(70))["persisted"]] == [1, 2, 3, 3]
+
+
+def test_a_reading_lists_no_folder_that_grows_with_the_readings(topic, table, tmp_path, monkeypatch):
+    monitor, listed = LiveMonitor(topic, table, str(tmp_path / "monitor")), []
+    monitor.tick()
+    child_names = files.child_names
+    monkeypatch.setattr(files, "child_names", lambda *at: listed.append(at[1]) or child_names(*at))
+    deliver(table.path, SAMPLES, [sample(1)])
+    assert monitor.tick()["tick_no"] == 2
+    assert not [path for path in listed if path.endswith(("reports", "entries"))]
+
+
+def test_the_loop_watches_the_whole_topic_and_stores_all_that_was_missing(spark, medium_tables):
+    samples = plain.table(medium_tables, "digit_samples")
     stored_until = max(row["ingest_timestamp"] for row in samples)
-    newer = [
-        row
-        for row in plain.table(small_tables, "topic_messages")
-        if row["topic"] == "input_data" and row["broker_timestamp"] > stored_until
-    ]
-    first, *later = dicts(streams.monitor_live_loop(spark, small_tables).orderBy("tick_no"))
-    assert later[-1]["persisted"] == len(samples) + len(newer)
+    records = inputs.image_topic(spark, medium_tables).read()
+    positions = dicts(records.drop("msg_value").orderBy("msg_offset"))
+    older = [row for row in positions if row["broker_timestamp"] <= stored_until]
+    # A message that is sent again after the ingest has started is stored again, like any resend.
+    at_start = records.where(records["broker_timestamp"] <= instant(stored_until))
+    lag = dicts(recovery.lag_by_partition(at_start, inputs.samples(spark, medium_tables)))
+    known = sum(row["timed_records"] - row["missing_records"] for row in lag)
+
+    def produced(rows):
+        return sum({row["partition_id"]: row["msg_offset"] + 1 for row in rows}.values())
+
+    first, *later = dicts(streams.monitor_live_loop(spark, medium_tables).orderBy("tick_no"))
+    assert sum(row["missing_records"] for row in lag) > 0
+    assert first["produced"] >= produced(older) and later[-1]["produced"] == produced(positions)
+    assert later[-1]["persisted"] == len(samples) + len(positions) - known
     assert later[-1]["persisted"] == first["persisted"] + sum(row["new_records"] for row in later)

@@ -21,6 +21,20 @@ PORTABLE_QUERIES = [
     """SELECT label FROM digit_samples WHERE pixel_9 > 10
        EXCEPT
        SELECT label FROM digit_samples WHERE label = (SELECT min(label) FROM digit_samples)""",
+    """SELECT a.sample_id, b.label FROM digit_samples a
+       JOIN digit_samples b ON a.sample_id = b.sample_id + 7919""",
+    """SELECT a.sample_id FROM digit_samples a
+       SEMI JOIN digit_samples b ON a.sample_id = b.sample_id + 7919 AND a.label = b.label""",
+    "SELECT label, pixel_9 > 8 AS dark, count(*) FROM digit_samples GROUP BY CUBE (label, dark)",
+    """SELECT sample_id, avg(label) OVER (ORDER BY sample_id ROWS BETWEEN 3 PRECEDING AND 1 FOLLOWING)
+       FROM digit_samples""",
+    "SELECT label FROM digit_samples WHERE pixel_9 > 10 UNION ALL SELECT label FROM digit_samples",
+    "SELECT label FROM digit_samples INTERSECT SELECT label % 5 FROM digit_samples",
+    """SELECT sample_id FROM digit_samples a
+       WHERE EXISTS (SELECT 1 FROM digit_samples b WHERE b.label % 5 = a.label)""",
+    """SELECT sample_id, upper('digit ' || CAST(label AS STRING)), floor(sqrt(abs(label))) * 1e0,
+              month(DATE '2025-01-31' + label % 10), array_contains(split('1,7', ','), label || '')
+       FROM digit_samples WHERE label > -10""",
 ]
 
 

@@ -11,10 +11,11 @@ from glyphtide.functions.times import EPOCH
 from glyphtide.learning.network import random_weights
 from glyphtide.operators.triggers import training_ranges
 from glyphtide.plans import inputs, streams, streams_sql
-from glyphtide.schemas import SAMPLES, TABLES, ddl
+from glyphtide.schemas import RECORDS, SAMPLES, TABLES, ddl
 from glyphtide.sources.parquet import read_table
 from glyphtide.streaming.aggregates import IngestWindows, LabelCounts, RecentLatency
 from glyphtide.streaming.champions import CurrentChampions
+from glyphtide.streaming.delivery import DeliveryLegs, hot_messages
 from glyphtide.streaming.online import OnlineLearner, to_learn_from
 from glyphtide.streaming.predictions import MessagePredictions
 from glyphtide.streaming.sessions import IngestSessions
@@ -22,7 +23,7 @@ from glyphtide.streaming.snapshots import MonitorSnapshots
 from glyphtide.streaming.trigger import TrainingTrigger, to_count
 from tests import plain
 from tests.compare import assert_matches_sql, assert_same_rows, dicts, tuples
-from tests.made_up import at, learnable_samples
+from tests.made_up import at, learnable_samples, message, record, sample, write_tables
 from tests.streams import deliver, forget_last_commit
 
 
@@ -64,6 +65,35 @@ def test_reports_on_stored_rows(spark, tmp_path, awkward_tables, in_ingest_order
     assert_matches_sql(job.read(), awkward_tables, sql)
 
 
+def test_rows_from_before_1970_are_counted_and_paired(spark, tmp_path):
+    seconds = [(EPOCH - at(0)).total_seconds() + shift for shift in (-86_400, 0)] + [0]
+    tables = {
+        "digit_samples": [sample(n, second, image_no=n) for n, second in enumerate(seconds)],
+        "topic_messages": [record(n, message(n), second - 1) for n, second in enumerate(seconds)],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    windows = streams.stream_ingest_windows(spark, data_dir)["window_start", "row_count"]
+    assert_same_rows(windows, [(at(second), 1) for second in seconds])
+    legs = streams.stream_delivery_legs(spark, data_dir)["sample_id", "wait_ms"]
+    assert_same_rows(legs, [(n, 1_000.0) for n in range(3)])
+
+
+def test_only_a_stuck_senders_message_is_spread_and_it_loses_no_pair(spark, stored, tmp_path):
+    image_numbers = [1] * 12 + [2]
+    rows = [sample(n, image_no=image_no) for n, image_no in enumerate(image_numbers)]
+    hot = hot_messages(stored(SAMPLES, rows), rows_per_part=4)
+    assert tuples(hot["label", "spread"]) == [(1, 2)]
+
+    deliver(tmp_path / "rows", SAMPLES, rows)
+    feed = RoughFeed(spark, tmp_path, RECORDS)
+    samples = spark.readStream.schema(ddl(SAMPLES)).parquet(str(tmp_path / "rows"))
+    job = DeliveryLegs(feed.stream, samples, feed.job_folder, hot)
+    records = [record(n, message(image_no)) for n, image_no in enumerate(image_numbers)]
+    feed.run(job, records, shares=(0, 0.5, 1))
+    pairs = [(offset, sample_id) for offset in range(12) for sample_id in range(12)]
+    assert_same_rows(job.read()["msg_offset", "sample_id"], [*pairs, (12, 12)])
+
+
 def test_no_ingest_time_falls_into_two_triggers(spark, tmp_path, awkward_tables, in_ingest_order):
     feed = RoughFeed(spark, tmp_path, SAMPLES)
     job = TrainingTrigger(to_count(feed.stream), feed.job_folder)

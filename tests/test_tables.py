@@ -17,6 +17,7 @@ from glyphtide.sources.scratch import materialize, new_workspace
 from tests import plain
 from tests.compare import assert_same_rows, dicts, tuples
 from tests.made_up import NAN, message, record, sample, write_parquet
+from tests.streams import drained
 
 PAIRS = {"key": "string", "value": "bigint"}
 
@@ -155,8 +156,41 @@ def test_history_is_read_in_place_and_counts_once_after_a_compaction(spark, tmp_
     assert [entry.name for entry in old.iterdir()] == ["a.parquet"]
 
 
-def test_backfill_inserts_each_missing_message_once_with_an_unused_id(spark, stored, tmp_path):
-    old = [sample(-7, image_no=1), sample(0, image_no=1), sample(1, image_no=2, pixel_0=NAN)]
+def test_rows_committed_after_a_compaction_count_once_whatever_their_time(spark, tmp_path):
+    folder = tmp_path / "a b+c"
+    table = SampleTable(spark, str(folder), SAMPLES)
+    for sample_id, seconds in enumerate([100, 100, -(10**6)]):
+        write_parquet(folder / f"[{sample_id}] é.parquet", SAMPLES, [sample(sample_id, seconds)])
+        assert table.read().count() == sample_id + 1
+        compaction.compact(table)
+    assert_same_rows(table.read().select("sample_id"), [(0,), (1,), (2,)])
+
+
+def test_a_stream_has_the_rows_of_a_read_through_every_kind_of_rewrite(spark, stored, tmp_path):
+    old, new = tmp_path / "old.parquet", tmp_path / "a b+c"
+    write_parquet(old, SAMPLES, [sample(1)])
+    write_parquet(new / "é 2.parquet", SAMPLES, [sample(2)])
+    table = SampleTable(spark, str(new), SAMPLES, history=str(old))
+
+    def news():
+        return drained(table.stream().select("sample_id"), tmp_path / f"seen-{table.edition()}")
+
+    assert news() == [(1,), (2,)]
+    write_parquet(new / "3.parquet", SAMPLES, [sample(3)])
+    compaction.compact(table)
+    assert news() == [(3,)]
+
+    table.replace(stored(SAMPLES, [sample(4)]))
+    write_parquet(new / "5.parquet", SAMPLES, [sample(5)])
+    compaction.compact(table)
+    assert news() == sorted(tuples(table.read().select("sample_id"))) == [(4,), (5,)]
+
+
+@pytest.mark.parametrize("lowest_id", [-7, -(2**63)])
+def test_backfill_inserts_each_missing_message_once_with_an_unused_id(
+    spark, stored, tmp_path, lowest_id
+):
+    old = [sample(lowest_id, image_no=1), sample(-3, image_no=1), sample(1, image_no=2, pixel_0=NAN)]
     write_parquet(tmp_path / "old.parquet", SAMPLES, old)
     table = SampleTable(spark, str(tmp_path))
     values = [message(1), message(2, pixel_0=NAN), message(3), message(3), message(4), b"{}"]

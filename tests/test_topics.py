@@ -2,6 +2,8 @@
 
 import json
 import math
+import threading
+import time
 from collections import Counter
 
 import pytest
@@ -12,7 +14,7 @@ from glyphtide.operators.ordered import with_random_slots
 from glyphtide.pipeline import Pipeline
 from glyphtide.plans import ingestion
 from glyphtide.schemas import IMAGES, PIXELS, RECORDS
-from glyphtide.sources.parquet import from_tuples
+from glyphtide.sources.parquet import from_tuples, read_table
 from glyphtide.sources.topics import (
     END_OFFSETS,
     START_OFFSETS,
@@ -22,8 +24,8 @@ from glyphtide.sources.topics import (
 )
 from tests import plain
 from tests.compare import assert_same_rows, dicts, tuples
-from tests.made_up import at, image, message
-from tests.streams import stand_in_connector
+from tests.made_up import at, image, record
+from tests.streams import deliver, stand_in_connector
 
 
 def test_published_messages_spell_out_valid_images(spark, awkward_tables):
@@ -65,8 +67,8 @@ def test_publishing_continues_the_offsets_and_round_trips_exactly(spark, stored,
     pixels = [0.1, 1e-300, -2.5e17, *image(1)[3:]]
     images = stored(IMAGES, [{"image_id": 9, "pixels": pixels, "label": 4}])
     topic = FolderTopic(spark, str(tmp_path / "topic"), partitions=2)
-    publishing.publish_images(images, topic, count=3, first_produce_time=100, interval=0.5)
-    publishing.publish_images(images, topic, count=1, first_produce_time=200)
+    publishing.Sender(images, topic).send(3, publishing.evenly_spaced(100, interval_seconds=0.5))
+    publishing.Sender(images, topic).send(1, publishing.evenly_spaced(200))
 
     assert_same_rows(topic.end_offsets(), [(0, 3), (1, 1)])
     sent = {(0, 0): 100.0, (1, 0): 100.5, (0, 1): 101.0, (0, 2): 200.0}
@@ -74,6 +76,48 @@ def test_publishing_continues_the_offsets_and_round_trips_exactly(spark, stored,
     assert_same_rows(parse_records(topic.read()), expected)
 
 
+def test_two_runs_beside_an_ingest_are_stored_once_with_real_times(spark, medium_tables):
+    valid = {
+        (tuple(row["pixels"]), row["label"]): row["image_id"]
+        for row in dicts(publishing.valid_images(read_table(spark, medium_tables, "digit_images")))
+    }
+    n_valid = publishing.valid_images(read_table(spark, medium_tables, "digit_images")).count()
+    began = time.time()
+    rows = dicts(ingestion.publish_while_ingesting(spark, medium_tables))
+
+    sizes = Counter(row["partition_id"] for row in rows)
+    positions = [(number, offset) for number in sorted(sizes) for offset in range(sizes[number])]
+    assert sorted((row["partition_id"], row["msg_offset"]) for row in rows) == positions
+    assert len(rows) == 2 * n_valid and len({row["produce_timestamp"] for row in rows}) > n_valid
+    for row in rows:
+        assert began < row["produce_timestamp"] < row["ingest_timestamp"].timestamp() < time.time()
+    never_drawn = 1 - len({valid[tuple(row["pixels"]), row["label"]] for row in rows}) / len(valid)
+    assert never_drawn == pytest.approx(math.exp(-2), abs=0.035)
+
+
+def test_a_sender_keeps_its_pace_and_can_be_stopped(spark, stored, tmp_path):
+    topic, stopped = FolderTopic(spark, str(tmp_path)), threading.Event()
+    sender = publishing.Sender(stored(IMAGES, [{"image_id": 1, "pixels": image(1), "label": 1}]), topic)
+    began = time.time()
+    sender.run(limit=3, interval_seconds=1.5)
+    stopped.set()
+    sender.run(limit=None, stop=stopped)
+
+    sent = sorted(tuples(parse_records(topic.read()).select("produce_timestamp")))
+    assert [at - began >= 1.5 * place for place, (at,) in enumerate(sent)] == [True] * 3
+
+
+def test_following_the_ends_reads_each_file_once(spark, tmp_path):
+    with FolderTopic(spark, str(tmp_path)).following_ends() as current:
+        assert tuples(current()) == []
+        deliver(tmp_path, RECORDS, [record(4, b""), record(99, b"", topic="other")])
+        assert tuples(current()) == [(0, 5)]
+        # Made-up damage, which a second scan of that file would run into.
+        (tmp_path / "0.parquet").write_bytes(b"not a Parquet file")
+        deliver(tmp_path / "later", RECORDS, [record(1, b""), record(7, b"", partition_id=2)])
+        assert_same_rows(current(), [(0, 5), (2, 8)])
+
+
 def test_kafka_records_get_the_common_columns(spark):
     kafka_schema = {
         "key": "binary",
@@ -99,13 +143,19 @@ def test_kafka_start_offsets_name_every_partition(spark, monkeypatch):
     assert options["maxOffsetsPerTrigger"] == "500"
 
 
-def test_a_pipeline_runs_on_the_kafka_connectors_interface(spark, tmp_path, monkeypatch):
-    spark.dataSource.register(stand_in_connector(end_offsets={0: 3, 1: 4}, value=message(7)))
+def test_a_pipeline_runs_on_the_kafka_connectors_interface(spark, stored, tmp_path, monkeypatch):
+    spark.dataSource.register(stand_in_connector(tmp_path / "log", n_partitions=2))
     monkeypatch.setattr(KafkaTopic, "FORMAT", "StandInConnector")
     pipeline = Pipeline(KafkaTopic(spark, "broker.invalid:9092"), str(tmp_path))
-    pipeline.ingest(from_tuples(spark, START_OFFSETS, [(1, 3)])).drain()
+    images = stored(IMAGES, [{"image_id": 9, "pixels": image(7), "label": 7}])
+    with pipeline.topic.following_ends() as current:
+        assert_same_rows(current(), [(0, 0), (1, 0)])
+        publishing.Sender(images, pipeline.topic).send(7)
+        assert_same_rows(current(), [(0, 4), (1, 3)])
+    assert tuples(pipeline.topic.read().select("msg_key")) == [(b"9",)] * 7
+    pipeline.ingest(from_tuples(spark, START_OFFSETS, [(0, 3)])).drain()
 
     stored = pipeline.table.read().select("partition_id", "msg_offset", "label")
-    assert_same_rows(stored, [(0, 0, 7), (0, 1, 7), (0, 2, 7), (1, 3, 7)])
+    assert_same_rows(stored, [(1, 0, 7), (1, 1, 7), (1, 2, 7), (0, 3, 7)])
     reading = pipeline.monitor.tick()
     assert (reading["produced"], reading["persisted"]) == (7, 4)

@@ -7,9 +7,10 @@ import pytest
 
 from glyphtide.functions.times import EPOCH, format_watermark
 from glyphtide.learning import evaluation
+from glyphtide.learning.examples import to_examples
 from glyphtide.learning.network import random_weights
 from glyphtide.learning.registry import Registry
-from glyphtide.learning.trainer import Trainer
+from glyphtide.learning.trainer import EncodedRows, Trainer
 from glyphtide.operators import incremental
 from glyphtide.pipeline import Pipeline
 from glyphtide.plans import inputs, scoring, scoring_sql, streams, training
@@ -137,6 +138,57 @@ def test_a_rehearsed_restart_takes_the_same_rows_twice(spark, small_tables):
     assert (stopped[1], retried[1]) == ("None", "Production") and stopped[2:] == retried[2:]
     assert all(stage != "Production" and figures == [None] * 3 for _, stage, *figures in old)
 
+    watermark = inputs.main_model(spark, small_tables).starting_point().resume_from
+    usable = plain.usable(plain.table(small_tables, "digit_samples"))
+    times = [row["ingest_timestamp"] for row in usable if row["ingest_timestamp"] > watermark]
+    assert retried[2:] == (watermark, max(times), len(times))
+
+
+def test_forced_rounds_report_true_losses_and_warn_when_unearned(spark, medium_tables, caplog):
+    usable = plain.usable(plain.table(medium_tables, "digit_samples"))
+    start = inputs.main_model(spark, medium_tables).starting_point()
+    reports = dicts(training.forced_rounds_report(spark, medium_tables))
+
+    champion = start.resume_from, start.accuracy_to_beat
+    for report in reports:
+        assert (report["resume_from"], report["champion_accuracy"]) == champion
+        taken = [r for r in usable if champion[0] < r["ingest_timestamp"] <= report["last_timestamp"]]
+        fitted = [row for row in taken if plain.trains(row["sample_id"])]
+        test, weights = [row for row in taken if not plain.trains(row["sample_id"])], report["weights"]
+        assert report["train_loss"] == pytest.approx(plain.mean_loss(weights, fitted))
+        assert report["test_loss"] == pytest.approx(plain.mean_loss(weights, test))
+        assert report["accuracy"] == plain.accuracy(weights, test) >= 0.85
+        assert report["new_samples"] == len(taken)
+
+        is_forced = report["accuracy"] - champion[1] <= 0.01
+        assert report["decision"] == ("forced" if is_forced else "promoted")
+        assert (f"version {report['version_no']} was promoted by force" in caplog.text) == is_forced
+        champion = report["last_timestamp"], report["accuracy"]
+    assert champion[0] == max(row["ingest_timestamp"] for row in usable)
+
+
+@pytest.mark.parametrize(("to_beat", "decision"), [(0.1, "promoted"), (0.995, "forced")])
+def test_force_is_only_reported_where_it_was_needed(registry, samples, caplog, to_beat, decision):
+    crown(registry, accuracy=to_beat, watermark=at(3), weights=random_weights(1))
+    assert Trainer(registry, force_promotion=True).run_round(samples).decision == decision
+    assert (f"against the champion's {to_beat:.4f}" in caplog.text) == (decision == "forced")
+
+
+def test_encoded_rows_spare_the_table_only_if_they_reach_back_far_enough(registry, samples):
+    crown(registry, accuracy=1.0, watermark=at(3), weights=random_weights(1))
+    trainer, examples = Trainer(registry, epochs=1), to_examples(samples, "ingest_timestamp")
+    assert trainer.run_round(samples.limit(0), EncodedRows(examples, at(3))).new_samples == 600
+    assert trainer.run_round(samples, EncodedRows(examples.limit(0), at(4))).new_samples == 600
+
+
+def test_learning_after_a_rebuild_trains_on_the_rebuilt_rows(spark, medium_tables, tmp_path):
+    pipeline = Pipeline(inputs.image_topic(spark, medium_tables), str(tmp_path))
+    pipeline.rebuild()
+    with pipeline.learning() as queries:
+        for query in queries:
+            query.processAllAvailable()
+    assert stages(pipeline.registry) == {1: "Production"}
+
 
 def test_a_clean_start_ends_with_a_champion(spark, medium_tables):
     records = plain.table(medium_tables, "topic_messages")
