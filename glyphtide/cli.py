@@ -297,7 +297,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(rebuild, pipeline, table)
     add(inventory, pipeline)
     option = add(reset, pipeline)
-    option("--keep-topic", action="store_true", help="ingest the topic again instead of emptying it")
+    option("--keep-topic", action="store_true", help="leave the topic, to be ingested again")
 
     listing = [f"  {name}\n      {run.__doc__.splitlines()[0]}" for name, run in JOBS.items()]
     epilog = "\n".join(["jobs:", *listing])

@@ -100,5 +100,6 @@ def _with_unused_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
     place = {"place": ordered.row_number()}
     queued = ordered.scan(rows.drop("sample_id"), place, order=list(RECORD_POSITION))
     candidates = rows.sparkSession.range(-(queued.count() + n_taken), 0).toDF("sample_id")
-    gaps = ordered.scan(candidates.join(taken, "sample_id", "left_anti"), place, order=["sample_id"])
+    free = candidates.join(taken, "sample_id", "left_anti")
+    gaps = ordered.scan(free, place, order=["sample_id"])
     return queued.join(gaps, "place")

@@ -59,9 +59,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def files_read(rows: DataFrame, path: str) -> set[str]:
-    """The files of a scan of ``path``, each as the rest of its path. A lone file's rest is empty."""
+    """The files of a scan of ``path``, each as what follows ``path`` in its own."""
     spark = rows.sparkSession
-    uris = _java_class(spark, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
+    listed = _java_class(spark, "scala.Predef").genericWrapArray(rows._jdf.inputFiles())
+    uris = listed.mkString("\n")
     root = _plain_path(qualified(spark, path))
     return {_plain_path(uri).removeprefix(root) for uri in uris.splitlines()}
 

@@ -38,7 +38,8 @@ def read_files(spark: SparkSession, path: str, names: Collection[str], schema: S
     """Some files of the table at ``path``, named as by ``files.files_read``."""
     if not names:
         return from_rows(spark, schema, [])
-    literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path.rstrip("/") + name) for name in sorted(names)]
+    paths = [path.rstrip("/") + name for name in sorted(names)]
+    literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", pattern) for pattern in paths]
     return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*literal)
 
 

@@ -156,7 +156,8 @@ class SampleTable:
     def _base(self, numbers: Sequence[int]) -> int | None:
         if not numbers:
             return None
-        marks = files.child_names(self.spark, f"{self._rewrites.folder(numbers[-1])}/{_BASE_FOLDER}")
+        newest = self._rewrites.folder(numbers[-1])
+        marks = files.child_names(self.spark, f"{newest}/{_BASE_FOLDER}")
         return int(marks[0]) if marks else None
 
     def _covered(self, numbers: Sequence[int]) -> DataFrame:

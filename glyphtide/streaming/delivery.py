@@ -41,7 +41,8 @@ def hot_messages(samples: DataFrame, rows_per_part: int = 1_000) -> DataFrame:
     """
     widest = math.ceil(math.sqrt(samples.sparkSession.sparkContext.defaultParallelism))
     spread = F.least(F.ceil(F.count("*") / rows_per_part), F.lit(widest))
-    return _can_match(samples).groupBy(*_MESSAGE_KEY).agg(spread.alias("spread")).where("spread > 1")
+    messages = _can_match(samples).groupBy(*_MESSAGE_KEY)
+    return messages.agg(spread.alias("spread")).where("spread > 1")
 
 
 class DeliveryLegs(StreamJob):

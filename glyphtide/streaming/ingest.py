@@ -79,7 +79,7 @@ class Ingest(StreamJob):
         start = saved.read() if saved.log.numbers() else None
         records = self.topic.stream(start, self._max_records)
         if known.log.numbers():
-            return records.join(broadcast_if_small(known.read()), list(RECORD_POSITION), "left_anti")
+            return records.join(broadcast_if_small(known.read()), [*RECORD_POSITION], "left_anti")
         return records
 
 

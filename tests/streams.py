@@ -55,7 +55,7 @@ def stand_in_connector(log_file: Path, n_partitions: int) -> type[DataSource]:
     def records(topic):
         return [
             (key, value, topic, place % n_partitions, place // n_partitions, START, 1)
-            for place, (key, value) in enumerate(entry[1:] for entry in logged() if entry[0] == topic)
+            for place, (_, key, value) in enumerate(row for row in logged() if row[0] == topic)
         ]
 
     class Reader(DataSourceReader):
@@ -84,7 +84,9 @@ def stand_in_connector(log_file: Path, n_partitions: int) -> type[DataSource]:
 
         def read(self, partition):
             number, offsets = partition.value
-            yield from (row for row in records(self.topic) if row[3] == number and row[4] in offsets)
+            for row in records(self.topic):
+                if row[3] == number and row[4] in offsets:
+                    yield row
 
     class Written(WriterCommitMessage):
         def __init__(self, entries):

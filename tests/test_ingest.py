@@ -99,7 +99,7 @@ def test_an_old_record_that_the_history_lacks_is_stored(topic, tmp_path):
     pipeline.ingest().drain()
     send(topic, 2)
     pipeline.ingest().drain()
-    assert_same_rows(pipeline.table.read().select("label", "msg_offset"), [(0, 0), (1, None), (2, 2)])
+    assert_same_rows(pipeline.table.read()["label", "msg_offset"], [(0, 0), (1, None), (2, 2)])
 
 
 def test_a_reset_leaves_nothing_old_and_skips_nothing_new(spark, topic, pipeline, stored, tmp_path):
@@ -109,7 +109,8 @@ def test_a_reset_leaves_nothing_old_and_skips_nothing_new(spark, topic, pipeline
     pipeline.registry.versions.upsert(from_tuples(spark, VERSIONS, [version]))
     with pipeline.ingest().running() as query:
         query.processAllAvailable()
-        assert pipeline.inventory()["produced", "persisted", "champion_version"].first() == (9, 2, 1)
+        before = pipeline.inventory().first()
+        assert (before.produced, before.persisted, before.champion_version) == (9, 2, 1)
         pipeline.reset()
         assert not query.isActive
     pipeline.reset()

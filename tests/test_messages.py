@@ -61,7 +61,7 @@ def test_only_well_typed_fields_of_one_whole_object_are_read(records):
 
 
 def _mutated(rng, value):
-    pieces = [*'{}[]",:. -e0\\', "null", "true", "NaN", "Infinity", '"NaN"', "+", "INF", "\n", "é", ""]
+    pieces = [*'{}[]",:. -+e0\\', "null", "true", "NaN", "Infinity", '"NaN"', "INF", "\n", "é", ""]
     for _ in range(rng.choice([1, 1, 2])):
         start = rng.randrange(len(value) + 1)
         value = value[:start] + rng.choice(pieces).encode() + value[start + rng.randrange(4) :]

@@ -81,7 +81,7 @@ def test_rows_with_an_equal_or_earlier_time_are_counted_once(topic, table, tmp_p
     assert [*counts, monitor.tick(at(70))["persisted"]] == [1, 2, 3, 3]
 
 
-def test_a_reading_lists_no_folder_that_grows_with_the_readings(topic, table, tmp_path, monkeypatch):
+def test_a_reading_lists_no_folder_that_grows_with_each(topic, table, tmp_path, monkeypatch):
     monitor, listed = LiveMonitor(topic, table, str(tmp_path / "monitor")), []
     monitor.tick()
     child_names = files.child_names

@@ -26,7 +26,8 @@ PORTABLE_QUERIES = [
     """SELECT a.sample_id FROM digit_samples a
        SEMI JOIN digit_samples b ON a.sample_id = b.sample_id + 7919 AND a.label = b.label""",
     "SELECT label, pixel_9 > 8 AS dark, count(*) FROM digit_samples GROUP BY CUBE (label, dark)",
-    """SELECT sample_id, avg(label) OVER (ORDER BY sample_id ROWS BETWEEN 3 PRECEDING AND 1 FOLLOWING)
+    """SELECT sample_id,
+              avg(label) OVER (ORDER BY sample_id ROWS BETWEEN 3 PRECEDING AND 1 FOLLOWING)
        FROM digit_samples""",
     "SELECT label FROM digit_samples WHERE pixel_9 > 10 UNION ALL SELECT label FROM digit_samples",
     "SELECT label FROM digit_samples INTERSECT SELECT label % 5 FROM digit_samples",

@@ -190,7 +190,8 @@ def test_a_stream_has_the_rows_of_a_read_through_every_kind_of_rewrite(spark, st
 def test_backfill_inserts_each_missing_message_once_with_an_unused_id(
     spark, stored, tmp_path, lowest_id
 ):
-    old = [sample(lowest_id, image_no=1), sample(-3, image_no=1), sample(1, image_no=2, pixel_0=NAN)]
+    old = [sample(lowest_id, image_no=1), sample(-3, image_no=1)]
+    old += [sample(1, image_no=2, pixel_0=NAN)]
     write_parquet(tmp_path / "old.parquet", SAMPLES, old)
     table = SampleTable(spark, str(tmp_path))
     values = [message(1), message(2, pixel_0=NAN), message(3), message(3), message(4), b"{}"]

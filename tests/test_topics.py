@@ -97,7 +97,8 @@ def test_two_runs_beside_an_ingest_are_stored_once_with_real_times(spark, medium
 
 def test_a_sender_keeps_its_pace_and_can_be_stopped(spark, stored, tmp_path):
     topic, stopped = FolderTopic(spark, str(tmp_path)), threading.Event()
-    sender = publishing.Sender(stored(IMAGES, [{"image_id": 1, "pixels": image(1), "label": 1}]), topic)
+    images = stored(IMAGES, [{"image_id": 1, "pixels": image(1), "label": 1}])
+    sender = publishing.Sender(images, topic)
     began = time.time()
     sender.run(limit=3, interval_seconds=1.5)
     stopped.set()

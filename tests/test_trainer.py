@@ -152,9 +152,11 @@ def test_forced_rounds_report_true_losses_and_warn_when_unearned(spark, medium_t
     champion = start.resume_from, start.accuracy_to_beat
     for report in reports:
         assert (report["resume_from"], report["champion_accuracy"]) == champion
-        taken = [r for r in usable if champion[0] < r["ingest_timestamp"] <= report["last_timestamp"]]
+        first, last = report["resume_from"], report["last_timestamp"]
+        taken = [row for row in usable if first < row["ingest_timestamp"] <= last]
         fitted = [row for row in taken if plain.trains(row["sample_id"])]
-        test, weights = [row for row in taken if not plain.trains(row["sample_id"])], report["weights"]
+        test = [row for row in taken if not plain.trains(row["sample_id"])]
+        weights = report["weights"]
         assert report["train_loss"] == pytest.approx(plain.mean_loss(weights, fitted))
         assert report["test_loss"] == pytest.approx(plain.mean_loss(weights, test))
         assert report["accuracy"] == plain.accuracy(weights, test) >= 0.85

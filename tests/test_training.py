@@ -102,7 +102,8 @@ def test_full_batch_fine_tuning_starts_from_the_champion(spark, small_tables):
     rows = plain.usable(plain.table(small_tables, "digit_samples"))
     path = plain.adam_path(inputs.main_model(spark, small_tables).serving().weights, [rows] * 15)
     steps = dicts(training.full_batch_fine_tune(spark, small_tables))
-    assert [step["loss"] for step in steps] == pytest.approx([plain.mean_loss(w, rows) for w in path])
+    losses = [plain.mean_loss(weights, rows) for weights in path]
+    assert [step["loss"] for step in steps] == pytest.approx(losses)
 
 
 def test_a_fresh_network_learns_and_reports_truthfully(spark, medium_tables, usable):
@@ -152,5 +153,6 @@ def test_the_mllib_baseline_counts_repeats_and_continues_from_a_model(stored):
     rows = stored(SAMPLES, [sample(n, label=n if n < 10 else 3) for n in range(100)])
     first = baseline.fit(rows, iterations=2)
     second = baseline.fit(rows, iterations=15, start=first)
-    assert second.summary().objectiveHistory[0] == pytest.approx(first.summary().objectiveHistory[-1])
+    before, after = (model.summary().objectiveHistory for model in (first, second))
+    assert after[0] == pytest.approx(before[-1])
     assert second.summary().predictions.first().probability[3] == pytest.approx(0.91, abs=0.02)
