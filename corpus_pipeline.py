@@ -28,7 +28,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a smaller id holds, and the documents that this leaves without a word.
 
-    ``n_chars`` follows the new text. Rows that lose no line, null and empty ones too, are unchanged.
+    ``n_chars`` follows the new text. Rows that lose no line, as null and empty ones, are unchanged.
     """
     is_changed = F.col("n_dropped") > 0
     n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("n_chars"))
