@@ -4,7 +4,7 @@ Many short sequences, such as the words of many texts, are held as one flat arra
 sequence i is ``flat[offsets[i]:offsets[i + 1]]``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -73,6 +73,19 @@ def bounded_slices(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
     return (place for _, place in runs(starts // n_bytes))
 
 
+def lots[T](items: Iterable[T], size_of: Callable[[T], int], size: int) -> Iterator[list[T]]:
+    """Gather items into lists, each of which ends as soon as it has reached ``size``."""
+    lot, filled = [], 0
+    for item in items:
+        lot.append(item)
+        filled += size_of(item)
+        if filled >= size:
+            yield lot
+            lot, filled = [], 0
+    if lot:
+        yield lot
+
+
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator]]:
     """Regroup batches that are sorted by an integer ``key``: each value with its batches."""
     parts = (

@@ -42,7 +42,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def fold(bound: Column) -> Column:
         def extend(steps: Column, start: Column) -> Column:
-            stretch = F.aggregate(F.slice(bound, start + 1, _STRETCH), F.slice(steps, -1, 1), append)
+            carry = F.slice(steps, -1, 1)
+            stretch = F.aggregate(F.slice(bound, start + 1, _STRETCH), carry, append)
             return F.concat(steps, F.slice(stretch, 2, _STRETCH))
 
         starts = F.sequence(F.lit(0), F.size(bound), F.lit(_STRETCH))

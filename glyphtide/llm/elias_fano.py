@@ -72,7 +72,7 @@ class EliasFano(NamedTuple):
             if not count.all():
                 places[asking] = first
                 going = np.flatnonzero(count)
-                asking, first, count, wanted = asking[going], first[going], half[going], wanted[going]
+                asking, first, count, wanted = (a[going] for a in (asking, first, count, wanted))
 
         beyond = targets > largest
         found = (places < ends) & (self._low_parts(places) == low_parts) & ~beyond

@@ -54,7 +54,8 @@ def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it overflows the context window."""
     tokenizer = TokenizerFile.read(COUNTING_TOKENIZER)
-    counts = count_tokens(documents(spark, data_dir), tokenizer, new_workspace(spark, "token-cache"))
+    cache_path = new_workspace(spark, "token-cache")
+    counts = count_tokens(documents(spark, data_dir), tokenizer, cache_path)
     over_limit = F.col("n_tokens") > CONTEXT_TOKENS
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit.alias("over_limit"))
 

@@ -18,7 +18,8 @@ WITH split AS (
     FROM documents),
 placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
 phrases AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER ahead || ' ' || lead(word, 2) OVER ahead AS phrase
+    SELECT doc_id, place,
+           word || ' ' || lead(word) OVER ahead || ' ' || lead(word, 2) OVER ahead AS phrase
     FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place)),
 repeated AS (
     SELECT doc_id, place FROM phrases WHERE phrase IS NOT NULL
@@ -63,7 +64,8 @@ keyed AS (
                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
     FROM placed),
 judged AS (
-    SELECT *, length(line_key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY line_key) AS dropped
+    SELECT *,
+           length(line_key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY line_key) AS dropped
     FROM keyed)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
@@ -81,7 +83,8 @@ scored AS (
            list_dot_product(query.vector, item.vector)::BIGINT AS score
     FROM vectors query JOIN vectors item ON item.vec_id != query.vec_id
     WHERE query.vec_id % 100 = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score
 FROM scored QUALIFY rank <= 10
 """

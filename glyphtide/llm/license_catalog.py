@@ -70,10 +70,11 @@ _SENTENCES = (
     Sentence("mit-or-apache", rf"{_UNDER}(?:either )?(?:of )?apache{_VERSION}2\.0 or (?:the )?mit"),
     Sentence("mit-name", f"{_UNDER}mit"),
     Sentence("mit-grant", "permission is hereby granted free of charge to any person obtaining"),
-    Sentence("mit-notice", "the above copyright notice and this permission notice shall be included"),
+    Sentence("mit-notice", "above copyright notice and this permission notice shall be included"),
     Sentence("isc-name", f"{_UNDER}isc"),
-    Sentence("isc-grant", "permission to use copy modify and (?:or )?distribute this software for any"
-             " purpose with or without fee is hereby granted provided that"),
+    Sentence(
+        "isc-grant", "this software for any purpose with or without fee is hereby granted provided"
+    ),
     Sentence("as-is", "(?:the|this) software is provided (?:by .{1,120}? )?as is"),
     Sentence("apache-$1.$2", rf"{_UNDER}apache(?: software)?{_VERSION}([12])\.([01])"),
     Sentence("bsd-name-$1", f"{_UNDER}bsd ([234]) clause"),
@@ -105,8 +106,7 @@ _SENTENCES = (
     Sentence("cc0-name", f"{_UNDER}(?:creative commons )?(?:cc0|zero)"),
     Sentence("unlicense-name", f"{_UNDER}unlicense"),
     Sentence("unlicense-release", "free and unencumbered software released into the public domain"),
-    Sentence("unlicense-grant", "anyone is free to copy modify publish use compile sell or"
-             " distribute this software"),
+    Sentence("unlicense-grant", "anyone is free to copy modify publish .{0,40}this software"),
     Sentence("public-domain", "(?:is|placed|released|dedicated) (?:in|into|to) the public domain"),
     Sentence("rights-reserved", "all rights reserved"),
     Sentence("copyright", r"copyright (?:c )?\d{4}"),
@@ -114,7 +114,9 @@ _SENTENCES = (
 
 # A rule uses up its sentences, so each stands before the rules that match a part of it.
 _RULES = (
-    Rule("BSD-4-Clause", "permissive", "bsd-grant bsd-source bsd-binary bsd-advertising bsd-endorse"),
+    Rule(
+        "BSD-4-Clause", "permissive", "bsd-grant bsd-source bsd-binary bsd-advertising bsd-endorse"
+    ),
     Rule("BSD-3-Clause", "permissive", "bsd-grant bsd-source bsd-binary bsd-endorse"),
     Rule("BSD-2-Clause", "permissive", "bsd-grant bsd-source bsd-binary"),
     Rule("BSD-$1-Clause", "permissive", r"bsd-name-(\d)"),

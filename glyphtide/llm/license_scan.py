@@ -63,7 +63,8 @@ def _identifier(sentence: Column, catalog: Catalog) -> Column:
         ]
         return F.coalesce(*known, F.when(normalised.contains(" licens"), _UNKNOWN))
 
-    wording = F.regexp_replace(F.concat(F.lit(" "), F.lower(sentence), F.lit(" ")), _NOT_WORDING, " ")
+    padded = F.concat(F.lit(" "), F.lower(sentence), F.lit(" "))
+    wording = F.regexp_replace(padded, _NOT_WORDING, " ")
     normalised = F.replace(wording, F.lit("licenc"), F.lit("licens"))
     return F.coalesce(F.when(_has_cue(sentence, catalog), let(normalised, look_up)), F.lit(_PROSE))
 

@@ -70,7 +70,8 @@ def build_trie(
         shares = (counts[nodes] - discount) / counts[contexts][parents]
 
         arrays |= store_sequence(f"pointers{depth - 1}", pointers)
-        arrays |= store_sequence(f"words{depth}", np.append(0, offsets_of(last_words)[parents] + words))
+        ascending = offsets_of(last_words)[parents] + words
+        arrays |= store_sequence(f"words{depth}", np.append(0, ascending))
         arrays[f"backoffs{depth - 1}"] = quantise(1 - claims / counts[contexts], bits)
         arrays[f"probabilities{depth}"] = quantise(shares, bits)
         contexts = nodes
@@ -108,7 +109,7 @@ def walk_trie(arrays: Arrays, windows: np.ndarray) -> np.ndarray:
 
 
 def count_prefixes(windows: np.ndarray) -> Iterator[np.ndarray]:
-    """For each length, the distinct prefixes of the windows in sorted columns, above their counts."""
+    """For each length, the windows' distinct prefixes as sorted columns, above their counts."""
     walking, contexts = np.arange(windows.shape[1]), np.zeros(windows.shape[1], np.int64)
     for depth, row in enumerate(windows):
         walking, _, is_first = _sorted_steps(row, walking, contexts)
@@ -122,7 +123,7 @@ def count_prefixes(windows: np.ndarray) -> Iterator[np.ndarray]:
 def _sorted_steps(
     row: np.ndarray, walking: np.ndarray, contexts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort the windows that have a word in ``row`` by context and word; mark each first of a kind."""
+    """Sort the windows with a word in ``row`` by context and word; mark each first of its kind."""
     words = row[walking]
     going = np.flatnonzero(words != NO_WORD)
     steps = contexts[going] * (int(words.max(initial=0)) + 1) + words[going]

@@ -45,7 +45,7 @@ class Lattice:
         self.margins = np.minimum.reduceat(leads[path], path_offsets[:-1])
 
     def best_paths(self, chunks: np.ndarray) -> Iterator[tuple[int, list[list[int]]]]:
-        """All paths through one or more ``chunks`` in a row, best first: score and ids per chunk."""
+        """All paths through ``chunks`` in a row, best first: the score, and the ids per chunk."""
         starts, ends = self._starts[chunks].tolist(), self._ends[chunks].tolist()
         before = [0, *accumulate(self.best_scores[chunks].tolist())]
         arrivals, edges = count(), {}
@@ -63,7 +63,8 @@ class Lattice:
             for origin, piece, gain, best_to_origin in edges[node]:
                 estimate = before[place] + best_to_origin + gain + score
                 step = (place, node, piece, tail)
-                heapq.heappush(queue, (-estimate, place, origin, next(arrivals), score + gain, step))
+                entry = (-estimate, place, origin, next(arrivals), score + gain, step)
+                heapq.heappush(queue, entry)
 
     def _match_pieces(self) -> np.ndarray:
         """At [node, n - 1], the piece of n characters that ends at the node."""
@@ -82,7 +83,7 @@ class Lattice:
         return pieces
 
     def _viterbi(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per node: its best score, the length of the piece that gives it, and that piece's lead."""
+        """Per node: its best score, and the length and the lead of the piece that gives it."""
         forward, best_lengths, leads = np.zeros((3, len(self._characters)), np.int64)
         nodes, ends = self._starts, self._ends
         for depth in count(1):

@@ -112,7 +112,7 @@ class PieceVocabulary:
         )
         prefix = b" " if self.adds_space else b""
         texts = pc.if_else(sequences.is_valid(), joined, None).to_pylist()
-        decoded = [t if t is None else t.removeprefix(prefix).decode(errors="replace") for t in texts]
+        decoded = [text and text.removeprefix(prefix).decode(errors="replace") for text in texts]
         return pa.array(decoded, pa.string())
 
 
@@ -143,4 +143,6 @@ def _surface(model: SentencePieceProcessor, piece_id: int) -> bytes:
         return bytes([int(piece[1:-1], 16)])
     if model.is_control(piece_id):
         return b""
-    return (_UNKNOWN_TEXT if model.is_unknown(piece_id) else piece.replace(_SPACE_MARK, " ")).encode()
+    if model.is_unknown(piece_id):
+        return _UNKNOWN_TEXT.encode()
+    return piece.replace(_SPACE_MARK, " ").encode()

@@ -26,7 +26,12 @@ _IDS = pa.list_(pa.int32())
 _EDIT = pa.struct({"start": pa.int32(), "length": pa.int32(), "piece_ids": _IDS})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 _ENCODING = pa.struct(
-    {"piece_ids": _IDS, "score": pa.float64(), "alternatives": _ALTERNATIVES, "lossless": pa.bool_()}
+    {
+        "piece_ids": _IDS,
+        "score": pa.float64(),
+        "alternatives": _ALTERNATIVES,
+        "lossless": pa.bool_(),
+    }
 )
 _SLICE_BYTES = 3 << 20
 
@@ -62,7 +67,7 @@ def encode_pieces(docs: DataFrame, model: TokenizerFile, n_best: int = 1) -> Dat
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:
-    """Unfold the result of ``encode_pieces`` into one row per segmentation, with ``rank`` from 1."""
+    """Unfold what ``encode_pieces`` gives into one row per segmentation, with ``rank`` from 1."""
 
     def edited(ids: Column, edit: Column) -> Column:
         rest = F.slice(ids, edit["start"] + edit["length"] + 1, F.size(ids))
@@ -137,7 +142,7 @@ def _encode(
 
     alternatives = [
         list(islice(runners_up(first, end, score), n_best - 1))
-        for (first, end), score in zip(pairwise(text_offsets.tolist()), scores.tolist(), strict=True)
+        for (first, end), score in zip(pairwise(text_offsets), scores.tolist(), strict=True)
     ]
     lossless = pc.equal(vocabulary.decode(piece_ids), texts)
     fields = [piece_ids, scores / SCORE_SCALE, pa.array(alternatives, _ALTERNATIVES), lossless]
@@ -145,7 +150,7 @@ def _encode(
 
 
 def _chunk(texts: list[str], vocabulary: PieceVocabulary) -> tuple[Lattice, np.ndarray, np.ndarray]:
-    """The lattice of the texts' distinct chunks, and the texts as its chunk numbers with offsets."""
+    """The lattice of the texts' distinct chunks, and the texts as chunk numbers with offsets."""
     characters = code_points("".join(texts))
     offsets = offsets_of([len(text) for text in texts])
     is_cut = np.ones(len(characters) + 1, bool)

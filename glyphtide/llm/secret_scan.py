@@ -31,7 +31,7 @@ class SecretFormat:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of the ASCII ``characters`` looks random if a ``window`` has ``min_bits`` of entropy."""
+    """A run of the ASCII ``characters`` is random if a ``window`` has ``min_bits`` of entropy."""
 
     kind: str
     characters: str
@@ -41,7 +41,7 @@ class CharacterClass:
 
 @dataclass(frozen=True)
 class AllowList:
-    """Patterns that clear a candidate: found in its own ``values``, or ending the text before it."""
+    """Patterns that clear a candidate: ``values`` found in it, or ``contexts`` just before it."""
 
     values: Sequence[str] = ()
     contexts: Sequence[str] = ()

@@ -6,7 +6,7 @@ from glyphtide.llm.arrays import owners, run_starts, sort_order
 
 
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted suffixes of non-negative ``symbols``, and the prefix each shares with the previous.
+    """The sorted suffixes of non-negative ``symbols``, and how much each shares with the previous.
 
     The last symbol must occur nowhere else. This is prefix doubling (Manber and Myers, 1993): each
     round doubles the compared length and sorts only the suffixes that are still tied, so ordinary

@@ -83,7 +83,8 @@ def _with_token_count(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         count = _counter(TokenizerFile(library, content.value))
         for batch in batches:
             for part in bounded_slices(batch, _SLICE_BYTES):
-                yield pa.array(_count_by_word(batch[part], count) if by_word else count(batch[part]))
+                some = batch[part]
+                yield pa.array(_count_by_word(some, count) if by_word else count(some))
 
     return texts.withColumn("n_tokens", n_tokens("text"))
 

@@ -21,7 +21,9 @@ class TokenizerFile:
     @classmethod
     def read(cls, name: str, folder: str | None = None) -> "TokenizerFile":
         """Read an absolute path, or a name in ``folder``, by default in ``$TOKENIZER_DIR``."""
-        path = Path(name if os.path.isabs(name) else Path(folder or os.environ["TOKENIZER_DIR"], name))
+        path = Path(name)
+        if not path.is_absolute():
+            path = Path(folder or os.environ["TOKENIZER_DIR"], name)
         if path.suffix not in _LIBRARIES:
             raise ValueError(f"{path} must end in one of {', '.join(_LIBRARIES)}")
         if path.stat().st_size > _MAX_BYTES:

@@ -73,7 +73,8 @@ def top_k(
     tiles = batches.groupBy("shard", "batch").cogroup(shards.groupBy("shard", "batch"))
     hits = tiles.applyInArrow(search, "query_id bigint, item_id bigint, score bigint")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "item_id")
-    ranked = hits.select("query_id", F.row_number().over(best_first).alias("rank"), "item_id", "score")
+    rank = F.row_number().over(best_first).alias("rank")
+    ranked = hits.select("query_id", rank, "item_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 
@@ -82,7 +83,7 @@ class BlockIndex:
 
     def __init__(self, vectors: np.ndarray, block_size: int):
         self.n_rows = len(vectors)
-        self.rows = np.arange(math.ceil(self.n_rows / block_size) * block_size).reshape(-1, block_size)
+        self.rows = np.arange(0, self.n_rows, block_size)[:, None] + np.arange(block_size)
         self.forward = vectors[np.minimum(self.rows, self.n_rows - 1)]
         self.highest, self.lowest = self.forward.max(axis=1), self.forward.min(axis=1)
         self.blocks_scored = 0
@@ -170,5 +171,6 @@ def _search_shard(
         part = slice(start, start + _QUERIES_AT_ONCE)
         rows, scores = index.search(queries[part], k, excluded[part])
         found = np.nonzero(rows < index.n_rows)
-        hits.append(pa.table([query_ids[part][found[0]], item_ids[rows[found]], scores[found]], names))
+        columns = [query_ids[part][found[0]], item_ids[rows[found]], scores[found]]
+        hits.append(pa.table(columns, names))
     return pa.concat_tables(hits)

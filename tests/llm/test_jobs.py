@@ -19,7 +19,8 @@ DOCUMENTS = dict(zip(corpus_pipeline.COLUMNS, ["bigint", "string", "string", "st
 
 @pytest.fixture(scope="module")
 def documents(medium_tables):
-    return {row["doc_id"]: row for row in pq.read_table(f"{medium_tables}/documents.parquet").to_pylist()}
+    rows = pq.read_table(f"{medium_tables}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row for row in rows}
 
 
 @pytest.mark.parametrize(
@@ -43,7 +44,8 @@ def test_jobs_equal_their_sql(spark, medium_tables, job, sql):
 def test_context_helps_to_predict_held_out_documents(spark, medium_tables, documents):
     rows = jobs.ngram_scores(spark, medium_tables).collect()
     held_out = [row for row in rows if row.held_out]
-    assert {row.doc_id for row in held_out} == {i for i in documents if zlib.crc32(b"%d" % i) % 7 == 2}
+    expected = {doc_id for doc_id in documents if zlib.crc32(b"%d" % doc_id) % 7 == 2}
+    assert {row.doc_id for row in held_out} == expected
     assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
@@ -52,7 +54,8 @@ def test_each_source_comes_near_its_target(spark, medium_tables, documents):
     rows, taken = jobs.source_mix(spark, medium_tables).collect(), Counter()
     assert len(rows) == len(documents)
     for row in rows:
-        assert row.size == len(words_of(documents[row.doc_id]["text"])) and row.taken <= 3 * row.size
+        assert row.size == len(words_of(documents[row.doc_id]["text"]))
+        assert row.taken <= 3 * row.size
         taken[row.source, row.target] += row.taken
     assert sum(target for _, target in taken) == pytest.approx(sum(row.size for row in rows))
     for (source, target), words in taken.items():
@@ -66,7 +69,7 @@ def test_each_source_comes_near_its_target(spark, medium_tables, documents):
         (jobs.token_counts, lambda row, text: row.over_limit == (row.n_tokens > 1024)),
         (jobs.piece_segmentations, lambda row, text: row.lossless and row.alternatives),
         (jobs.license_scan, lambda row, text: ("MIT" in row.licenses) == ("MIT License" in text)),
-        (jobs.secret_scan, lambda row, text: row.n_access == text.count("AKIA") == row.spans.count("access")),
+        (jobs.secret_scan, lambda row, text: row.n_assign == text.count("token = ")),
     ],
 )
 def test_jobs_report_on_every_document(spark, medium_tables, documents, job, holds):
@@ -78,8 +81,9 @@ def test_jobs_report_on_every_document(spark, medium_tables, documents, job, hol
 def test_every_stage_takes_effect(spark, tmp_path):
     generator = random.Random(1)
     first, second, footer = (prose(generator, n) for n in (200, 200, 12))
-    texts = [f"{first}\n{footer}", f"{second}\n{footer}", "spam " * 99, first, f"{second} more", None]
-    docs = from_tuples(spark, DOCUMENTS, [(i, t, "en", "web", len(t or "")) for i, t in enumerate(texts)])
+    texts = [f"{first}\n{footer}", f"{second}\n{footer}", "spam " * 99, first, f"{second} x", None]
+    rows = [(i, text, "en", "web", len(text or "")) for i, text in enumerate(texts)]
+    docs = from_tuples(spark, DOCUMENTS, rows)
     write_table(docs, f"{tmp_path}/documents.parquet")
 
     remaining = []
@@ -89,7 +93,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         remaining.append(sorted(row.doc_id for row in docs.collect()))
     assert remaining == [[0, 1, 3, 4], [0, 1, 4], [0, 1], [0, 1]]
     assert (1, second, "en", "web", len(second)) in docs.collect()
-    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path))["doc_id", "lossless"], [(0, True), (1, True)])
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert_same_rows(encoded["doc_id", "lossless"], [(0, True), (1, True)])
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

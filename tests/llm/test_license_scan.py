@@ -36,9 +36,9 @@ NOTICES = {
     ],
     "LGPL-2.1-or-later": ["SPDX-License-Identifier: LGPL-2.1-or-later"],
     "AGPL-3.0-only": ["Released under the AGPLv3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "MPL-2.0": ["This Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-3.0": ["Text is available under a Creative Commons Attribution-ShareAlike 3.0 License."],
+    "CC-BY-SA-3.0": ["Available under a Creative Commons Attribution-ShareAlike 3.0 License."],
     "CC0-1.0": ["Published under CC0."],
     "LicenseRef-All-Rights-Reserved": ["© 2024 Acme. All Rights Reserved."],
 }

@@ -29,11 +29,14 @@ def _brute_force(docs):
 def test_results_equal_brute_force(spark, monkeypatch, batches, broadcast_rows):
     monkeypatch.setattr(scratch, "BROADCAST_ROWS", broadcast_rows)
     generator = random.Random(1)
-    lines = ["", "123456789", "1234567890", "🙂" * 9, "Élan of a line", "élan of a line", "\xa0Common one"]
+    lines = ["", "123456789", "1234567890", "🙂" * 9]
+    lines += ["Élan of a line", "élan of a line", "\xa0Common one"]
     lines += ["common one", " COMMON ONE\t\x0b\r", *[f"numbered line {n}" for n in range(150)]]
-    docs = [(i, "\n".join(generator.choices(lines, k=generator.randrange(12)))) for i in range(-40, 60)]
+    texts = ["\n".join(generator.choices(lines, k=generator.randrange(12))) for _ in range(100)]
+    docs = list(enumerate(texts, -40))
     very_long = "\n".join(f"long text, line {n % 20_000}" for n in range(30_000))
-    docs += [*odd_docs(), (5, "\n".join(lines)), (None, "common one"), (70, very_long), (71, very_long)]
+    docs += [*odd_docs(), (5, "\n".join(lines)), (None, "common one")]
+    docs += [(70, very_long), (71, very_long)]
 
     rows = with_clashing_columns(frame(spark, docs), "doc", "dropped", "row_key", "line", "n_lines")
     result = drop_repeated_lines(rows, batches=batches)
@@ -55,7 +58,8 @@ def test_runs_are_sorted_and_merge_level_by_level(spark, tmp_path):
     runs, extents = LineRuns(spark, str(tmp_path), fan_in=2, buckets=2), []
     for batch in range(5):
         hashes = [(bytes([n * 37 % 256]), batch) for n in range(10 * batch + 10)]
-        added = runs.add(from_tuples(spark, {"line_hash": "binary", "doc_id": "bigint"}, hashes), batch)
+        rows = from_tuples(spark, {"line_hash": "binary", "doc_id": "bigint"}, hashes)
+        added = runs.add(rows, batch)
         assert_same_rows(added, hashes[-10:])
         extents.append([(run.first, run.last) for run in runs.live(batch + 1)])
     assert extents[1:] == [[(0, 1)], [(0, 1), (2, 2)], [(0, 3)], [(0, 3), (4, 4)]]
@@ -65,7 +69,8 @@ def test_runs_are_sorted_and_merge_level_by_level(spark, tmp_path):
     for file in merged.inputFiles():
         stored = pq.read_table(file)["line_hash"].to_pylist()
         assert stored == sorted(stored)
-    plan = newest.join(merged.hint("merge"), "line_hash", "anti")._jdf.queryExecution().executedPlan()
+    joined = newest.join(merged.hint("merge"), "line_hash", "anti")
+    plan = joined._jdf.queryExecution().executedPlan()
     assert "SortMergeJoin" in plan.toString() and "Exchange" not in plan.toString()
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 

@@ -15,9 +15,11 @@ SOURCES = {"source": "string", "n_docs": "bigint", "source_size": "bigint", "wei
 
 
 def test_sources_are_weighted_by_code_point_with_null_last(spark):
-    docs = [(1, None, "a b"), (2, "é", None), (3, "a", "x\xa0y"), (4, "B", "w " * 200_000), (5, "", "")]
+    docs = [(1, None, "a b"), (2, "é", None), (3, "a", "x\xa0y"), (4, "B", "w " * 200_000)]
+    docs += [(5, "", "")]
     sources = mixing.source_sizes(from_tuples(spark, DOCS, [*docs, docs[0]]))
-    expected = [("", 1, 0, 1), ("B", 1, 200_000, 2), ("a", 1, 1, 3), ("é", 1, 0, 1), (None, 2, 4, 2)]
+    expected = [("", 1, 0, 1), ("B", 1, 200_000, 2), ("a", 1, 1, 3), ("é", 1, 0, 1)]
+    expected += [(None, 2, 4, 2)]
     assert_same_rows(mixing.with_cyclic_weights(sources, (1, 2, 3)), expected)
 
 
@@ -40,9 +42,11 @@ def test_copies_follow_the_rate_on_any_plan_and_layout(spark, monkeypatch):
 
     mixed = mixing.mix(docs, plan).collect()
     assert {(row.rate, row.doc, row["_salt"]) for row in mixed} == {("extra",) * 3}
-    shares = {key: n / 4000 for key, n in Counter((row.source, row.copy_no) for row in mixed).items()}
+    counts = Counter((row.source, row.copy_no) for row in mixed)
+    shares = {key: count / 4000 for key, count in counts.items()}
     certain = dict.fromkeys([("whole", 1), ("whole", 2), (None, 1), (None, 2)], 1)
-    by_chance = {("thin", 1): pytest.approx(0.25, abs=0.03), (None, 3): pytest.approx(0.6, abs=0.03)}
+    chances = {("thin", 1): 0.25, (None, 3): 0.6}
+    by_chance = {key: pytest.approx(chance, abs=0.03) for key, chance in chances.items()}
     assert shares == certain | by_chance
 
     assert set(mixing.mix(docs, plan, seed=1).collect()) != set(mixed)

@@ -53,9 +53,10 @@ def test_a_unigram_model_gives_the_n_best_of_the_library(spark):
     pieces = ["▁", "a", "b", "c", *sorted(stems), *[f"▁{stem}" for stem in sorted(stems)[::2]]]
     model = unigram_model({piece: -generator.uniform(2, 9) for piece in pieces})
     processor = SentencePieceProcessor(model_proto=model.content)
-    texts = ["".join(generator.choices("aabbc ", k=generator.randint(1, 80))) + "a" for _ in range(40)]
+    texts = ["".join(generator.choices("aabbc ", k=2 * size)) + "a" for size in range(40)]
     for text, rows in zip(texts, _ranked(spark, model, texts, 5)):
-        expected = [sum(map(processor.get_score, ids)) for ids in processor.nbest_encode_as_ids(text, 5)]
+        paths = processor.nbest_encode_as_ids(text, 5)
+        expected = [sum(map(processor.get_score, ids)) for ids in paths]
         assert [row.score for row in rows] == pytest.approx(expected, abs=1e-3)
         assert {processor.decode(row.piece_ids) for row in rows} == {" ".join(text.split())}
 

@@ -13,7 +13,11 @@ from tests.llm.corpora import frame, odd_docs, with_clashing_columns
 
 RANDOM_LOOKING = "q7Zp2LxV9rT4mKc8WbY1nHd6GsJ3"
 _ASSIGNMENT = r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-_KNOWN = {"assign": (f"(?ai){_ASSIGNMENT}", 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex": ("([0-9a-f]+)", 24)}
+_KNOWN = {
+    "assign": (f"(?ai){_ASSIGNMENT}", 6),
+    "access": ("(AKIA[A-Z0-9]+)", 20),
+    "hex": ("([0-9a-f]+)", 24),
+}
 
 
 def _known_spans(text):
@@ -33,7 +37,8 @@ def _found(spark, texts, **options):
 
 def test_known_formats_equal_brute_force(spark):
     generator = random.Random(1)
-    parts = [*"==::  \"'\n🙂é", "token", "ToKeN=", "API_key", "ſecret=", "abc", "AKIAQ7Q7Q7Q7", "Q7" * 4, "0af9" * 3]
+    parts = [*"==::  \"'\n🙂é", "token", "ToKeN=", "API_key", "ſecret=", "abc"]
+    parts += ["AKIAQ7Q7Q7Q7", "Q7" * 4, "0af9" * 3]
     docs = [(i, "".join(generator.choices(parts, k=generator.randrange(80)))) for i in range(400)]
     docs += [*odd_docs(), (-1, "token=token:abcdefgh"), (-2, "🙂 passwd: hunter22\n" * 3000)]
     rows = find_secrets(with_clashing_columns(frame(spark, docs), "secrets")).collect()
@@ -49,7 +54,8 @@ def test_incremental_entropy_equals_recounting_every_window(spark):
 
     generator = random.Random(2)
     texts = ["".join(generator.choices("abcXYZ019+/"[: n % 11 + 1], k=n)) for n in range(60)]
-    for text, peak in frame(spark, enumerate(texts)).select("text", peak_entropy(F.col("text"), 8)).collect():
+    peaks = frame(spark, enumerate(texts)).select("text", peak_entropy(F.col("text"), 8))
+    for text, peak in peaks.collect():
         windows = [text[start : start + 8] for start in range(len(text) - 7)]
         assert peak == pytest.approx(max(map(entropy, windows), default=None), abs=1e-8)
 

@@ -23,12 +23,16 @@ def test_counts_equal_those_of_the_library(spark, tmp_path, name):
     docs += [*odd_docs(), (9003, "another text under a used id"), (-1, "very long " * 30_000)]
     texts = [text or "" for _, text in docs]
     if tokenizer.library == "tokenizers":
-        encoded = Tokenizer.from_buffer(tokenizer.content).encode_batch(texts, add_special_tokens=False)
+        model = Tokenizer.from_buffer(tokenizer.content)
+        encoded = model.encode_batch(texts, add_special_tokens=False)
     else:
         encoded = SentencePieceProcessor(model_proto=tokenizer.content).encode(texts)
 
     rows = with_clashing_columns(frame(spark, docs), "n_tokens", "row_key", "content_digest")
-    expected = [(doc[0], len(t.encode()), len(ids), False) for doc, t, ids in zip(docs, texts, encoded)]
+    expected = [
+        (doc_id, len(text.encode()), len(ids), False)
+        for (doc_id, _), text, ids in zip(docs, texts, encoded)
+    ]
     assert_same_rows(count_tokens(rows, tokenizer, str(tmp_path)), expected)
 
 
@@ -36,7 +40,8 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     cache = AppendTable(spark, str(tmp_path), CACHE_SCHEMA)
 
     def run(name, *texts):
-        counts = count_tokens(frame(spark, enumerate(texts)), TokenizerFile.read(name), str(tmp_path))
+        docs = frame(spark, enumerate(texts))
+        counts = count_tokens(docs, TokenizerFile.read(name), str(tmp_path))
         return [row.was_cached for row in sorted(counts.collect())], cache.read().count()
 
     assert run(BYTE_BPE) == ([], 0)

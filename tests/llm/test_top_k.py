@@ -24,20 +24,27 @@ def _brute_force(queries, items, k, exclude_self):
             if not (exclude_self and item_id == query_id)
         }
         best = sorted(scores, key=lambda item_id: (-scores[item_id], item_id))[:k]
-        yield from ((query_id, rank, item_id, scores[item_id]) for rank, item_id in enumerate(best, 1))
+        for rank, item_id in enumerate(best, 1):
+            yield query_id, rank, item_id, scores[item_id]
 
 
 @pytest.mark.parametrize(
     ("k", "exclude_self", "sizes"),
-    [(10, True, {}), (3, False, {"block_size": 2, "shard_size": 70, "batch_size": 9}), (500, True, {})],
+    [
+        (10, True, {}),
+        (3, False, {"block_size": 2, "shard_size": 70, "batch_size": 9}),
+        (500, True, {}),
+    ],
 )
 def test_results_equal_brute_force(spark, k, exclude_self, sizes):
     generator = random.Random(1)
     items = [(i, generator.choices(range(-2, 3), k=4)) for i in range(-100, 200)]
-    odd = [(300, None), (301, [1, None]), (None, [9]), (302, []), (303, [1] * 7), (303, [2]), items[0]]
+    odd = [(300, None), (301, [1, None]), (None, [9]), (302, [])]
+    odd += [(303, [1] * 7), (303, [2]), items[0]]
     odd += [(304, [2**62, -(2**62), 5]), (305, [-(2**63)])]
     queries, items = items[::10] + odd, items + odd
-    frames = [with_clashing_columns(from_tuples(spark, VECTORS, r), "shard") for r in (queries, items)]
+    sides = [from_tuples(spark, VECTORS, rows) for rows in (queries, items)]
+    frames = [with_clashing_columns(side, "shard") for side in sides]
     found = top_k(*frames, k, exclude_self=exclude_self, **sizes)
     assert_same_rows(found, _brute_force(queries, items, k, exclude_self))
 
@@ -53,7 +60,8 @@ def test_most_blocks_are_skipped_when_neighbours_are_alike():
 
 
 def test_quantising_rounds_down_and_marks_what_is_not_finite(spark):
-    rows = from_tuples(spark, {"x": "array<float>"}, [([0.5, -0.0001, np.nan, -np.inf, None, 3e38],)])
+    components = [0.5, -0.0001, np.nan, -np.inf, None, 3e38]
+    rows = from_tuples(spark, {"x": "array<float>"}, [(components,)])
     assert rows.select(quantised("x", 1024)).first()[0] == [512, -1, None, None, None, 2**63 - 1]
 
 

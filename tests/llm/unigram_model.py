@@ -14,7 +14,7 @@ def _field(number: int, content: bytes) -> bytes:
 
 def unigram_model(scores: dict[str, float]) -> TokenizerFile:
     """The model with these pieces, and the library's defaults for everything else."""
-    entries = [("<unk>", 0.0, _UNKNOWN), *[(piece, score, _NORMAL) for piece, score in scores.items()]]
+    entries = [("<unk>", 0.0, _UNKNOWN), *[(*entry, _NORMAL) for entry in scores.items()]]
     pieces = [
         _field(1, _field(1, piece.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
         for piece, score, kind in entries
