@@ -5,35 +5,47 @@ import numpy as np
 from glyphtide.llm.arrays import owners, run_starts, sort_order
 
 
-def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted suffixes of non-negative ``symbols``, and how much each shares with the previous.
+def suffix_array(symbols: np.ndarray) -> np.ndarray:
+    """The starts of the sorted suffixes of non-negative ``symbols``, whose last must be unique.
 
-    The last symbol must occur nowhere else. This is prefix doubling (Manber and Myers, 1993): each
-    round doubles the compared length and sorts only the suffixes that are still tied, so ordinary
-    prose is done after two or three rounds and no input takes more than a logarithmic number.
+    This is prefix doubling (Manber and Myers, 1993): each round doubles the compared length and
+    sorts only the suffixes that are still tied, so ordinary prose is done after two or three rounds
+    and no input takes more than a logarithmic number.
     """
     size = len(symbols)
-    suffixes, slots, keys = np.arange(size), np.arange(size), symbols
-    ranks = np.zeros(size, np.int32)
-    rounds = []
+    suffixes, slots, ranks = np.arange(size), np.arange(size), np.zeros(size, np.int64)
+    keys, length = symbols, 1
     while len(slots):
         order = sort_order(keys)
         starts = suffixes[slots] = suffixes[slots][order]
         is_first = run_starts(keys[order])
         ranks[starts] = np.maximum.accumulate(slots * is_first)
-        length = 1 << len(rounds)
-        rounds.append((length, ranks.copy(), slots[~is_first]))
 
-        is_tied = ~(is_first & np.append(is_first[1:], True))
+        is_tied = ~(is_first & np.roll(is_first, -1))
         slots, starts = slots[is_tied], starts[is_tied]
-        keys = ranks[starts].astype(np.int64) * size + ranks[starts + length]
+        keys, length = ranks[starts] * size + ranks[starts + length], 2 * length
+    return suffixes
 
-    shared = np.zeros(size, np.int64)
-    for length, ranks, tied in reversed(rounds):
-        matched = shared[tied]
-        agree = ranks[suffixes[tied - 1] + matched] == ranks[suffixes[tied] + matched]
-        shared[tied] = matched + length * agree
-    return suffixes, shared
+
+def common_prefixes(symbols: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """For each suffix in sorted order, the length of the prefix that it shares with the previous.
+
+    If two neighbours are preceded by the same symbol, their match is the tail of a longer one. Only
+    the others are compared, and their matches add up to little (Kärkkäinen et al., 2009).
+    """
+    size, neighbours = len(symbols), np.roll(suffixes, 1)
+    is_own = run_starts(symbols[suffixes - 1]) & ~run_starts(symbols[suffixes])
+    starts, others = suffixes[is_own], neighbours[is_own]
+
+    match_ends, compared = np.arange(size), 0
+    while len(starts):
+        steps = compared + np.arange(min(compared + 1, size // len(starts)))
+        ours, theirs = (symbols.take(at[:, None] + steps, mode="clip") for at in (starts, others))
+        differs = ours != theirs
+        is_over = differs.any(axis=1)
+        match_ends[starts[is_over]] += compared + differs[is_over].argmax(axis=1)
+        starts, others, compared = starts[~is_over], others[~is_over], compared + len(steps)
+    return np.maximum.accumulate(match_ends)[suffixes] - suffixes
 
 
 def repeat_lengths(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -46,7 +58,8 @@ def repeat_lengths(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     marked_offsets = offsets + np.arange(len(offsets))
     symbols = owners(marked_offsets) * alphabet + np.insert(codes + 1, offsets[1:], 0)
 
-    suffixes, shared = suffix_array(symbols)
+    suffixes = suffix_array(symbols)
+    shared = common_prefixes(symbols, suffixes)
     lengths = np.empty(len(symbols), np.int64)
     lengths[suffixes] = np.maximum(shared, np.roll(shared, -1))
     return np.delete(lengths, marked_offsets[1:] - 1)

@@ -9,15 +9,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from glyphtide.llm.repetition import RepetitionRules, judge_repetition
-from glyphtide.llm.suffix_array import suffix_array
+from glyphtide.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm.corpora import frame, odd_docs, prose, with_clashing_columns, words_of
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.integers(1, 3), max_size=70))
 def test_suffixes_are_sorted_and_their_common_prefixes_exact(symbols):
     symbols = [*symbols, 0]
-    suffixes, shared = suffix_array(np.array(symbols))
+    suffixes = suffix_array(np.array(symbols))
+    shared = common_prefixes(np.array(symbols), suffixes)
     tails = [symbols[start:] for start in suffixes]
     assert tails == sorted(symbols[start:] for start in range(len(symbols)))
     assert list(shared[1:]) == [len(commonprefix(pair)) for pair in zip(tails, tails[1:])]
