@@ -18,8 +18,15 @@ _FIELDS = ("licenses", "license_category", "license_sentences", "needs_review")
 _UNKNOWN = "unknown"
 _PROSE = "-"
 
-# A sentence ends at its punctuation, at a line with nothing but comment marks, or around a tag.
-_SENTENCE_END = r"""(?<!\b[vV])[.!?]["')]*+(?=\s|\z)|:\h*+\R|\R[\h#*/;%-]*+\R|\R(?=\W{0,8}SPDX-)"""
+# A sentence ends at its punctuation, at a line with nothing but comment marks, or before a tag.
+_SENTENCE_END = "|".join(
+    [
+        r"""(?<!\b[vV])[.!?]["')]*+(?=\s|\z)""",
+        r":[\h\r]*+\n",
+        r"\n[\h\r#*/;%-]*+\n",
+        r"\n(?=\W{0,8}SPDX-)",
+    ]
+)
 _NOT_WORDING = r"(?:[^\p{L}\p{N}.]|(?<!\d)\.|\.(?!\d))++"
 
 

@@ -56,7 +56,8 @@ def test_notices_are_recognised_in_any_layout(spark):
             commented = textwrap.indent(notice, mark, lambda _: True)
             texts.append(f"{prose(generator, 30)}\n{commented}\n{prose(generator, 30)}.")
             expected.append([name])
-    assert [row.licenses for row in _scan(spark, texts)] == expected
+    texts += [text.replace("\n", "\r\n") for text in texts]
+    assert [row.licenses for row in _scan(spark, texts)] == expected * 2
 
 
 def test_rules_need_their_sentences_in_order_and_close_together(spark):
