@@ -79,6 +79,7 @@ ALLOW_LIST = AllowList(
 
 _CONTEXT_CHARS = 32
 _ASCII_CODES = 128
+_FIXED_POINT = 1 << 40
 
 
 def find_secrets(
@@ -116,37 +117,38 @@ def peak_entropy(value: Column, window: int) -> Column:
     step changes two counts and corrects the sum for just those, so its cost doesn't depend on the
     window. The sum is held in fixed point, so it doesn't drift. Shorter strings give null.
     """
-    scale = 1 << 40
-    terms = [0] + [round(count * math.log2(count) * scale) for count in range(1, window + 2)]
+    if not 0 < window < _ASCII_CODES:
+        raise ValueError(f"a window must have from 1 to {_ASCII_CODES - 1} characters")
+    terms = [round(count * math.log2(max(count, 1)) * _FIXED_POINT) for count in range(window + 1)]
     term = F.lit(terms).cast("array<bigint>")
+    as_byte = F.array(*[F.lit(bytes([count])) for count in range(window + 1)])
 
-    def counted(state: Column, code: Column, change: int) -> Column:
-        counts, count = state["counts"], state["counts"][code]
-        before, after = F.slice(counts, 1, code), F.slice(counts, code + 2, _ASCII_CODES)
-        return F.struct(
-            F.concat(before, F.array(count + change), after).alias("counts"),
-            (state["sum"] + term[count + change] - term[count]).alias("sum"),
-            state["lowest"].alias("lowest"),
-        )
+    def state_of(counts: Column, total: Column, lowest: Column) -> Column:
+        """``counts`` has one byte per character code, and ``lowest`` is the least ``total`` yet."""
+        return F.struct(counts.alias("counts"), total.alias("total"), lowest.alias("lowest"))
+
+    def counted(state: Column, code: Column, change: int, lowest: Column) -> Column:
+        def update(count: Column) -> Column:
+            counts = F.overlay(state["counts"], as_byte[count + change], code + 1, 1)
+            return state_of(counts, state["total"] + term[count + change] - term[count], lowest)
 
-    def lowest_sum(codes: Column) -> Column:
+        return let(F.ascii(F.substring(state["counts"], code + 1, 1).cast("string")), update)
+
+    def lowest_total(codes: Column) -> Column:
         def slide(state: Column, last: Column) -> Column:
-            def close(full: Column) -> Column:
-                shrunk = counted(full, codes[last - window + 1], -1)
-                return let(shrunk, lambda s: s.withField("lowest", F.least(s.lowest, full["sum"])))
+            def leave(full: Column) -> Column:
+                lowest = F.least(full["lowest"], full["total"])
+                shrunk = counted(full, codes[last - window + 1], -1, lowest)
+                return F.when(last < window - 1, full).otherwise(shrunk)
 
-            grown = counted(state, codes[last], 1)
-            return let(grown, lambda s: F.when(last < window - 1, s).otherwise(close(s)))
+            return let(counted(state, codes[last], 1, state["lowest"]), leave)
 
-        empty = F.struct(
-            F.array_repeat(F.lit(0), _ASCII_CODES).alias("counts"),
-            F.lit(0).cast("bigint").alias("sum"),
-            F.lit(None).cast("bigint").alias("lowest"),
-        )
+        zero, unknown = (F.lit(number).cast("bigint") for number in (0, None))
+        empty = state_of(F.lit(bytes(_ASCII_CODES)), zero, unknown)
         return F.aggregate(F.transform(codes, lambda _, index: index), empty, slide)["lowest"]
 
     codes = F.transform(F.split(value, ""), lambda character: F.ascii(character))
-    return F.round(math.log2(window) - let(codes, lowest_sum) / float(scale * window), 9)
+    return F.round(math.log2(window) - let(codes, lowest_total) / float(_FIXED_POINT * window), 9)
 
 
 def _matches(text: Column, pattern: str) -> Column:
