@@ -1,33 +1,71 @@
 """Connected components of a graph that is given as a DataFrame of links."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glyphtide.llm.arrays import lots
 from glyphtide.operators.joins import attach_group_summary
 from glyphtide.sources.scratch import materialize
 
+_LINKS = "id bigint, peer bigint"
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 250_000) -> DataFrame:
     """For links between ``id`` and ``peer``: each ``id`` with the smallest id it reaches, ``root``.
 
-    Nodes that are their own root have no row. In each round, a node points its smaller neighbours
-    at the smallest of them, and skips ahead to wherever that one points. Both steps keep the
-    components and add no links. Paths shrink geometrically, until only stars are left.
+    Nodes that are their own root have no row. Each round has three steps, none of which changes
+    the components or adds links. Tasks replace bounded lots of links by stars. Each node points its
+    smaller neighbours at the smallest of them, and skips ahead to wherever that one points. Paths
+    shrink geometrically, until only stars are left.
     """
-    downward = links.select(F.greatest("id", "peer").alias("id"), F.least("id", "peer").alias("peer"))
-    edges = materialize(downward.where(F.col("id") != F.col("peer")).distinct())
+    edges = materialize(links.where(F.col("id") != F.col("peer")).select("id", "peer").distinct())
+    n_tasks = max(1, math.ceil(edges.count() / links_per_task))
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_stars, lots(batches, len, links_per_task))
+
     while True:
-        parents = edges.groupBy("id").agg(F.min("peer").alias("parent"))
-        siblings = edges.join(parents, "id").where(F.col("peer") != F.col("parent"))
-        families = (
-            parents.groupBy("parent")
-            .agg(F.count("*").alias("children"))
-            .join(parents.toDF("parent", "grandparent"), "parent", "left")
-        )
-        skipped = attach_group_summary(parents, families, ["parent"], "children", "id")
-        moves = siblings.select("peer", "parent", F.lit(True)).union(
-            skipped.select("id", F.coalesce("grandparent", "parent"), F.isnotnull("grandparent"))
-        )
-        edges = materialize(moves.toDF("id", "peer", "moved").distinct())
+        stars = materialize(edges["id", "peer"].coalesce(n_tasks).mapInArrow(contract, _LINKS))
+        edges = materialize(_point_and_skip(stars))
         if not edges.where("moved").count():
             return edges.select("id", F.col("peer").alias("root"))
+
+
+def merge_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node, after the columns of ``ends`` are linked as well."""
+    roots, ends = roots.copy(), roots[ends]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(skipped := roots[roots], roots):
+            roots = skipped
+        ends = roots[ends]
+    return roots
+
+
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Link each node of these links straight to the smallest that they connect it with."""
+    ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+    nodes, places = np.unique(ends, return_inverse=True)
+    roots = nodes[merge_roots(np.arange(len(nodes)), places.reshape(ends.shape))]
+    return pa.record_batch({"id": nodes[roots != nodes], "peer": roots[roots != nodes]})
+
+
+def _point_and_skip(edges: DataFrame) -> DataFrame:
+    """The next edges, for edges that lead to smaller ids, each marked by whether it ``moved``."""
+    parents = edges.groupBy("id").agg(F.min("peer").alias("parent"))
+    siblings = edges.join(parents, "id").where(F.col("peer") != F.col("parent"))
+    families = (
+        parents.groupBy("parent")
+        .agg(F.count("*").alias("children"))
+        .join(parents.toDF("parent", "grandparent"), "parent", "left")
+    )
+    skipped = attach_group_summary(parents, families, ["parent"], "children", "id")
+    moves = siblings.select("peer", "parent", F.lit(True)).union(
+        skipped.select("id", F.coalesce("grandparent", "parent"), F.isnotnull("grandparent"))
+    )
+    return moves.toDF("id", "peer", "moved")

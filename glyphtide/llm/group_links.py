@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from glyphtide.functions.draws import DEFAULT_SEED, draw
 from glyphtide.llm.arrays import groups
+from glyphtide.llm.components import merge_roots
 from glyphtide.operators.joins import attach_group_summary
 from glyphtide.sources.scratch import materialize
 
@@ -66,7 +67,8 @@ def _seats_across_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
     """Seat every block of outsiders with itself, with the others, and with the crowd's blocks."""
     leaders = links.groupBy("group", "id").agg(F.min("peer").alias("leader"))
     led = members.join(leaders, ["group", "id"], "left")
-    led = materialize(led.select("group", "id", "weight", F.coalesce("leader", "id").alias("leader")))
+    leader = F.coalesce("leader", "id").alias("leader")
+    led = materialize(led.select("group", "id", "weight", leader))
 
     crowds = led.groupBy("group", "leader").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("size")
@@ -103,7 +105,8 @@ def _compare(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFra
             linked = np.flatnonzero(roots != np.arange(len(roots)))
             if len(linked):
                 ids, group = tile["id"].to_numpy(), tile["group"][: len(linked)]
-                yield pa.record_batch({"group": group, "id": ids[linked], "peer": ids[roots[linked]]})
+                peers = ids[roots[linked]]
+                yield pa.record_batch({"group": group, "id": ids[linked], "peer": peers})
 
     tiles = seats.select(
         "group",
@@ -134,10 +137,4 @@ def _link_tile(tile: pa.RecordBatch, compare: Comparison) -> np.ndarray:
         return roots
 
     rows, columns = np.nonzero(compare(left, right))
-    ends = roots[np.stack([left[rows], right[columns]])]
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(skipped := roots[roots], roots):
-            roots = skipped
-        ends = roots[ends]
-    return roots
+    return merge_roots(roots, np.stack([left[rows], right[columns]]))

@@ -10,6 +10,7 @@ import pytest
 from glyphtide.llm.components import connected_components
 from glyphtide.llm.minhash import SignatureScheme, shingle_sets
 from glyphtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from glyphtide.session import default_settings
 from glyphtide.sources.parquet import from_tuples
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashing_columns, words_of
@@ -64,7 +65,8 @@ def test_the_threshold_is_inclusive_and_long_texts_are_compared_whole(spark):
     words = prose(random.Random(1), 200_004, 10**9).split()
     docs = [(1, words), (2, words[:160_004]), (3, words[40_001:])]
     classes = near_duplicate_classes(frame(spark, [(i, " ".join(own)) for i, own in docs]))
-    assert_same_rows(classes, [(1, 200_000, 1, True), (2, 160_000, 1, False), (3, 159_999, 3, True)])
+    expected = [(1, 200_000, 1, True), (2, 160_000, 1, False), (3, 159_999, 3, True)]
+    assert_same_rows(classes, expected)
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
@@ -108,9 +110,12 @@ def test_signature_distances_follow_the_binomial_law():
     assert distances.max() <= scheme.radius and scheme.miss_probability(0.8) < 1e-5
 
 
-def test_components_of_long_chains_and_stars(spark):
+@pytest.mark.parametrize("links_per_task", [5, 1_000])
+def test_components_of_long_chains_and_stars(spark, links_per_task):
     shuffled = random.Random(4).sample(range(300), 300)
     links = [*zip(shuffled, shuffled[1:]), *[(999, leaf) for leaf in range(500, 600)], (7, 7)]
     roots = _roots({node for link in links for node in link}, links)
-    found = connected_components(from_tuples(spark, {"id": "bigint", "peer": "bigint"}, links))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        edges = from_tuples(spark, {"id": "bigint", "peer": "bigint"}, links)
+        found = connected_components(edges, links_per_task)
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
