@@ -2,22 +2,25 @@
 
 1. Documents with equal shingle sets are represented by one of them.
 2. Each chunk of a signature names one bucket for every way to blank the allowed errors, so all
-   pairs within the scheme's radius share a bucket. Those pairs are connected into clusters.
-3. Within each cluster, links are confirmed on the whole shingle sets.
-4. The confirmed links are connected into classes.
+   pairs within the scheme's radius share a bucket.
+3. A passage that many documents share fills large buckets. Counting shingles proves most of their
+   members too unlike all the others, and those leave the buckets.
+4. The remaining pairs within the radius are connected into clusters.
+5. Within each cluster, links are confirmed on the whole shingle sets and connected into classes.
 
-Only the texts of clustered documents are shuffled, and no step lists the pairs of a group.
+No step lists the pairs of a group.
 """
 
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from glyphtide.llm.arrays import bounded_slices
+from glyphtide.llm.arrays import bounded_slices, offsets_of
 from glyphtide.llm.columns import text_or_empty
 from glyphtide.llm.components import connected_components
 from glyphtide.llm.group_links import spanning_links
@@ -30,6 +33,8 @@ _SKETCH = {"n_shingles": "bigint", "set_digest": "binary", "signature": "array<b
 _SLICE_BYTES = 1 << 20
 # A document with more shingles than this takes up several places in a block.
 _SHINGLES_PER_PLACE = 512
+# In a bucket with more members than this, counting shingles is cheaper than comparing pairs.
+_CROWD = 64
 
 
 def near_duplicate_classes(
@@ -57,8 +62,9 @@ def near_duplicate_classes(
         linkable.groupBy(*_SKETCH).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
 
+    bucketed = _without_loners(_shared_buckets(sets, scheme), texts, shingle_words, min_percent)
+    clustered = _hamming_clusters(bucketed, sets, scheme, block_size).join(sets, "id")
     places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    clustered = _hamming_clusters(sets, scheme, block_size).join(sets, "id")
     members = materialize(clustered.select("group", "id", (places / block_size).alias("weight")))
     candidates = texts.join(broadcast_if_small(members.select("id")), "id", "semi")
     confirm = partial(similar_sets, shingle_words=shingle_words, min_percent=min_percent)
@@ -82,20 +88,28 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return docs.join(losers, docs["doc_id"] == losers["doc_id"], "anti")
 
 
+def _sets_by_slice(batches: Iterator[pa.Array], shingle_words: int) -> Iterator[list[np.ndarray]]:
+    for texts in batches:
+        for part in bounded_slices(texts, _SLICE_BYTES):
+            yield list(shingle_sets(texts[part], shingle_words))
+
+
+def _digests(sets: list[np.ndarray]) -> list[bytes]:
+    return list(map(xxhash.xxh3_128_digest, sets))
+
+
 def _sketch(texts: DataFrame, shingle_words: int, scheme: SignatureScheme) -> DataFrame:
     @F.arrow_udf(ddl(_SKETCH))
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in bounded_slices(batch, _SLICE_BYTES):
-                sets = list(shingle_sets(batch[part], shingle_words))
-                fields = [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets))]
-                yield pa.StructArray.from_arrays([*fields, scheme.sign(sets)], list(_SKETCH))
+        for sets in _sets_by_slice(batches, shingle_words):
+            fields = [list(map(len, sets)), _digests(sets), scheme.sign(sets)]
+            yield pa.StructArray.from_arrays(fields, list(_SKETCH))
 
     return texts.select("id", sketch("text").alias("sketch")).select("id", "sketch.*")
 
 
-def _hamming_clusters(sets: DataFrame, scheme: SignatureScheme, block_size: int) -> DataFrame:
-    """``group`` and ``id`` of the sets whose signature has another within the radius."""
+def _shared_buckets(sets: DataFrame, scheme: SignatureScheme) -> DataFrame:
+    """The members of the buckets that several sets fall into, with each bucket's ``size``."""
     chunks = sets.select("*", F.posexplode("signature").alias("chunk_no", "chunk"))
     bucket = F.xxhash64("chunk_no", "mask", F.col("chunk").bitwiseAND(F.col("mask")))
     masks = F.lit(scheme.error_masks()).cast("array<bigint>")
@@ -103,15 +117,67 @@ def _hamming_clusters(sets: DataFrame, scheme: SignatureScheme, block_size: int)
 
     # Similar documents meet in many buckets, and one bucket for each line-up is enough.
     line_ups = probes.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("set_digest")).alias("line_up")
+        F.count("*").alias("size"), F.bit_xor(_set_key()).alias("line_up")
     )
     shared = line_ups.where(F.col("size") > 1).groupBy("size", "line_up")
-    buckets = broadcast_if_small(shared.agg(F.min("bucket").alias("bucket")).select("bucket"))
-    members = probes.join(buckets, "bucket", "semi").select(
-        F.col("bucket").alias("group"), "id", F.lit(1 / block_size).alias("weight")
+    buckets = broadcast_if_small(shared.agg(F.min("bucket").alias("bucket")).drop("line_up"))
+    members = probes.join(buckets, "bucket")
+    return materialize(members.select("bucket", "size", "id", "n_shingles", _set_key()))
+
+
+def _set_key() -> Column:
+    return F.xxhash64("set_digest").alias("set_key")
+
+
+def _without_loners(
+    members: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int
+) -> DataFrame:
+    """Drop each set of a large bucket that can be linked with no set in any of its buckets.
+
+    A shingle that none of those holds adds to the set's unions, but to none of its intersections.
+    So the share of its other shingles is an exact bound on its similarity.
+    """
+    is_large = F.col("size") > _CROWD
+    in_large, in_small = members.where(is_large), members.where(~is_large)
+    crowded = in_large.select("id", "set_key", "n_shingles").distinct()
+    their_buckets = in_small.join(crowded, "id", "semi").select("bucket")
+    mates = in_small.join(their_buckets, "bucket", "semi").select("id")
+    counted = broadcast_if_small(in_large.select("id").union(mates).distinct())
+
+    own = _own_shingle_counts(texts.join(counted, "id", "semi"), shingle_words)
+    is_loner = 100 * (F.col("n_shingles") - F.col("n_own")) < min_percent * F.col("n_shingles")
+    loners = crowded.join(own, "set_key").where(is_loner)
+    return materialize(members.join(loners, "set_key", "anti"))
+
+
+def _own_shingle_counts(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """For each ``set_key``, the number ``n_own`` of shingles that no other of these sets holds."""
+
+    @F.arrow_udf("set_digest binary, shingles array<bigint>")
+    def shingled(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sets in _sets_by_slice(batches, shingle_words):
+            flat = np.concatenate(sets).view(np.int64)
+            shingles = pa.ListArray.from_arrays(offsets_of(list(map(len, sets))), flat)
+            yield pa.StructArray.from_arrays([_digests(sets), shingles], ["set_digest", "shingles"])
+
+    return (
+        texts.select(F.inline(F.array(shingled("text"))))
+        .select(_set_key(), F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("last_key"))
+        .where(F.col("set_key") == F.col("last_key"))
+        .groupBy("set_key")
+        .agg(F.count("*").alias("n_own"))
     )
 
+
+def _hamming_clusters(
+    members: DataFrame, sets: DataFrame, scheme: SignatureScheme, block_size: int
+) -> DataFrame:
+    """``group`` and ``id`` of the members whose signature has another within the radius."""
+    weight = F.lit(1 / block_size).alias("weight")
+    seated = members.select(F.col("bucket").alias("group"), "id", weight)
     signatures = sets.select("id", F.col("signature").alias("payload"))
-    links = spanning_links(materialize(members), signatures, scheme.within_radius)
+    links = spanning_links(seated, signatures, scheme.within_radius)
     roots = connected_components(links).select(F.col("root").alias("group"), "id")
     return roots.union(roots.select("group", "group").distinct())

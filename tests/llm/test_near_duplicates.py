@@ -7,7 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from glyphtide.llm import near_duplicates
 from glyphtide.llm.components import connected_components
+from glyphtide.llm.group_links import spanning_links
 from glyphtide.llm.minhash import SignatureScheme, shingle_sets
 from glyphtide.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from glyphtide.session import default_settings
@@ -61,6 +63,23 @@ def test_classes_equal_brute_force(spark, shingle_words, block_size):
     assert_same_rows(classes, _brute_force(docs, shingle_words))
 
 
+def test_texts_that_only_share_a_passage_are_never_compared(spark, monkeypatch):
+    generator, compared = random.Random(2), set()
+    passage = prose(generator, 84)
+    # With 20 words of its own, a text is exactly similar enough to the bare passage.
+    lengths = [0, 20, *[21, 25] * 200]
+    docs = [(i, f"{prose(generator, n, 10**9)} {passage}") for i, n in enumerate(lengths)]
+    docs.append((999, f"one more {docs[7][1]}"))
+
+    def spy(members, *rest):
+        compared.update(row.id for row in members.collect())
+        return spanning_links(members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "spanning_links", spy)
+    assert_same_rows(near_duplicate_classes(frame(spark, docs)), _brute_force(docs, 5))
+    assert compared == {0, 1, 7, 999}
+
+
 def test_the_threshold_is_inclusive_and_long_texts_are_compared_whole(spark):
     words = prose(random.Random(1), 200_004, 10**9).split()
     docs = [(1, words), (2, words[:160_004]), (3, words[40_001:])]
@@ -119,3 +138,19 @@ def test_components_of_long_chains_and_stars(spark, links_per_task):
         edges = from_tuples(spark, {"id": "bigint", "peer": "bigint"}, links)
         found = connected_components(edges, links_per_task)
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
+
+
+def test_groups_of_many_blocks_lose_no_connection(spark):
+    def neighbours(payloads):
+        values = payloads.to_numpy()
+        return lambda left, right: abs(values[left, None] - values[right]) <= 1
+
+    generator = random.Random(5)
+    values = dict(enumerate([0] * 60 + generator.choices(range(300), k=140)))
+    schema = {"group": "bigint", "id": "bigint", "weight": "double", "payload": "bigint"}
+    members = from_tuples(spark, schema, [(i % 2, i, 0.1, value) for i, value in values.items()])
+    links = spanning_links(members.drop("payload"), members["id", "payload"], neighbours).collect()
+
+    pairs = [(a, b) for a, b in combinations(values, 2) if a % 2 == b % 2]
+    matches = [(a, b) for a, b in pairs if abs(values[a] - values[b]) <= 1]
+    assert _roots(values, links) == _roots(values, matches)
