@@ -29,6 +29,7 @@ from glyphtide.sources.topics import START_OFFSETS, FolderTopic, KafkaTopic
 from glyphtide.sql.console import DEFAULT_LIMIT, DEFAULT_VIEW, SqlConsole
 from glyphtide.sql.reports import CANNED
 from glyphtide.streaming.ingest import DeduplicatingIngest, Ingest, ValidatingIngest
+from glyphtide.streaming.live_monitor import Report
 
 Arguments = argparse.Namespace
 
@@ -64,11 +65,17 @@ def report(spark: SparkSession, args: Arguments) -> None:
 
 
 def monitor(spark: SparkSession, args: Arguments) -> None:
-    """Print progress, throughput and latency as a line of JSON every ten seconds."""
+    """Print progress, throughput and latency as JSON every ten seconds, until a reset."""
+    pipeline = _pipeline(spark, args)
+    folder = pipeline.folder
+
+    def show(reading: Report) -> None:
+        print(json.dumps(reading, default=str), flush=True)
+        if pipeline.folder != folder:
+            stop.set()
+
     with _stop_request() as stop:
-        _pipeline(spark, args).monitor.watch(
-            stop, lambda reading: print(json.dumps(reading, default=str), flush=True)
-        )
+        pipeline.monitor.watch(stop, show)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:

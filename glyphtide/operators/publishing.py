@@ -65,7 +65,8 @@ class Sender:
         as_json = f"binary(to_json(struct({image_fields}))) AS image"
         encoded = materialize(valid_images(images).selectExpr("image_id", as_json))
         self.population = encoded.count()
-        self._slots = ordered.with_random_slots(encoded, "image_id", self.population, seed)
+        numbered = ordered.with_random_slots(encoded, "image_id", self.population, seed)
+        self._slots = materialize(numbered)
         self._drawn = topic.end_offsets().agg(F.sum("end_offset")).first()[0] or 0
         self._topic = topic
         self._seed = seed

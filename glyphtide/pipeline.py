@@ -124,8 +124,8 @@ class Pipeline:
         """Have ``load`` store the records so far, and start the ingest exactly behind them."""
         if self.ingest_kind is not Ingest:
             raise ValueError("only a table of all messages can be filled in one batch")
-        if self.table.exists():
-            raise FileExistsError(f"{self.table.path} exists already; choose a new root")
+        if self.table.has_streamed_rows() or not self.table.read().isEmpty():
+            raise FileExistsError(f"{self.table.path} is in use; reset it or choose a new root")
         ends = broadcast_if_small(self.topic.end_offsets().toDF(*START_OFFSETS))
         so_far = self.topic.read().join(ends, "partition_id").where("msg_offset < start_offset")
         load(so_far.select(*RECORDS))

@@ -140,6 +140,7 @@ def test_a_lost_checkpoint_is_refused_and_can_be_recovered_from(topic, pipeline,
 
 def test_a_rebuild_keeps_broker_times_and_never_replaces_a_table(topic, pipeline):
     send(topic, 0, 5)
+    assert pipeline.monitor.tick()["persisted"] == 0
     pipeline.rebuild()
     assert_same_rows(pipeline.table.read().select("ingest_timestamp"), [(at(0),), (at(5),)])
     with pytest.raises(FileExistsError):
