@@ -86,6 +86,11 @@ def lots[T](items: Iterable[T], size_of: Callable[[T], int], size: int) -> Itera
         yield lot
 
 
+def as_matrix(batches: list[pa.RecordBatch]) -> np.ndarray:
+    """Batches of non-null numbers as one matrix, with a row for each of their columns."""
+    return np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+
+
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator]]:
     """Regroup batches that are sorted by an integer ``key``: each value with its batches."""
     parts = (

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glyphtide.llm.arrays import lots
+from glyphtide.llm.arrays import as_matrix, lots
 from glyphtide.operators.joins import attach_group_summary
 from glyphtide.sources.scratch import materialize
 
@@ -26,11 +26,11 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
     edges = materialize(links.where(F.col("id") != F.col("peer")).select("id", "peer").distinct())
     n_tasks = max(1, math.ceil(edges.count() / links_per_task))
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_stars, lots(batches, len, links_per_task))
 
     while True:
-        stars = materialize(edges["id", "peer"].coalesce(n_tasks).mapInArrow(contract, _LINKS))
+        stars = materialize(edges["id", "peer"].coalesce(n_tasks).mapInArrow(shrink, _LINKS))
         edges = materialize(_point_and_skip(stars))
         if not edges.where("moved").count():
             return edges.select("id", F.col("peer").alias("root"))
@@ -49,7 +49,7 @@ def merge_roots(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Link each node of these links straight to the smallest that they connect it with."""
-    ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
+    ends = as_matrix(batches)
     nodes, places = np.unique(ends, return_inverse=True)
     roots = nodes[merge_roots(np.arange(len(nodes)), places.reshape(ends.shape))]
     return pa.record_batch({"id": nodes[roots != nodes], "peer": roots[roots != nodes]})

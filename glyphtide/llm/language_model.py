@@ -8,7 +8,7 @@ of the first word. Smoothing is interpolated absolute discounting (Ney, Essen an
 down to P(w) = (c(w) + 1) / (N + V + 1), which leaves one share for all unknown words together.
 
 Training reads the corpus twice, to count words and to count n-grams, and stores both as shards in
-the shared folder. The session holds only the shards' names. Words are known by a 63-bit hash.
+the shared folder. The session holds only their totals. Words are known by a 63-bit hash.
 """
 
 import math
@@ -18,33 +18,36 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphtide.llm import ngram_trie
-from glyphtide.llm.arrays import Words, bounded_slices, groups
+from glyphtide.llm.arrays import Words, as_matrix, bounded_slices, lots
 from glyphtide.llm.columns import text_or_empty
 from glyphtide.llm.ngram_trie import NO_WORD, store_sequence, stored_sequence
+from glyphtide.llm.parcels import Batches, bucket_of, delivered, dispatch, tally, unpacked
 from glyphtide.llm.shard_files import (
     MAPPED_BYTES,
     Arrays,
-    Batches,
     Lookup,
     Shards,
     map_with_lookups,
     write_shard,
 )
-from glyphtide.llm.tally import Counts, bucket_of, tally
+from glyphtide.llm.trie_layout import TrieLayout
+from glyphtide.schemas import ddl
 from glyphtide.sources import files
 from glyphtide.sources.parquet import write_table
-from glyphtide.sources.scratch import new_workspace
+from glyphtide.sources.scratch import new_workspace, shared_folder
 
 _END_HASH = 0
 _BLOCK_BYTES = 3 << 20
+_NGRAMS_AT_ONCE = 1 << 20
 _BYTES_PER_TOKEN = 8
-# N-grams are counted, and a frequent word's are split, in this many parts per shard.
+# N-grams are counted, and a frequent context's are split, in this many parts per shard.
 _PARTS_PER_SHARD = 4
-_FILES = "shard bigint, name string, n_bytes bigint"
+_FOLDERS = ("words", "trie")
+_FILES = {"shard": "bigint", "n_bytes": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -68,28 +71,18 @@ class NgramSettings:
 
     @property
     def part_tokens(self) -> int:
-        """The most occurrences of one word whose n-grams stay in a single shard."""
+        """The most occurrences of one context whose n-grams stay in a single shard."""
         return math.ceil(self.shard_tokens / _PARTS_PER_SHARD)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The id and count of each of the ``n_distinct`` words among ``n_tokens`` training tokens.
-
-    ``frequent`` has the counts, by id, of the words that fill a part of a shard or more, so it
-    holds at most a few entries per shard.
-    """
+    """The id and count of each of the ``n_distinct`` words among ``n_tokens`` training tokens."""
 
     settings: NgramSettings
     shards: Shards
     n_tokens: int
     n_distinct: int
-    frequent: dict[int, int]
-
-    @property
-    def n_trie_shards(self) -> int:
-        """The number of shards that the n-grams of these tokens need."""
-        return self.n_tokens // self.settings.shard_tokens + 1
 
     def lookup(self) -> Lookup:
         """The step that stores ``words``: the id and the count of a block's distinct tokens."""
@@ -108,20 +101,13 @@ class Vocabulary:
 
         return Lookup("words", self.shards, ask, answer, width=2)
 
-    def trie_shard_of(self, ngrams: np.ndarray) -> np.ndarray:
-        """The first word chooses a shard, and after a frequent word the second moves on from it."""
-        ids, counts = np.array([(NO_WORD, 0), *sorted(self.frequent.items())]).T
-        places = np.searchsorted(ids, ngrams[0], side="right") - 1
-        parts = np.minimum(counts // self.settings.part_tokens + 1, self.n_trie_shards)
-        spread = np.where(ids[places] == ngrams[0], parts[places], 1)
-        return (ngrams[0] + ngrams[1] % spread) % self.n_trie_shards
-
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model. It holds only names and totals, so it can be pickled for later sessions."""
+    """A trained model. It holds only a path and totals, so it can be pickled for later sessions."""
 
     vocabulary: Vocabulary
+    layout: TrieLayout
     trie: Shards
 
     @classmethod
@@ -135,13 +121,20 @@ class NgramModel:
         """
         spark = docs.sparkSession
         path = path or new_workspace(spark, "ngram-model")
-        files.make_folder(spark, path)
-        path = files.qualified(spark, path)
-
-        texts = docs.select(F.lit(None).cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
-        vocabulary = _count_words(texts, settings, path)
-        ngrams = write_table(_count_ngrams(texts, vocabulary), new_workspace(spark, "ngram-counts"))
-        return cls(vocabulary, _build_trie(ngrams, vocabulary, path))
+        if files.exists(spark, path):
+            raise FileExistsError(f"{path} exists already")
+        words_path, trie_path = (files.qualified(spark, f"{path}/{part}") for part in _FOLDERS)
+        for part in _FOLDERS:
+            files.make_folder(spark, f"{path}/{part}")
+
+        no_id = F.lit(None).cast("bigint").alias("doc_id")
+        texts = docs.select(no_id, text_or_empty().alias("text"))
+        vocabulary = _count_words(texts, settings, words_path)
+        with files.temporary_folder(spark, shared_folder(spark), "ngram-counts") as folder:
+            ngrams = write_table(_count_ngrams(texts, vocabulary), f"{folder}/table")
+            n_shards = vocabulary.n_tokens // settings.shard_tokens + 1
+            layout = TrieLayout.of(ngrams, n_shards, settings.part_tokens, settings.discount)
+            return cls(vocabulary, layout, _build_trie(ngrams, layout, settings, trie_path))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
@@ -154,7 +147,7 @@ class NgramModel:
 
         def ask(block: Arrays) -> tuple[np.ndarray, np.ndarray]:
             windows = _windows(block, settings.order)
-            return windows, vocabulary.trie_shard_of(windows)
+            return windows, self.layout.shard_of(windows)
 
         walk = Lookup("codes", self.trie, ask, ngram_trie.walk_trie, 2 * (settings.order - 1))
         texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
@@ -201,22 +194,18 @@ def _word_ids(ranks: np.ndarray, shard: int, n_shards: int) -> np.ndarray:
     return ranks * n_shards + shard + 1
 
 
-def _shards(folder: str, count: int, written: list[Row]) -> Shards:
-    names = {row.shard: row.name for row in written}
-    return Shards(folder, count, names, sum(row.n_bytes for row in written))
-
-
 def _count_words(texts: DataFrame, settings: NgramSettings, path: str) -> Vocabulary:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = n_bytes // (_BYTES_PER_TOKEN * settings.shard_tokens) + 1
 
-    def count(batches: Batches) -> Iterator[Counts]:
+    def count(batches: Batches) -> Iterator[np.ndarray]:
         for block in _token_blocks(batches):
             predicted = np.delete(block["tokens"], block["offsets"][:-1])
-            counts = np.stack([block["hashes"], np.bincount(predicted, minlength=len(block["hashes"]))])
+            hashes = block["hashes"]
+            counts = np.stack([hashes, np.bincount(predicted, minlength=len(hashes))])
             yield counts.compress(counts[1] > 0, axis=1)
 
-    def store(shard: int, totals: Counts) -> pa.RecordBatch:
+    def store(shard: int, totals: np.ndarray) -> pa.RecordBatch:
         hashes, counts = totals[:, np.argsort(totals[0])]
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
         levels, n_words = np.unique(-counts, return_counts=True)
@@ -226,78 +215,57 @@ def _count_words(texts: DataFrame, settings: NgramSettings, path: str) -> Vocabu
             "counts": -levels,
             "last_ranks": np.cumsum(n_words) - 1,
         }
-        name, size = write_shard(path, arrays)
-        is_frequent = counts >= settings.part_tokens
-        summary = {
-            "n_tokens": int(counts.sum()),
-            "n_distinct": len(counts),
-            "ids": _word_ids(ranks[is_frequent], shard, n_shards),
-            "counts": counts[is_frequent],
-        }
-        return pa.RecordBatch.from_pylist([{"shard": shard, "name": name, "n_bytes": size} | summary])
-
-    totals = "n_tokens bigint, n_distinct bigint, ids array<bigint>, counts array<bigint>"
-    written = tally(texts, count, n_shards, store, f"{_FILES}, {totals}").collect()
-    return Vocabulary(
-        settings,
-        _shards(path, n_shards, written),
-        n_tokens=sum(row.n_tokens for row in written),
-        n_distinct=sum(row.n_distinct for row in written),
-        frequent={i: n for row in written for i, n in zip(row.ids, row.counts, strict=True)},
-    )
+        summary = [shard, write_shard(path, shard, arrays), int(counts.sum()), len(counts)]
+        return pa.record_batch([[value] for value in summary], list(columns))
 
-
-def _word_columns(settings: NgramSettings) -> list[str]:
-    return [f"word_{place}" for place in range(settings.order)]
+    columns = _FILES | {"n_tokens": "bigint", "n_distinct": "bigint"}
+    written = tally(texts, count, n_shards, store, ddl(columns)).toArrow()
+    totals = [int(written[name].to_numpy().sum()) for name in ("n_tokens", "n_distinct")]
+    return Vocabulary(settings, Shards.of(path, n_shards, written), *totals)
 
 
 def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The n-grams of every length that have a share of their own, with their counts and shards."""
+    """The n-grams of every length that have a share of their own, with their counts."""
     settings = vocabulary.settings
-    rows, blocks = map_with_lookups(texts, _token_blocks, [vocabulary.lookup()], settings.mapped_bytes)
-    names = [*_word_columns(settings), "count", "shard"]
+    lookups = [vocabulary.lookup()]
+    rows, blocks = map_with_lookups(texts, _token_blocks, lookups, settings.mapped_bytes)
+    names = [*[f"word_{place}" for place in range(settings.order)], "count"]
 
-    def count(batches: Batches) -> Iterator[Counts]:
+    def count(batches: Batches) -> Iterator[np.ndarray]:
         for block in blocks(batches):
             yield from ngram_trie.count_prefixes(_windows(block, settings.order))
 
-    def keep(_: int, totals: Counts) -> pa.RecordBatch:
-        kept = totals.compress(totals[-1] > settings.discount, axis=1)
-        return pa.record_batch([*kept, vocabulary.trie_shard_of(kept)], names)
+    def keep(_: int, totals: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(list(totals.compress(totals[-1] > settings.discount, axis=1)), names)
 
     n_buckets = (settings.order - 1) * (vocabulary.n_tokens // settings.part_tokens + 1)
-    return tally(rows, count, n_buckets, keep, ", ".join(f"{name} bigint" for name in names))
-
-
-def _build_trie(ngrams: DataFrame, vocabulary: Vocabulary, path: str) -> Shards:
-    settings, n_shards = vocabulary.settings, vocabulary.n_trie_shards
-    columns = _word_columns(settings)
-    length = sum((F.col(name) != NO_WORD).cast("int") for name in columns)
-
-    # Each shard that holds some of a word's n-grams gets the totals over all of them.
-    totals = ngrams.where(length <= 2).groupBy(columns[0]).agg(
-        F.sum(F.when(length == 1, F.col("count"))).alias("count"),
-        F.sum(F.when(length == 2, F.col("count") - float(settings.discount))).alias("claimed"),
-    )
-    last_part = F.least(F.expr(f"count DIV {settings.part_tokens}"), F.lit(n_shards - 1))
-    roots = (
-        totals.where(F.isnotnull("claimed"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), last_part)))
-        .withColumn("shard", (F.col(columns[0]) + F.col("shard")) % n_shards)
+    return tally(rows, count, n_buckets, keep, ddl(dict.fromkeys(names, "bigint")))
+
+
+def _build_trie(
+    ngrams: DataFrame, layout: TrieLayout, settings: NgramSettings, path: str
+) -> Shards:
+    def deal(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for lot in lots(batches, len, _NGRAMS_AT_ONCE):
+            counted = as_matrix(lot)
+            yield counted, layout.shard_of(counted)
+
+    def store(shards: pa.Table, parcels: pa.Table) -> pa.Table:
+        shard = shards["destination"][0].as_py()
+        nothing = np.empty((settings.order + 1, 0), np.int64)
+        counted = np.hstack([nothing, *unpacked(parcels.to_batches())])
+        counted, claimed = layout.nodes_of(shard, counted)
+        arrays = ngram_trie.build_trie(counted, claimed, settings.discount, settings.bits)
+        return pa.table({"shard": [shard], "n_bytes": [write_shard(path, shard, arrays)]})
+
+    # Even a shard without n-grams of its own must know the frequent contexts that reach it.
+    every_shard = ngrams.sparkSession.range(layout.n_shards).selectExpr("int(id) AS destination")
+    shards, parcels = (
+        delivered(side, layout.n_shards).groupBy("destination")
+        for side in (every_shard, dispatch(ngrams, deal, layout.n_shards))
     )
-    nodes = ngrams.where(length > 1).unionByName(roots, allowMissingColumns=True).fillna(0)
-
-    def store(batches: Batches) -> Batches:
-        for shard, parts in groups(batches, "shard"):
-            table = pa.Table.from_batches(parts)
-            words = np.stack([table[name].to_numpy() for name in columns])
-            counts, claimed = table["count"].to_numpy(), table["claimed"].to_numpy()
-            arrays = ngram_trie.build_trie(words, counts, claimed, settings.discount, settings.bits)
-            name, size = write_shard(path, arrays)
-            yield pa.record_batch({"shard": [shard], "name": [name], "n_bytes": [size]})
-
-    by_shard = nodes.repartition(n_shards, "shard").sortWithinPartitions("shard")
-    return _shards(path, n_shards, by_shard.mapInArrow(store, _FILES).collect())
+    written = shards.cogroup(parcels).applyInArrow(store, ddl(_FILES))
+    return Shards.of(path, layout.n_shards, written.toArrow())
 
 
 def _scores(block: Arrays, vocabulary: Vocabulary) -> pa.RecordBatch:

@@ -46,16 +46,14 @@ def stored_sequence(arrays: Arrays, name: str) -> EliasFano:
     return EliasFano(*[arrays[f"{name}.{key}"] for key in EliasFano._fields])
 
 
-def build_trie(
-    ngrams: np.ndarray, counts: np.ndarray, claimed: np.ndarray, discount: float, bits: int
-) -> Arrays:
-    """The levels for the columns of ``ngrams``, among which every prefix of a column must be.
+def build_trie(counted: np.ndarray, claimed: np.ndarray, discount: float, bits: int) -> Arrays:
+    """The levels for columns of n-grams above their counts, which include all their prefixes.
 
-    A frequent word's successors are spread over several shards, so for single words ``claimed``
-    gives the discounted counts of all their successors together.
+    For a context whose successors are spread over several shards, ``claimed`` is the sum of all
+    their discounted counts. For the others it is NaN.
     """
-    order = np.lexsort(ngrams[::-1])
-    ngrams, counts, claimed = ngrams[:, order], counts[order], claimed[order]
+    order = np.lexsort(counted[-2::-1])
+    ngrams, counts, claimed = counted[:-1].take(order, axis=1), counted[-1, order], claimed[order]
     depths = (ngrams != NO_WORD).sum(axis=0) - 1
 
     contexts = np.flatnonzero(depths == 0)
@@ -66,7 +64,7 @@ def build_trie(
         parents, words, n_children = owners(pointers), ngrams[depth, nodes], np.diff(pointers)
         last_words = np.append(0, words)[pointers[1:]] * (n_children > 0)
         local_claims = sums(counts[nodes], pointers) - discount * n_children
-        claims = claimed[contexts] if depth == 1 else local_claims
+        claims = np.where(np.isnan(claimed[contexts]), local_claims, claimed[contexts])
         shares = (counts[nodes] - discount) / counts[contexts][parents]
 
         arrays |= store_sequence(f"pointers{depth - 1}", pointers)

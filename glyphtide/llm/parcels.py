@@ -1,0 +1,163 @@
+"""Shuffling billions of short integer records, such as n-grams, in compressed parcels.
+
+As rows, such records would cost Spark more than the text that they came from. So a task sends one
+columnar parcel to each destination. It never writes to more than ``fan_out`` destinations, which
+keeps parcels large; more buckets take more rounds.
+
+Records are the columns of a matrix of non-negative bigints.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from glyphtide.llm.arrays import groups, lots, runs, scramble, sort_order
+
+Batches = Iterator[pa.RecordBatch]
+
+FAN_OUT = 256
+
+_PARCELS = "destination int, widths binary, planes binary"
+_RECORDS_AT_ONCE = 1 << 21
+
+
+def key_hashes(keys: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit hash of each column of ``keys``."""
+    mixed = np.zeros(keys.shape[1], np.uint64)
+    for part in keys:
+        mixed = scramble(mixed + part.view(np.uint64))
+    return mixed
+
+
+def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
+    """A bucket for each column of ``keys``, by a hash of all its parts."""
+    return ((key_hashes(keys) >> 32) * n_buckets >> 32).view(np.int64)
+
+
+def dispatch(
+    rows: DataFrame,
+    emit: Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray]]],
+    n_buckets: int,
+    fan_out: int = FAN_OUT,
+) -> DataFrame:
+    """Pack the records and buckets that ``emit`` makes of ``rows``, ready for a last shuffle.
+
+    Each parcel holds records of the one bucket in its column ``destination``.
+    """
+    # Each round narrows a record's destination down to a stretch of this many buckets.
+    stretches = [1]
+    while stretches[0] * fan_out < n_buckets:
+        stretches.insert(0, stretches[0] * fan_out)
+
+    def send(batches: Batches) -> Batches:
+        for records, buckets in emit(batches):
+            yield _parcels(records, buckets, stretches[0], TaskContext.get().partitionId())
+
+    def forward(batches: Batches, stretch: int) -> Batches:
+        for destination, parcels in groups(batches, "destination"):
+            for labelled in unpacked(parcels):
+                yield _parcels(labelled[:-1], labelled[-1], stretch, destination)
+
+    parcels = rows.mapInArrow(send, _PARCELS)
+    for stretch in stretches[1:]:
+        relay = partial(forward, stretch=stretch)
+        parcels = delivered(parcels, n_buckets).mapInArrow(relay, _PARCELS)
+    return parcels
+
+
+def delivered(parcels: DataFrame, n_buckets: int) -> DataFrame:
+    """The parcels, with each destination in a task of its own."""
+    return parcels.repartitionById(n_buckets, "destination")
+
+
+def unpacked(
+    parcels: Iterable[pa.RecordBatch], size: int = _RECORDS_AT_ONCE
+) -> Iterator[np.ndarray]:
+    """The records in the parcels, about ``size`` at a time."""
+    decompressor = zstandard.ZstdDecompressor()
+    contents = (
+        _unpack(widths.as_py(), packed.as_py(), decompressor)
+        for batch in parcels
+        for widths, packed in zip(batch["widths"], batch["planes"], strict=True)
+    )
+    for lot in lots(contents, lambda records: records.shape[1], size):
+        records = np.concatenate(lot, axis=1)
+        lot.clear()
+        yield records
+
+
+def tally(
+    rows: DataFrame,
+    count: Callable[[Batches], Iterator[np.ndarray]],
+    n_buckets: int,
+    finish: Callable[[int, np.ndarray], pa.RecordBatch],
+    schema: str,
+    fan_out: int = FAN_OUT,
+) -> DataFrame:
+    """Add up what ``count`` finds in ``rows``, and return what ``finish`` makes of each bucket.
+
+    A record is a key followed by its count. Keys are dealt by ``bucket_of``, so no frequent part of
+    a key can overload a bucket.
+    """
+
+    def emit(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return ((counts, bucket_of(counts[:-1], n_buckets)) for counts in count(batches))
+
+    def receive(batches: Batches) -> Batches:
+        for bucket, parcels in groups(batches, "destination"):
+            totals = []
+            for counts in unpacked(parcels):
+                totals = [_summed(*totals, counts)]
+            yield finish(bucket, *totals)
+
+    parcels = dispatch(rows, emit, n_buckets, fan_out)
+    return delivered(parcels, n_buckets).mapInArrow(receive, schema)
+
+
+def _parcels(records: np.ndarray, buckets: np.ndarray, stretch: int, sender: int) -> pa.RecordBatch:
+    """Senders use different buckets of each stretch, so every round keeps all tasks busy."""
+    destinations = buckets // stretch * stretch + sender % stretch
+    order, compressor = sort_order(destinations), zstandard.ZstdCompressor(level=1)
+    records = (records if stretch == 1 else np.vstack([records, buckets])).take(order, axis=1)
+    parcels = [
+        (destination, *_pack(records[:, place], compressor))
+        for destination, place in runs(destinations[order])
+    ]
+    layout = pa.struct({"destination": pa.int32(), "widths": pa.binary(), "planes": pa.binary()})
+    return pa.RecordBatch.from_struct_array(pa.array(parcels, layout))
+
+
+def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
+    """Compress each byte of each row apart. The first row, usually sorted, goes as differences."""
+    widths, blocks, stream = [], [], compressor.compressobj()
+    for row in (np.diff(records[0], prepend=0), *records[1:]):
+        widths.append(max(1, -(-int(row.view(np.uint64).max()).bit_length() // 8)))
+        for byte in range(widths[-1]):
+            blocks.append(stream.compress(row.view(np.uint8)[byte::8].tobytes()))
+            blocks.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return bytes(widths), b"".join([*blocks, stream.flush()])
+
+
+def _unpack(widths: bytes, packed: bytes, decompressor: zstandard.ZstdDecompressor) -> np.ndarray:
+    content = decompressor.decompressobj().decompress(packed)
+    planes = np.frombuffer(content, np.uint8).reshape(sum(widths), -1)
+    records, remaining = np.zeros((len(widths), planes.shape[1]), np.int64), iter(planes)
+    for row, width in zip(records, widths, strict=True):
+        for byte in range(width):
+            row.view(np.uint8)[byte::8] = next(remaining)
+    np.cumsum(records[0], out=records[0])
+    return records
+
+
+def _summed(*counts: np.ndarray) -> np.ndarray:
+    """One record per distinct key."""
+    keys = [f"key_{number}" for number in range(len(counts[0]) - 1)]
+    table = pa.concat_tables(pa.table(list(part), [*keys, "count"]) for part in counts)
+    totals = table.group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    pa.default_memory_pool().release_unused()
+    return np.stack([totals[name].to_numpy() for name in (*keys, "count_sum")])

@@ -1,55 +1,79 @@
 """Read-only structures that are split over files, and looking things up in them from tasks.
 
-While the files are few enough for a machine's page cache and lie on a mounted file system, every
+While the files are small enough for every machine and lie on a mounted file system, each
 task maps them into memory and nothing is shuffled. Otherwise the questions travel to tasks that
 each open only their own shards, and the answers travel back. Both ways give the same result.
 """
 
 import io
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphtide.llm.arrays import groups, runs, sort_order
+from glyphtide.llm.parcels import Batches, dispatch, unpacked
 from glyphtide.sources.scratch import materialize
 
 Arrays = dict[str, np.ndarray]
-Batches = Iterator[pa.RecordBatch]
 
-MAPPED_BYTES = 8 << 30
+# Beyond this, a block's questions are spread so thinly over the shards that it pays to send them.
+MAPPED_BYTES = 2 << 30
 
+_QUESTIONS_AT_ONCE = 1 << 19
+# With this many return addresses per block, few blocks share one.
+_ADDRESSES_PER_BLOCK = 2
 
-def write_shard(folder: str, arrays: Arrays) -> tuple[str, int]:
-    """Write flat arrays to a new file in an existing folder, and return its name and size.
 
-    Each attempt of a task writes a file of its own, and only the names that succeed are passed on.
+def write_shard(folder: str, shard: int, arrays: Arrays) -> int:
+    """Write flat arrays as one shard of an existing folder, and return its size in bytes.
+
+    The file appears by a rename, so a task that dies or runs twice leaves no partial shard.
     """
-    file_system, path = fs.FileSystem.from_uri(folder)
-    name = f"{uuid.uuid4().hex}.arrow"
-    lists = {key: pa.LargeListArray.from_arrays([0, len(a)], a) for key, a in arrays.items()}
+    file_system, path = fs.FileSystem.from_uri(_shard_uri(folder, shard))
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    lists = {name: pa.LargeListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()}
     content = pa.record_batch(lists)
-    with file_system.open_output_stream(f"{path}/{name}") as sink:
-        with pa.ipc.new_file(sink, content.schema) as writer:
-            writer.write_batch(content)
-        return name, sink.tell()
+    with (
+        file_system.open_output_stream(unfinished) as sink,
+        pa.ipc.new_file(sink, content.schema) as writer,
+    ):
+        writer.write_batch(content)
+    if not file_system.get_file_info(path).is_file:
+        file_system.move(unfinished, path)
+    return content.nbytes
+
+
+def _shard_uri(folder: str, shard: int) -> str:
+    return f"{folder}/shard-{shard}.arrow"
 
 
 @dataclass(frozen=True)
 class Shards:
-    """The files in ``folder``, by shard number. An empty shard has no file."""
+    """The shards in ``folder``. Only those that are ``filled`` have a file."""
 
     folder: str
-    count: int
-    names: Mapping[int, str]
+    filled: np.ndarray
     n_bytes: int
 
+    @classmethod
+    def of(cls, folder: str, count: int, written: pa.Table) -> "Shards":
+        """From the ``shard`` and ``n_bytes`` of each file."""
+        filled = np.isin(np.arange(count), written["shard"].to_numpy())
+        return cls(folder, filled, int(written["n_bytes"].to_numpy().sum()))
+
+    @property
+    def count(self) -> int:
+        """The number of shards, empty ones included."""
+        return len(self.filled)
+
     @property
     def is_mounted(self) -> bool:
         """Whether the files can be mapped into memory."""
@@ -57,10 +81,11 @@ class Shards:
 
     def open(self, shard: int) -> Arrays | None:
         """The arrays of a shard, mapped where that is possible and read otherwise."""
-        if shard not in self.names:
+        if not self.filled[shard]:
             return None
-        file_system, path = fs.FileSystem.from_uri(f"{self.folder}/{self.names[shard]}")
-        with pa.memory_map(path) if self.is_mounted else file_system.open_input_file(path) as source:
+        file_system, path = fs.FileSystem.from_uri(_shard_uri(self.folder, shard))
+        opened = pa.memory_map if self.is_mounted else file_system.open_input_file
+        with opened(path) as source:
             content = pa.ipc.open_file(source).get_batch(0)
         return {name: content[name].values.to_numpy() for name in content.schema.names}
 
@@ -135,48 +160,46 @@ def map_with_lookups(
 def _dumped(block: Arrays) -> pa.RecordBatch:
     content = io.BytesIO()
     np.savez(content, **block)
-    return pa.record_batch({"block": [content.getvalue()]})
-
-
-def _loaded(batches: Batches) -> Iterator[Arrays]:
-    return (dict(np.load(io.BytesIO(row.as_py()))) for batch in batches for row in batch["block"])
-
-
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(matrix.shape[1] + 1) * len(matrix), matrix.T.ravel())
+    return pa.record_batch({"block": [zstandard.compress(content.getbuffer(), level=1)]})
 
 
-def _as_matrix(lists: pa.ListArray) -> np.ndarray:
-    return np.ascontiguousarray(lists.flatten().to_numpy().reshape(len(lists), -1).T)
+def _loaded(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
+    for batch in batches:
+        for block in batch["block"]:
+            yield dict(np.load(io.BytesIO(zstandard.decompress(block.as_py()))))
 
 
 def _ask_by_shuffle(blocks: DataFrame, lookup: Lookup) -> DataFrame:
-    """Range partitions split a shard that is asked very often over several tasks."""
+    """Send each question with its place, block and return address, and fill in the answers."""
     numbered = materialize(blocks.withColumn("block_no", F.monotonically_increasing_id()))
-    names = ["block_no", "shard", "place", "content"]
-    schema = "block_no bigint, shard bigint, place bigint, content array<bigint>"
+    n_addresses = _ADDRESSES_PER_BLOCK * numbered.count() + 1
+    address = F.pmod(F.hash("block_no"), F.lit(n_addresses))
+    addressed = numbered.withColumn("destination", address)
 
-    def ask(batches: Batches) -> Batches:
+    def ask(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            for block_no, block in zip(batch["block_no"].to_pylist(), _loaded([batch]), strict=True):
+            rows = zip(batch["block_no"], batch["destination"], _loaded([batch]), strict=True)
+            for number, home, block in rows:
                 questions, shards = lookup.ask(block)
-                origin, places = np.full(len(shards), block_no), np.arange(len(shards))
-                yield pa.record_batch([origin, shards, places, _as_lists(questions)], names)
+                labels = np.broadcast_arrays(np.arange(len(shards)), number.as_py(), home.as_py())
+                yield np.vstack([*labels, questions]), shards
 
-    def answer(batches: Batches) -> Batches:
-        for shard, parts in groups(batches, "shard"):
+    def answer(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for shard, parcels in groups(batches, "destination"):
             arrays = lookup.shards.open(shard)
-            for part in parts:
-                answers = lookup.answers(arrays, _as_matrix(part["content"]))
-                yield pa.record_batch([*part.columns[:-1], _as_lists(answers)], names)
-
-    def complete(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        parts = [part for part in answers.to_batches() if part.num_rows]
-        replies = [(part["place"].to_numpy(), _as_matrix(part["content"])) for part in parts]
-        (block,) = _loaded(stored.to_batches())
-        return pa.table(_dumped(lookup.completed(block, replies)))
-
-    questions = numbered.mapInArrow(ask, schema).repartitionByRange("shard", "block_no")
-    answers = questions.sortWithinPartitions("shard").mapInArrow(answer, schema)
-    by_block = numbered.groupBy("block_no").cogroup(answers.groupBy("block_no"))
-    return by_block.applyInArrow(complete, "block binary")
+            for records in unpacked(parcels, _QUESTIONS_AT_ONCE):
+                labels, (homes,), questions = np.split(records, [2, 3])
+                yield np.vstack([labels, lookup.answers(arrays, questions)]), homes
+
+    def complete(stored: pa.Table, parcels: pa.Table) -> pa.Table:
+        answers, done = list(unpacked(parcels.to_batches())), []
+        for number, block in zip(stored["block_no"].to_pylist(), _loaded(stored.to_batches())):
+            own = [records.compress(records[1] == number, axis=1) for records in answers]
+            done.append(_dumped(lookup.completed(block, [(part[0], part[2:]) for part in own])))
+        return pa.Table.from_batches(done)
+
+    # Rebalancing splits a shard that is asked very often over several tasks.
+    questions = dispatch(addressed, ask, lookup.shards.count).hint("rebalance", "destination")
+    answers = dispatch(questions.sortWithinPartitions("destination"), answer, n_addresses)
+    by_address = addressed.groupBy("destination").cogroup(answers.groupBy("destination"))
+    return by_address.applyInArrow(complete, "block binary")

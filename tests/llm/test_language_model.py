@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from glyphtide.llm.elias_fano import EliasFano
 from glyphtide.llm.language_model import NgramModel, NgramSettings
-from glyphtide.llm.tally import tally
+from glyphtide.llm.parcels import tally
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpora import frame, odd_docs, prose, with_clashing_columns, words_of
 
@@ -48,7 +48,8 @@ def test_a_tally_in_several_rounds_counts_every_key_once(spark):
     def finish(_, totals):
         return pa.record_batch(list(totals), ["a", "b", "n"])
 
-    counted = tally(spark.range(0, 5000, 1, 3), count, 9, finish, "a long, b long, n long", fan_out=2)
+    ids = spark.range(5000, numPartitions=3)
+    counted = tally(ids, count, 9, finish, "a long, b long, n long", fan_out=2)
     expected = Counter((i % 101 * 2**50, i % 7) for i in range(5000))
     assert_same_rows(counted, [(*key, n) for key, n in expected.items()])
 
@@ -97,7 +98,7 @@ def _corpus(seed, size=60):
     [
         NgramSettings(),
         NgramSettings(order=2, discount=0.75, bits=16, shard_tokens=500),
-        NgramSettings(order=4, discount=0.5, bits=16, shard_tokens=400),
+        NgramSettings(order=4, discount=0.5, bits=16, shard_tokens=160),
     ],
 )
 def test_scores_equal_the_plain_model_up_to_quantisation(spark, chosen):
@@ -115,8 +116,8 @@ def test_scores_equal_the_plain_model_up_to_quantisation(spark, chosen):
 def test_shards_and_shuffled_lookups_change_no_score(spark):
     docs = frame(spark, _corpus(3))
     whole = NgramModel.fit(docs)
-    split = NgramModel.fit(docs, replace(NgramSettings(), shard_tokens=450, mapped_bytes=0))
-    assert split.trie.count > 2 and split.vocabulary.frequent
+    split = NgramModel.fit(docs, replace(NgramSettings(), shard_tokens=150, mapped_bytes=0))
+    assert split.trie.count > 2 and all(len(contexts.counts) for contexts in split.layout.frequent)
     assert_same_rows(pickle.loads(pickle.dumps(split)).score(docs), tuples(whole.score(docs)))
 
 
