@@ -28,6 +28,7 @@ Comparison = Callable[[np.ndarray, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Array], Comparison]
 
 _PIVOTS = 8
+_ROWS_PER_MERGE = 64
 
 
 def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
@@ -136,5 +137,8 @@ def _link_tile(tile: pa.RecordBatch, compare: Comparison) -> np.ndarray:
     if not len(left) or not len(right):
         return roots
 
-    rows, columns = np.nonzero(compare(left, right))
-    return merge_roots(roots, np.stack([left[rows], right[columns]]))
+    matches = compare(left, right)
+    for start in range(0, len(left), _ROWS_PER_MERGE):
+        rows, columns = np.nonzero(matches[start : start + _ROWS_PER_MERGE])
+        roots = merge_roots(roots, np.stack([left[start + rows], right[columns]]))
+    return roots

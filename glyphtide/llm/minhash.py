@@ -13,7 +13,7 @@ from glyphtide.llm.arrays import Words, offsets_of, owners, run_starts, scramble
 from glyphtide.llm.group_links import Comparison
 
 _SHINGLES_AT_ONCE = 2048
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
 
 
 @dataclass(frozen=True)

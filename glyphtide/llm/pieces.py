@@ -33,7 +33,8 @@ _ENCODING = pa.struct(
         "lossless": pa.bool_(),
     }
 )
-_SLICE_BYTES = 3 << 20
+# The lattice and its forward pass take about fifty times the size of their text.
+_SLICE_BYTES = 1 << 20
 
 
 def encode_pieces(docs: DataFrame, model: TokenizerFile, n_best: int = 1) -> DataFrame:
