@@ -18,11 +18,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphtide.llm import ngram_trie
-from glyphtide.llm.arrays import Words, as_matrix, bounded_slices, lots
+from glyphtide.llm.arrays import Words, as_matrix, bounded_slices, lots, sort_order
 from glyphtide.llm.columns import text_or_empty
 from glyphtide.llm.ngram_trie import NO_WORD, store_sequence, stored_sequence
 from glyphtide.llm.parcels import Batches, bucket_of, delivered, dispatch, tally, unpacked
@@ -101,6 +101,19 @@ class Vocabulary:
 
         return Lookup("words", self.shards, ask, answer, width=2)
 
+    def counts_by_id(self, spark: SparkSession) -> DataFrame:
+        """Every word that has an id, as ``word_0`` and ``count``."""
+
+        def read(batches: Batches) -> Batches:
+            for shard in (number for batch in batches for number in batch["id"].to_pylist()):
+                if arrays := self.shards.open(shard):
+                    counts = np.repeat(arrays["counts"], np.diff(arrays["last_ranks"], prepend=-1))
+                    ranks = np.flatnonzero(counts > self.settings.discount)
+                    ids = _word_ids(ranks, shard, self.shards.count)
+                    yield pa.record_batch({"word_0": ids, "count": counts[ranks]})
+
+        return spark.range(self.shards.count).mapInArrow(read, "word_0 bigint, count bigint")
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -239,7 +252,9 @@ def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return pa.record_batch(list(totals.compress(totals[-1] > settings.discount, axis=1)), names)
 
     n_buckets = (settings.order - 1) * (vocabulary.n_tokens // settings.part_tokens + 1)
-    return tally(rows, count, n_buckets, keep, ddl(dict.fromkeys(names, "bigint")))
+    longer = tally(rows, count, n_buckets, keep, ddl(dict.fromkeys(names, "bigint")))
+    words = vocabulary.counts_by_id(texts.sparkSession)
+    return longer.unionByName(words, allowMissingColumns=True).fillna(NO_WORD)
 
 
 def _build_trie(
@@ -248,6 +263,7 @@ def _build_trie(
     def deal(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for lot in lots(batches, len, _NGRAMS_AT_ONCE):
             counted = as_matrix(lot)
+            counted = counted.take(sort_order(counted[0]), axis=1)
             yield counted, layout.shard_of(counted)
 
     def store(shards: pa.Table, parcels: pa.Table) -> pa.Table:

@@ -107,15 +107,16 @@ def walk_trie(arrays: Arrays, windows: np.ndarray) -> np.ndarray:
 
 
 def count_prefixes(windows: np.ndarray) -> Iterator[np.ndarray]:
-    """For each length, the windows' distinct prefixes as sorted columns, above their counts."""
+    """For each length from 2, the windows' distinct prefixes, sorted and above their counts."""
     walking, contexts = np.arange(windows.shape[1]), np.zeros(windows.shape[1], np.int64)
-    for depth, row in enumerate(windows):
+    for length, row in enumerate(windows, 1):
         walking, _, is_first = _sorted_steps(row, walking, contexts)
         firsts, contexts = np.flatnonzero(is_first), np.cumsum(is_first)
-        counted = np.full((len(windows) + 1, len(firsts)), NO_WORD)
-        counted[: depth + 1] = windows[: depth + 1].take(walking[firsts], axis=1)
-        counted[-1] = np.diff(firsts, append=len(walking))
-        yield counted
+        if length > 1:
+            counted = np.full((len(windows) + 1, len(firsts)), NO_WORD)
+            counted[:length] = windows[:length].take(walking[firsts], axis=1)
+            counted[-1] = np.diff(firsts, append=len(walking))
+            yield counted
 
 
 def _sorted_steps(
