@@ -27,10 +27,13 @@ from glyphtide.llm.group_links import spanning_links
 from glyphtide.llm.minhash import SignatureScheme, shingle_sets, similar_sets
 from glyphtide.operators.joins import attach_group_summary
 from glyphtide.schemas import ddl
+from glyphtide.session import default_settings
 from glyphtide.sources.scratch import broadcast_if_small, materialize
 
 _SKETCH = {"n_shingles": "bigint", "set_digest": "binary", "signature": "array<bigint>"}
 _SLICE_BYTES = 1 << 20
+# Near copies compress so well in a shuffle that even a small partition would fill a large batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # A document with more shingles than this takes up several places in a block.
 _SHINGLES_PER_PLACE = 512
 # In a bucket with more members than this, counting shingles is cheaper than comparing pairs.
@@ -56,23 +59,16 @@ def near_duplicate_classes(
     and no component, and is kept.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), text_or_empty().alias("text"))
-    sketches = materialize(_sketch(texts, shingle_words, scheme))
-    linkable = sketches.where(F.isnotnull("id") & (F.col("n_shingles") > 0))
-    sets = materialize(
-        linkable.groupBy(*_SKETCH).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
-
-    bucketed = _without_loners(_shared_buckets(sets, scheme), texts, shingle_words, min_percent)
-    clustered = _hamming_clusters(bucketed, sets, scheme, block_size).join(sets, "id")
-    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
-    members = materialize(clustered.select("group", "id", (places / block_size).alias("weight")))
-    candidates = texts.join(broadcast_if_small(members.select("id")), "id", "semi")
-    confirm = partial(similar_sets, shingle_words=shingle_words, min_percent=min_percent)
-    links = spanning_links(members, candidates.withColumnRenamed("text", "payload"), confirm)
-
-    representatives = sets.select("set_digest", "copies", F.col("id").alias("peer"))
-    copies = attach_group_summary(linkable, representatives, ["set_digest"], "copies", "id")
-    roots = connected_components(links.union(copies.select("id", "peer")))
+    with default_settings(docs.sparkSession, _SMALL_BATCHES):
+        sketches = materialize(_sketch(texts, shingle_words, scheme))
+        linkable = sketches.where(F.isnotnull("id") & (F.col("n_shingles") > 0))
+        sets = materialize(
+            linkable.groupBy(*_SKETCH).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        )
+        representatives = sets.select("set_digest", "copies", F.col("id").alias("peer"))
+        copies = attach_group_summary(linkable, representatives, ["set_digest"], "copies", "id")
+        links = _confirmed_links(sets, texts, shingle_words, min_percent, scheme, block_size)
+        roots = connected_components(links.union(copies.select("id", "peer")))
     return sketches.join(roots, "id", "left").select(
         F.col("id").alias("doc_id"),
         "n_shingles",
@@ -88,6 +84,30 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return docs.join(losers, docs["doc_id"] == losers["doc_id"], "anti")
 
 
+def _confirmed_links(
+    sets: DataFrame,
+    texts: DataFrame,
+    shingle_words: int,
+    min_percent: int,
+    scheme: SignatureScheme,
+    block_size: int,
+) -> DataFrame:
+    """Links that connect the distinct sets which are similar enough. The corpus is read once."""
+    bucketed = _shared_buckets(sets, scheme)
+    suspects = materialize(_texts_of(bucketed, texts))
+    hopeful = _without_loners(bucketed, suspects, shingle_words, min_percent)
+    clustered = _hamming_clusters(hopeful, sets, scheme, block_size).join(sets, "id")
+
+    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+    members = materialize(clustered.select("group", "id", (places / block_size).alias("weight")))
+    confirm = partial(similar_sets, shingle_words=shingle_words, min_percent=min_percent)
+    return spanning_links(members, _texts_of(members, suspects).toDF("id", "payload"), confirm)
+
+
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    return texts.join(broadcast_if_small(rows.select("id").distinct()), "id", "semi")
+
+
 def _sets_by_slice(batches: Iterator[pa.Array], shingle_words: int) -> Iterator[list[np.ndarray]]:
     for texts in batches:
         for part in bounded_slices(texts, _SLICE_BYTES):
@@ -142,9 +162,8 @@ def _without_loners(
     crowded = in_large.select("id", "set_key", "n_shingles").distinct()
     their_buckets = in_small.join(crowded, "id", "semi").select("bucket")
     mates = in_small.join(their_buckets, "bucket", "semi").select("id")
-    counted = broadcast_if_small(in_large.select("id").union(mates).distinct())
 
-    own = _own_shingle_counts(texts.join(counted, "id", "semi"), shingle_words)
+    own = _own_shingle_counts(_texts_of(in_large.select("id").union(mates), texts), shingle_words)
     is_loner = 100 * (F.col("n_shingles") - F.col("n_own")) < min_percent * F.col("n_shingles")
     loners = crowded.join(own, "set_key").where(is_loner)
     return materialize(members.join(loners, "set_key", "anti"))
