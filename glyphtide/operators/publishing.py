@@ -65,8 +65,7 @@ class Sender:
         as_json = f"binary(to_json(struct({image_fields}))) AS image"
         encoded = materialize(valid_images(images).selectExpr("image_id", as_json))
         self.population = encoded.count()
-        numbered = ordered.with_random_slots(encoded, "image_id", self.population, seed)
-        self._slots = materialize(numbered)
+        self._slots = ordered.with_random_slots(encoded, "image_id", self.population, seed)
         self._drawn = topic.end_offsets().agg(F.sum("end_offset")).first()[0] or 0
         self._topic = topic
         self._seed = seed
@@ -98,6 +97,9 @@ class Sender:
         """
         if (limit or 0) < 0 or interval_seconds < 0:
             raise ValueError("neither the limit nor the interval can be negative")
+        if limit is None or interval_seconds:
+            # Many writes follow, and none of them should number the images again.
+            self._slots = materialize(self._slots)
         stop, started, sent = stop or threading.Event(), time.monotonic(), 0
         while sent != limit and not stop.wait(started + sent * interval_seconds - time.monotonic()):
             if interval_seconds:
