@@ -140,9 +140,13 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix of the sources, weighted 1, 2, 3 in turn, takes from each document."""
+    """How many words a mix of the sources, weighted 1, 2, 3 in turn, takes from each document.
+
+    Repeated rows are each reported, so the report adds up to what the mix holds.
+    """
     size = word_count(text_or_empty()).alias("size")
-    docs = materialize(documents(spark, data_dir).select("doc_id", "source", size))
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    docs = materialize(documents(spark, data_dir).select("doc_id", "source", size, row_no))
     sources = mixing.source_sizes(docs, F.col("size"))
     plan = mixing.plan_mix(mixing.with_cyclic_weights(sources, SOURCE_WEIGHTS))
 
@@ -150,6 +154,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = mixing.mix(docs, plan).unionByName(docs.withColumn("copy_no", F.lit(0)))
     per_doc = copies.groupBy(*docs.columns).agg(F.max("copy_no").alias("copies"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    return attach_group_summary(per_doc, plan, ["source"], "n_docs", "doc_id").select(
+    return attach_group_summary(per_doc, plan, ["source"], "n_docs", "row_no").select(
         "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
     )

@@ -63,6 +63,14 @@ def test_each_source_comes_near_its_target(spark, medium_tables, documents):
         assert abs(words - target) < 4 * deviation
 
 
+@pytest.mark.usefixtures("any_join_plan")
+def test_the_mix_reports_each_of_several_equal_rows(spark, tmp_path):
+    rows = [(1, "two words", "en", "a", 9)] * 3 + [(None, "b c d e", "en", None, 7)] * 3
+    write_table(from_tuples(spark, DOCUMENTS, rows), f"{tmp_path}/documents.parquet")
+    report = jobs.source_mix(spark, str(tmp_path))["doc_id", "source_size", "target", "taken"]
+    assert_same_rows(report, [(1, 6, 6.0, 2)] * 3 + [(None, 12, 12.0, 4)] * 3)
+
+
 @pytest.mark.parametrize(
     ("job", "holds"),
     [
