@@ -11,9 +11,10 @@ Training reads the corpus twice, to count words and to count n-grams, and stores
 the shared folder. The session holds only their totals. Words are known by a 63-bit hash.
 """
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from glyphtide.llm.shard_files import (
 from glyphtide.llm.trie_layout import TrieLayout
 from glyphtide.schemas import ddl
 from glyphtide.sources import files
-from glyphtide.sources.parquet import write_table
+from glyphtide.sources.parquet import from_tuples, write_table
 from glyphtide.sources.scratch import new_workspace, shared_folder
 
 _END_HASH = 0
@@ -48,6 +49,7 @@ _BYTES_PER_TOKEN = 8
 _PARTS_PER_SHARD = 4
 _FOLDERS = ("words", "trie")
 _FILES = {"shard": "bigint", "n_bytes": "bigint"}
+_MANIFEST = {"json": "string"}
 
 
 @dataclass(frozen=True)
@@ -117,7 +119,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A trained model. It holds only a path and totals, so it can be pickled for later sessions."""
+    """A trained model. It holds only paths and totals; ``load`` opens it in a later session."""
 
     vocabulary: Vocabulary
     layout: TrieLayout
@@ -147,7 +149,26 @@ class NgramModel:
             ngrams = write_table(_count_ngrams(texts, vocabulary), f"{folder}/table")
             n_shards = vocabulary.n_tokens // settings.shard_tokens + 1
             layout = TrieLayout.of(ngrams, n_shards, settings.part_tokens, settings.discount)
-            return cls(vocabulary, layout, _build_trie(ngrams, layout, settings, trie_path))
+            model = cls(vocabulary, layout, _build_trie(ngrams, layout, settings, trie_path))
+        write_table(from_tuples(spark, _MANIFEST, [(model._manifest(),)]), f"{path}/manifest")
+        return model
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NgramModel":
+        """Open the folder that ``fit`` has filled, or a copy of it.
+
+        The manifest is written last, so the folder of a training that broke off is refused.
+        """
+        if not files.exists(spark, f"{path}/manifest"):
+            raise FileNotFoundError(f"there is no finished model at {path}")
+        manifest = json.loads(spark.read.parquet(f"{path}/manifest").first()["json"])
+        words, trie = (
+            Shards.from_description(files.qualified(spark, f"{path}/{part}"), manifest[part])
+            for part in _FOLDERS
+        )
+        settings = NgramSettings(**manifest["settings"])
+        vocabulary = Vocabulary(settings, words, manifest["n_tokens"], manifest["n_distinct"])
+        return cls(vocabulary, TrieLayout.from_description(manifest["layout"]), trie)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
@@ -172,6 +193,18 @@ class NgramModel:
             "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double",
         )
 
+    def _manifest(self) -> str:
+        return json.dumps(
+            {
+                "settings": asdict(self.vocabulary.settings),
+                "n_tokens": self.vocabulary.n_tokens,
+                "n_distinct": self.vocabulary.n_distinct,
+                "words": self.vocabulary.shards.description(),
+                "layout": self.layout.description(),
+                "trie": self.trie.description(),
+            }
+        )
+
 
 def _token_blocks(batches: Batches) -> Iterator[Arrays]:
     """Blocks of texts as ``tokens``, which index sorted ``hashes``. End marks frame every text."""

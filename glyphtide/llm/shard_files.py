@@ -69,6 +69,15 @@ class Shards:
         filled = np.isin(np.arange(count), written["shard"].to_numpy())
         return cls(folder, filled, int(written["n_bytes"].to_numpy().sum()))
 
+    @classmethod
+    def from_description(cls, folder: str, description: dict) -> "Shards":
+        """The shards that gave this ``description``, now in ``folder``."""
+        return cls(folder, np.array(description["filled"], bool), description["n_bytes"])
+
+    def description(self) -> dict:
+        """All but the folder, as plain values."""
+        return {"filled": self.filled.tolist(), "n_bytes": self.n_bytes}
+
     @property
     def count(self) -> int:
         """The number of shards, empty ones included."""

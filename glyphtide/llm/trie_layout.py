@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,14 @@ class _Contexts(NamedTuple):
     counts: np.ndarray
     claimed: np.ndarray
 
+    @classmethod
+    def of(cls, words: ArrayLike, counts: ArrayLike, claimed: ArrayLike) -> "_Contexts":
+        """From contexts in any order, each a column of ``words``."""
+        words = np.array(words, np.int64)
+        found = cls(key_hashes(words), words, np.array(counts, np.int64), np.array(claimed, float))
+        order = np.argsort(found.hashes)
+        return cls(*[field.take(order, axis=-1) for field in found])
+
 
 @dataclass(frozen=True)
 class TrieLayout:
@@ -51,12 +60,21 @@ class TrieLayout:
             claimed = F.sum(F.col("count") - float(discount))
             table = successors.groupBy(*prefix, "total").agg(claimed).toArrow()
             *columns, counts, claims = (column.to_numpy() for column in table.columns)
-            found = _Contexts(key_hashes(np.stack(columns)), np.stack(columns), counts, claims)
-            order = np.argsort(found.hashes)
-            return _Contexts(*[field.take(order, axis=-1) for field in found])
+            return _Contexts.of(columns, counts, claims)
 
         return cls(n_shards, part_tokens, [contexts(words[:end]) for end in range(1, len(words))])
 
+    @classmethod
+    def from_description(cls, description: dict) -> "TrieLayout":
+        """The layout that gave this ``description``."""
+        frequent = [_Contexts.of(*fields) for fields in description["frequent"]]
+        return cls(description["n_shards"], description["part_tokens"], frequent)
+
+    def description(self) -> dict:
+        """The layout as plain values."""
+        frequent = [[field.tolist() for field in fields] for _, *fields in self.frequent]
+        return {"n_shards": self.n_shards, "part_tokens": self.part_tokens, "frequent": frequent}
+
     def shard_of(self, ngrams: np.ndarray) -> np.ndarray:
         """The shard of each column of ``ngrams``."""
         shards = ngrams[0].copy()

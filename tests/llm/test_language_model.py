@@ -3,6 +3,7 @@
 import math
 import pickle
 import random
+import shutil
 from collections import Counter
 from dataclasses import replace
 
@@ -121,6 +122,21 @@ def test_shards_and_shuffled_lookups_change_no_score(spark):
     assert_same_rows(pickle.loads(pickle.dumps(split)).score(docs), tuples(whole.score(docs)))
 
 
+@pytest.mark.parametrize("chosen", [NgramSettings(), NgramSettings(discount=0.5, shard_tokens=150)])
+def test_a_stored_model_scores_alike_wherever_it_is_copied(spark, tmp_path, chosen):
+    fitted = NgramModel.fit(frame(spark, _corpus(4)), chosen, str(tmp_path / "model"))
+    copy = shutil.copytree(tmp_path / "model", tmp_path / "copy")
+    loaded, docs = NgramModel.load(spark, str(copy)), frame(spark, _corpus(5))
+    assert loaded.trie.folder.endswith("/copy/trie")
+    assert_same_rows(loaded.score(docs), tuples(fitted.score(docs)))
+
+
+def test_an_unfinished_model_is_refused(spark, tmp_path):
+    (tmp_path / "trie").mkdir()
+    with pytest.raises(FileNotFoundError):
+        NgramModel.load(spark, str(tmp_path))
+
+
 def test_a_very_long_text_is_learned_and_scored_whole(spark):
     docs = with_clashing_columns(frame(spark, [(1, "a b " * 900_000)]), "score", "count", "shard")
     (row,) = NgramModel.fit(docs).score(docs).collect()
