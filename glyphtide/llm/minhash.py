@@ -22,11 +22,11 @@ class SignatureScheme:
 
     By pigeonhole, two signatures that differ in at most ``radius`` places have a chunk in which
     they differ in at most ``chunk_errors`` (Norouzi, Punjani and Fleet, 2012). The defaults miss a
-    pair of similarity 0.8 a few times in a million. From about a billion documents on, raise
-    ``bits`` to 12, so that unrelated ones seldom share a bucket by chance.
+    pair of similarity 0.8 a few times in a million, and among ten billion documents fewer than one
+    in a hundred shares a bucket by chance.
     """
 
-    bits: int = 8
+    bits: int = 12
     chunks: int = 20
     chunk_length: int = 5
     chunk_errors: int = 1
@@ -55,6 +55,11 @@ class SignatureScheme:
             for count in range(self.radius + 1, self.length + 1)
         )
 
+    def chance_meetings(self, n_documents: int) -> float:
+        """How often a document can expect to meet one of that many unrelated ones in a bucket."""
+        key_bits = self.bits * (self.chunk_length - self.chunk_errors)
+        return n_documents * self.chunks * len(self.error_masks()) / 2**key_bits
+
     def error_masks(self) -> list[int]:
         """One bit mask for each way to place the allowed errors in a chunk; it blanks them."""
         kept_places = combinations(range(self.chunk_length), self.chunk_length - self.chunk_errors)

@@ -63,6 +63,17 @@ def test_classes_equal_brute_force(spark, shingle_words, block_size):
     assert_same_rows(classes, _brute_force(docs, shingle_words))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_crowds_keep_their_classes_when_nothing_is_broadcast(spark):
+    generator = random.Random(6)
+    original, notice = prose(generator, 120), prose(generator, 20)
+    texts = [_mutated(generator, original, generator.randrange(5)) for _ in range(100)]
+    texts += [*[notice] * 100, *[prose(generator, 30) for _ in range(90)], *ODD_TEXTS]
+    docs = list(zip(generator.sample(range(-(10**12), 10**12), len(texts)), texts))
+    classes = near_duplicate_classes(frame(spark, docs), block_size=32)
+    assert_same_rows(classes, _brute_force(docs, 5))
+
+
 def test_texts_that_only_share_a_passage_are_never_compared(spark, monkeypatch):
     generator, compared = random.Random(2), set()
     passage = prose(generator, 84)
@@ -115,15 +126,28 @@ def test_every_pair_within_the_radius_shares_a_bucket(scheme):
         assert meet == compare(np.array([0]), np.array([1])).item() == (extra == 0)
 
 
-def test_signature_distances_follow_the_binomial_law():
-    scheme, generator = SignatureScheme(), random.Random(3)
+def test_unrelated_documents_seldom_meet_in_a_bucket():
+    scheme, generator = SignatureScheme(bits=4), np.random.default_rng(1)
+    sets = list(generator.integers(0, 2**63, (2000, 30), np.uint64))
+    chunks = scheme.sign(sets).flatten().to_numpy().reshape(len(sets), -1).T
+    keys = [chunk & mask for chunk in chunks for mask in scheme.error_masks()]
+    sizes = np.concatenate([np.unique_counts(key).counts for key in keys])
+    meetings = (sizes * (sizes - 1)).sum() / len(sets)
+    assert meetings == pytest.approx(scheme.chance_meetings(len(sets)), rel=0.1)
+    assert SignatureScheme().chance_meetings(10**10) < 0.01
+
+
+@pytest.mark.parametrize("scheme", [SignatureScheme(), SignatureScheme(bits=8)])
+def test_signature_distances_follow_the_binomial_law(scheme):
+    generator = random.Random(3)
     texts = [prose(generator, 50, 10**9).split() for _ in range(1500)]
     whole, cut = (
         scheme.sign(list(shingle_sets(pa.array([" ".join(t[:n]) for t in texts]), 1))).flatten()
         for n in (50, 40)
     )
-    differences = (whole.to_numpy() ^ cut.to_numpy()).view(np.uint8).reshape(len(texts), -1)
-    distances = np.count_nonzero(differences, axis=1)
+    shifts = np.arange(scheme.chunk_length) * scheme.bits
+    differences = ((whole.to_numpy() ^ cut.to_numpy())[:, None] >> shifts) % 2**scheme.bits
+    distances = np.count_nonzero(differences.reshape(len(texts), -1), axis=1)
     assert distances.mean() == pytest.approx(20, abs=0.5)
     assert distances.std() == pytest.approx(4, abs=0.3)
     assert distances.max() <= scheme.radius and scheme.miss_probability(0.8) < 1e-5
