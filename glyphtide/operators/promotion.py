@@ -2,6 +2,7 @@
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ from glyphtide.sources.scratch import materialize
 # A challenger must beat the champion's accuracy by strictly more than this.
 MIN_GAIN = 0.01
 
+_WINNER = ["era", "run_id", "accuracy"]
+
 
 def decide(versions: DataFrame, runs: DataFrame) -> DataFrame:
     """For each model with a challenger, whether it takes over, and both stages afterwards."""
@@ -92,18 +95,17 @@ def replay(runs: DataFrame) -> DataFrame:
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    winners = (
+    records = (
         along_runs(blocks, era=ordered.total(F.col("forced").cast("int")))
         .withColumn("record", F.max("accuracy").over(earlier_nearby))
         .where("record IS NULL OR accuracy > record")
-        .repartition("model_name", "era")
-        .sortWithinPartitions("model_name", "era", *order)
-        .select("model_name", "era", "run_id", "accuracy", "forced")
-        .mapInPandas(_walk_eras, "run_id string, promoted boolean")
+        .select(F.struct("model_name", "era").alias("era"), "block", "run_id", "accuracy", "forced")
     )
+    winners = reduce(DataFrame.union, _winners_by_round(materialize(records)))
+    promotions = winners.select("run_id", F.lit(True).alias("promoted"))
 
     crowned = F.when(F.col("promoted"), F.struct("run_id", "accuracy", "watermark"))
-    judged = blocks.join(materialize(winners), "run_id", "left")
+    judged = blocks.join(promotions, "run_id", "left")
     return along_runs(judged, champion=ordered.previous(crowned)).select(
         "run_id",
         "model_name",
@@ -114,23 +116,44 @@ def replay(runs: DataFrame) -> DataFrame:
     )
 
 
-def _walk_eras(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The runs that take over, from runs sorted by era and time. Holds one batch at a time.
+def _winners_by_round(records: DataFrame) -> Iterator[DataFrame]:
+    """The runs that take over, found without ever bringing more than a block of an era together.
 
-    The next winner is found by bisecting the running maximum, so no loop visits the losers.
+    All blocks are reduced in parallel to their best accuracy. In each round, every era jumps to its
+    first block that beats the champion, and only that block is walked. So a round crowns at least
+    one run of each open era, and accuracies from 0 to 1 need at most 101 rounds.
     """
-    era, to_beat = None, 0.0
-    for frame in frames:
-        accuracies, forced, winners = frame["accuracy"].to_numpy(), frame["forced"].to_numpy(), []
-        eras = frame.groupby(["model_name", "era"], sort=False, dropna=False).indices
-        for key, rows in sorted(eras.items(), key=lambda entry: entry[1][0]):
-            if key != era:
-                era, to_beat = key, -np.inf if forced[rows[0]] else 0.0
-            best = np.maximum.accumulate(accuracies[rows])
-            while (place := _first_to_gain(best, to_beat)) < len(rows):
-                winners.append(rows[place])
-                to_beat = best[place]
-        yield frame.iloc[winners][["run_id"]].assign(promoted=True)
+    blocks = records.groupBy("era", "block").agg(F.max("accuracy").alias("best"))
+    first_bar = F.when(F.bool_or("forced"), -np.inf).otherwise(0.0)
+    bars = records.groupBy("era").agg(first_bar.alias("to_beat"))
+
+    def still_open(blocks: DataFrame, bars: DataFrame) -> DataFrame:
+        barred = blocks.drop("to_beat").join(bars, "era")
+        return materialize(barred.where(F.col("best") - F.col("to_beat") > MIN_GAIN))
+
+    blocks = still_open(blocks, bars)
+    while True:
+        due = blocks.groupBy("era", "to_beat").agg(F.min("block").alias("block"))
+        stretches = records.join(due, ["era", "block"]).groupBy("block")
+        winners = materialize(stretches.applyInPandas(_walk_block, records[_WINNER].schema))
+        yield winners
+        blocks = still_open(blocks, winners.groupBy("era").agg(F.max("accuracy").alias("to_beat")))
+        if not blocks.count():
+            return
+
+
+def _walk_block(records: pd.DataFrame) -> pd.DataFrame:
+    """The runs of one block that take over. Bisection finds them, so no loop visits the losers."""
+    # Each of an era's runs here is better than those before it, so this is their order in time.
+    records = records.sort_values("accuracy", ignore_index=True)
+    accuracies, bars, winners = records["accuracy"].to_numpy(), records["to_beat"].to_numpy(), []
+    eras = pd.DataFrame(records["era"].tolist())
+    for rows in eras.groupby(list(eras), sort=False, dropna=False).indices.values():
+        ascending, to_beat = accuracies[rows], bars[rows[0]]
+        while (place := _first_to_gain(ascending, to_beat)) < len(rows):
+            winners.append(rows[place])
+            to_beat = ascending[place]
+    return records.loc[winners, _WINNER]
 
 
 def _first_to_gain(ascending: np.ndarray, to_beat: float) -> int:
