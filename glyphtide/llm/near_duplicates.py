@@ -24,11 +24,12 @@ from glyphtide.llm.arrays import bounded_slices, offsets_of
 from glyphtide.llm.columns import text_or_empty
 from glyphtide.llm.components import connected_components
 from glyphtide.llm.group_links import spanning_links
+from glyphtide.llm.id_sets import with_ids, without_ids
 from glyphtide.llm.minhash import SignatureScheme, shingle_sets, similar_sets
 from glyphtide.operators.joins import attach_group_summary
 from glyphtide.schemas import ddl
 from glyphtide.session import default_settings
-from glyphtide.sources.scratch import broadcast_if_small, materialize
+from glyphtide.sources.scratch import materialize
 
 _SKETCH = {"n_shingles": "bigint", "set_digest": "binary", "signature": "array<bigint>"}
 _SLICE_BYTES = 1 << 20
@@ -79,9 +80,8 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicate_classes`` keeps, given the same ``options``."""
-    dropped = near_duplicate_classes(docs, **options).where(~F.col("kept")).select("doc_id")
-    losers = broadcast_if_small(dropped)
-    return docs.join(losers, docs["doc_id"] == losers["doc_id"], "anti")
+    dropped = near_duplicate_classes(docs, **options).where(~F.col("kept"))
+    return without_ids(docs, dropped, "doc_id")
 
 
 def _confirmed_links(
@@ -94,18 +94,14 @@ def _confirmed_links(
 ) -> DataFrame:
     """Links that connect the distinct sets which are similar enough. The corpus is read once."""
     bucketed = _shared_buckets(sets, scheme)
-    suspects = materialize(_texts_of(bucketed, texts))
+    suspects = materialize(with_ids(texts, bucketed, "id"))
     hopeful = _without_loners(bucketed, suspects, shingle_words, min_percent)
     clustered = _hamming_clusters(hopeful, sets, scheme, block_size).join(sets, "id")
 
     places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
     members = materialize(clustered.select("group", "id", (places / block_size).alias("weight")))
     confirm = partial(similar_sets, shingle_words=shingle_words, min_percent=min_percent)
-    return spanning_links(members, _texts_of(members, suspects).toDF("id", "payload"), confirm)
-
-
-def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    return texts.join(broadcast_if_small(rows.select("id").distinct()), "id", "semi")
+    return spanning_links(members, with_ids(suspects, members, "id").toDF("id", "payload"), confirm)
 
 
 def _sets_by_slice(batches: Iterator[pa.Array], shingle_words: int) -> Iterator[list[np.ndarray]]:
@@ -140,9 +136,9 @@ def _shared_buckets(sets: DataFrame, scheme: SignatureScheme) -> DataFrame:
         F.count("*").alias("size"), F.bit_xor(_set_key()).alias("line_up")
     )
     shared = line_ups.where(F.col("size") > 1).groupBy("size", "line_up")
-    buckets = broadcast_if_small(shared.agg(F.min("bucket").alias("bucket")).drop("line_up"))
-    members = probes.join(buckets, "bucket")
-    return materialize(members.select("bucket", "size", "id", "n_shingles", _set_key()))
+    buckets = shared.agg(F.min("bucket").alias("bucket")).drop("line_up")
+    members = probes.select("bucket", "id", "n_shingles", _set_key())
+    return materialize(attach_group_summary(members, buckets, ["bucket"], "size", "id"))
 
 
 def _set_key() -> Column:
@@ -163,7 +159,8 @@ def _without_loners(
     their_buckets = in_small.join(crowded, "id", "semi").select("bucket")
     mates = in_small.join(their_buckets, "bucket", "semi").select("id")
 
-    own = _own_shingle_counts(_texts_of(in_large.select("id").union(mates), texts), shingle_words)
+    involved = with_ids(texts, in_large.select("id").union(mates), "id")
+    own = _own_shingle_counts(involved, shingle_words)
     is_loner = 100 * (F.col("n_shingles") - F.col("n_own")) < min_percent * F.col("n_shingles")
     loners = crowded.join(own, "set_key").where(is_loner)
     return materialize(members.join(loners, "set_key", "anti"))
