@@ -19,10 +19,11 @@ from tokenizers import Tokenizer
 
 from glyphtide.llm.arrays import bounded_slices, offsets_of, sums
 from glyphtide.llm.columns import text_or_empty
+from glyphtide.llm.id_sets import with_ids
 from glyphtide.llm.tokenizer_files import TokenizerFile
 from glyphtide.operators.joins import attach_group_summary
 from glyphtide.sources.commits import AppendTable
-from glyphtide.sources.scratch import broadcast_if_small, materialize
+from glyphtide.sources.scratch import materialize
 
 CACHE_SCHEMA = {"tokenizer_digest": "string", "content_digest": "binary", "n_tokens": "bigint"}
 
@@ -45,35 +46,38 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str) ->
     """
     cache = AppendTable(docs.sparkSession, cache_path, CACHE_SCHEMA)
     version = tokenizer.version_digest()
-
-    def stored_counts() -> DataFrame:
-        entries = cache.read().where(F.col("tokenizer_digest") == version)
-        # Jobs that overlapped in time may each have added the same text.
-        return entries.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
+    stored = _once_per_content(cache.read().where(F.col("tokenizer_digest") == version))
 
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     digest = F.unhex(F.sha2("text", 256)).alias("content_digest")
-    row_key = F.xxhash64("doc_id", "text").alias("row_key")
+    row_key = F.coalesce(F.col("doc_id").try_cast("bigint"), F.xxhash64("text")).alias("row_key")
     n_bytes = F.octet_length("text").cast("bigint").alias("n_bytes")
     digests = materialize(texts.select("doc_id", n_bytes, digest, row_key))
 
     contents = materialize(
         digests.groupBy("content_digest")
         .agg(F.count("*").alias("copies"), F.min("row_key").alias("row_key"))
-        .join(stored_counts(), "content_digest", "left")
-        .select("content_digest", "copies", "row_key", F.isnotnull("n_tokens").alias("was_cached"))
+        .join(stored, "content_digest", "left")
+        .withColumn("was_cached", F.isnotnull("n_tokens"))
     )
-    misses = contents.where(~F.col("was_cached")).select("row_key")
+    counts, misses = contents.where("was_cached"), contents.where("NOT was_cached").drop("n_tokens")
     if not misses.isEmpty():
-        unseen = texts.select("text", row_key).join(broadcast_if_small(misses), "row_key", "semi")
-        counted = _with_token_count(unseen, tokenizer).select(digest, "n_tokens")
-        cache.append(counted.distinct().withColumn("tokenizer_digest", F.lit(version)))
-
-    counts = contents.drop("row_key").join(stored_counts(), "content_digest")
-    per_doc = attach_group_summary(digests, counts, ["content_digest"], "copies", "doc_id")
+        unseen = with_ids(texts.select("text", row_key), misses, "row_key")
+        encoded = _once_per_content(_with_token_count(unseen, tokenizer).select(digest, "n_tokens"))
+        counted = materialize(misses.join(encoded, "content_digest"))
+        cache.append(counted.withColumn("tokenizer_digest", F.lit(version)))
+        counts = counts.unionByName(counted)
+
+    summary = counts.drop("row_key")
+    per_doc = attach_group_summary(digests, summary, ["content_digest"], "copies", "doc_id")
     return per_doc.select("doc_id", "n_bytes", "n_tokens", "was_cached")
 
 
+def _once_per_content(counts: DataFrame) -> DataFrame:
+    """Repeated rows, or jobs that overlapped in time, may each have counted the same text."""
+    return counts.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
+
+
 def _with_token_count(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     content = texts.sparkSession.sparkContext.broadcast(tokenizer.content)
     library, by_word = tokenizer.library, _encodes_words_alone(tokenizer)

@@ -36,6 +36,7 @@ def test_counts_equal_those_of_the_library(spark, tmp_path, name):
     assert_same_rows(count_tokens(rows, tokenizer, str(tmp_path)), expected)
 
 
+@pytest.mark.usefixtures("any_join_plan")
 def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     cache = AppendTable(spark, str(tmp_path), CACHE_SCHEMA)
 
@@ -48,3 +49,12 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     assert run(BYTE_BPE, "one", "one", None, "") == ([False] * 4, 2)
     assert run(BYTE_BPE, "one", "two", None) == ([True, False, True], 3)
     assert run("piece_bpe_32k.model", "one") == ([False], 4)
+
+
+def test_a_hit_that_shares_its_id_with_a_miss_is_not_appended_again(spark, tmp_path):
+    tokenizer = TokenizerFile.read(BYTE_BPE)
+    count_tokens(frame(spark, [(1, "one")]), tokenizer, str(tmp_path))
+    docs = frame(spark, [(7, "one"), (7, "one two"), (None, "a"), (None, "a b c")])
+    expected = [(7, 3, 1, True), (7, 7, 2, False), (None, 1, 1, False), (None, 5, 3, False)]
+    assert_same_rows(count_tokens(docs, tokenizer, str(tmp_path)), expected)
+    assert AppendTable(spark, str(tmp_path), CACHE_SCHEMA).read().count() == 4
