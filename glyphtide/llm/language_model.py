@@ -56,13 +56,13 @@ _MANIFEST = {"json": "string"}
 class NgramSettings:
     """The model's ``order``, its ``discount`` D, and the ``bits`` of each stored probability.
 
-    All n-grams are counted. One seen no more than D times has no share of its own and needs no
-    node. ``shard_tokens`` and ``mapped_bytes`` bound the memory of a task and of a machine, and
-    never change a score.
+    With D below 1, every word and n-gram of the training texts is stored. A larger D prunes the
+    model: what is seen no more than D times has no share of its own and no node. ``shard_tokens``
+    and ``mapped_bytes`` bound the memory of a task and of a machine, and never change a score.
     """
 
     order: int = 3
-    discount: float = 1.0
+    discount: float = 0.9
     bits: int = 8
     shard_tokens: int = 6_000_000
     mapped_bytes: int = MAPPED_BYTES

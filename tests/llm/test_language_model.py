@@ -114,6 +114,14 @@ def test_scores_equal_the_plain_model_up_to_quantisation(spark, chosen):
         assert row.score == pytest.approx(score, abs=row.n_tokens * (chosen.order - 1) * step / 2)
 
 
+def test_by_default_words_and_ngrams_seen_once_are_stored(spark):
+    docs = frame(spark, [(1, "each of these words occurs just once")])
+    model = NgramModel.fit(docs)
+    trie, (row,) = model.trie.open(0), model.score(docs).collect()
+    assert [len(trie[f"probabilities{depth}"]) for depth in (1, 2)] == [8, 7]
+    assert row.score > row.base_score + 1
+
+
 def test_shards_and_shuffled_lookups_change_no_score(spark):
     docs = frame(spark, _corpus(3))
     whole = NgramModel.fit(docs)
