@@ -58,10 +58,15 @@ FORMATS = (
     SecretFormat("access", "AKIA[A-Z0-9]{16,}"),
     SecretFormat("hex", "[0-9a-f]{24,}"),
 )
+# Each bar is the entropy that 99% of uniformly random windows of the class reach, rounded down.
+# Hex is drawn from 16 symbols and base64 from 64, as a key uses only one variant of its alphabet.
 CLASSES = (
-    CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=20, min_bits=3.9),
-    CharacterClass("entropy_base32", "A-Z2-7", window=20, min_bits=3.6),
-    CharacterClass("entropy_hex", "0-9A-Fa-f", window=20, min_bits=3.0),
+    CharacterClass("entropy_hex", "0-9A-Fa-f", window=20, min_bits=2.9),
+    CharacterClass("entropy_base32", "A-Z2-7", window=20, min_bits=3.34),
+    CharacterClass("entropy_lower36", "a-z0-9", window=16, min_bits=3.14),
+    CharacterClass("entropy_upper36", "A-Z0-9", window=16, min_bits=3.14),
+    CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=20, min_bits=3.64),
+    CharacterClass("entropy_base62", "A-Za-z0-9", window=16, min_bits=3.32),
 )
 ALLOW_LIST = AllowList(
     values=(
@@ -92,8 +97,9 @@ def find_secrets(
 
     Positions count code points from 0 and ends are exclusive; the secrets themselves aren't copied.
     ``entropy`` is that of the most random window in bits per character, and null for a known
-    format. Spans that start together follow the order of ``formats`` and then of ``classes``. A
-    candidate inside an earlier span, or inside a cleared candidate, isn't reported.
+    format. Of spans that start together, ``formats`` come first, in their order, and then the
+    longest candidate, named after the first of ``classes`` that finds it. A candidate inside an
+    earlier span, or inside a cleared candidate, isn't reported.
 
     A null or empty text has no secrets, and texts of any length are read whole. Only ``text`` is
     read, so repeated rows get equal results and other nulls are kept.
@@ -175,9 +181,13 @@ def _matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate_any)
 
 
-def _span(match: Column, secret: Column, order: int, kind: str, **evidence: Column) -> Column:
+def _span(
+    match: Column, secret: Column, rank: Column, order: int, kind: str, **evidence: Column
+) -> Column:
+    """Spans sort by their start, then by ``rank``, nulls first, and then by ``order``."""
     return F.struct(
         (match["end"] - F.length(secret)).alias("start"),
+        rank.cast("bigint").alias("rank"),
         F.lit(order).alias("order"),
         match["end"].alias("end"),
         F.lit(kind).alias("kind"),
@@ -189,8 +199,8 @@ def _format_spans(text: Column, form: SecretFormat, order: int) -> Column:
     def span(match: Column) -> Column:
         value = match["value"]
         secret = F.regexp_extract(value, form.pattern, form.group) if form.group else value
-        unmeasured = F.lit(None).cast("double")
-        return _span(match, secret, order, form.kind, cleared=F.lit(False), entropy=unmeasured)
+        evidence = {"cleared": F.lit(False), "entropy": F.lit(None).cast("double")}
+        return _span(match, secret, F.lit(None), order, form.kind, **evidence)
 
     spans = F.transform(_matches(text, form.pattern), span)
     return F.filter(spans, lambda found: found["end"] - found["start"] >= form.min_chars)
@@ -204,8 +214,9 @@ def _entropy_spans(text: Column, run: CharacterClass, allow_list: AllowList, ord
 
     def span(match: Column) -> Column:
         def measured(cleared: Column) -> Column:
-            entropy = F.when(~cleared, peak_entropy(match["value"], run.window))
-            return _span(match, match["value"], order, run.kind, cleared=cleared, entropy=entropy)
+            value, rank = match["value"], -match["end"]
+            entropy = F.when(~cleared, peak_entropy(value, run.window))
+            return _span(match, value, rank, order, run.kind, cleared=cleared, entropy=entropy)
 
         by_value = match["value"].rlike(any_of(allow_list.values))
         return let(by_value | match["context"].rlike(any_of(allow_list.contexts) + r"\z"), measured)

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,33 @@ def test_each_character_class_has_its_own_threshold(spark):
     assert _found(spark, [f"secret: {RANDOM_LOOKING}"]) == [[("assign", RANDOM_LOOKING)]]
 
 
+def test_nearly_all_random_keys_of_every_alphabet_are_found_whole(spark):
+    shortest = {
+        ascii_lowercase + digits: 16,
+        ascii_uppercase + digits: 16,
+        ascii_letters + digits: 16,
+        ascii_letters + digits + "+/": 20,
+        ascii_uppercase + "234567": 20,
+        digits + "ABCDEF": 20,
+    }
+    shapes = [(alphabet, n) for alphabet, least in shortest.items() for n in (least, least + 4, 32)]
+    # The keys are made up for the test.
+    generator, drawn = random.Random(3), shapes * 300
+    keys = ["".join(generator.choices(alphabet, k=n)) for alphabet, n in drawn]
+    results = zip(drawn, keys, _found(spark, [f"use {key} here" for key in keys]), strict=True)
+    hits = Counter(shape for shape, key, spans in results if key in dict(spans).values())
+    assert [shape for shape in shapes if hits[shape] < 0.95 * 300] == []
+
+
+def test_a_key_that_starts_in_a_narrower_class_is_reported_once(spark):
+    # Made up for the test; the first 20 characters of each are base32 or hex.
+    secrets = {
+        "entropy_upper36": "JB5WY3DPEHKK3RXPJBQW0918",
+        "entropy_lower36": "9f3a9c1e5b3d9a1f7c3ezq8w",
+    }
+    assert _found(spark, secrets.values()) == [[entry] for entry in secrets.items()]
+
+
 def test_the_allow_list_clears_candidates_but_no_known_format(spark):
     harmless = [
         "3f2b8c1d-9e4a-4b7f-a6d0-5c8e2f1b7a93",
