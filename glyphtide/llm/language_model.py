@@ -23,10 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphtide.llm import ngram_trie
-from glyphtide.llm.arrays import Words, as_matrix, bounded_slices, lots, sort_order
+from glyphtide.llm.arrays import Batches, Words, as_matrix, bounded_slices, groups
 from glyphtide.llm.columns import text_or_empty
 from glyphtide.llm.ngram_trie import NO_WORD, store_sequence, stored_sequence
-from glyphtide.llm.parcels import Batches, bucket_of, delivered, dispatch, tally, unpacked
 from glyphtide.llm.shard_files import (
     MAPPED_BYTES,
     Arrays,
@@ -43,9 +42,8 @@ from glyphtide.sources.scratch import new_workspace, shared_folder
 
 _END_HASH = 0
 _BLOCK_BYTES = 3 << 20
-_NGRAMS_AT_ONCE = 1 << 20
 _BYTES_PER_TOKEN = 8
-# N-grams are counted, and a frequent context's are split, in this many parts per shard.
+# An n-gram costs a task far more than a token, so the trie is cut into this much smaller parts.
 _PARTS_PER_SHARD = 4
 _FOLDERS = ("words", "trie")
 _FILES = {"shard": "bigint", "n_bytes": "bigint"}
@@ -73,7 +71,7 @@ class NgramSettings:
 
     @property
     def part_tokens(self) -> int:
-        """The most occurrences of one context whose n-grams stay in a single shard."""
+        """The n-grams per trie shard, and the most occurrences of a context that stays in one."""
         return math.ceil(self.shard_tokens / _PARTS_PER_SHARD)
 
 
@@ -91,7 +89,7 @@ class Vocabulary:
         n_shards = self.shards.count
 
         def ask(block: Arrays) -> tuple[np.ndarray, np.ndarray]:
-            return block["hashes"][None], bucket_of(block["hashes"][None], n_shards)
+            return block["hashes"][None], block["hashes"] % n_shards
 
         def answer(arrays: Arrays, questions: np.ndarray) -> np.ndarray:
             places, found = stored_sequence(arrays, "hashes").successor(questions[0])
@@ -101,7 +99,7 @@ class Vocabulary:
             # A word that is too rare for a share of its own is in no n-gram that has one.
             return np.stack([np.where(counts > self.settings.discount, ids, NO_WORD), counts])
 
-        return Lookup("words", self.shards, ask, answer, width=2)
+        return Lookup("words", self.shards, ask, answer, question_width=1, width=2)
 
     def counts_by_id(self, spark: SparkSession) -> DataFrame:
         """Every word that has an id, as ``word_0`` and ``count``."""
@@ -147,7 +145,7 @@ class NgramModel:
         vocabulary = _count_words(texts, settings, words_path)
         with files.temporary_folder(spark, shared_folder(spark), "ngram-counts") as folder:
             ngrams = write_table(_count_ngrams(texts, vocabulary), f"{folder}/table")
-            n_shards = vocabulary.n_tokens // settings.shard_tokens + 1
+            n_shards = ngrams.count() // settings.part_tokens + 1
             layout = TrieLayout.of(ngrams, n_shards, settings.part_tokens, settings.discount)
             model = cls(vocabulary, layout, _build_trie(ngrams, layout, settings, trie_path))
         write_table(from_tuples(spark, _MANIFEST, [(model._manifest(),)]), f"{path}/manifest")
@@ -183,7 +181,8 @@ class NgramModel:
             windows = _windows(block, settings.order)
             return windows, self.layout.shard_of(windows)
 
-        walk = Lookup("codes", self.trie, ask, ngram_trie.walk_trie, 2 * (settings.order - 1))
+        n_codes = 2 * (settings.order - 1)
+        walk = Lookup("codes", self.trie, ask, ngram_trie.walk_trie, settings.order, n_codes)
         texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
         rows, blocks = map_with_lookups(
             texts, _token_blocks, [vocabulary.lookup(), walk], settings.mapped_bytes
@@ -240,19 +239,25 @@ def _word_ids(ranks: np.ndarray, shard: int, n_shards: int) -> np.ndarray:
     return ranks * n_shards + shard + 1
 
 
+def _summed(counts: DataFrame) -> DataFrame:
+    """The total of ``count``, the last column, for each value of the others."""
+    return counts.groupBy(*counts.columns[:-1]).agg(F.sum("count").alias("count"))
+
+
 def _count_words(texts: DataFrame, settings: NgramSettings, path: str) -> Vocabulary:
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = n_bytes // (_BYTES_PER_TOKEN * settings.shard_tokens) + 1
 
-    def count(batches: Batches) -> Iterator[np.ndarray]:
+    def count(batches: Batches) -> Batches:
         for block in _token_blocks(batches):
             predicted = np.delete(block["tokens"], block["offsets"][:-1])
-            hashes = block["hashes"]
-            counts = np.stack([hashes, np.bincount(predicted, minlength=len(hashes))])
-            yield counts.compress(counts[1] > 0, axis=1)
+            counts = np.bincount(predicted, minlength=len(block["hashes"]))
+            seen = np.flatnonzero(counts)
+            yield pa.record_batch({"hash": block["hashes"][seen], "count": counts[seen]})
 
-    def store(shard: int, totals: np.ndarray) -> pa.RecordBatch:
-        hashes, counts = totals[:, np.argsort(totals[0])]
+    def store(totals: pa.Table) -> pa.Table:
+        shard, totals = totals["shard"][0].as_py(), totals.sort_by("hash")
+        hashes, counts = totals["hash"].to_numpy(), totals["count"].to_numpy()
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
         levels, n_words = np.unique(-counts, return_counts=True)
         arrays = store_sequence("hashes", hashes) | {
@@ -262,10 +267,13 @@ def _count_words(texts: DataFrame, settings: NgramSettings, path: str) -> Vocabu
             "last_ranks": np.cumsum(n_words) - 1,
         }
         summary = [shard, write_shard(path, shard, arrays), int(counts.sum()), len(counts)]
-        return pa.record_batch([[value] for value in summary], list(columns))
+        return pa.table([[value] for value in summary], list(columns))
 
     columns = _FILES | {"n_tokens": "bigint", "n_distinct": "bigint"}
-    written = tally(texts, count, n_shards, store, ddl(columns)).toArrow()
+    words = _summed(texts.mapInArrow(count, "hash bigint, count bigint"))
+    dealt = words.withColumn("shard", (F.col("hash") % n_shards).cast("int"))
+    by_shard = dealt.repartitionById(n_shards, "shard").groupBy("shard")
+    written = by_shard.applyInArrow(store, ddl(columns)).toArrow()
     totals = [int(written[name].to_numpy().sum()) for name in ("n_tokens", "n_distinct")]
     return Vocabulary(settings, Shards.of(path, n_shards, written), *totals)
 
@@ -277,15 +285,13 @@ def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     rows, blocks = map_with_lookups(texts, _token_blocks, lookups, settings.mapped_bytes)
     names = [*[f"word_{place}" for place in range(settings.order)], "count"]
 
-    def count(batches: Batches) -> Iterator[np.ndarray]:
+    def count(batches: Batches) -> Batches:
         for block in blocks(batches):
-            yield from ngram_trie.count_prefixes(_windows(block, settings.order))
-
-    def keep(_: int, totals: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(list(totals.compress(totals[-1] > settings.discount, axis=1)), names)
+            for counted in ngram_trie.count_prefixes(_windows(block, settings.order)):
+                yield pa.record_batch(list(counted), names)
 
-    n_buckets = (settings.order - 1) * (vocabulary.n_tokens // settings.part_tokens + 1)
-    longer = tally(rows, count, n_buckets, keep, ddl(dict.fromkeys(names, "bigint")))
+    totals = _summed(rows.mapInArrow(count, ddl(dict.fromkeys(names, "bigint"))))
+    longer = totals.where(F.col("count") > settings.discount)
     words = vocabulary.counts_by_id(texts.sparkSession)
     return longer.unionByName(words, allowMissingColumns=True).fillna(NO_WORD)
 
@@ -293,27 +299,29 @@ def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _build_trie(
     ngrams: DataFrame, layout: TrieLayout, settings: NgramSettings, path: str
 ) -> Shards:
-    def deal(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for lot in lots(batches, len, _NGRAMS_AT_ONCE):
-            counted = as_matrix(lot)
-            counted = counted.take(sort_order(counted[0]), axis=1)
-            yield counted, layout.shard_of(counted)
-
-    def store(shards: pa.Table, parcels: pa.Table) -> pa.Table:
-        shard = shards["destination"][0].as_py()
-        nothing = np.empty((settings.order + 1, 0), np.int64)
-        counted = np.hstack([nothing, *unpacked(parcels.to_batches())])
-        counted, claimed = layout.nodes_of(shard, counted)
-        arrays = ngram_trie.build_trie(counted, claimed, settings.discount, settings.bits)
-        return pa.table({"shard": [shard], "n_bytes": [write_shard(path, shard, arrays)]})
-
-    # Even a shard without n-grams of its own must know the frequent contexts that reach it.
-    every_shard = ngrams.sparkSession.range(layout.n_shards).selectExpr("int(id) AS destination")
-    shards, parcels = (
-        delivered(side, layout.n_shards).groupBy("destination")
-        for side in (every_shard, dispatch(ngrams, deal, layout.n_shards))
+    names = ngrams.columns
+
+    def deal(batches: Batches) -> Batches:
+        for batch in batches:
+            shards = layout.shard_of(as_matrix([batch]))
+            yield batch.append_column("shard", pa.array(shards, pa.int32()))
+
+    def store(batches: Batches) -> Batches:
+        for shard, parts in groups(batches, "shard"):
+            counted = np.hstack([as_matrix([part.select(names)]) for part in parts])
+            counted = counted.compress(counted[-1] > 0, axis=1)
+            counted, claimed = layout.nodes_of(shard, counted)
+            arrays = ngram_trie.build_trie(counted, claimed, settings.discount, settings.bits)
+            yield pa.record_batch({"shard": [shard], "n_bytes": [write_shard(path, shard, arrays)]})
+
+    # Even a shard without n-grams of its own must know the frequent contexts that reach it, so each
+    # gets a row that counts nothing.
+    every_shard = ngrams.sparkSession.range(layout.n_shards).select(
+        *[F.lit(0).alias(name) for name in names], F.col("id").cast("int").alias("shard")
     )
-    written = shards.cogroup(parcels).applyInArrow(store, ddl(_FILES))
+    dealt = ngrams.mapInArrow(deal, ddl(dict.fromkeys(names, "bigint") | {"shard": "int"}))
+    by_shard = dealt.unionByName(every_shard).repartitionById(layout.n_shards, "shard")
+    written = by_shard.mapInArrow(store, ddl(_FILES))
     return Shards.of(path, layout.n_shards, written.toArrow())
 
 

@@ -18,8 +18,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glyphtide.llm.arrays import groups, runs, sort_order
-from glyphtide.llm.parcels import Batches, dispatch, unpacked
+from glyphtide.llm.arrays import Batches, as_matrix, groups, lots, runs, sort_order
+from glyphtide.schemas import ddl
 from glyphtide.sources.scratch import materialize
 
 Arrays = dict[str, np.ndarray]
@@ -28,8 +28,6 @@ Arrays = dict[str, np.ndarray]
 MAPPED_BYTES = 2 << 30
 
 _QUESTIONS_AT_ONCE = 1 << 19
-# With this many return addresses per block, few blocks share one.
-_ADDRESSES_PER_BLOCK = 2
 
 
 def write_shard(folder: str, shard: int, arrays: Arrays) -> int:
@@ -103,7 +101,7 @@ class Shards:
 class Lookup:
     """A step that stores answers in a block of arrays, under ``name``.
 
-    ``ask`` gives the block's questions, as the columns of a bigint matrix, and the shard of each.
+    ``ask`` gives the block's questions, as columns of ``question_width`` bigints, and their shards.
     ``answer`` gives ``width`` bigints for each question to one shard; an empty shard gives zeros.
     """
 
@@ -111,6 +109,7 @@ class Lookup:
     shards: Shards
     ask: Callable[[Arrays], tuple[np.ndarray, np.ndarray]]
     answer: Callable[[Arrays, np.ndarray], np.ndarray]
+    question_width: int
     width: int
 
     def questions_by_shard(self, block: Arrays) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -179,36 +178,35 @@ def _loaded(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
 
 
 def _ask_by_shuffle(blocks: DataFrame, lookup: Lookup) -> DataFrame:
-    """Send each question with its place, block and return address, and fill in the answers."""
+    """Group the questions by shard, as rows, and cogroup their answers with the blocks."""
     numbered = materialize(blocks.withColumn("block_no", F.monotonically_increasing_id()))
-    n_addresses = _ADDRESSES_PER_BLOCK * numbered.count() + 1
-    address = F.pmod(F.hash("block_no"), F.lit(n_addresses))
-    addressed = numbered.withColumn("destination", address)
+    labels = ["block_no", "place"]
+    asked = ["shard", *labels, *[f"question_{n}" for n in range(lookup.question_width)]]
+    answered = [*labels, *[f"answer_{n}" for n in range(lookup.width)]]
 
-    def ask(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def ask(batches: Batches) -> Batches:
         for batch in batches:
-            rows = zip(batch["block_no"], batch["destination"], _loaded([batch]), strict=True)
-            for number, home, block in rows:
+            for number, block in zip(batch["block_no"].to_pylist(), _loaded([batch]), strict=True):
                 questions, shards = lookup.ask(block)
-                labels = np.broadcast_arrays(np.arange(len(shards)), number.as_py(), home.as_py())
-                yield np.vstack([*labels, questions]), shards
+                numbers, places = np.full(len(shards), number), np.arange(len(shards))
+                yield pa.record_batch([shards, numbers, places, *questions], asked)
 
-    def answer(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for shard, parcels in groups(batches, "destination"):
+    def answer(batches: Batches) -> Batches:
+        for shard, parts in groups(batches, "shard"):
             arrays = lookup.shards.open(shard)
-            for records in unpacked(parcels, _QUESTIONS_AT_ONCE):
-                labels, (homes,), questions = np.split(records, [2, 3])
-                yield np.vstack([labels, lookup.answers(arrays, questions)]), homes
+            for lot in lots(parts, len, _QUESTIONS_AT_ONCE):
+                _, origins, questions = np.split(as_matrix(lot), [1, 1 + len(labels)])
+                yield pa.record_batch([*origins, *lookup.answers(arrays, questions)], answered)
 
-    def complete(stored: pa.Table, parcels: pa.Table) -> pa.Table:
-        answers, done = list(unpacked(parcels.to_batches())), []
-        for number, block in zip(stored["block_no"].to_pylist(), _loaded(stored.to_batches())):
-            own = [records.compress(records[1] == number, axis=1) for records in answers]
-            done.append(_dumped(lookup.completed(block, [(part[0], part[2:]) for part in own])))
-        return pa.Table.from_batches(done)
+    def complete(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        (block,) = _loaded(stored.to_batches())
+        parts = (as_matrix([batch]) for batch in answers.to_batches())
+        replies = [(part[1], part[2:]) for part in parts]
+        return pa.Table.from_batches([_dumped(lookup.completed(block, replies))])
 
+    questions = numbered.mapInArrow(ask, ddl(dict.fromkeys(asked, "bigint")))
     # Rebalancing splits a shard that is asked very often over several tasks.
-    questions = dispatch(addressed, ask, lookup.shards.count).hint("rebalance", "destination")
-    answers = dispatch(questions.sortWithinPartitions("destination"), answer, n_addresses)
-    by_address = addressed.groupBy("destination").cogroup(answers.groupBy("destination"))
-    return by_address.applyInArrow(complete, "block binary")
+    by_shard = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
+    answers = by_shard.mapInArrow(answer, ddl(dict.fromkeys(answered, "bigint")))
+    by_block = numbered.groupBy("block_no").cogroup(answers.groupBy("block_no"))
+    return by_block.applyInArrow(complete, "block binary")

@@ -15,11 +15,19 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glyphtide.llm.arrays import scramble
 from glyphtide.llm.ngram_trie import NO_WORD
-from glyphtide.llm.parcels import key_hashes
 from glyphtide.sources.scratch import broadcast_if_small
 
 
+def _key_hashes(keys: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit hash of each column of ``keys``."""
+    mixed = np.zeros(keys.shape[1], np.uint64)
+    for part in keys:
+        mixed = scramble(mixed + part.view(np.uint64))
+    return mixed
+
+
 class _Contexts(NamedTuple):
     """The frequent contexts of one length, in the order of their hashes."""
 
@@ -32,7 +40,8 @@ class _Contexts(NamedTuple):
     def of(cls, words: ArrayLike, counts: ArrayLike, claimed: ArrayLike) -> "_Contexts":
         """From contexts in any order, each a column of ``words``."""
         words = np.array(words, np.int64)
-        found = cls(key_hashes(words), words, np.array(counts, np.int64), np.array(claimed, float))
+        hashes = _key_hashes(words)
+        found = cls(hashes, words, np.array(counts, np.int64), np.array(claimed, float))
         order = np.argsort(found.hashes)
         return cls(*[field.take(order, axis=-1) for field in found])
 
@@ -111,7 +120,7 @@ class TrieLayout:
         for contexts in self.frequent:
             if not len(contexts.hashes):
                 return
-            hashes = key_hashes(ngrams[: len(contexts.words)].take(columns, axis=1))
+            hashes = _key_hashes(ngrams[: len(contexts.words)].take(columns, axis=1))
             places = np.searchsorted(contexts.hashes[:-1], hashes)
             found = np.flatnonzero(contexts.hashes[places] == hashes)
             columns = columns[found]

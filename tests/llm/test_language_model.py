@@ -8,14 +8,12 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from glyphtide.llm.elias_fano import EliasFano
-from glyphtide.llm.language_model import NgramModel, NgramSettings
-from glyphtide.llm.parcels import tally
+from glyphtide.llm.language_model import NgramModel, NgramSettings, _count_ngrams
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpora import frame, odd_docs, prose, with_clashing_columns, words_of
 
@@ -40,21 +38,6 @@ def test_elias_fano_is_compact():
     assert 8 * sum(part.nbytes for part in EliasFano.encode(values)) / len(values) < 16
 
 
-def test_a_tally_in_several_rounds_counts_every_key_once(spark):
-    def count(batches):
-        for batch in batches:
-            ids = batch["id"].to_numpy()
-            yield np.stack([ids % 101 * 2**50, ids % 7, np.ones_like(ids)])
-
-    def finish(_, totals):
-        return pa.record_batch(list(totals), ["a", "b", "n"])
-
-    ids = spark.range(5000, numPartitions=3)
-    counted = tally(ids, count, 9, finish, "a long, b long, n long", fan_out=2)
-    expected = Counter((i % 101 * 2**50, i % 7) for i in range(5000))
-    assert_same_rows(counted, [(*key, n) for key, n in expected.items()])
-
-
 class PlainModel:
     def __init__(self, texts, order, discount):
         self.order, self.discount = order, discount
@@ -98,6 +81,7 @@ def _corpus(seed, size=60):
     "chosen",
     [
         NgramSettings(),
+        NgramSettings(discount=1.5),
         NgramSettings(order=2, discount=0.75, bits=16, shard_tokens=500),
         NgramSettings(order=4, discount=0.5, bits=16, shard_tokens=160),
     ],
@@ -122,6 +106,17 @@ def test_by_default_words_and_ngrams_seen_once_are_stored(spark):
     assert row.score > row.base_score + 1
 
 
+def test_spark_sums_the_counts_of_every_ngram_into_one_row(spark):
+    training = _corpus(6)
+    docs = frame(spark, training).fillna("").repartition(3)
+    counted = _count_ngrams(docs, NgramModel.fit(docs).vocabulary)
+    successors = PlainModel([text for _, text in training], order=3, discount=0).successors
+    expected = [(len(before) + 1, n) for before, seen in successors.items() for n in seen.values()]
+    found = [(np.count_nonzero(words), n) for *words, n in counted.collect()]
+    assert Counter(found) == Counter(expected)
+    assert "HashAggregate(keys=[word_0" in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_shards_and_shuffled_lookups_change_no_score(spark):
     docs = frame(spark, _corpus(3))
     whole = NgramModel.fit(docs)
