@@ -1,9 +1,11 @@
 """The n-gram model against one that is built from dictionaries."""
 
 import math
+import os
 import pickle
 import random
 import shutil
+import time
 from collections import Counter
 from dataclasses import replace
 
@@ -14,6 +16,7 @@ from hypothesis import strategies as st
 
 from glyphtide.llm.elias_fano import EliasFano
 from glyphtide.llm.language_model import NgramModel, NgramSettings, _count_ngrams
+from glyphtide.session import SHORT_LIVED_SHUFFLES, default_settings
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpora import frame, odd_docs, prose, with_clashing_columns, words_of
 
@@ -125,6 +128,45 @@ def test_shards_and_shuffled_lookups_change_no_score(spark):
     assert_same_rows(pickle.loads(pickle.dumps(split)).score(docs), tuples(whole.score(docs)))
 
 
+@pytest.mark.parametrize("chosen", [NgramSettings(discount=1.5), NgramSettings(order=4, bits=16)])
+def test_mapped_words_and_a_shuffled_trie_change_no_score(spark, chosen):
+    training, docs = frame(spark, _corpus(7)), frame(spark, _corpus(8))
+    split = NgramModel.fit(training, replace(chosen, shard_tokens=150, mapped_bytes=6000))
+    assert split.vocabulary.shards.n_bytes < 6000 < split.trie.n_bytes
+    assert_same_rows(split.score(docs), tuples(NgramModel.fit(training, chosen).score(docs)))
+
+
+def _shuffle_files(spark):
+    stored = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles()
+    return {path for path in stored.mkString("\n").split("\n") if path.endswith(".data")}
+
+
+def test_training_and_shuffled_lookups_write_few_bytes_per_token(spark):
+    def bytes_since(earlier):
+        return sum(map(os.path.getsize, _shuffle_files(spark) - earlier))
+
+    generator, n_tokens = random.Random(9), 300_000
+    docs = frame(spark, [(i, prose(generator, 999)) for i in range(n_tokens // 1000)]).checkpoint()
+    with default_settings(spark, dict.fromkeys(SHORT_LIVED_SHUFFLES, "false")):
+        earlier = _shuffle_files(spark)
+        model = NgramModel.fit(docs, NgramSettings(mapped_bytes=200_000))
+        assert bytes_since(earlier) < 12 * n_tokens
+        earlier = _shuffle_files(spark)
+        assert sum(row.n_known for row in model.score(docs).collect()) == n_tokens
+        assert bytes_since(earlier) < 25 * n_tokens
+
+
+def test_training_and_shuffled_lookups_leave_no_shuffle_files(spark):
+    docs = frame(spark, _corpus(10)).checkpoint()
+    earlier = _shuffle_files(spark)
+    scores = NgramModel.fit(docs, NgramSettings(mapped_bytes=0)).score(docs)
+    assert len(scores.collect()) == len(_corpus(10))
+    deadline = time.monotonic() + 10
+    while _shuffle_files(spark) - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert _shuffle_files(spark) <= earlier
+
+
 @pytest.mark.parametrize("chosen", [NgramSettings(), NgramSettings(discount=0.5, shard_tokens=150)])
 def test_a_stored_model_scores_alike_wherever_it_is_copied(spark, tmp_path, chosen):
     fitted = NgramModel.fit(frame(spark, _corpus(4)), chosen, str(tmp_path / "model"))
