@@ -77,7 +77,7 @@ def test_token_counts_are_those_of_the_library(spark, rows, data_dir):
 def test_the_digest_of_secrets_lists_the_known_formats_in_order(spark, rows, data_dir):
     def report(doc_id, text):
         spans = sorted(
-            (match.start(1), order, match.end(1), kind)
+            (match.start(), order, match.end(), kind)
             for order, (kind, (pattern, shortest)) in enumerate(SECRETS.items())
             for match in re.finditer(pattern, text)
             if len(match[1]) >= shortest

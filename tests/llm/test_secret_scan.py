@@ -23,7 +23,7 @@ _KNOWN = {
 
 def _known_spans(text):
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, shortest) in _KNOWN.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -49,6 +49,14 @@ def test_known_formats_equal_brute_force(spark):
         assert [span[:3] for span in row.secrets if span.kind in _KNOWN] == _known_spans(row.text)
 
 
+def test_an_assignment_starts_at_its_name_but_only_its_value_must_be_long(spark):
+    # Made up for the test.
+    text = f"🙂 PassWord = 'hunter', token:short, apikey={'0f' * 12}"
+    (row,) = find_secrets(frame(spark, [(1, text)])).collect()
+    expected = [("assign", 2, 20), ("assign", 36, 67), ("hex", 43, 67)]
+    assert [span[:3] for span in row.secrets] == expected
+
+
 def test_incremental_entropy_equals_recounting_every_window(spark):
     def entropy(window):
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
@@ -69,7 +77,8 @@ def test_each_character_class_has_its_own_threshold(spark):
     }
     texts = [f"use {secret} here" for secret in secrets.values()]
     assert _found(spark, texts) == [[entry] for entry in secrets.items()]
-    assert _found(spark, [f"secret: {RANDOM_LOOKING}"]) == [[("assign", RANDOM_LOOKING)]]
+    assignment = f"secret: {RANDOM_LOOKING}"
+    assert _found(spark, [assignment]) == [[("assign", assignment)]]
 
 
 def test_nearly_all_random_keys_of_every_alphabet_are_found_whole(spark):
@@ -110,7 +119,7 @@ def test_the_allow_list_clears_candidates_but_no_known_format(spark):
     ]
     assert not any(_found(spark, harmless))
     assert all(_found(spark, harmless[1:], allow_list=AllowList()))
-    assert _found(spark, ["token=example"]) == [[("assign", "example")]]
+    assert _found(spark, ["token=example"]) == [[("assign", "token=example")]]
 
 
 def test_an_empty_table(spark):
