@@ -4,6 +4,8 @@ MLlib's perceptron has sigmoid units and is fitted by full-batch L-BFGS, so its
 registered. It shows what accuracy the data allows independently of this package's own training.
 """
 
+import math
+
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
@@ -19,6 +21,8 @@ from glyphtide.schemas import FULL_INK
 from glyphtide.sources.parquet import from_rows
 
 RECALL = {"label": "int", "test_rows": "bigint", "recall": "double"}
+# As vectors, this many rows take about 60 MB, however well their files were compressed.
+ROWS_PER_TASK = 100_000
 
 
 def _with_features(images: DataFrame) -> DataFrame:
@@ -41,7 +45,8 @@ def fit(
         estimator.setInitialWeights(start.weights)
     images = rows.select("sample_id", "label", pack_pixels().alias("pixels"))
     # The fit makes many passes, so the rows are first spread evenly over the cluster.
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, images.rdd.getNumPartitions())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, images.rdd.getNumPartitions(), math.ceil(rows.count() / ROWS_PER_TASK))
     return estimator.fit(_with_features(images.repartition(tasks, "sample_id")))
 
 

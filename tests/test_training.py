@@ -156,3 +156,11 @@ def test_the_mllib_baseline_counts_repeats_and_continues_from_a_model(stored):
     before, after = (model.summary().objectiveHistory for model in (first, second))
     assert after[0] == pytest.approx(before[-1])
     assert second.summary().predictions.first().probability[3] == pytest.approx(0.91, abs=0.02)
+
+
+def test_the_mllib_baseline_gives_more_rows_more_tasks_not_larger_ones(spark, stored):
+    image = stored(SAMPLES, [sample(0, label=3)], files=1).drop("sample_id")
+    ids = spark.range(600_000, numPartitions=2).withColumnRenamed("id", "sample_id")
+    fitted = baseline.fit(ids.crossJoin(image), iterations=1).summary().predictions
+    sizes = [size for _, size in fitted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 110_000
